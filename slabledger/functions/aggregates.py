@@ -11,6 +11,11 @@ def total(values: str | Column) -> Column:
     return F.coalesce(F.sum(values), F.lit(0))
 
 
+def totals(names: Iterable[str]) -> list[Column]:
+    """The `total` of each named column, under its own name."""
+    return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names]
+
+
 def total_if(condition: Column, values: str) -> Column:
     """The sum of a column over the rows that meet `condition`, or 0 if there are none."""
     return total(F.when(condition, F.col(values)))

@@ -22,8 +22,8 @@ _FALSY_JSON = ["null", "false", "0", "0.0", "-0.0", '""', "[]", "{}"]
 
 
 def is_string(value: Column) -> Column:
-    """Whether the value is a JSON string, the only kind that converts to bytes."""
-    return value.try_cast("binary").isNotNull()
+    """Whether the value is a JSON string; null for an absent value."""
+    return F.schema_of_variant(value) == "STRING"
 
 
 def is_filled(value: Column) -> Column:
@@ -40,12 +40,11 @@ def json_kind(value: Column) -> Column:
     """'string', 'null', 'boolean', 'array', 'object' or 'number'; null for an absent value."""
     kind = F.schema_of_variant(value)
     return (
-        F.when(is_string(value), "string")
-        .when(F.is_variant_null(value), "null")
-        .when(value.cast("string").isin("true", "false"), "boolean")
-        .when(value.try_cast("double").isNotNull(), "number")
+        F.when(kind.isin("STRING", "BOOLEAN"), F.lower(kind))
+        .when(kind == "VOID", "null")
         .when(kind.startswith("ARRAY"), "array")
         .when(kind.startswith("OBJECT"), "object")
+        .when(kind.isNotNull(), "number")
     )
 
 

@@ -1,13 +1,12 @@
 """Jobs on the document store: filling it, moving it into the sales table, and exporting it."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slabledger.jobs import loading
 from slabledger.operators.ordering import with_row_number
 from slabledger.plans import documents
+from slabledger.plans.inserts import accepted_offers
 from slabledger.session import checkpointed
 from slabledger.sources import feeds, flat_files, tables
 from slabledger.sources.warehouse import REPLACE, Run, Warehouse, new_run_id
@@ -60,9 +59,9 @@ def migrate_documents(spark: SparkSession, output: str, run_id: str | None = Non
 def _migrate(run: Run) -> None:
     store = run.warehouse.read(tables.DOCUMENTS)
     offers = checkpointed(documents.offers_in_documents(store))
-    known = loading.stored_ids(run, offers)
-    written = loading.store_offers(run, offers, known, partial(documents.sales_in_documents, store))
-    loading.record_balance(run, offers, written, known)
+    known = loading.stored_ids(run.warehouse, offers)
+    sales = documents.sales_in_documents(store, accepted_offers(offers, known))
+    loading.record_balance(run, offers, loading.store(run, offers, sales), known)
 
 
 def export_hits(spark: SparkSession, hits: str, output: str, run_id: str | None = None) -> DataFrame:

@@ -4,18 +4,15 @@ Each takes an open run and does all its writes in it, so that sales, quarantine
 committed together. A run that is cut short leaves no trace and is simply done again.
 """
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slabledger.operators.keys import narrowed_to
-from slabledger.plans import crawls, deliveries, inserts
-from slabledger.plans.hits import with_search_columns
+from slabledger.plans import inserts
+from slabledger.plans.deliveries import offers_in_hits, sales_in_hits
 from slabledger.plans.pages import all_offers, faulty_pages, index_pages, sales_on_pages
 from slabledger.plans.searches import active_searches
-from slabledger.schemas import DAY, TIME
+from slabledger.schemas import TIME
 from slabledger.session import checkpointed
 from slabledger.sources import tables
 from slabledger.sources.warehouse import Run, Warehouse
@@ -25,23 +22,44 @@ class UnbalancedLoadError(RuntimeError):
     """Rows were lost or doubled on the way to a table; the run is not committed."""
 
 
-def as_new(sales: DataFrame) -> DataFrame:
-    """Typed sales stamped as created now, and sorted so that item lookups can skip most of a file."""
-    stamps = {"created_at": F.localtimestamp(), "updated_at": F.lit(None).cast(TIME)}
-    return sales.withColumns(stamps).sortWithinPartitions("item_id")
+def load_hits(run: Run, hits: DataFrame) -> None:
+    """Insert-ignore handed-over hits."""
+    offers = checkpointed(offers_in_hits(hits))
+    accepted = inserts.accepted_offers(offers, stored_ids(run.warehouse, offers))
+    written = store(run, offers, sales_in_hits(hits, accepted))
+    record_counters(run, inserts.insert_counters(offers, written))
 
 
-def store_offers(
-    run: Run, offers: DataFrame, known: DataFrame, as_sales: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Append the offered items that are not `known`, quarantine errors, and return the new rows."""
-    run.append(tables.HIT_QUARANTINE, inserts.rejected_offers(offers))
-    return run.append(tables.SALES, as_new(as_sales(inserts.accepted_offers(offers, known))))
+def load_pages(run: Run, pages: DataFrame, search_list: DataFrame) -> None:
+    """Insert-ignore the hits of every readable page of an active search."""
+    offers = checkpointed(all_offers(index_and_quarantine(run, pages), active_searches(search_list)))
+    accepted = inserts.accepted_offers(offers, stored_ids(run.warehouse, offers))
+    written = store(run, offers, sales_on_pages(pages, accepted))
+    record_counters(run, inserts.insert_counters(offers, written))
 
 
-def stored_ids(run: Run, offers: DataFrame) -> DataFrame:
+def index_and_quarantine(run: Run, pages: DataFrame) -> DataFrame:
+    """Index the pages in one pass over their bodies, and set the faulty ones aside."""
+    index = checkpointed(index_pages(pages))
+    run.record(tables.PAGE_QUARANTINE, faulty_pages(index))
+    return index
+
+
+def stored_ids(warehouse: Warehouse, offers: DataFrame) -> DataFrame:
     """The stored item ids, or at least those that are among the offers."""
-    return narrowed_to(run.warehouse.read(tables.SALES).select("item_id"), offers, "item_id")
+    return narrowed_to(warehouse.read(tables.SALES).select("item_id"), offers, "item_id")
+
+
+def store(run: Run, offers: DataFrame, new_sales: DataFrame) -> DataFrame:
+    """Quarantine the offers without item id, append the new sales, and return them as written."""
+    run.record(tables.HIT_QUARANTINE, inserts.rejected_offers(offers))
+    return run.append(tables.SALES, as_new(new_sales))
+
+
+def as_new(sales: DataFrame) -> DataFrame:
+    """Typed sales stamped as created now, and sorted so that an item lookup skips most of a file."""
+    stamps = {"created_at": F.localtimestamp(), "updated_at": F.lit(None).cast(TIME)}
+    return sales.withColumns(stamps).sortWithinPartitions("item_id")
 
 
 def record_counters(run: Run, counters: DataFrame, target: str = tables.SALES.name) -> DataFrame:
@@ -54,66 +72,3 @@ def record_balance(run: Run, offers: DataFrame, written: DataFrame, known: DataF
     counters = record_counters(run, inserts.load_balance(offers, written, known)).first()
     if counters.fetched != counters.inserted + counters.duplicates + counters.errors:
         raise UnbalancedLoadError(f"the counters do not add up: {counters}")
-
-
-def index_and_quarantine(run: Run, pages: DataFrame) -> DataFrame:
-    """Index the pages in one pass over their bodies, and set the faulty ones aside."""
-    index = checkpointed(index_pages(pages))
-    run.append(tables.PAGE_QUARANTINE, faulty_pages(index))
-    return index
-
-
-def load_hits(run: Run, hits: DataFrame) -> None:
-    """Insert-ignore handed-over hits."""
-    offers = checkpointed(deliveries.offers_in_hits(hits))
-    as_sales = partial(deliveries.sales_in_hits, hits)
-    written = store_offers(run, offers, stored_ids(run, offers), as_sales)
-    record_counters(run, inserts.insert_counters(offers, written))
-
-
-def load_pages(run: Run, pages: DataFrame, search_list: DataFrame) -> None:
-    """Insert-ignore the hits of every readable page of an active search."""
-    index = index_and_quarantine(run, pages)
-    offers = checkpointed(all_offers(index, active_searches(search_list)))
-    written = store_offers(run, offers, stored_ids(run, offers), partial(sales_on_pages, pages))
-    record_counters(run, inserts.insert_counters(offers, written))
-
-
-def load_crawl(run: Run, pages: DataFrame, search_list: DataFrame, day: str | None = None) -> None:
-    """Load one crawl under the count check and stop rules; that of a `day` also stops early."""
-    sales = run.warehouse.read(tables.SALES)
-    index = index_and_quarantine(run, pages)
-    planned = checkpointed(crawls.plan_searches(with_search_columns(search_list), index, sales))
-    offers = checkpointed(crawls.offers_read(index, planned))
-    known = stored_ids(run, offers)
-    if day:
-        # Nothing ahead of a search's first known item is known, so no second lookup is needed.
-        offers, known = checkpointed(crawls.before_first_known(offers, known)), known.limit(0)
-    written = store_offers(run, offers, known, partial(sales_on_pages, pages))
-
-    per_search = crawls.search_counters(planned, offers, written)
-    counters = crawls.batch_counters(per_search, crawls.DAILY_BATCH if day else crawls.FULL_LOAD_BATCH)
-    table_rows = sales.unionByName(written).agg(F.count("*")).scalar()
-    whole_run = {
-        "run_date": F.lit(day).cast(DAY),
-        "table_rows": F.when(F.col("batch_no").isNull(), table_rows),
-    }
-    run.append(tables.CRAWL_COUNTERS, counters.withColumns(whole_run))
-
-
-def load_daily_runs(warehouse: Warehouse, pages: DataFrame, search_list: DataFrame) -> list[str]:
-    """Load the daily crawls in `pages` oldest first, each as a run of its own; return the run ids.
-
-    A run is named after its date, so one that is finished is never done again.
-    """
-    run_date = F.col("run_date")
-    days = sorted(str(day) for (day,) in pages.select(run_date).dropna().distinct().collect())
-    run_ids = []
-    for day in days:
-        in_run = run_date == F.lit(day).cast(DAY)
-        if day == days[-1]:
-            # A damaged line may have lost its date; it is quarantined with the newest run.
-            in_run |= run_date.isNull()
-        run_pages = pages.where(in_run)
-        run_ids.append(warehouse.run_once(f"daily-{day}", load_crawl, run_pages, search_list, day))
-    return run_ids

@@ -48,23 +48,22 @@ def load_sales_and_population(
 
 
 def _refresh(run: Run, responses: DataFrame) -> None:
+    run.record(tables.POPULATION_QUARANTINE, population.response_problems(responses))
     cards = checkpointed(population.sold_cards(run.warehouse.read(tables.SALES)))
-    run.append(tables.POPULATION_QUARANTINE, population.response_problems(responses))
-    rows = population.population_rows(cards, responses)
-    written = run.replace(tables.POPULATION, tables.POPULATION.clustered(rows))
-    run.append(tables.REFRESH_COUNTERS, population.refresh_counters(cards, written))
+    written = run.replace(tables.POPULATION, population.population_rows(cards, responses))
+    run.record(tables.REFRESH_COUNTERS, population.refresh_counters(cards, written))
 
 
 def _resume(run: Run, responses: DataFrame) -> None:
+    run.record(tables.POPULATION_QUARANTINE, population.response_problems(responses))
     held = population.held_cards(run.warehouse.read(tables.POPULATION))
     sold = population.sold_cards(run.warehouse.read(tables.SALES))
     cards = checkpointed(sold.join(held.withColumn("held", F.lit(True)), "requested_id", "left"))
-    run.append(tables.POPULATION_QUARANTINE, population.response_problems(responses))
     rows = population.population_rows(cards.where(F.col("held").isNull()), responses)
-    written = run.append(tables.POPULATION, tables.POPULATION.clustered(rows))
+    written = run.append(tables.POPULATION, rows)
     counters = (
         cards.agg(F.count("*").alias("cards"), F.count("held").alias("skipped"))
         .withColumn("added", written.agg(F.count_distinct("requested_id")).scalar())
         .withColumn("failed", F.col("cards") - F.col("skipped") - F.col("added"))
     )
-    run.append(tables.RESUME_COUNTERS, counters)
+    run.record(tables.RESUME_COUNTERS, counters)

@@ -7,7 +7,7 @@ scheduler's retry would, skips the work altogether.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slabledger.jobs import loading
+from slabledger.jobs import crawl_loads, loading
 from slabledger.operators.keys import narrowed_to
 from slabledger.plans import deliveries, inserts
 from slabledger.plans.pages import all_offers, daily_crawl, full_crawl, sales_on_pages
@@ -24,7 +24,7 @@ def full_load(
     warehouse = Warehouse(spark, output)
     run_id = warehouse.run_once(
         run_id or new_run_id("full-load"),
-        loading.load_crawl,
+        crawl_loads.load_full_crawl,
         full_crawl(feeds.SEARCH_PAGES.read(spark, pages)),
         feeds.SEARCH_LIST.read(spark, search_list),
     )
@@ -34,7 +34,7 @@ def full_load(
 def daily_update(spark: SparkSession, search_list: str, pages: str, output: str) -> DataFrame:
     """Load the daily crawls not yet loaded: each search's newest sales up to a known item."""
     warehouse = Warehouse(spark, output)
-    run_ids = loading.load_daily_runs(
+    run_ids = crawl_loads.load_daily_runs(
         warehouse,
         daily_crawl(feeds.DAILY_PAGES.read(spark, pages)),
         feeds.SEARCH_LIST.read(spark, search_list),
@@ -71,10 +71,10 @@ def rebuild_sales(
 
 def _rebuild(run: Run, archive: DataFrame, searches: DataFrame) -> None:
     offers = checkpointed(all_offers(loading.index_and_quarantine(run, archive), searches))
-    nothing = offers.select("item_id").limit(0)
-    run.append(tables.HIT_QUARANTINE, inserts.rejected_offers(offers))
-    sales = sales_on_pages(archive, inserts.accepted_offers(offers, nothing))
-    loading.record_balance(run, offers, run.replace(tables.SALES, loading.as_new(sales)), nothing)
+    run.record(tables.HIT_QUARANTINE, inserts.rejected_offers(offers))
+    sales = sales_on_pages(archive, inserts.first_offers(offers))
+    written = run.replace(tables.SALES, loading.as_new(sales))
+    loading.record_balance(run, offers, written, known=written.limit(0))
 
 
 def apply_corrections(

@@ -1,9 +1,9 @@
 """Pick one row per key, and look rows up by key, without sending a hot key to a single task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slabledger.functions.aggregates import count_each
@@ -17,20 +17,20 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
     As an aggregate it sends at most one row per key and task into the shuffle.
     """
-    return _one_per_key(rows, keys, order, F.min_by)
+    return _one_per_key(rows, keys, order, "min_by")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's greatest row by `order`, nulls counting as least."""
-    return _one_per_key(rows, keys, order, F.max_by)
+    return _one_per_key(rows, keys, order, "max_by")
 
 
 def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str
 ) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
-    picked = rows.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order)).alias("_row"))
-    return picked.select(*keys, "_row.*")
+    others = ", ".join(name for name in rows.columns if name not in keys)
+    picked = F.expr(f"{pick}(struct({others}), struct({', '.join(order)})) AS _row")
+    return rows.groupBy(*keys).agg(picked).selectExpr(*keys, "_row.*")
 
 
 def counts_per_key(keys: Sequence[str], **inputs: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     unlike any grouping before or after the join, so the split is always possible.
     """
     renamed = {key: f"_table_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in renamed.items()]
+    matches = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 

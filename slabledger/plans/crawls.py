@@ -7,12 +7,13 @@ minimum, so a search with a third of all pages is aggregated in parallel like an
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slabledger.functions.aggregates import total, total_if
+from slabledger.functions.aggregates import total, total_if, totals
 from slabledger.functions.dates import as_day
 from slabledger.functions.json_values import as_identifier
 from slabledger.operators.keys import first_per_key, lookup
 from slabledger.operators.ordering import with_previous
-from slabledger.plans.inserts import COUNTERS, insert_counters
+from slabledger.plans.hits import with_search_columns
+from slabledger.plans.inserts import COUNTERS, counters, tallies
 from slabledger.plans.pages import (
     CRAWL,
     PAGE_SIZE,
@@ -22,7 +23,7 @@ from slabledger.plans.pages import (
     offers_on_pages,
     parse_pages,
 )
-from slabledger.plans.searches import with_stored_count
+from slabledger.plans.searches import active_searches, with_stored_count
 from slabledger.session import checkpointed
 
 # How many searches the run summaries group into one batch.
@@ -81,62 +82,84 @@ def pages_read(index: DataFrame, crawls: DataFrame) -> DataFrame:
     return lookup(first_responses(index), crawls, CRAWL, "inner").where(_before_stop())
 
 
-def plan_searches(searches: DataFrame, index: DataFrame, sales: DataFrame) -> DataFrame:
-    """The `outcome` of each search in one run, with its stop point.
+def answered_crawls(search_list: DataFrame, index: DataFrame) -> DataFrame:
+    """The active searches' crawls that have a readable first page, each with its stop point.
 
-    It is 'blank', 'failed' (no readable first page), 'up_to_date' (as many sales are stored
-    under its key as the source has) or 'loaded'.
+    `missing` starts as the source's total, from which `less_stored` takes what is there already.
     """
-    outcome = (
-        F.when(F.col("search_query") == "", "blank")
-        .when(F.col("source_total").isNull(), "failed")
-        .when(F.col("stored_count") >= F.col("source_total"), "up_to_date")
-        .otherwise("loaded")
+    stops = stop_points(index).where("source_total IS NOT NULL")
+    return stops.join(active_searches(search_list), "query_seq").selectExpr(
+        *CRAWL, "search_query", "tier", "pages_read", "source_total AS missing"
     )
-    counted = with_stored_count(searches.select("query_seq", "search_query", "tier"), sales)
-    return counted.join(stop_points(index), "query_seq", "left").withColumn("outcome", outcome)
 
 
-def offers_read(index: DataFrame, planned: DataFrame) -> DataFrame:
-    """Offer every hit before the stop of the searches that are `planned` to be loaded."""
-    return offers_on_pages(pages_read(index, planned.where(F.col("outcome") == "loaded")))
+def less_stored(crawls: DataFrame, sales: DataFrame) -> DataFrame:
+    """The count check: lower each crawl's `missing` by the `sales` stored under its search key."""
+    missing = F.expr("missing - stored_count")
+    return with_stored_count(crawls, sales).withColumn("missing", missing).drop("stored_count")
+
+
+def offers_read(index: DataFrame, crawls: DataFrame) -> DataFrame:
+    """Offer every hit before the stop of the crawls that have sales missing."""
+    return offers_on_pages(pages_read(index, crawls.where("missing > 0")))
+
+
+def still_wanted(offers: DataFrame, crawls: DataFrame) -> DataFrame:
+    """The offers of those of the `crawls` that have sales missing."""
+    wanted = lookup(_with_crawl(offers), crawls.where("missing > 0"), CRAWL, "left_semi")
+    return wanted.drop(*CRAWL)
 
 
 def before_first_known(offers: DataFrame, known: DataFrame) -> DataFrame:
-    """The early stop: of each search's offers in one run, those ahead of its first `known` item."""
-    placed = offers.withColumn("query_seq", F.col("origin.query_seq"))
+    """The early stop: of each crawl's offers, those ahead of its first `known` item."""
+    placed = _with_crawl(offers)
     stops = (
         lookup(placed, known.select("item_id"), ["item_id"], "left_semi")
-        .groupBy("query_seq")
+        .groupBy(*CRAWL)
         .agg(F.min("origin").alias("stop"))
     )
-    ahead = F.col("stop").isNull() | (F.col("origin") < F.col("stop"))
-    return lookup(placed, stops, ["query_seq"]).where(ahead).select(*offers.columns)
+    return lookup(placed, stops, CRAWL).where("stop IS NULL OR origin < stop").drop(*CRAWL, "stop")
+
 
+def search_counters(
+    search_list: DataFrame, crawls: DataFrame, offers: DataFrame, accepted: DataFrame
+) -> DataFrame:
+    """Every listed search with its `outcome` and insert counters in one run.
 
-def search_counters(planned: DataFrame, offers: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Every planned search with its outcome and insert counters."""
-    counters = insert_counters(offers, accepted, ["origin.query_seq"])
-    return planned.select("query_seq", "outcome").join(counters, "query_seq", "left").fillna(0)
+    The outcome is 'blank', 'failed' (no readable first page), 'up_to_date' (as many sales are
+    stored under its key as the source has) or 'loaded'.
+    """
+    outcome = F.expr(
+        """CASE WHEN max(blank) THEN 'blank'
+                WHEN max(missing) IS NULL THEN 'failed'
+                WHEN max(missing) <= 0 THEN 'up_to_date'
+                ELSE 'loaded' END AS outcome"""
+    )
+    listed = with_search_columns(search_list).selectExpr("query_seq", "search_query = '' AS blank")
+    return (
+        tallies(offers, accepted, ["origin.query_seq"])
+        .unionByName(listed, allowMissingColumns=True)
+        .unionByName(crawls.select("query_seq", "missing"), allowMissingColumns=True)
+        .groupBy("query_seq")
+        .agg(outcome, *counters())
+    )
 
 
 def batch_counters(per_search: DataFrame, batch_size: int) -> DataFrame:
     """Roll `search_counters` up to batches of searches and, under a null `batch_no`, to the run."""
-    outcome, has_hits = F.col("outcome"), F.col("fetched") > 0
     batches = (
-        per_search.where(outcome != "blank")
+        per_search.where("outcome != 'blank'")
         .groupBy(_rounded_up("query_seq", batch_size).alias("batch_no"))
         .agg(
-            F.count("*").alias("searches"),
-            F.count_if(outcome == "failed").alias("not_fetched"),
-            F.count_if(outcome == "up_to_date").alias("up_to_date"),
-            F.count_if(has_hits).alias("updated"),
-            F.count_if((outcome == "loaded") & ~has_hits).alias("unchanged"),
-            *[total(name).alias(name) for name in COUNTERS],
+            F.expr("count(*) AS searches"),
+            F.expr("count_if(outcome = 'failed') AS not_fetched"),
+            F.expr("count_if(outcome = 'up_to_date') AS up_to_date"),
+            F.expr("count_if(fetched > 0) AS updated"),
+            F.expr("count_if(outcome = 'loaded' AND fetched = 0) AS unchanged"),
+            *totals(COUNTERS),
         )
     )
-    run = batches.agg(*[total(name).alias(name) for name in batches.columns[1:]])
-    return batches.unionByName(run, allowMissingColumns=True)
+    return batches.unionByName(batches.agg(*totals(batches.columns[1:])), allowMissingColumns=True)
 
 
 def stop_report(pages: DataFrame) -> DataFrame:
@@ -158,11 +181,10 @@ def stop_report(pages: DataFrame) -> DataFrame:
     )
 
 
-def early_stop_report(searches: DataFrame, pages: DataFrame, sales: DataFrame) -> DataFrame:
+def early_stop_report(search_list: DataFrame, pages: DataFrame, sales: DataFrame) -> DataFrame:
     """Per crawl, how many hits precede the first stored item, and the first of its own search."""
     index = checkpointed(index_pages(pages).select(*_PAGE_FACTS, "item_ids"))
-    crawls = stop_points(index).join(searches.select("query_seq", "search_query"), "query_seq")
-    pages = checkpointed(pages_read(index, crawls))
+    pages = checkpointed(pages_read(index, answered_crawls(search_list, index)))
     hits = pages.select("*", F.posexplode("item_ids").alias("hit_pos", "item_id"))
     owners = sales.select("item_id", F.col("search_query").alias("owner"))
     place = F.struct("page_no", "hit_pos", "item_id")
@@ -247,12 +269,11 @@ def order_report(pages: DataFrame) -> DataFrame:
         .groupBy(*CRAWL, "item_id")
         .agg((F.count("*") - 1).alias("repeats"))
     )
-    counts = ["hit_count", "repeats", "undated", "order_breaks"]
     return (
         inside.unionByName(between, allowMissingColumns=True)
         .unionByName(repeats, allowMissingColumns=True)
         .groupBy(*CRAWL)
-        .agg(*[total(name).alias(name) for name in counts])
+        .agg(*totals(["hit_count", "repeats", "undated", "order_breaks"]))
     )
 
 
@@ -268,6 +289,10 @@ def totals_by_day(daily_pages: DataFrame) -> DataFrame:
     )
 
 
+def _with_crawl(offers: DataFrame) -> DataFrame:
+    return offers.selectExpr("*", *[f"origin.{name}" for name in CRAWL])
+
+
 def _before_stop() -> Column:
     return F.col("page_no").between(0, F.col("pages_read") - 1)
 

@@ -6,7 +6,7 @@ without item id is an error, and keeps its `raw` text for the quarantine.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slabledger.functions.aggregates import total
@@ -15,11 +15,15 @@ from slabledger.operators.keys import first_per_key
 COUNTERS = ["fetched", "inserted", "duplicates", "errors"]
 
 
+def first_offers(offers: DataFrame) -> DataFrame:
+    """The first offer of every item."""
+    valid = offers.where(F.col("item_id").isNotNull()).drop("raw")
+    return first_per_key(valid, ["item_id"], ["origin"])
+
+
 def accepted_offers(offers: DataFrame, known: DataFrame) -> DataFrame:
     """The first offer of every item that is not among the `known` item ids."""
-    valid = offers.where(F.col("item_id").isNotNull()).drop("raw")
-    firsts = first_per_key(valid, ["item_id"], ["origin"])
-    return firsts.join(known.select("item_id"), "item_id", "left_anti")
+    return first_offers(offers).join(known.select("item_id"), "item_id", "left_anti")
 
 
 def rejected_offers(offers: DataFrame) -> DataFrame:
@@ -31,20 +35,28 @@ def rejected_offers(offers: DataFrame) -> DataFrame:
     )
 
 
-def insert_counters(offers: DataFrame, accepted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The `COUNTERS` for each value of the columns `by`, or in total.
+def tallies(offers: DataFrame, accepted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The columns `by` of all offers and of the accepted ones, for `counters` to aggregate.
 
-    Both inputs are tallied in one aggregate, so no outcome is joined back to the single hits.
+    Counting both in one aggregate spares joining an outcome back to every single hit.
     """
-    offered = offers.select(*by, F.col("item_id").isNull().alias("_failed"))
-    tallies = offered.unionByName(accepted.select(*by), allowMissingColumns=True)
-    inserted = F.count_if(F.col("_failed").isNull())
-    return tallies.groupBy(*offered.columns[:-1]).agg(
-        F.count("_failed").alias("fetched"),
-        inserted.alias("inserted"),
-        (F.count_if(~F.col("_failed")) - inserted).alias("duplicates"),
-        F.count_if("_failed").alias("errors"),
-    )
+    offered = offers.selectExpr(*by, "if(item_id IS NULL, 'error', 'valid') AS tally")
+    return offered.unionByName(accepted.selectExpr(*by, "'accepted' AS tally"))
+
+
+def counters() -> list[Column]:
+    """The `COUNTERS`, as aggregates over `tallies`."""
+    return [
+        F.expr("count_if(tally != 'accepted') AS fetched"),
+        F.expr("count_if(tally = 'accepted') AS inserted"),
+        F.expr("count_if(tally = 'valid') - count_if(tally = 'accepted') AS duplicates"),
+        F.expr("count_if(tally = 'error') AS errors"),
+    ]
+
+
+def insert_counters(offers: DataFrame, accepted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The `COUNTERS` for each value of the columns `by`, or in total."""
+    return tallies(offers, accepted, by).groupBy(*by).agg(*counters())
 
 
 def load_balance(offers: DataFrame, written: DataFrame, known: DataFrame) -> DataFrame:

@@ -21,8 +21,6 @@ PAGE_SIZE = 50
 # The columns that name one crawl of one search. The full crawl has no run date.
 CRAWL = ["run_date", "query_seq"]
 
-_RESPONSE = ["crawl", *CRAWL, "page_no", "fetch_id"]
-
 
 def full_crawl(search_pages: DataFrame) -> DataFrame:
     """Pages of the full crawl, in the shape that both kinds of crawl share."""
@@ -92,7 +90,10 @@ def index_pages(pages: DataFrame) -> DataFrame:
         parse_pages(pages, ["item_id"])
         .withColumn("item_ids", item_ids)
         .select(
-            *_RESPONSE,
+            "crawl",
+            "fetch_id",
+            *CRAWL,
+            "page_no",
             "http_status",
             "readable",
             "total",
@@ -132,19 +133,19 @@ def all_offers(index: DataFrame, searches: DataFrame) -> DataFrame:
     return offers_on_pages(lookup(responses, searches, ["query_seq"], "inner"))
 
 
-def sales_on_pages(pages: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The typed sales rows of `accepted` offers, parsing only the pages that hold one."""
-    wanted = accepted.groupBy(
-        F.col("origin.source").alias("crawl"), F.col("origin.record_id").alias("fetch_id")
-    ).agg(F.collect_list(F.struct("origin", "search_query", "tier")).alias("offers"))
-    bodies = pages.dropDuplicates(["crawl", "fetch_id"]).select("crawl", "fetch_id", "url", "body")
+def sales_on_pages(pages: DataFrame, offers: DataFrame) -> DataFrame:
+    """The `offers` with all typed sales columns, parsing only the pages that hold one."""
+    # One key for both sides: Catalyst would drop a constant `crawl` from one and shuffle again.
+    wanted = offers.groupBy(
+        F.expr("struct(origin.source AS crawl, origin.record_id AS fetch_id) AS response")
+    ).agg(F.collect_list(F.struct(*offers.drop("item_id").columns)).alias("offers"))
+    bodies = pages.selectExpr("struct(crawl, fetch_id) AS response", "url AS search_url", "body")
     # Bodies compress so well that their files can look small enough to broadcast.
-    held = bodies.join(wanted.hint("merge"), ["crawl", "fetch_id"])
+    held = bodies.dropDuplicates(["response"]).join(wanted.hint("merge"), "response")
     parsed = with_json_object(held, "page", F.col("body"), object_type(hits="array<variant>"))
     hit = F.get("page.hits", F.col("origin.hit_pos")).try_cast(hit_type(HIT_COLUMNS))
-    return computed_once(parsed.select("url", "page", F.inline("offers")), fields=hit).select(
-        "origin", "search_query", "tier", F.col("url").alias("search_url"), *map(typed, HIT_COLUMNS)
-    )
+    hits = computed_once(parsed.select("search_url", "page", F.inline("offers")), fields=hit)
+    return hits.select("*", *map(typed, HIT_COLUMNS)).drop("page", "fields")
 
 
 def newest_totals(pages: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

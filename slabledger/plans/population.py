@@ -31,12 +31,11 @@ _ENTRY_TEXTS = {
     "card_parallel": "parallel",
     "category": "category",
 }
-_ENTRY_FIGURES = ["card_gem_rate", "card_gems", "card_total_grades", "last_population_change"]
-CARD_COLUMNS = ["card_description", *_ENTRY_TEXTS, *_ENTRY_FIGURES]
+_FIGURES = ["card_gem_rate", "card_gems", "card_total_grades", "last_population_change"]
 
 _GRADES_ONLY = object_type(["grader"], grades="map<string,variant>")
 _WHOLE_ENTRY = object_type(
-    ["grader", *_ENTRY_TEXTS.values(), *_ENTRY_FIGURES], grades="map<string,variant>"
+    ["grader", *_ENTRY_TEXTS.values(), *_FIGURES], grades="map<string,variant>"
 )
 
 # What the population table holds once per card, unless the value is null.
@@ -57,19 +56,28 @@ def latest_responses(responses: DataFrame) -> DataFrame:
 
 
 def explode_entries(responses: DataFrame, entry_type: str = _GRADES_ONLY) -> DataFrame:
-    """One row per `entry` of each readable response, with `entry_pos` and `grading_company`."""
+    """One row per `entry` of a readable response, with its position, grader and JSON text."""
+    texts = F.from_json("body", "population_data array<string>")["population_data"]
     return (
         parse_responses(responses, entry_type)
+        .withColumn("entry_texts", texts)
         .select("*", F.posexplode("entries").alias("entry_pos", "entry"))
+        .withColumn("entry_text", F.get("entry_texts", "entry_pos"))
         .withColumn("grading_company", company_name(as_text(F.col("entry.grader"))))
     )
 
 
 def typed_entries(responses: DataFrame) -> DataFrame:
-    """Like `explode_entries`, with `gemrate_id` and the `CARD_COLUMNS` too."""
+    """One row per entry of each distinct readable response, with its ids and card columns."""
+    entries = explode_entries(responses.dropDuplicates(["response_id"]), _WHOLE_ENTRY)
+    ids = ["response_id", "entry_pos", "requested_id", "gemrate_id", "grading_company"]
+    return _with_card_columns(entries).select(*ids, "card_description", *_ENTRY_TEXTS, *_FIGURES)
+
+
+def _with_card_columns(entries: DataFrame) -> DataFrame:
     answer, entry = F.col("answer"), F.col("entry")
     gem_rate = F.coalesce(as_number(entry["card_gem_rate"], RATE), F.lit(0).cast(RATE))
-    return explode_entries(responses, _WHOLE_ENTRY).withColumns(
+    return entries.withColumns(
         {
             "gemrate_id": as_text_or_empty(answer["gemrate_id"]),
             "card_description": as_text_or_empty(answer["description"]),
@@ -106,10 +114,9 @@ def judged_grades(latest_entries: DataFrame) -> DataFrame:
 
     Of the keys that mean the same grade, such as g10 and g10b, the first written is kept. Grades
     without a value never clash. VARIANT sorts an object's keys, so their written order is read
-    from the body's text. The window never spans more than one response.
+    from the entry's text. The window never spans more than one response.
     """
-    entry_texts = F.from_json("body", "population_data array<string>")["population_data"]
-    written = F.from_json(F.get(entry_texts, "entry_pos"), "grades map<string,string>")["grades"]
+    written = F.from_json("entry_text", "grades map<string,string>")["grades"]
     grades = counted_grades(latest_entries.withColumn("written_keys", F.map_keys(written)))
     same_grade = Window.partitionBy("requested_id", *_GRADE).orderBy(
         "entry_pos", F.array_position("written_keys", F.col("grade_key"))
@@ -148,12 +155,19 @@ def held_cards(population: DataFrame) -> DataFrame:
 
 
 def population_rows(cards: DataFrame, responses: DataFrame) -> DataFrame:
-    """The population table's rows for the `sold_cards` given, from their latest responses."""
+    """The population table's rows for the `sold_cards` given, from their latest responses.
+
+    They come in ranges of grader and card, so that Parquet statistics prune lookups by either.
+    The ranges are cut while there is one row per entry, a tenth of what there will be.
+    """
     wanted = cards.select("requested_id", "search_query").hint("merge")
     latest = latest_responses(responses).join(wanted, "requested_id")
+    order = ["grading_company", "requested_id"]
+    entries = explode_entries(latest, _WHOLE_ENTRY).repartitionByRange(*order)
     return (
-        judged_grades(typed_entries(latest))
+        judged_grades(_with_card_columns(entries))
         .where("kept")
+        .sortWithinPartitions(*order)
         .withColumn("date_fetched", F.col("fetched_at").cast(DAY))
         .withColumn("created_at", F.localtimestamp())
     )

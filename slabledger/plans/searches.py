@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slabledger.functions.aggregates import total, total_if
+from slabledger.functions.aggregates import total, total_if, totals
 from slabledger.functions.searches import percent_encode, search_in_url
 from slabledger.operators.keys import counts_per_key, lookup
 from slabledger.operators.parsing import computed_once
@@ -109,7 +109,7 @@ def searches_in_urls(**urls: DataFrame) -> DataFrame:
     return (
         computed_once(counted, query_text=search_in_url(F.col("search_url")))
         .groupBy("query_text")
-        .agg(*[total(name).alias(name) for name in urls])
+        .agg(*totals(urls))
         .where(F.col("query_text").isNotNull())
     )
 

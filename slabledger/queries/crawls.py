@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from slabledger.jobs.validation import validate_pages
 from slabledger.plans import crawls
 from slabledger.plans.pages import daily_crawl, flatten_pages, full_crawl
-from slabledger.plans.searches import active_searches
 from slabledger.sources.dataset import Dataset
 from slabledger.sources.feeds import DAILY_PAGES, SEARCH_LIST, SEARCH_PAGES
 from slabledger.sources.tables import SALES
@@ -42,8 +41,8 @@ def source_totals_by_day(spark: SparkSession, folder: str) -> DataFrame:
 def daily_early_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Where each daily crawl meets its first stored item: of any search, and of its own."""
     data = Dataset(spark, folder)
-    searches, pages = active_searches(data.read(SEARCH_LIST)), daily_crawl(data.read(DAILY_PAGES))
-    return crawls.early_stop_report(searches, pages, data.read(SALES))
+    pages = daily_crawl(data.read(DAILY_PAGES))
+    return crawls.early_stop_report(data.read(SEARCH_LIST), pages, data.read(SALES))
 
 
 def daily_missed_items(spark: SparkSession, folder: str) -> DataFrame:

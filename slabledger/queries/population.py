@@ -77,9 +77,7 @@ def population_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def population_entries(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per readable response and grader."""
-    responses = Dataset(spark, folder).read(POPULATION_RESPONSES).dropDuplicates(["response_id"])
-    ids = ["response_id", "entry_pos", "requested_id", "gemrate_id", "grading_company"]
-    return population.typed_entries(responses).select(*ids, *population.CARD_COLUMNS)
+    return population.typed_entries(Dataset(spark, folder).read(POPULATION_RESPONSES))
 
 
 def population_grade_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from slabledger.jobs import maintenance
 from slabledger.jobs import sales as jobs
 from slabledger.plans import crawls, inserts, stores
-from slabledger.plans.hits import with_search_columns
 from slabledger.plans.pages import full_crawl, index_pages
-from slabledger.session import checkpointed
+from slabledger.session import checkpointed, staged
 from slabledger.sources.dataset import STORE_NAMES, Dataset
 from slabledger.sources.feeds import DAILY_PAGES, FETCHED_HITS, SEARCH_LIST, SEARCH_PAGES
 from slabledger.sources.tables import CRAWL_COUNTERS, DOCUMENTS, POPULATION, SALES
@@ -40,11 +39,11 @@ def sales_full_load(spark: SparkSession, folder: str) -> DataFrame:
 def full_load_search_stats(spark: SparkSession, folder: str) -> DataFrame:
     """What a full load would do for each listed search, found without typing or writing a sale."""
     data = Dataset(spark, folder)
-    sales, searches = data.read(SALES), with_search_columns(data.read(SEARCH_LIST))
+    sales, searches = data.read(SALES), data.read(SEARCH_LIST)
     index = checkpointed(index_pages(full_crawl(data.read(SEARCH_PAGES))))
-    planned = checkpointed(crawls.plan_searches(searches, index, sales))
-    offers = crawls.offers_read(index, planned)
-    return crawls.search_counters(planned, offers, inserts.accepted_offers(offers, sales))
+    answered = staged(crawls.less_stored(crawls.answered_crawls(searches, index), sales))
+    offers = crawls.offers_read(index, answered)
+    return crawls.search_counters(searches, answered, offers, inserts.accepted_offers(offers, sales))
 
 
 def full_load_run_summary(spark: SparkSession, folder: str) -> DataFrame:

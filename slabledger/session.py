@@ -6,6 +6,8 @@ import uuid
 from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
+from slabledger.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SETTINGS = {
@@ -16,6 +18,12 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A page body has about 45 KB, so the usual 4,096 rows would be 180 MB per read buffer.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # JSON compresses tenfold and is costly to parse, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Runs and micro-batches repeat the same few hundred generated classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A field that a JSON object repeats keeps its last value instead of spoiling the whole page.
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -66,12 +74,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def staged(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared folder as Parquet and read them back.
+    """Write `rows` to the shared folder as Parquet, until the application ends, and read them back.
 
-    Loops use this instead of a checkpoint, which inherits the size estimate of the joins behind
-    it. A written table has its true size, so every pass is planned for the data that is left.
+    A checkpoint inherits the size estimate of the joins behind it, which in a loop grows without
+    bound. A written table has its true size, so later joins are planned for the data that is left.
     """
     spark = rows.sparkSession
     location = scratch_location(spark, "stage")
     rows.write.parquet(location)
+    files.remove_on_exit(spark, location)
     return spark.read.schema(rows.schema).parquet(location)

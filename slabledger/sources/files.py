@@ -55,6 +55,12 @@ def create_text(spark: SparkSession, location: str, text: str = "") -> None:
         stream.close()
 
 
+def remove_on_exit(spark: SparkSession, location: str) -> None:
+    """Have a scratch folder that this application has just written removed when it ends."""
+    system, path = _resolve(spark, location)
+    system.deleteOnExit(path)
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small file."""
     system, path = _resolve(spark, location)

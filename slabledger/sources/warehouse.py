@@ -10,10 +10,12 @@ import logging
 import re
 import uuid
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -76,8 +78,10 @@ class Warehouse:
         if not re.fullmatch(r"[\w-]+", run_id):
             raise ValueError(f"a run id takes letters, digits, '_' and '-', not {run_id!r}")
         before = self._committed()
-        run = Run(self, f"{len(before):010d}.{uuid.uuid4().hex[:8]}.{run_id}")
-        yield run
+        with ThreadPoolExecutor() as background:
+            run = Run(self, f"{len(before):010d}.{uuid.uuid4().hex[:8]}.{run_id}", background)
+            yield run
+            run.await_records()
         if self._committed() != before:
             raise ConcurrentRunError(f"another run was committed to {self.root} during {run_id}")
         files.create_text(self.spark, f"{self.root}/_runs/{run.name}")
@@ -138,11 +142,23 @@ class Warehouse:
 
 
 class Run:
-    """The writes of one attempt at a run. Each returns its rows as read back from the files."""
+    """One attempt at a run. It writes to a table once; what it returns is read from the files."""
 
-    def __init__(self, warehouse: Warehouse, name: str):
+    def __init__(self, warehouse: Warehouse, name: str, background: ThreadPoolExecutor):
         self.warehouse = warehouse
         self.name = name
+        self._background = background
+        self._records: list[Future] = []
+
+    def record(self, table: Table, rows: DataFrame) -> None:
+        """Append a small side output, such as a quarantine, while the run's main work goes on."""
+        append = inheritable_thread_target(self.warehouse.spark)(self.append)
+        self._records.append(self._background.submit(append, table, rows))
+
+    def await_records(self) -> None:
+        """Wait for the side outputs, and raise the error of any that failed."""
+        for record in self._records:
+            record.result()
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows; in a table with a key, their keys must be new."""

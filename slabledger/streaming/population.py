@@ -27,7 +27,7 @@ def stream_population(
 
 
 def _upsert_cards(run: Run, responses: DataFrame) -> None:
-    run.append(tables.POPULATION_QUARANTINE, population.response_problems(responses))
+    run.record(tables.POPULATION_QUARANTINE, population.response_problems(responses))
     table = run.warehouse.read(tables.LIVE_POPULATION)
     held = narrowed_to(table, responses, "requested_id").select(
         "requested_id", F.col("response_id").alias("held_id")

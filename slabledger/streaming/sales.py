@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slabledger.functions.aggregates import total
-from slabledger.jobs import loading
+from slabledger.jobs import crawl_loads, loading
 from slabledger.plans.inserts import COUNTERS
 from slabledger.plans.pages import daily_crawl, full_crawl
 from slabledger.sources import feeds, tables
@@ -65,7 +65,7 @@ def stream_daily_runs(
 
     def load(batch: DataFrame, _: str) -> None:
         searches = feeds.SEARCH_LIST.read(spark, search_list)
-        loading.load_daily_runs(warehouse, daily_crawl(batch), searches)
+        crawl_loads.load_daily_runs(warehouse, daily_crawl(batch), searches)
 
     run_stream(feeds.DAILY_PAGES.stream(spark, pages), "daily", warehouse, load, every)
     return warehouse.read(tables.CRAWL_COUNTERS).where("run_date IS NOT NULL AND batch_no IS NULL")
