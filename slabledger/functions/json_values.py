@@ -60,6 +60,12 @@ def as_text_or_empty(value: Column) -> Column:
     return F.when(value.isNull(), "").otherwise(as_text(value))
 
 
+def as_json(value: Column) -> Column:
+    """The value's compact JSON text, which is equal for equal values of the same kind only."""
+    written = F.to_json(value)
+    return F.when(is_string(value), written).otherwise(F.coalesce(as_text(value), written))
+
+
 def as_identifier(value: Column) -> Column:
     """A non-empty string, or the digits of a non-zero integer; anything else identifies nothing."""
     text = value.cast("string")

@@ -72,19 +72,18 @@ def export_hits(spark: SparkSession, hits: str, output: str, run_id: str | None
     """
     warehouse = Warehouse(spark, output)
     warehouse.run_once(run_id or new_run_id("export"), _export, feeds.FETCHED_HITS.read(spark, hits))
-    return documents.column_fill(_exported_records(warehouse))
+    return flat_files.column_fill(spark, _last_export(warehouse))
 
 
 def _export(run: Run, hits: DataFrame) -> None:
-    new = documents.as_records(documents.with_document(hits.dropDuplicates(["hit_id"])))
-    records = _exported_records(run.warehouse).unionByName(new)
-    names = flat_files.field_names(records)
-    if names:
-        flat_files.write_records(records, names, run.location(tables.HITS_EXPORT, REPLACE))
-
-
-def _exported_records(warehouse: Warehouse) -> DataFrame:
-    exports = warehouse.locations(tables.HITS_EXPORT)
-    if exports:
-        return flat_files.read_records(warehouse.spark, exports[-1])
-    return documents.as_records(warehouse.read(tables.DOCUMENTS))
+    warehouse = run.warehouse
+    if last_export := _last_export(warehouse):
+        earlier = flat_files.read_records(warehouse.spark, last_export)
+    else:
+        earlier = documents.document_records(warehouse.read(tables.DOCUMENTS))
+    records = earlier.unionByName(documents.hit_records(hits))
+    flat_files.write_records(records, run.location(tables.HITS_EXPORT, REPLACE))
+
+
+def _last_export(warehouse: Warehouse) -> str | None:
+    return max(warehouse.locations(tables.HITS_EXPORT), default=None)

@@ -100,6 +100,6 @@ def _correct(run: Run, hits: DataFrame) -> None:
         .where("changed")
         .withColumn("updated_at", F.localtimestamp())
     )
-    unknown = corrections.join(stored, "item_id", "left_anti")
-    inserted = deliveries.corrected(deliveries.sales_in_hits(hits, unknown), corrections)
+    first_hits = deliveries.sales_in_hits(hits, corrections.join(stored, "item_id", "left_anti"))
+    inserted = deliveries.corrected(first_hits.fillna("", ["card_id"]), corrections)
     run.upsert(tables.SALES, updated.unionByName(loading.as_new(inserted)))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slabledger.functions.dates import as_day
-from slabledger.functions.json_values import as_text, as_text_or_empty, is_truthy, json_kind
+from slabledger.functions.json_values import as_json, as_text, as_text_or_empty, is_truthy
 from slabledger.functions.searches import search_key
 from slabledger.operators.keys import lookup
 from slabledger.operators.parsing import object_type, with_json_object
@@ -26,12 +26,8 @@ def with_store_key(rows: DataFrame, text: str) -> DataFrame:
     Any `itemId` that is present is a key, even null or '', and 12 is another key than "12".
     """
     item_id = F.col("fields.itemId")
-    key = F.when(item_id.isNotNull(), F.concat_ws(":", json_kind(item_id), "key_text"))
-    return (
-        with_json_object(rows, "fields", F.col(text), object_type(["itemId"]))
-        .withColumn("key_text", as_text(item_id))
-        .withColumn("key", key)
-    )
+    parsed = with_json_object(rows, "fields", F.col(text), object_type(["itemId"]))
+    return parsed.withColumns({"key": as_json(item_id), "key_text": as_text(item_id)})
 
 
 def load_outcomes(keyed_hits: DataFrame, documents: DataFrame) -> DataFrame:
@@ -51,41 +47,31 @@ def load_outcomes(keyed_hits: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def with_document(hits: DataFrame) -> DataFrame:
-    """Add `doc`: the hit's JSON text with the `STAMPS` set, or null if it is no JSON object.
+    """Add `doc` to hits that are JSON objects: their text with the `STAMPS` set.
 
-    The stamps are spliced in before the closing brace, so that every other field stays exactly as
-    it was written. Only a hit that already has a field of such a name is written anew.
+    Every other field stays exactly as it was written, unless the hit already has a field named
+    like a stamp. Such a hit is written anew without it.
     """
-    stamps = F.map_from_arrays(F.lit(list(STAMPS)), F.array(*STAMPS.values()))
-    names = F.map_keys("fields")
-    spliced = F.concat(
-        F.regexp_replace("hit", r"\}\s*\z", ","), F.substr(F.to_json(stamps), F.lit(2))
-    )
-    values = F.parse_json("hit").cast("map<string,variant>")
-    others = F.map_filter(values, lambda name, _: ~name.isin(*STAMPS))
-    rewritten = F.to_json(F.map_concat(others, stamps.cast("map<string,variant>")))
-    doc = F.when((F.array_size(names) == 0) | F.arrays_overlap(names, F.map_keys(stamps)), rewritten)
-    return (
-        with_json_object(hits, "fields", F.col("hit"), f"map<string,{object_type()}>")
-        .withColumn("doc", doc.when(names.isNotNull(), spliced))
-        .drop("fields")
+    hit = F.col("hit")
+    fields = F.map_entries(F.parse_json(hit).cast("map<string,variant>"))
+    members = F.transform(
+        F.filter(fields, lambda field: ~field.key.isin(*STAMPS)),
+        lambda field: F.concat_ws(":", F.to_json(field.key.cast("variant")), as_json(field.value)),
     )
+    rewritten = F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
+    clashes = F.arrays_overlap(F.json_object_keys(hit), F.lit(list(STAMPS)))
+    return hits.withColumn("doc", _stamped(F.when(clashes, rewritten).otherwise(hit)))
 
 
-def as_records(documents: DataFrame) -> DataFrame:
-    """The documents that are JSON objects, as `cells` for a flat file."""
-    objects = with_json_object(documents, "fields", F.col("doc"), object_type())
-    cells = F.from_json("doc", "map<string,string>").alias("cells")
-    return objects.where(F.col("fields").isNotNull()).select(cells)
+def document_records(documents: DataFrame) -> DataFrame:
+    """The documents that are JSON objects, as records for a flat file."""
+    return _objects(documents, "doc").select(F.col("doc").alias("record"))
 
 
-def column_fill(records: DataFrame) -> DataFrame:
-    """For records read from a flat file, how many of each column's cells are filled."""
-    return (
-        records.select(F.explode("cells").alias("column_name", "cell"))
-        .groupBy("column_name")
-        .agg(F.count("cell").alias("filled_rows"), F.count("*").alias("total_rows"))
-    )
+def hit_records(hits: DataFrame) -> DataFrame:
+    """The distinct hits that are JSON objects, as records for a flat file with the `STAMPS` set."""
+    rows = _objects(hits.dropDuplicates(["hit_id"]), "hit").fillna("", list(STAMPS.values()))
+    return rows.select(_stamped(F.col("hit")).alias("record"))
 
 
 def offers_in_documents(documents: DataFrame) -> DataFrame:
@@ -116,5 +102,16 @@ def sales_in_documents(documents: DataFrame, accepted: DataFrame) -> DataFrame:
     return parsed.select(*[value.alias(name) for name, value in columns.items()])
 
 
+def _stamped(json_object: Column) -> Column:
+    """The object's text with the row's stamps put in before the closing brace."""
+    stamps = F.to_json(F.map_from_arrays(F.lit(list(STAMPS)), F.array(*STAMPS.values())))
+    reopened = F.regexp_replace(json_object, r"\}\s*\z", ",")
+    return F.concat(F.regexp_replace(reopened, r"^\s*\{\s*,\z", "{"), F.substr(stamps, F.lit(2)))
+
+
+def _objects(rows: DataFrame, text: str) -> DataFrame:
+    return with_json_object(rows, "fields", F.col(text), object_type()).where("fields IS NOT NULL")
+
+
 def _document_origin() -> Column:
     return origin(F.lit("documents"), "document_id")

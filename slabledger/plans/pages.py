@@ -136,10 +136,10 @@ def all_offers(index: DataFrame, searches: DataFrame) -> DataFrame:
 def sales_on_pages(pages: DataFrame, offers: DataFrame) -> DataFrame:
     """The `offers` with all typed sales columns, parsing only the pages that hold one."""
     # One key for both sides: Catalyst would drop a constant `crawl` from one and shuffle again.
-    wanted = offers.groupBy(
-        F.expr("struct(origin.source AS crawl, origin.record_id AS fetch_id) AS response")
-    ).agg(F.collect_list(F.struct(*offers.drop("item_id").columns)).alias("offers"))
-    bodies = pages.selectExpr("struct(crawl, fetch_id) AS response", "url AS search_url", "body")
+    wanted = offers.groupBy(F.expr("origin.source || origin.record_id AS response")).agg(
+        F.collect_list(F.struct(*offers.drop("item_id").columns)).alias("offers")
+    )
+    bodies = pages.selectExpr("crawl || fetch_id AS response", "url AS search_url", "body")
     # Bodies compress so well that their files can look small enough to broadcast.
     held = bodies.dropDuplicates(["response"]).join(wanted.hint("merge"), "response")
     parsed = with_json_object(held, "page", F.col("body"), object_type(hits="array<variant>"))

@@ -1,12 +1,12 @@
 """CSV folders whose columns are only known from the data.
 
-On the Spark side a record is one column, `cells`: a map from field name to text.
+On the Spark side a line is one column, `record`, holding the text of a JSON object.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The most columns that a spreadsheet can open.
@@ -23,29 +23,46 @@ CSV_DIALECT = {
 _EXPORT_DIALECT = CSV_DIALECT | {"lineSep": "\n", "quoteAll": True}
 
 
-def field_names(records: DataFrame) -> list[str]:
-    """The sorted union of all records' field names, which become the header."""
-    names = records.select(F.explode(F.map_keys("cells"))).distinct().take(MAX_COLUMNS + 1)
+def write_records(records: DataFrame, location: str) -> None:
+    """Write one line per record and one column per field of any record; nothing if there is none.
+
+    Every file starts with the header. A field that a record repeats gets its last non-null value.
+    """
+    fields = records.select(F.explode(F.json_object_keys("record"))).distinct()
+    names = sorted(name for (name,) in fields.take(MAX_COLUMNS + 1))
     if len(names) > MAX_COLUMNS:
         raise ValueError(f"the records have over {MAX_COLUMNS} fields, too many for a flat file")
-    return sorted(name for (name,) in names)
+    if names:
+        with _case_sensitive(records.sparkSession):
+            cells = records.select(F.json_tuple("record", *names)).toDF(*names)
+            cells.write.options(**_EXPORT_DIALECT).csv(location)
 
 
-def write_records(records: DataFrame, names: list[str], location: str) -> None:
-    """Write one line per record, in files that each start with the header `names`."""
-    cells = records.select(*[F.try_element_at("cells", F.lit(name)) for name in names])
-    with _case_sensitive(records.sparkSession):
-        cells.toDF(*names).write.options(**_EXPORT_DIALECT).csv(location)
+def read_records(spark: SparkSession, location: str) -> DataFrame:
+    """The records of a written folder; each has all fields, as strings."""
+    names, lines = _read(spark, location)
+    return lines.select(F.to_json(F.map_from_arrays(names, F.array(*lines.columns))).alias("record"))
 
 
-def read_records(spark: SparkSession, location: str) -> DataFrame:
-    """The records of a folder made by `write_records`, with null for every empty cell."""
-    # The header is read as data, since Spark renames columns that are empty or differ in case only.
-    lines = spark.read.options(**_EXPORT_DIALECT).option("header", False).csv(location)
-    names = [name or "" for name in lines.first()]
-    rows = spark.read.options(**_EXPORT_DIALECT).schema(lines.schema).csv(location)
-    cells = F.array(*[F.nullif(F.col(column), F.lit("")) for column in rows.columns])
-    return rows.select(F.map_from_arrays(F.lit(names), cells).alias("cells"))
+def column_fill(spark: SparkSession, location: str | None) -> DataFrame:
+    """For each column of a written folder, if there is one, how many of its cells are filled."""
+    if location is None:
+        return spark.createDataFrame([], "column_name string, filled_rows long, total_rows long")
+    names, lines = _read(spark, location)
+    filled = F.array(*[F.expr(f"count_if({column} != '')") for column in lines.columns])
+    counts = lines.agg(F.map_from_arrays(names, filled).alias("filled"), F.count("*").alias("total_rows"))
+    return counts.select(F.explode("filled").alias("column_name", "filled_rows"), "total_rows")
+
+
+def _read(spark: SparkSession, location: str) -> tuple[Column, DataFrame]:
+    """The header as an array, and the lines under column names that only give their position.
+
+    The header is read as data, since Spark renames columns that are empty or differ in case only.
+    """
+    with_header = spark.read.options(**_EXPORT_DIALECT).option("header", False).csv(location)
+    names = F.lit([name or "" for name in with_header.first()])
+    lines = spark.read.options(**_EXPORT_DIALECT).schema(with_header.schema).csv(location)
+    return names, lines.fillna("")
 
 
 @contextmanager

@@ -1,10 +1,21 @@
-"""Helpers that compare Spark results with DuckDB's."""
+"""Helpers to compare results, look at plans and interrupt jobs."""
 
+import io
+import itertools
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
+from urllib.parse import parse_qs, unquote, urlsplit
 
 import duckdb
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from slabledger.sources import files
 
 
 def sql_rows(sql: str, folder: str | Path, columns: Sequence[str] | None = None) -> list[tuple]:
@@ -36,3 +47,69 @@ def _same_value(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9)
     return type(got) is type(wanted) and got == wanted
+
+
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The named columns, or all, as sorted tuples."""
+    return sorted(map(tuple, frame.select(*columns or "*").collect()), key=_exact_part)
+
+
+def apply_to_texts(spark: SparkSession, function: Callable, texts: Iterable[str | None]) -> dict:
+    """What a column function makes of each text."""
+    frame = spark.createDataFrame([(text,) for text in texts], "text string")
+    return dict(frame.select("text", function(F.col("text"))).collect())
+
+
+def apply_to_json(spark: SparkSession, function: Callable, texts: Iterable[str | None]) -> dict:
+    """What a column function makes of each JSON value; None stands for an absent one."""
+    return apply_to_texts(spark, lambda text: function(F.parse_json(text)), texts)
+
+
+def search_of(url: str | None) -> str | None:
+    """The search in a URL, according to the standard library."""
+    values = parse_qs(urlsplit(url or "").query).get("query")
+    return unquote(values[0]) if values else None
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """The physical plan that adaptive execution ends with."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
+class Stopped(Exception):
+    """Stands for the loss of the whole application."""
+
+
+@contextmanager
+def stopping(at_commit: int, *, committed: bool = False) -> Iterator[None]:
+    """Stop the job in the block just before its n-th commit or, if `committed`, just after it."""
+    create_text, commits = files.create_text, itertools.count(1)
+
+    def interrupted(spark: SparkSession, location: str, text: str = "") -> None:
+        stop = "/_runs/" in location and next(commits) == at_commit
+        if committed or not stop:
+            create_text(spark, location, text)
+        if stop:
+            raise Stopped("stopped by the test")
+
+    with (
+        mock.patch.object(files, "create_text", interrupted),
+        pytest.raises((Stopped, StreamingQueryException), match="stopped by the test"),
+    ):
+        yield
