@@ -38,6 +38,7 @@ JOBS: list[Callable[..., DataFrame]] = [
     searches.report_integrity,
     searches.list_pending_searches,
     searches.plan_page_requests,
+    searches.plan_daily_requests,
     searches.plan_population_requests,
     validation.validate_pages,
     validation.validate_hits,
@@ -100,6 +101,7 @@ def build_parser() -> argparse.ArgumentParser:
                 default=None if required else parameter.default,
                 help=OPTION_HELP[parameter.name],
             )
+        command.add_argument("--conf", action="append", default=[], help="Spark setting NAME=VALUE")
         command.add_argument("--show", type=int, default=20, help="result rows to print")
     return parser
 
@@ -108,6 +110,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the command line names, and print the start of its result."""
     options = vars(build_parser().parse_args(arguments))
     job, shown_rows = options.pop("job"), options.pop("show")
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("slabledger").setLevel(logging.INFO)
-    job(build_session(f"slabledger {job.__name__}"), **options).show(shown_rows, truncate=40)
+    spark = build_session(f"slabledger {job.__name__}", settings)
+    job(spark, **options).show(shown_rows, truncate=40)

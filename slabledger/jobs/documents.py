@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slabledger.jobs import loading
-from slabledger.operators.ordering import with_row_number
 from slabledger.plans import documents
 from slabledger.plans.inserts import accepted_offers
 from slabledger.session import checkpointed
@@ -28,18 +27,10 @@ def load_documents(
 
 def _load(run: Run, hits: DataFrame) -> None:
     store = run.warehouse.read(tables.DOCUMENTS)
-    keyed = documents.with_store_key(hits, "hit").select("hit_id", "key", "key_text").distinct()
-    outcomes = run.append(tables.DOCUMENT_OUTCOMES, documents.load_outcomes(checkpointed(keyed), store))
-
+    outcomes = run.append(tables.DOCUMENT_OUTCOMES, documents.load_outcomes(hits, store))
     outcome = F.col("outcome")
-    inserted = outcomes.where(outcome == "inserted").select("hit_id")
-    last_id = store.agg(F.coalesce(F.max("document_id"), F.lit(0))).scalar()
-    new_ids = with_row_number(inserted, [], ["hit_id"], "number").select(
-        "hit_id", (last_id + F.col("number")).alias("document_id")
-    )
-    new = documents.with_document(hits.dropDuplicates(["hit_id"]).join(new_ids.hint("merge"), "hit_id"))
-    run.append(tables.DOCUMENTS, new.withColumn("stored_at", F.localtimestamp()))
-
+    inserted = outcomes.where(outcome == "inserted")
+    run.append(tables.DOCUMENTS, documents.new_documents(hits, inserted, store))
     counters = outcomes.agg(
         F.count("*").alias("fetched"),
         F.count_if(outcome == "inserted").alias("inserted"),

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slabledger.plans import documents, population, searches, sheets
+from slabledger.plans import documents, population, requests, searches, sheets
+from slabledger.plans.pages import daily_crawl
 from slabledger.sources import feeds, tables
 from slabledger.sources.warehouse import Table, Warehouse, new_run_id
 
@@ -37,21 +38,34 @@ def list_pending_searches(spark: SparkSession, search_list: str, output: str) ->
 
 def plan_page_requests(spark: SparkSession, search_list: str, pages: str, output: str) -> DataFrame:
     """List the page requests that would complete the full crawl."""
-    requests = searches.request_plan(
+    plan = requests.full_crawl_requests(
         feeds.SEARCH_LIST.read(spark, search_list), feeds.SEARCH_PAGES.read(spark, pages)
     )
-    return _publish(Warehouse(spark, output), tables.PAGE_REQUESTS, requests)
+    return _publish(Warehouse(spark, output), tables.PAGE_REQUESTS, plan)
+
+
+def plan_daily_requests(
+    spark: SparkSession, search_list: str, pages: str, output: str
+) -> DataFrame:
+    """List the next page of each daily crawl that has not yet reached a stored item."""
+    warehouse = Warehouse(spark, output)
+    plan = requests.daily_requests(
+        feeds.SEARCH_LIST.read(spark, search_list),
+        daily_crawl(feeds.DAILY_PAGES.read(spark, pages)),
+        warehouse.read(tables.SALES),
+    )
+    return _publish(warehouse, tables.DAILY_REQUESTS, plan)
 
 
 def plan_population_requests(spark: SparkSession, responses: str, output: str) -> DataFrame:
     """List the sold cards whose population still has to be looked up."""
     warehouse = Warehouse(spark, output)
-    requests = population.request_plan(
+    plan = population.request_plan(
         warehouse.read(tables.SALES),
         warehouse.read(tables.POPULATION),
         feeds.POPULATION_RESPONSES.read(spark, responses),
     )
-    return _publish(warehouse, tables.POPULATION_REQUESTS, requests)
+    return _publish(warehouse, tables.POPULATION_REQUESTS, plan)
 
 
 def _publish(warehouse: Warehouse, table: Table, report: DataFrame) -> DataFrame:

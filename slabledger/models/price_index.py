@@ -5,7 +5,10 @@ squares needs only the number of pairs and their summed log returns for each two
 reduces the sales to that table, whose size depends on the calendar and not on the number of sales.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +16,8 @@ from slabledger.plans.resales import consecutive_sales
 
 
 def month_links(sales: DataFrame) -> DataFrame:
-    """Per `earlier` and `later` month, counted from year 0, its `pairs` and their `log_return`."""
-    earlier, later = (F.year(day) * 12 + F.month(day) - 1 for day in ("previous.day", "day"))
+    """For each `earlier` and `later` month, its number of `pairs` and their summed `log_return`."""
+    earlier, later = F.trunc("previous.day", "month"), F.trunc("day", "month")
     return (
         consecutive_sales(sales)
         .where(earlier != later)
@@ -28,32 +31,57 @@ def month_links(sales: DataFrame) -> DataFrame:
 
 def repeat_sales_index(sales: DataFrame) -> DataFrame:
     """The `price_index` of each month that pairs connect to the earliest month, which is 100."""
-    links = np.array(month_links(sales).collect(), dtype=float).reshape(-1, 4)
-    months, ends = np.unique(links[:, :2].astype(int), return_inverse=True)
-    earlier, later = ends.reshape(-1, 2).T
-    pairs = np.zeros((len(months), len(months)))
-    pairs[earlier, later] = pairs[later, earlier] = links[:, 2]
-    returns = np.bincount(later, links[:, 3], len(months)) - np.bincount(
-        earlier, links[:, 3], len(months)
+    earlier, later, pairs, log_return = (c.to_numpy() for c in month_links(sales).toArrow().columns)
+    months, positions = np.unique(np.concatenate([earlier, later]), return_inverse=True)
+    links = _Links(len(months), *np.split(positions, 2))
+
+    levels = _least_squares(links, pairs, log_return)
+    index = pa.table(
+        {
+            "sale_month": pa.array(months, pa.date32()),
+            "pair_count": links.sum_at_both_ends(pairs).astype(np.int64),
+            "price_index": 100 * np.exp(levels - levels[:1]),
+        }
     )
+    return sales.sparkSession.createDataFrame(index.filter(_connected_to_first(links)))
+
+
+@dataclass(frozen=True)
+class _Links:
+    """The graph of months, as the positions of each link's two ends."""
+
+    months: int
+    earlier: np.ndarray
+    later: np.ndarray
+
+    def sum_at_both_ends(self, values: np.ndarray, earlier_sign: int = 1) -> np.ndarray:
+        at_earlier = np.bincount(self.earlier, values, self.months)
+        return np.bincount(self.later, values, self.months) + earlier_sign * at_earlier
+
+
+def _least_squares(links: _Links, pairs: np.ndarray, log_return: np.ndarray) -> np.ndarray:
+    """The months' log levels, up to a constant for each connected part, by conjugate gradients.
+
+    No matrix is formed, so mistyped dates that scatter over thousands of months do no harm.
+    """
+    levels = np.zeros(links.months)
+    residual = direction = links.sum_at_both_ends(log_return, -1)
+    tolerance = 1e-26 * (log_return @ log_return)
+    for _ in range(100 * links.months):
+        size = residual @ residual
+        if size <= tolerance:
+            break
+        change = pairs * (direction[links.later] - direction[links.earlier])
+        effect = links.sum_at_both_ends(change, -1)
+        step = size / (direction @ effect)
+        levels = levels + step * direction
+        residual = residual - step * effect
+        direction = residual + (residual @ residual) / size * direction
+    return levels
+
 
-    # The normal equations are the Laplacian of the months' graph, with the base month held at 0.
-    connected = _connected_to_first(pairs > 0)
-    free = connected[1:]
-    pair_counts = pairs.sum(axis=1)
-    levels = np.zeros(len(months))
-    levels[free] = np.linalg.solve((np.diag(pair_counts) - pairs)[np.ix_(free, free)], returns[free])
-
-    rows = [(int(months[i]), int(pair_counts[i]), float(100 * np.exp(levels[i]))) for i in connected]
-    index = sales.sparkSession.createDataFrame(rows, "month int, pair_count long, price_index double")
-    month = F.col("month")
-    first_day = F.make_date(F.floor(month / 12), month % 12 + 1, F.lit(1))
-    return index.select(first_day.alias("sale_month"), "pair_count", "price_index")
-
-
-def _connected_to_first(linked: np.ndarray) -> np.ndarray:
-    reached = frontier = np.arange(len(linked)) == 0
-    while frontier.any():
-        frontier = linked[frontier].any(axis=0) & ~reached
-        reached = reached | frontier
-    return np.flatnonzero(reached)
+def _connected_to_first(links: _Links) -> np.ndarray:
+    reached = np.arange(links.months) == 0
+    while (crossing := reached[links.earlier] != reached[links.later]).any():
+        reached |= links.sum_at_both_ends(crossing) > 0
+    return reached

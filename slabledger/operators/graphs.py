@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     moves = []
     links = staged(links.distinct())
     while not moves or not links.isEmpty():
-        moves.append(staged(_moves(links, seed=len(moves))))
+        moves.append(_moves(links, seed=len(moves)))
         links = staged(_contracted(links, moves[-1]))
 
     labels = moves.pop()

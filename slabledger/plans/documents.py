@@ -7,8 +7,10 @@ from slabledger.functions.dates import as_day
 from slabledger.functions.json_values import as_json, as_text, as_text_or_empty, is_truthy
 from slabledger.functions.searches import search_key
 from slabledger.operators.keys import lookup
+from slabledger.operators.ordering import with_row_number
 from slabledger.operators.parsing import object_type, with_json_object
-from slabledger.plans.hits import HIT_COLUMNS, hit_type, origin, typed
+from slabledger.plans.hits import HIT_COLUMNS, delivered_hit, hit_type, origin, typed
+from slabledger.session import checkpointed
 
 # The fields that a hit gets on becoming a document, and the delivery columns they come from.
 STAMPS = {"search_url": "search_url", "search_query": "query_text", "Tier": "tier"}
@@ -20,22 +22,26 @@ def search_urls(documents: DataFrame) -> DataFrame:
     return parsed.select(as_text(F.col("fields.search_url")).alias("search_url"))
 
 
-def with_store_key(rows: DataFrame, text: str) -> DataFrame:
+def with_store_key(rows: DataFrame, text: Column) -> DataFrame:
     """Add the store's unique `key` and its `key_text`.
 
     Any `itemId` that is present is a key, even null or '', and 12 is another key than "12".
     """
     item_id = F.col("fields.itemId")
-    parsed = with_json_object(rows, "fields", F.col(text), object_type(["itemId"]))
+    parsed = with_json_object(rows, "fields", text, object_type(["itemId"]))
     return parsed.withColumns({"key": as_json(item_id), "key_text": as_text(item_id)})
 
 
-def load_outcomes(keyed_hits: DataFrame, documents: DataFrame) -> DataFrame:
-    """Per distinct keyed hit, whether the store takes it: 'inserted', 'duplicate' or 'error'."""
+def load_outcomes(hits: DataFrame, documents: DataFrame) -> DataFrame:
+    """Per distinct hit, whether the store takes it: 'inserted', 'duplicate' or 'error'."""
+    keyed_hits = checkpointed(
+        with_store_key(hits, delivered_hit()).select("hit_id", "key", "key_text").distinct()
+    )
+    stored_keys = with_store_key(documents, F.col("doc")).select("key").distinct()
     first_of_new_keys = (
         keyed_hits.groupBy("key")
         .agg(F.min("hit_id").alias("first_hit"))
-        .join(with_store_key(documents, "doc").select("key").distinct(), "key", "left_anti")
+        .join(stored_keys, "key", "left_anti")
     )
     outcome = (
         F.when(F.col("key").isNull(), "error")
@@ -46,13 +52,24 @@ def load_outcomes(keyed_hits: DataFrame, documents: DataFrame) -> DataFrame:
     return judged.select("hit_id", "key_text", outcome.alias("outcome"))
 
 
-def with_document(hits: DataFrame) -> DataFrame:
-    """Add `doc` to hits that are JSON objects: their text with the `STAMPS` set.
+def new_documents(hits: DataFrame, inserted: DataFrame, documents: DataFrame) -> DataFrame:
+    """The hits with an `inserted` hit id as documents, numbered on from those in the store."""
+    last_id = documents.agg(F.coalesce(F.max("document_id"), F.lit(0))).scalar()
+    numbers = with_row_number(inserted.select("hit_id"), [], ["hit_id"], "number")
+    chosen = hits.dropDuplicates(["hit_id"]).join(numbers.hint("merge"), "hit_id")
+    return chosen.select(
+        (last_id + F.col("number")).alias("document_id"),
+        F.localtimestamp().alias("stored_at"),
+        _as_document(F.col("hit")).alias("doc"),
+    )
+
+
+def _as_document(hit: Column) -> Column:
+    """The text of a hit that is a JSON object, with the `STAMPS` set.
 
     Every other field stays exactly as it was written, unless the hit already has a field named
     like a stamp. Such a hit is written anew without it.
     """
-    hit = F.col("hit")
     fields = F.map_entries(F.parse_json(hit).cast("map<string,variant>"))
     members = F.transform(
         F.filter(fields, lambda field: ~field.key.isin(*STAMPS)),
@@ -60,7 +77,7 @@ def with_document(hits: DataFrame) -> DataFrame:
     )
     rewritten = F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
     clashes = F.arrays_overlap(F.json_object_keys(hit), F.lit(list(STAMPS)))
-    return hits.withColumn("doc", _stamped(F.when(clashes, rewritten).otherwise(hit)))
+    return _stamped(F.when(clashes, rewritten).otherwise(hit))
 
 
 def document_records(documents: DataFrame) -> DataFrame:

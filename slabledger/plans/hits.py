@@ -1,6 +1,6 @@
 """A hit is one search result as JSON. This module types hits and reports on their quality."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
@@ -88,9 +88,14 @@ def typed(column: str) -> Column:
     return convert(F.col("fields")[field]).alias(column)
 
 
-def with_hit_columns(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Parse the JSON text `hit` into `fields`, and add the named sales columns."""
-    parsed = with_json_object(rows, "fields", F.col("hit"), hit_type(columns))
+def delivered_hit() -> Column:
+    """The JSON text of a handed-over hit; null if its line was too damaged to have an id."""
+    return F.when(F.col("hit_id").isNotNull(), F.col("hit"))
+
+
+def with_hit_columns(hits: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Parse handed-over hits into `fields`, and add the named sales columns."""
+    parsed = with_json_object(hits, "fields", delivered_hit(), hit_type(columns))
     return parsed.select("*", *map(typed, columns))
 
 

@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slabledger.functions.aggregates import total, total_if, totals
-from slabledger.functions.searches import percent_encode, search_in_url
+from slabledger.functions.searches import search_in_url
 from slabledger.operators.keys import counts_per_key, lookup
 from slabledger.operators.parsing import computed_once
 from slabledger.operators.sets import intersection_sizes, irredundant_cover
 from slabledger.plans.hits import with_search_columns
-from slabledger.plans.pages import PAGE_SIZE, explode_hits, newest_totals, parse_pages
-from slabledger.session import checkpointed, shuffle_tasks, staged
-
-_PAGES_PER_SPAN = 10_000
+from slabledger.plans.pages import explode_hits, newest_totals, parse_pages
+from slabledger.session import staged
 
 
 def active_searches(search_list: DataFrame) -> DataFrame:
@@ -59,47 +57,6 @@ def integrity_report(search_list: DataFrame, pages: DataFrame, sales: DataFrame)
     )
 
 
-def request_plan(search_list: DataFrame, pages: DataFrame) -> DataFrame:
-    """The pages that each search needs and that have no readable response, ready to request."""
-    landed = checkpointed(
-        parse_pages(pages)
-        .groupBy("query_seq", "page_no")
-        .agg(
-            F.count_distinct("fetch_id").alias("attempts"),
-            F.max_by("total", F.when(F.col("readable"), F.col("fetch_id"))).alias("total"),
-        )
-    )
-    totals = landed.where(F.col("page_no") == 0).select("query_seq", "total")
-    needed = _needed_pages(active_searches(search_list).join(totals, "query_seq", "left"))
-    page_no = F.col("page_no")
-    parameters = F.concat_ws(
-        "&",
-        F.concat(F.lit("query="), percent_encode(F.col("query_text"))),
-        F.when(page_no > 0, F.concat(F.lit("page="), page_no.cast("string"))),
-        F.lit(f"limit={PAGE_SIZE}"),
-    )
-    return (
-        needed.join(landed, ["query_seq", "page_no"], "left")
-        .where(F.col("total").isNull())
-        .select("query_seq", "page_no", "attempts", parameters.alias("parameters"))
-        .fillna(0, ["attempts"])
-    )
-
-
-def _needed_pages(searches: DataFrame) -> DataFrame:
-    """Page 0 and all pages below the `total`. That can be millions, so tasks share them in spans."""
-    last_page = F.greatest(F.ceil(F.col("total") / PAGE_SIZE).cast("int") - 1, F.lit(0))
-    first = F.col("span_start")
-    span = F.sequence(first, F.least(first + _PAGES_PER_SPAN - 1, last_page))
-    return (
-        searches.withColumn(
-            "span_start", F.explode(F.sequence(F.lit(0), last_page, F.lit(_PAGES_PER_SPAN)))
-        )
-        .repartition(shuffle_tasks(searches.sparkSession), "query_seq", "span_start")
-        .select("query_seq", "query_text", F.explode(span).alias("page_no"))
-    )
-
-
 def searches_in_urls(**urls: DataFrame) -> DataFrame:
     """Each `query_text` in the inputs' `search_url`s, with a row count per input, named after it.
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slabledger.jobs import searches as jobs
 from slabledger.plans import documents, searches, sheets
 from slabledger.sources.dataset import Dataset
-from slabledger.sources.feeds import QUERY_SHEETS, SEARCH_LIST, SEARCH_PAGES
+from slabledger.sources.feeds import DAILY_PAGES, QUERY_SHEETS, SEARCH_LIST, SEARCH_PAGES
 from slabledger.sources.tables import DOCUMENTS, IMPORTED_SEARCHES, SALES
 
 
@@ -42,6 +42,13 @@ def search_request_plan(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.plan_page_requests(spark, *inputs, data.trial_warehouse().root)
 
 
+def daily_request_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The next page to request for each daily crawl that broke off before any stored item."""
+    data = Dataset(spark, folder)
+    inputs = map(data.location, (SEARCH_LIST, DAILY_PAGES))
+    return jobs.plan_daily_requests(spark, *inputs, data.trial_warehouse(SALES).root)
+
+
 def processed_searches(spark: SparkSession, folder: str) -> DataFrame:
     """The search texts in the request URLs of stored sales and documents, with their row counts."""
     data = Dataset(spark, folder)

@@ -45,19 +45,39 @@ FROM totals t, LATERAL (
     SELECT count(*) AS stored_count FROM stored_sales s WHERE s.search_query = t.search_query)
 """
 
+_PARAMETERS = """'query=' || replace(url_encode(query_text), '%2F', '/')
+    || if(page_no > 0, '&page=' || page_no, '') || '&limit=50' AS parameters"""
+
 PAGE_REQUESTS = f"""
 WITH {_TOTALS},
 needed AS (
     SELECT query_seq, query_text,
            unnest(range(greatest(1, ceil(source_total / 50)::BIGINT)))::INT AS page_no
     FROM totals)
-SELECT query_seq, page_no, count(fetch_id) AS attempts,
-       'query=' || replace(url_encode(query_text), '%2F', '/')
-           || if(page_no > 0, '&page=' || page_no, '') || '&limit=50' AS parameters
+SELECT query_seq, page_no, count(fetch_id) AS attempts, {_PARAMETERS}
 FROM needed LEFT JOIN responses USING (query_seq, page_no)
 GROUP BY query_seq, page_no, query_text HAVING count(*) FILTER (readable) = 0
 """
 
+DAILY_REQUESTS = f"""
+WITH {sql.SEARCHES}, {sql.pages(sql.DAILY_PAGES)},
+stopping AS (SELECT fetch_id FROM page_hits SEMI JOIN stored_sales USING (item_id)),
+unfinished AS (
+    SELECT run_date, query_seq, count(p.page_no)::INT AS page_no,
+           max(total) FILTER (p.page_no = 0) AS source_total
+    FROM (SELECT DISTINCT run_date, query_seq FROM responses)
+    LEFT JOIN read_pages p USING (run_date, query_seq)
+    GROUP BY ALL
+    HAVING count(*) FILTER (
+        hit_count < 50 OR total <= 50 * p.page_no OR fetch_id IN (FROM stopping)) = 0)
+SELECT DISTINCT run_date, query_seq, page_no, {_PARAMETERS},
+       if(fetch_id IS NULL, 'missing_page', 'failed_page') AS stop_reason
+FROM unfinished JOIN searches l USING (query_seq)
+LEFT JOIN responses USING (run_date, query_seq, page_no)
+WHERE page_no = 0 OR source_total > greatest(
+    50 * page_no, (SELECT count(*) FROM stored_sales s WHERE s.search_query = l.search_query))
+"""
+
 _FOUND = f"""{sql.SEARCHES}, {sql.pages(sql.FULL_PAGES)},
 finds AS (
     SELECT DISTINCT query_seq, item_id

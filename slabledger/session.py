@@ -3,7 +3,6 @@
 import tempfile
 import uuid
 
-from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
 from slabledger.sources import files
@@ -33,9 +32,8 @@ SETTINGS = {
 
 
 def build_session(name: str = "slabledger", settings: dict[str, str] | None = None) -> SparkSession:
-    """A session tuned for these jobs; `settings` add to or override the tuning."""
-    conf = SparkConf().setAll(list((SETTINGS | (settings or {})).items()))
-    return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
+    """A session with the tuning above, to which `settings` are added or which they override."""
+    return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -52,14 +50,16 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on a single machine may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="slabledger-")
-    if context.getCheckpointDir() is None:
+    folder = files.qualified(spark, folder)
+    if not f"{in_use}/".startswith(f"{folder}/"):
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def scratch_location(spark: SparkSession, purpose: str) -> str:

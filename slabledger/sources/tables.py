@@ -145,6 +145,7 @@ LIVE_POPULATION = Table(
 INTEGRITY_REPORT = Table("integrity_report")
 PENDING_SEARCHES = Table("pending_searches")
 PAGE_REQUESTS = Table("page_requests")
+DAILY_REQUESTS = Table("daily_requests")
 POPULATION_REQUESTS = Table("population_requests")
 IMPORTED_SEARCHES = Table("search_list")
 SHEET_REPORT = Table("sheet_report")

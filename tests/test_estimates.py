@@ -2,6 +2,8 @@
 
 from bisect import bisect_left, bisect_right
 
+import pytest
+
 from slabledger.plans import deliveries, prices
 from slabledger.queries import hits, hits_sql, market, market_sql
 from tests.support import rows_of, sql_rows
@@ -18,9 +20,12 @@ def test_distinct_items_per_search(spark, folder):
 
 def test_distinct_items_beyond_the_exact_range_of_the_sketch(spark):
     many = spark.range(200_000).selectExpr(
-        "string(id % 2) AS query_text", "to_json(struct(id div 2 + 1 AS itemId)) AS hit"
+        "id AS hit_id",
+        "string(id % 2) AS query_text",
+        "to_json(struct(id div 2 + 1 AS itemId)) AS hit",
     )
-    assert all(abs(row.item_estimate - 100_000) < 3_000 for row in deliveries.estimated_items(many).collect())
+    estimates = [row.item_estimate for row in deliveries.estimated_items(many).collect()]
+    assert estimates == pytest.approx([100_000] * 3, rel=0.03)
 
 
 def test_an_empty_feed_still_has_its_total_row(spark, empty_folder):

@@ -84,6 +84,7 @@ EXPECTED = {
     searches.search_key_collisions: searches_sql.KEY_COLLISIONS,
     searches.sales_integrity_report: searches_sql.INTEGRITY_REPORT,
     searches.search_request_plan: searches_sql.PAGE_REQUESTS,
+    searches.daily_request_plan: searches_sql.DAILY_REQUESTS,
     searches.search_ownership_gap: searches_sql.OWNERSHIP_GAP,
     searches.search_overlap_pairs: searches_sql.OVERLAP_PAIRS,
 }

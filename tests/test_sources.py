@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 
 from slabledger import schemas
 from slabledger.jobs.maintenance import compact
-from slabledger.session import CHECKPOINT_SETTING, shared_folder
+from slabledger.session import CHECKPOINT_SETTING, checkpointed, shared_folder
 from slabledger.sources import feeds, flat_files
 from slabledger.sources.warehouse import ConcurrentRunError, Table
 from tests.landing import land, page, search
@@ -132,5 +132,11 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.conf = {}
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
         shared_folder(cluster)
-    cluster.conf = {CHECKPOINT_SETTING: "hdfs:///shared/"}
-    assert shared_folder(cluster) == "hdfs:///shared"
+
+
+def test_checkpoints_follow_the_folder_that_the_session_names(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set(CHECKPOINT_SETTING, str(tmp_path))
+    assert checkpointed(session.range(3)).count() == 3
+    assert list(tmp_path.glob("*/rdd-*/part-*"))
