@@ -57,6 +57,7 @@ JOBS: list[Callable[..., DataFrame]] = [
     maintenance.adopt_table,
     maintenance.show_table,
     maintenance.compact_table,
+    maintenance.list_obsolete,
     maintenance.lay_out_sales,
 ]
 
@@ -114,4 +115,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("slabledger").setLevel(logging.INFO)
     spark = build_session(f"slabledger {job.__name__}", settings)
-    job(spark, **options).show(shown_rows, truncate=40)
+    job(spark, **options).show(shown_rows, truncate=False)

@@ -69,7 +69,7 @@ def grade_type(key: Column) -> Column:
 
 
 def grade_value(key: Column, company: Column) -> Column:
-    """The value of a population grade key at a grader, such as 8.5 for g8_5; null if it has none."""
+    """The value of a population grade key at a grader, such as 8.5 for g8_5, or null."""
     number = F.when(key.rlike(_NUMERIC_KEY), F.translate(key, "_g", "."))
     for name, (_, value) in NAMED_GRADES.items():
         number = number.when(key == name, value)

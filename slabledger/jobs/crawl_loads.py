@@ -55,18 +55,21 @@ def _load_backlog(
     unstored = crawls.before_first_known(offers, stored_ids(warehouse, offers))
     candidates = staged(sales_on_pages(pages, unstored))
 
-    table_rows = sales.count()
+    stored_rows = sales.count()
     for position, day in enumerate(days):
-        added = warehouse.written_by(tables.SALES, *map(_run_id, days[:position]))
         on_day = F.col("run_date") == day
-        crawled = crawls.less_stored(answered.where(on_day), added)
-        taken = checkpointed(crawls.still_wanted(crawls.before_first_known(candidates, added), crawled))
+        crawled, taken = answered.where(on_day), candidates.where(F.col("origin.run_date") == day)
+        added = warehouse.written_by(tables.SALES, *map(_run_id, days[:position]))
+        if added_rows := added.count():
+            crawled = crawls.less_stored(crawled, added)
+            wanted = crawls.still_wanted(crawls.before_first_known(taken, added), crawled)
+            taken = checkpointed(wanted)
+        new_sales = inserts.first_offers(taken)
+        per_search = crawls.search_counters(search_list, crawled, taken, new_sales)
         with warehouse.run(_run_id(day)) as run:
+            _record_counters(run, per_search, crawls.DAILY_BATCH, stored_rows + added_rows, day)
             run.record(tables.PAGE_QUARANTINE, faulty_pages(index.where(on_day)))
-            written = store(run, taken, inserts.first_offers(taken))
-            per_search = crawls.search_counters(search_list, crawled, taken, written)
-            _record_counters(run, per_search, crawls.DAILY_BATCH, table_rows, day)
-        table_rows += written.count()
+            store(run, taken, new_sales)
 
 
 def _record_counters(

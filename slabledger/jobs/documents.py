@@ -8,7 +8,10 @@ from slabledger.plans import documents
 from slabledger.plans.inserts import accepted_offers
 from slabledger.session import checkpointed
 from slabledger.sources import feeds, flat_files, tables
-from slabledger.sources.warehouse import REPLACE, Run, Warehouse, new_run_id
+from slabledger.sources.warehouse import REPLACE, Run, Table, Warehouse, new_run_id
+
+# Committed like a table, but its folders hold CSV files.
+HITS_EXPORT = Table("hits_export")
 
 
 def load_documents(
@@ -55,14 +58,17 @@ def _migrate(run: Run) -> None:
     loading.record_balance(run, offers, loading.store(run, offers, sales), known)
 
 
-def export_hits(spark: SparkSession, hits: str, output: str, run_id: str | None = None) -> DataFrame:
-    """Export earlier records and new hits as CSV files with a column for every field in any of them.
+def export_hits(
+    spark: SparkSession, hits: str, output: str, run_id: str | None = None
+) -> DataFrame:
+    """Export earlier records and new hits as CSV files that have a column for each field.
 
     The earlier records are the last export or, before the first one, the document store. Returns
     how full each column of the new export is.
     """
     warehouse = Warehouse(spark, output)
-    warehouse.run_once(run_id or new_run_id("export"), _export, feeds.FETCHED_HITS.read(spark, hits))
+    landed = feeds.FETCHED_HITS.read(spark, hits)
+    warehouse.run_once(run_id or new_run_id("export"), _export, landed)
     return flat_files.column_fill(spark, _last_export(warehouse))
 
 
@@ -73,8 +79,8 @@ def _export(run: Run, hits: DataFrame) -> None:
     else:
         earlier = documents.document_records(warehouse.read(tables.DOCUMENTS))
     records = earlier.unionByName(documents.hit_records(hits))
-    flat_files.write_records(records, run.location(tables.HITS_EXPORT, REPLACE))
+    flat_files.write_records(records, run.location(HITS_EXPORT, REPLACE))
 
 
 def _last_export(warehouse: Warehouse) -> str | None:
-    return max(warehouse.locations(tables.HITS_EXPORT), default=None)
+    return max(warehouse.locations(HITS_EXPORT), default=None)

@@ -32,7 +32,8 @@ def load_hits(run: Run, hits: DataFrame) -> None:
 
 def load_pages(run: Run, pages: DataFrame, search_list: DataFrame) -> None:
     """Insert-ignore the hits of every readable page of an active search."""
-    offers = checkpointed(all_offers(index_and_quarantine(run, pages), active_searches(search_list)))
+    index = index_and_quarantine(run, pages)
+    offers = checkpointed(all_offers(index, active_searches(search_list)))
     accepted = inserts.accepted_offers(offers, stored_ids(run.warehouse, offers))
     written = store(run, offers, sales_on_pages(pages, accepted))
     record_counters(run, inserts.insert_counters(offers, written))
@@ -57,7 +58,7 @@ def store(run: Run, offers: DataFrame, new_sales: DataFrame) -> DataFrame:
 
 
 def as_new(sales: DataFrame) -> DataFrame:
-    """Typed sales stamped as created now, and sorted so that an item lookup skips most of a file."""
+    """Typed sales stamped as created now, and sorted so that item lookups skip most of a file."""
     stamps = {"created_at": F.localtimestamp(), "updated_at": F.lit(None).cast(TIME)}
     return sales.withColumns(stamps).sortWithinPartitions("item_id")
 

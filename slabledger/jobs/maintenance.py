@@ -1,6 +1,7 @@
 """Jobs that look after the warehouse's tables without changing what they hold."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slabledger.jobs.loading import UnbalancedLoadError
 from slabledger.plans.stores import month_totals, sale_month
@@ -32,6 +33,12 @@ def compact(warehouse: Warehouse, table: Table) -> DataFrame:
         return run.replace(table, table.clustered(warehouse.read(table)))
 
 
+def list_obsolete(spark: SparkSession, output: str) -> DataFrame:
+    """List the folders that no table needs any more, for a retention policy to remove."""
+    locations = F.lit(Warehouse(spark, output).obsolete()).cast("array<string>")
+    return spark.tvf.explode(locations).toDF("location")
+
+
 def lay_out_sales(spark: SparkSession, output: str) -> DataFrame:
     """Copy the sales table to one that is partitioned by month and ordered by item id.
 

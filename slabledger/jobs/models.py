@@ -1,4 +1,4 @@
-"""Jobs that learn from the sales before a cutoff day and are judged on those from that day on."""
+"""Jobs that learn from the sales before a cutoff day and are tested on those from that day on."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +8,7 @@ from slabledger.sources.warehouse import Warehouse, new_run_id
 
 
 def train_price_model(spark: SparkSession, cutoff: str, output: str) -> DataFrame:
-    """Fit and save the price model, predict the later sales, and return its error and a baseline's."""
+    """Fit and save the price model; return its error on the later sales, and a baseline's."""
     warehouse = Warehouse(spark, output)
     training, later = sale_prices.split(warehouse.read(tables.SALES), cutoff)
     with warehouse.run(new_run_id("price-model")) as run:

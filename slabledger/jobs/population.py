@@ -1,10 +1,11 @@
-"""Jobs that fill the population table for the cards in the sales table. Each returns its counters."""
+"""Jobs that fill the population table for the cards that were sold. Each returns its counters."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slabledger.jobs.sales import full_load
 from slabledger.plans import population
+from slabledger.plans.lookups import response_problems
 from slabledger.session import checkpointed
 from slabledger.sources import feeds, tables
 from slabledger.sources.warehouse import Run, Warehouse, new_run_id
@@ -48,14 +49,14 @@ def load_sales_and_population(
 
 
 def _refresh(run: Run, responses: DataFrame) -> None:
-    run.record(tables.POPULATION_QUARANTINE, population.response_problems(responses))
+    run.record(tables.POPULATION_QUARANTINE, response_problems(responses))
     cards = checkpointed(population.sold_cards(run.warehouse.read(tables.SALES)))
     written = run.replace(tables.POPULATION, population.population_rows(cards, responses))
     run.record(tables.REFRESH_COUNTERS, population.refresh_counters(cards, written))
 
 
 def _resume(run: Run, responses: DataFrame) -> None:
-    run.record(tables.POPULATION_QUARANTINE, population.response_problems(responses))
+    run.record(tables.POPULATION_QUARANTINE, response_problems(responses))
     held = population.held_cards(run.warehouse.read(tables.POPULATION))
     sold = population.sold_cards(run.warehouse.read(tables.SALES))
     cards = checkpointed(sold.join(held.withColumn("held", F.lit(True)), "requested_id", "left"))

@@ -42,7 +42,9 @@ def daily_update(spark: SparkSession, search_list: str, pages: str, output: str)
     return warehouse.written_by(tables.CRAWL_COUNTERS, *run_ids)
 
 
-def insert_hits(spark: SparkSession, hits: str, output: str, run_id: str | None = None) -> DataFrame:
+def insert_hits(
+    spark: SparkSession, hits: str, output: str, run_id: str | None = None
+) -> DataFrame:
     """Insert the unknown items among handed-over hits, and ignore the known ones."""
     warehouse = Warehouse(spark, output)
     run_id = warehouse.run_once(
@@ -59,7 +61,7 @@ def rebuild_sales(
     output: str,
     run_id: str | None = None,
 ) -> DataFrame:
-    """Replace the sales table with every item on any landed page, whatever stopped earlier loads."""
+    """Replace the sales table with every item on any landed page, with no skip or stop rule."""
     archive = full_crawl(feeds.SEARCH_PAGES.read(spark, pages)).unionByName(
         daily_crawl(feeds.DAILY_PAGES.read(spark, daily_pages))
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slabledger.plans import documents, population, requests, searches, sheets
+from slabledger.plans import documents, requests, searches, sheets
 from slabledger.plans.pages import daily_crawl
 from slabledger.sources import feeds, tables
 from slabledger.sources.warehouse import Table, Warehouse, new_run_id
@@ -60,7 +60,7 @@ def plan_daily_requests(
 def plan_population_requests(spark: SparkSession, responses: str, output: str) -> DataFrame:
     """List the sold cards whose population still has to be looked up."""
     warehouse = Warehouse(spark, output)
-    plan = population.request_plan(
+    plan = requests.lookup_requests(
         warehouse.read(tables.SALES),
         warehouse.read(tables.POPULATION),
         feeds.POPULATION_RESPONSES.read(spark, responses),

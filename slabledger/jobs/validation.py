@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from slabledger.plans.hits import hit_problems
+from slabledger.plans.lookups import response_problems
 from slabledger.plans.pages import daily_crawl, faulty_pages, full_crawl, index_pages
-from slabledger.plans.population import response_problems
 from slabledger.sources import feeds, tables
 from slabledger.sources.warehouse import Table, Warehouse, new_run_id
 

@@ -110,7 +110,7 @@ def _signatures(titles: DataFrame) -> DataFrame:
         .agg(
             F.collect_list("word").alias("words"),
             F.bit_xor("word").alias("whole"),
-            F.bit_xor(F.when(F.col("has_digit"), 0).otherwise(F.col("word"))).alias("without_digits"),
+            F.expr("bit_xor(if(has_digit, 0, word))").alias("without_digits"),
         )
         .select("item_id", "card_id", "training", signatures.alias("signatures"))
     )

@@ -8,7 +8,7 @@ Levels are learned for several ids, because many sales lack a catalogue id but h
 The model is a table of `term`, `key` and `value`; coefficients are the rows without a key.
 """
 
-from itertools import product
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -65,7 +65,7 @@ def predict(model: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def errors(predictions: DataFrame, training: DataFrame) -> DataFrame:
-    """The mean absolute log error of the predictions, and of always guessing the training median."""
+    """The mean absolute log error of the predictions, and of guessing the training median."""
     median = median_prices(training, []).select("median_price").scalar()
 
     def error_of(guess: str) -> Column:
@@ -110,13 +110,14 @@ def _within_card_coefficients(training: DataFrame) -> dict[str, float]:
     features = _features()
     values = [*features.values(), F.log("price")]
     names = [f"x{position}" for position in range(len(values))]
-    cells = [(a, b) for a, b in product(names, names) if a <= b]
+    cells = list(combinations_with_replacement(sorted(names), 2))
+    centred = [f"sum({a} * {b}) - sum({a}) * sum({b}) / count(*) AS {a}{b}" for a, b in cells]
     sums = (
         training.where(is_real_id(F.trim("card_id")))
         .select("card_id", *values)
         .toDF("card_id", *names)
         .groupBy("card_id")
-        .agg(*[F.expr(f"sum({a} * {b}) - sum({a}) * sum({b}) / count(*) AS {a}{b}") for a, b in cells])
+        .agg(*map(F.expr, centred))
         .agg(*[F.sum(a + b).alias(a + b) for a, b in cells])
         .first()
     )

@@ -145,7 +145,8 @@ def _day(parts: Column, seen_at: Column) -> Column:
 
 
 def _time_ago(words: Column, seen_at: Column) -> Column:
-    amount, unit = F.regexp_extract(words, _AGO, 1).try_cast("int"), F.regexp_extract(words, _AGO, 2)
+    amount = F.regexp_extract(words, _AGO, 1).try_cast("int")
+    unit = F.regexp_extract(words, _AGO, 2)
     units = ["year", "month", "week", "day", "hour", "minute", "second"]
     span = F.make_interval(*[F.when(unit == name, amount).otherwise(0) for name in units])
     return F.when(words.rlike(_AGO), seen_at - span)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from slabledger.functions.grades import is_real_id
 from slabledger.functions.json_values import as_text
 from slabledger.operators.graphs import connected_components, follow_pointers
-from slabledger.plans.population import parse_responses
+from slabledger.plans.lookups import parse_responses
 
 ID_COLUMNS = ["card_id", "gem_rate_id", "psa_spec_id", "universal_gem_rate_id"]
 

@@ -1,128 +1,20 @@
-"""Population lookups: how many copies of a card each grader has given each grade.
+"""The population table: the sold cards that it is kept for, and its rows for them."""
 
-A response lists *entries*, one per grader, and each entry maps grade keys to counts.
-"""
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slabledger.functions.aggregates import count_each, total, total_if
-from slabledger.functions.dates import as_day
-from slabledger.functions.grades import company_name, grade_type, grade_value, is_real_id
-from slabledger.functions.json_values import (
-    as_integer,
-    as_integer_or_zero,
-    as_number,
-    as_text,
-    as_text_or_empty,
+from slabledger.functions.aggregates import total, total_if
+from slabledger.functions.grades import is_real_id
+from slabledger.operators.keys import counts_per_key, lookup
+from slabledger.plans.lookups import (
+    WHOLE_ENTRY,
+    explode_entries,
+    latest_responses,
+    loadable_cards,
+    marked_grades,
+    with_card_columns,
 )
-from slabledger.operators.keys import counts_per_key, last_per_key, lookup
-from slabledger.operators.parsing import object_type, with_json_object
-from slabledger.plans.pages import answered_body, delivery_fault
-from slabledger.schemas import DAY, RATE
-from slabledger.session import checkpointed
-
-# Text columns of the population table and the entry fields they come from.
-_ENTRY_TEXTS = {
-    "card_name": "name",
-    "card_number": "card_number",
-    "card_year": "year",
-    "set_name": "set_name",
-    "card_parallel": "parallel",
-    "category": "category",
-}
-_FIGURES = ["card_gem_rate", "card_gems", "card_total_grades", "last_population_change"]
-
-_GRADES_ONLY = object_type(["grader"], grades="map<string,variant>")
-_WHOLE_ENTRY = object_type(
-    ["grader", *_ENTRY_TEXTS.values(), *_FIGURES], grades="map<string,variant>"
-)
-
-# What the population table holds once per card, unless the value is null.
-_GRADE = ["grading_company", "grade_type", "grade_value"]
-
-
-def parse_responses(responses: DataFrame, entry_type: str = object_type()) -> DataFrame:
-    """Add the parsed `answer` and its `entries`, which are null unless the response is readable."""
-    kind = object_type(["gemrate_id", "description"], population_data=f"array<{entry_type}>")
-    parsed = with_json_object(responses, "answer", answered_body("response_id"), kind)
-    return parsed.withColumn("entries", F.col("answer.population_data"))
-
-
-def latest_responses(responses: DataFrame) -> DataFrame:
-    """Each requested id's readable response with the highest response id, unparsed."""
-    readable = parse_responses(responses).where(F.col("entries").isNotNull())
-    return last_per_key(readable.select(*responses.columns), ["requested_id"], ["response_id"])
-
-
-def explode_entries(responses: DataFrame, entry_type: str = _GRADES_ONLY) -> DataFrame:
-    """One row per `entry` of a readable response, with its position, grader and JSON text."""
-    texts = F.from_json("body", "population_data array<string>")["population_data"]
-    return (
-        parse_responses(responses, entry_type)
-        .withColumn("entry_texts", texts)
-        .select("*", F.posexplode("entries").alias("entry_pos", "entry"))
-        .withColumn("entry_text", F.get("entry_texts", "entry_pos"))
-        .withColumn("grading_company", company_name(as_text(F.col("entry.grader"))))
-    )
-
-
-def typed_entries(responses: DataFrame) -> DataFrame:
-    """One row per entry of each distinct readable response, with its ids and card columns."""
-    entries = explode_entries(responses.dropDuplicates(["response_id"]), _WHOLE_ENTRY)
-    ids = ["response_id", "entry_pos", "requested_id", "gemrate_id", "grading_company"]
-    return _with_card_columns(entries).select(*ids, "card_description", *_ENTRY_TEXTS, *_FIGURES)
-
-
-def _with_card_columns(entries: DataFrame) -> DataFrame:
-    answer, entry = F.col("answer"), F.col("entry")
-    gem_rate = F.coalesce(as_number(entry["card_gem_rate"], RATE), F.lit(0).cast(RATE))
-    return entries.withColumns(
-        {
-            "gemrate_id": as_text_or_empty(answer["gemrate_id"]),
-            "card_description": as_text_or_empty(answer["description"]),
-            **{column: as_text_or_empty(entry[field]) for column, field in _ENTRY_TEXTS.items()},
-            "card_gem_rate": gem_rate,
-            "card_gems": as_integer_or_zero(entry["card_gems"]),
-            "card_total_grades": as_integer_or_zero(entry["card_total_grades"]),
-            "last_population_change": as_day(entry["last_population_change"]),
-        }
-    )
-
-
-def explode_grades(entries: DataFrame) -> DataFrame:
-    """One row per `grade_key` of each entry, with its `grade_count` or null if that is unusable."""
-    grades = entries.select("*", F.explode("entry.grades").alias("grade_key", "written_count"))
-    return grades.withColumn("grade_count", as_integer(F.col("written_count")))
-
-
-def counted_grades(entries: DataFrame) -> DataFrame:
-    """The grades that at least one copy was given."""
-    return explode_grades(entries).where(F.col("grade_count") > 0)
-
-
-def with_grade_meaning(grades: DataFrame) -> DataFrame:
-    """Add the `grade_type` and `grade_value` that the key stands for at its grader."""
-    key = F.col("grade_key")
-    return grades.withColumns(
-        {"grade_type": grade_type(key), "grade_value": grade_value(key, F.col("grading_company"))}
-    )
-
-
-def judged_grades(latest_entries: DataFrame) -> DataFrame:
-    """The counted grades of one response per card, each marked as `kept` or as a duplicate.
-
-    Of the keys that mean the same grade, such as g10 and g10b, the first written is kept. Grades
-    without a value never clash. VARIANT sorts an object's keys, so their written order is read
-    from the entry's text. The window never spans more than one response.
-    """
-    written = F.from_json("entry_text", "grades map<string,string>")["grades"]
-    grades = counted_grades(latest_entries.withColumn("written_keys", F.map_keys(written)))
-    same_grade = Window.partitionBy("requested_id", *_GRADE).orderBy(
-        "entry_pos", F.array_position("written_keys", F.col("grade_key"))
-    )
-    kept = F.col("grade_value").isNull() | (F.row_number().over(same_grade) == 1)
-    return with_grade_meaning(grades).withColumn("kept", kept)
+from slabledger.schemas import DAY
 
 
 def card_search_pairs(sales: DataFrame) -> DataFrame:
@@ -163,9 +55,9 @@ def population_rows(cards: DataFrame, responses: DataFrame) -> DataFrame:
     wanted = cards.select("requested_id", "search_query").hint("merge")
     latest = latest_responses(responses).join(wanted, "requested_id")
     order = ["grading_company", "requested_id"]
-    entries = explode_entries(latest, _WHOLE_ENTRY).repartitionByRange(*order)
+    entries = explode_entries(latest, WHOLE_ENTRY).repartitionByRange(*order)
     return (
-        judged_grades(_with_card_columns(entries))
+        marked_grades(with_card_columns(entries))
         .where("kept")
         .sortWithinPartitions(*order)
         .withColumn("date_fetched", F.col("fetched_at").cast(DAY))
@@ -173,12 +65,6 @@ def population_rows(cards: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def loadable_cards(responses: DataFrame) -> DataFrame:
-    """The requested ids whose latest response counts at least one copy."""
-    grades = counted_grades(explode_entries(latest_responses(responses)))
-    return grades.select("requested_id").distinct()
-
-
 def refresh_counters(cards: DataFrame, loaded: DataFrame) -> DataFrame:
     """The closing counters of a refresh of `sold_cards` that got rows for the `loaded` ids.
 
@@ -198,132 +84,6 @@ def refresh_counters(cards: DataFrame, loaded: DataFrame) -> DataFrame:
     )
 
 
-def card_summary(sales: DataFrame, population: DataFrame) -> DataFrame:
-    """Per sold card: its sales, how many of them jobs have loaded, and its population's size."""
-    card = F.col("universal_gem_rate_id")
-    sold = (
-        sales.where(is_real_id(card))
-        .groupBy(card.alias("card"))
-        .agg(
-            F.min("search_query").alias("search_query"),
-            F.count("*").alias("sale_count"),
-            F.count("origin.source").alias("new_sales"),
-        )
-    )
-    graded = population.groupBy(F.col("requested_id").alias("card")).agg(
-        F.count("*").alias("population_rows"), total("grade_count").alias("graded_total")
-    )
-    return sold.join(graded, "card", "left").fillna(0)
-
-
-def response_problems(responses: DataFrame) -> DataFrame:
-    """One quarantine row per unreadable response, entry without grades or unusable count."""
-    count = as_integer(F.col("written_count"))
-    unreadable, no_grades = F.col("entries").isNull(), F.col("grades").isNull()
-    reason = (
-        delivery_fault("response_id", F.col("answer"))
-        .when(unreadable, "no_population_data")
-        .when(F.col("entry_pos").isNotNull() & no_grades, "no_grades")
-        .when(F.col("grade_key").isNotNull() & (F.coalesce(count, F.lit(-1)) < 0), "bad_count")
-    )
-    raw = F.when(unreadable, F.col("body")).otherwise(F.to_json(F.coalesce("written_count", "entry")))
-    return (
-        parse_responses(responses, "variant")
-        .select("*", F.posexplode_outer("entries").alias("entry_pos", "entry"))
-        .withColumn("grades", F.try_variant_get("entry", "$.grades", "map<string,variant>"))
-        .select("*", F.explode_outer("grades").alias("grade_key", "written_count"))
-        .withColumns({"reason": reason, "raw": raw})
-        .where(F.col("reason").isNotNull())
-        .select("response_id", "entry_pos", "grade_key", "requested_id", "reason", "raw")
-        .distinct()
-    )
-
-
-def grade_history(responses: DataFrame) -> DataFrame:
-    """Every counted grade of every readable response, under its key as written."""
-    return counted_grades(explode_entries(responses.dropDuplicates(["response_id"]))).select(
-        "response_id",
-        "entry_pos",
-        "grade_key",
-        "requested_id",
-        F.col("fetched_at").cast(DAY).alias("date_fetched"),
-        "grading_company",
-        "grade_count",
-    )
-
-
-def grade_key_catalog(responses: DataFrame) -> DataFrame:
-    """Every grader and grade key in use, with its meaning and how often it occurs."""
-    used = (
-        explode_grades(explode_entries(responses.dropDuplicates(["response_id"])))
-        .groupBy("grading_company", "grade_key")
-        .agg(
-            F.count("*").alias("occurrences"),
-            F.count_if(F.col("grade_count") > 0).alias("positive"),
-        )
-    )
-    return with_grade_meaning(used).select(
-        "grading_company", "grade_key", "grade_type", "grade_value", "occurrences", "positive"
-    )
-
-
-def insert_stats(responses: DataFrame) -> DataFrame:
-    """Per latest response, the grades and copies that the unique key keeps and loses."""
-    latest, kept = checkpointed(latest_responses(responses)), F.col("kept")
-    counts = (
-        judged_grades(explode_entries(latest))
-        .groupBy("requested_id")
-        .agg(
-            F.count_if(kept).alias("inserted"),
-            F.count_if(~kept).alias("duplicates"),
-            total_if(kept, "grade_count").alias("kept_copies"),
-            total_if(~kept, "grade_count").alias("lost_copies"),
-        )
-    )
-    return latest.select("requested_id").join(counts, "requested_id", "left").fillna(0)
-
-
-def total_mismatches(responses: DataFrame) -> DataFrame:
-    """Entries of latest responses whose reported total is not the sum of their counts."""
-
-    def add_count(so_far: Column, written: Column) -> Column:
-        return so_far + F.greatest(as_integer(written), F.lit(0))
-
-    zero = F.lit(0).cast("long")
-    counted = F.coalesce(F.aggregate(F.map_values("entry.grades"), zero, add_count), zero)
-    reported = as_integer_or_zero(F.col("entry.card_total_grades")).cast("long")
-    return (
-        explode_entries(latest_responses(responses), _WHOLE_ENTRY)
-        .select(
-            "requested_id",
-            "entry_pos",
-            "grading_company",
-            reported.alias("reported_total"),
-            counted.alias("counted_total"),
-        )
-        .withColumn("difference", F.col("reported_total") - F.col("counted_total"))
-        .where(~F.col("difference").eqNullSafe(0))
-    )
-
-
-def count_changes(population: DataFrame, responses: DataFrame) -> DataFrame:
-    """The grades of stored cards whose count differs in the card's latest response."""
-    latest = checkpointed(latest_responses(responses))
-    stored = population.withColumn("requested_id", F.coalesce("requested_id", "gemrate_id"))
-    answered = latest.join(stored.select("requested_id").distinct(), "requested_id", "left_semi")
-    card = F.col("requested_id").alias("card")
-    old = lookup(stored, latest.select("requested_id"), ["requested_id"], "left_semi")
-    new = judged_grades(explode_entries(answered)).where("kept")
-    return (
-        old.select(card, *_GRADE, F.col("grade_count").alias("old"))
-        .unionByName(new.select(card, *_GRADE, F.col("grade_count").alias("new")), True)
-        .groupBy("card", *_GRADE)
-        .agg(total("old").alias("old_count"), total("new").alias("new_count"))
-        .withColumn("difference", F.col("new_count") - F.col("old_count"))
-        .where(F.col("difference") != 0)
-    )
-
-
 def with_lookup_state(cards: DataFrame, population: DataFrame, responses: DataFrame) -> DataFrame:
     """Add each `requested_id`'s `state` and the number of `attempts` to look it up.
 
@@ -346,20 +106,3 @@ def with_lookup_state(cards: DataFrame, population: DataFrame, responses: DataFr
         .select(*cards.columns, state.alias("state"), "attempts")
         .fillna(0, ["attempts"])
     )
-
-
-def coverage(sales: DataFrame, population: DataFrame, responses: DataFrame) -> DataFrame:
-    """Per search, its sold cards counted by lookup state."""
-    pairs = card_search_pairs(sales).withColumnRenamed("card", "requested_id")
-    states = count_each("state", ["in_table", "loadable", "failed", "never_requested"])
-    return (
-        with_lookup_state(pairs, population, responses)
-        .groupBy("search_query")
-        .agg(F.count("*").alias("cards"), *states)
-    )
-
-
-def request_plan(sales: DataFrame, population: DataFrame, responses: DataFrame) -> DataFrame:
-    """The sold cards that only a new lookup can give a population."""
-    cards = with_lookup_state(sold_cards(sales).drop("pairs"), population, responses)
-    return cards.where(F.col("state").isin("failed", "never_requested"))

@@ -7,6 +7,7 @@ from slabledger.functions.searches import percent_encode
 from slabledger.operators.keys import lookup, narrowed_to
 from slabledger.plans.crawls import pages_read, stop_points
 from slabledger.plans.pages import CRAWL, PAGE_SIZE, index_pages, parse_pages
+from slabledger.plans.population import sold_cards, with_lookup_state
 from slabledger.plans.searches import active_searches, with_stored_count
 from slabledger.session import checkpointed, shuffle_tasks
 
@@ -56,6 +57,12 @@ def daily_requests(search_list: DataFrame, pages: DataFrame, sales: DataFrame) -
     )
 
 
+def lookup_requests(sales: DataFrame, population: DataFrame, responses: DataFrame) -> DataFrame:
+    """The sold cards that only a new lookup can give a population."""
+    cards = with_lookup_state(sold_cards(sales).drop("pairs"), population, responses)
+    return cards.where(F.col("state").isin("failed", "never_requested"))
+
+
 def _needed_pages(searches: DataFrame) -> DataFrame:
     """Page 0 and all pages below the `total`. Those can be millions, so tasks share them."""
     last_page = F.greatest(F.ceil(F.col("total") / PAGE_SIZE).cast("int") - 1, F.lit(0))

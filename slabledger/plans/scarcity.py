@@ -40,7 +40,8 @@ def sale_scarcity(sales: DataFrame, population: DataFrame) -> DataFrame:
 
     def copies_graded(sign: int) -> Column:
         """Copies whose grade minus the sale's has this sign; null without any population."""
-        rungs = F.filter("ladder", lambda at: F.signum(at.grade_value - F.col("grade_value")) == sign)
+        own = F.col("grade_value")
+        rungs = F.filter("ladder", lambda at: F.signum(at.grade_value - own) == sign)
         return F.aggregate(rungs, F.lit(0).cast("long"), lambda so_far, at: so_far + at.copies)
 
     return lookup(graded_sales(sales), ladders, ["card", "company"]).select(

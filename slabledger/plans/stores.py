@@ -63,7 +63,8 @@ def paged_sales(sales: DataFrame) -> DataFrame:
 
 def sale_month() -> Column:
     """The month of `date_normal` as 'YYYY-MM', or 'unknown'."""
-    return F.coalesce(F.substring_index(F.col("date_normal").cast("string"), "-", 2), F.lit("unknown"))
+    month = F.substring_index(F.col("date_normal").cast("string"), "-", 2)
+    return F.coalesce(month, F.lit("unknown"))
 
 
 def month_totals(sales_by_month: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from slabledger.jobs.validation import validate_pages
-from slabledger.plans import crawls
+from slabledger.plans import crawl_reports
 from slabledger.plans.pages import daily_crawl, flatten_pages, full_crawl
 from slabledger.sources.dataset import Dataset
 from slabledger.sources.feeds import DAILY_PAGES, SEARCH_LIST, SEARCH_PAGES
@@ -25,27 +25,29 @@ def page_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def crawl_stop_points(spark: SparkSession, folder: str) -> DataFrame:
     """For each search of the full crawl, how far its pages can be read and why no further."""
-    return crawls.stop_report(full_crawl(Dataset(spark, folder).read(SEARCH_PAGES))).drop("run_date")
+    pages = full_crawl(Dataset(spark, folder).read(SEARCH_PAGES))
+    return crawl_reports.stop_report(pages).drop("run_date")
 
 
 def crawl_order_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each search's results come newest first and once only, as the early stop assumes."""
-    return crawls.order_report(full_crawl(Dataset(spark, folder).read(SEARCH_PAGES))).drop("run_date")
+    pages = full_crawl(Dataset(spark, folder).read(SEARCH_PAGES))
+    return crawl_reports.order_report(pages).drop("run_date")
 
 
 def source_totals_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """The source's total and page count for each search, from one daily run to the next."""
-    return crawls.totals_by_day(Dataset(spark, folder).read(DAILY_PAGES))
+    return crawl_reports.totals_by_day(Dataset(spark, folder).read(DAILY_PAGES))
 
 
 def daily_early_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Where each daily crawl meets its first stored item: of any search, and of its own."""
     data = Dataset(spark, folder)
     pages = daily_crawl(data.read(DAILY_PAGES))
-    return crawls.early_stop_report(data.read(SEARCH_LIST), pages, data.read(SALES))
+    return crawl_reports.early_stop_report(data.read(SEARCH_LIST), pages, data.read(SALES))
 
 
 def daily_missed_items(spark: SparkSession, folder: str) -> DataFrame:
     """Sales that no daily run would store, because they only ever appear behind a stored item."""
     data = Dataset(spark, folder)
-    return crawls.missed_items(data.read(DAILY_PAGES), data.read(SALES))
+    return crawl_reports.missed_items(data.read(DAILY_PAGES), data.read(SALES))

@@ -51,7 +51,8 @@ dated AS (
                AS day_before
     FROM page_hits SEMI JOIN first_pages USING (fetch_id))
 SELECT query_seq, count(*) AS hit_count, count(item_id) - count(DISTINCT item_id) AS repeats,
-       count(*) - count(sale_day) AS undated, count(*) FILTER (sale_day > day_before) AS order_breaks
+       count(*) - count(sale_day) AS undated,
+       count(*) FILTER (sale_day > day_before) AS order_breaks
 FROM dated GROUP BY ALL
 """
 
@@ -67,7 +68,8 @@ EARLY_STOPS = f"""
 WITH {sql.SEARCHES}, {sql.pages(sql.DAILY_PAGES)},
 placed AS (
     SELECT run_date, query_seq, s.item_id AS stored_item, s.search_query = l.search_query AS own,
-           row_number() OVER (PARTITION BY run_date, query_seq ORDER BY page_no, hit_pos) - 1 AS place
+           row_number() OVER (PARTITION BY run_date, query_seq ORDER BY page_no, hit_pos) - 1
+               AS place
     FROM page_hits SEMI JOIN read_pages USING (fetch_id)
     JOIN searches l USING (query_seq) LEFT JOIN stored_sales s USING (item_id))
 SELECT run_date, query_seq, count(place) AS hits_read, arg_min(stored_item, place) AS stop_item_id,
@@ -80,8 +82,8 @@ WHERE page_no = 0 GROUP BY ALL
 MISSED_ITEMS = f"""
 WITH {sql.pages(sql.DAILY_PAGES)},
 placed AS (
-    SELECT p.*, count(s.item_id) OVER (PARTITION BY run_date, query_seq ORDER BY page_no, hit_pos) > 0
-               AS hidden
+    SELECT p.*, count(s.item_id) OVER (
+        PARTITION BY run_date, query_seq ORDER BY page_no, hit_pos) > 0 AS hidden
     FROM page_hits p SEMI JOIN first_pages USING (fetch_id)
     LEFT JOIN stored_sales s USING (item_id))
 SELECT item_id, run_date, query_seq, count(*) OVER item AS sightings,

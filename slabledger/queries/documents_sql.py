@@ -26,10 +26,12 @@ WHERE item_id IS NOT NULL QUALIFY document_id = min(document_id) OVER (PARTITION
 EXPORT_FILL = f"""
 WITH {sql.DELIVERIES}, {sql.DOCUMENTS},
 records AS (
-    FROM (SELECT h, false AS is_hit FROM docs UNION ALL SELECT h, true FROM hits) WHERE h IS NOT NULL),
+    FROM (SELECT h, false AS is_hit FROM docs UNION ALL SELECT h, true FROM hits)
+    WHERE h IS NOT NULL),
 cells AS (
     SELECT column_name, cell
-    FROM (SELECT is_hit, unnest(json_keys(h)) AS column_name, unnest(h ->> '$.*') AS cell FROM records)
+    FROM (SELECT is_hit, unnest(json_keys(h)) AS column_name, unnest(h ->> '$.*') AS cell
+          FROM records)
     WHERE NOT (is_hit AND column_name IN ('search_url', 'search_query', 'Tier'))
     UNION ALL
     SELECT unnest(['search_url', 'search_query', 'Tier']), unnest([search_url, query_text, tier])

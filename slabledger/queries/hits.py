@@ -28,7 +28,7 @@ def hit_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def free_form_sale_dates(spark: SparkSession, folder: str) -> DataFrame:
-    """Each hit's time of sale from any human-written date, with its precision and how it was read."""
+    """Each hit's time of sale from any human-written date, with its precision and method."""
     return hits.recovered_sale_times(Dataset(spark, folder).read(FETCHED_HITS))
 
 
@@ -83,5 +83,5 @@ def ignored_hit_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_items_per_search(spark: SparkSession, folder: str) -> DataFrame:
-    """A HyperLogLog estimate of the distinct items that each search and the whole feed delivered."""
+    """An estimate of the distinct items that each search, and the whole feed, has delivered."""
     return deliveries.estimated_items(Dataset(spark, folder).read(FETCHED_HITS))

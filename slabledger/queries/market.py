@@ -8,7 +8,7 @@ from slabledger.plans import prices, resales, scarcity
 from slabledger.sources.dataset import Dataset
 from slabledger.sources.tables import CARD_SUGGESTIONS, POPULATION, PRICE_PREDICTIONS, SALES
 
-# Models learn from the sales before this day and are judged on the rest.
+# Models learn from the sales before this day and are tested on the rest.
 TRAINING_CUTOFF = "2024-11-01"
 
 
@@ -43,7 +43,7 @@ def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_frequent_sellers(spark: SparkSession, folder: str) -> DataFrame:
-    """The sellers behind at least one percent of all sales, with their estimated number of sales."""
+    """The sellers behind at least one percent of all sales, with an estimate of their sales."""
     return prices.frequent_sellers(Dataset(spark, folder).read(SALES))
 
 
@@ -58,7 +58,7 @@ def repeat_sales_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_with_population(spark: SparkSession, folder: str) -> DataFrame:
-    """Each graded sale's scarcity: how many copies share its grade and how many are graded higher."""
+    """Each graded sale's scarcity: how many copies share its grade and how many are above it."""
     data = Dataset(spark, folder)
     return scarcity.sale_scarcity(data.read(SALES), data.read(POPULATION))
 

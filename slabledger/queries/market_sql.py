@@ -69,7 +69,8 @@ SALE_SCARCITY = f"""
 WITH {_SALES}
 SELECT item_id, card, company, s.grade_value,
        sum(grade_count * coalesce(p.grade_value = s.grade_value, false)::INT)::BIGINT AS same_grade,
-       sum(grade_count * coalesce(p.grade_value > s.grade_value, false)::INT)::BIGINT AS higher_grade,
+       sum(grade_count * coalesce(p.grade_value > s.grade_value, false)::INT)::BIGINT
+           AS higher_grade,
        sum(grade_count)::BIGINT AS total_copies
 FROM graded s LEFT JOIN stored_population p ON gemrate_id = card AND p.grading_company = company
 GROUP BY ALL
@@ -105,5 +106,6 @@ FROM sales WHERE price > 0 GROUP BY ALL
 """
 
 SELLER_COUNTS = """
-SELECT lower(seller) AS seller, count(*) AS sale_count FROM stored_sales WHERE seller <> '' GROUP BY 1
+SELECT lower(seller) AS seller, count(*) AS sale_count
+FROM stored_sales WHERE seller <> '' GROUP BY 1
 """

@@ -6,7 +6,8 @@ from slabledger.jobs import population as jobs
 from slabledger.jobs.searches import plan_population_requests
 from slabledger.jobs.validation import validate_population
 from slabledger.operators.ordering import with_row_number
-from slabledger.plans import identities, population
+from slabledger.plans import identities, lookups, population
+from slabledger.plans import population_reports as reports
 from slabledger.sources.dataset import Dataset
 from slabledger.sources.feeds import POPULATION_RESPONSES, SEARCH_LIST, SEARCH_PAGES
 from slabledger.sources.tables import POPULATION, SALES
@@ -46,13 +47,13 @@ def sales_then_population_run(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = data.trial_warehouse(SALES, POPULATION)
     inputs = map(data.location, (SEARCH_LIST, SEARCH_PAGES, POPULATION_RESPONSES))
     jobs.load_sales_and_population(spark, *inputs, warehouse.root)
-    return population.card_summary(warehouse.read(SALES), warehouse.read(POPULATION))
+    return reports.card_summary(warehouse.read(SALES), warehouse.read(POPULATION))
 
 
 def population_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The counters that a population refresh would close with, found without writing a row."""
     data = Dataset(spark, folder)
-    loadable = population.loadable_cards(data.read(POPULATION_RESPONSES))
+    loadable = lookups.loadable_cards(data.read(POPULATION_RESPONSES))
     return population.refresh_counters(population.sold_cards(data.read(SALES)), loadable)
 
 
@@ -72,27 +73,27 @@ def population_request_plan(spark: SparkSession, folder: str) -> DataFrame:
 def population_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per search, how many sold cards have a population, could load one, or need a lookup."""
     inputs = map(Dataset(spark, folder).read, (SALES, POPULATION, POPULATION_RESPONSES))
-    return population.coverage(*inputs)
+    return reports.coverage(*inputs)
 
 
 def population_entries(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per readable response and grader."""
-    return population.typed_entries(Dataset(spark, folder).read(POPULATION_RESPONSES))
+    return reports.typed_entries(Dataset(spark, folder).read(POPULATION_RESPONSES))
 
 
 def population_grade_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every count that was ever fetched, under its original grade key."""
-    return population.grade_history(Dataset(spark, folder).read(POPULATION_RESPONSES))
+    return reports.grade_history(Dataset(spark, folder).read(POPULATION_RESPONSES))
 
 
 def grade_key_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Every grader and grade key that the source uses, with the grade it is taken for."""
-    return population.grade_key_catalog(Dataset(spark, folder).read(POPULATION_RESPONSES))
+    return reports.grade_key_catalog(Dataset(spark, folder).read(POPULATION_RESPONSES))
 
 
 def population_insert_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per card, the grades and graded copies that the table's unique key accepts and loses."""
-    return population.insert_stats(Dataset(spark, folder).read(POPULATION_RESPONSES))
+    return reports.insert_stats(Dataset(spark, folder).read(POPULATION_RESPONSES))
 
 
 def population_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,13 +105,13 @@ def population_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def population_total_check(spark: SparkSession, folder: str) -> DataFrame:
     """The graders' entries whose reported total disagrees with the sum of their counts."""
-    return population.total_mismatches(Dataset(spark, folder).read(POPULATION_RESPONSES))
+    return reports.total_mismatches(Dataset(spark, folder).read(POPULATION_RESPONSES))
 
 
 def population_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The stored grade counts that have appeared, vanished or moved in the latest lookups."""
     data = Dataset(spark, folder)
-    return population.count_changes(data.read(POPULATION), data.read(POPULATION_RESPONSES))
+    return reports.count_changes(data.read(POPULATION), data.read(POPULATION_RESPONSES))
 
 
 def population_id_redirects(spark: SparkSession, folder: str) -> DataFrame:

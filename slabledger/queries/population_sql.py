@@ -2,7 +2,7 @@
 
 from slabledger.queries import terms_sql as sql
 
-# `lookups`, their `entries` and `grades`, and the grades of latest responses `judged` by the key.
+# `lookups`, their `entries` and `grades`, and the grades of latest responses `marked` by the key.
 LOOKUPS = rf"""
 lookups AS (
     SELECT *, coalesce({sql.kind("answer", "population_data")} = 'ARRAY', false) AS readable,
@@ -33,7 +33,7 @@ grades AS (
                  unnest(e -> '$.grades.*') AS written,
                  generate_subscripts(json_keys(e, '$.grades'), 1) AS key_pos
           FROM entries WHERE {sql.kind("e", "grades")} = 'OBJECT')),
-judged AS (
+marked AS (
     SELECT *, grade_value IS NULL OR row_number() OVER (
         PARTITION BY requested_id, grading_company, grade_type, grade_value
         ORDER BY entry_pos, key_pos) = 1 AS kept
@@ -48,7 +48,7 @@ REFRESHED_ROWS = f"""
 WITH {LOOKUPS}, {_PAIRS}
 SELECT requested_id, gemrate_id, search_query, grading_company, grade_type, grade_value,
        grade_count, entry_pos, grade_key
-FROM judged JOIN (SELECT card, min(search_query) AS search_query FROM pairs GROUP BY ALL)
+FROM marked JOIN (SELECT card, min(search_query) AS search_query FROM pairs GROUP BY ALL)
     ON card = requested_id
 WHERE kept
 """
@@ -68,7 +68,7 @@ SELECT card, min(search_query) AS search_query, count(*) AS sale_count,
        coalesce(min(copies), 0)::BIGINT AS graded_total
 FROM enlarged LEFT JOIN (
     SELECT requested_id AS card, count(*) AS grade_rows, sum(grade_count) AS copies
-    FROM judged WHERE kept GROUP BY ALL) USING (card)
+    FROM marked WHERE kept GROUP BY ALL) USING (card)
 WHERE card NOT IN ('', 'null') GROUP BY ALL
 """
 
@@ -79,7 +79,7 @@ SELECT count(*) AS total_found, count(DISTINCT card) AS unique_cards,
        count(*) FILTER (succeeds AND is_first) AS successful,
        count(*) FILTER (succeeds AND NOT is_first) AS already_exists,
        count(*) FILTER (NOT succeeds) AS errors
-FROM (SELECT card, card IN (SELECT requested_id FROM judged) AS succeeds,
+FROM (SELECT card, card IN (SELECT requested_id FROM marked) AS succeeds,
              row_number() OVER (PARTITION BY card) = 1 AS is_first FROM pairs)
 """
 
@@ -91,7 +91,7 @@ SELECT *, row_number() OVER (ORDER BY card, search_query NULLS FIRST) AS pair_no
 _STATES = f"""{LOOKUPS}, {_PAIRS},
 states AS (
     SELECT *, CASE WHEN card IN (SELECT gemrate_id FROM stored_population) THEN 'in_table'
-                   WHEN card IN (SELECT requested_id FROM judged) THEN 'loadable'
+                   WHEN card IN (SELECT requested_id FROM marked) THEN 'loadable'
                    WHEN card IN (SELECT requested_id FROM lookups) THEN 'failed'
                    ELSE 'never_requested' END AS state
     FROM pairs)"""
@@ -99,7 +99,8 @@ states AS (
 COVERAGE = f"""
 WITH {_STATES}
 SELECT search_query, count(*) AS cards, count(*) FILTER (state = 'in_table') AS in_table,
-       count(*) FILTER (state = 'loadable') AS loadable, count(*) FILTER (state = 'failed') AS failed,
+       count(*) FILTER (state = 'loadable') AS loadable,
+       count(*) FILTER (state = 'failed') AS failed,
        count(*) FILTER (state = 'never_requested') AS never_requested
 FROM states GROUP BY ALL
 """
@@ -153,7 +154,7 @@ WITH {LOOKUPS}
 SELECT requested_id, count(*) FILTER (kept) AS inserted, count(*) FILTER (NOT kept) AS duplicates,
        coalesce(sum(grade_count) FILTER (kept), 0)::BIGINT AS kept_copies,
        coalesce(sum(grade_count) FILTER (NOT kept), 0)::BIGINT AS lost_copies
-FROM lookups l LEFT JOIN judged USING (requested_id) WHERE l.is_latest GROUP BY ALL
+FROM lookups l LEFT JOIN marked USING (requested_id) WHERE l.is_latest GROUP BY ALL
 """
 
 PROBLEMS = f"""
@@ -190,7 +191,7 @@ FROM (SELECT gemrate_id AS card, grading_company, grade_type, grade_value, grade
       FROM stored_population
       UNION ALL
       SELECT requested_id, grading_company, grade_type, grade_value, 0, grade_count
-      FROM judged WHERE kept)
+      FROM marked WHERE kept)
 WHERE card IN (SELECT gemrate_id FROM stored_population)
   AND card IN (SELECT requested_id FROM lookups WHERE readable)
 GROUP BY 1, 2, 3, 4 HAVING old_count <> new_count

@@ -43,7 +43,8 @@ def full_load_search_stats(spark: SparkSession, folder: str) -> DataFrame:
     index = checkpointed(index_pages(full_crawl(data.read(SEARCH_PAGES))))
     answered = staged(crawls.less_stored(crawls.answered_crawls(searches, index), sales))
     offers = crawls.offers_read(index, answered)
-    return crawls.search_counters(searches, answered, offers, inserts.accepted_offers(offers, sales))
+    accepted = inserts.accepted_offers(offers, sales)
+    return crawls.search_counters(searches, answered, offers, accepted)
 
 
 def full_load_run_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +80,7 @@ def sales_insert_ignore(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_upsert_corrections(spark: SparkSession, folder: str) -> DataFrame:
-    """The sales table after hits have corrected prices and card ids, and what happened to each row."""
+    """The sales table after hits have corrected prices and card ids, with each row's outcome."""
     data = Dataset(spark, folder)
     warehouse = data.trial_warehouse(SALES)
     jobs.apply_corrections(spark, data.location(FETCHED_HITS), warehouse.root)

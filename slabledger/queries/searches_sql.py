@@ -40,7 +40,8 @@ INTEGRITY_REPORT = f"""
 WITH {_TOTALS}
 SELECT query_seq, search_query, stored_count, source_total,
        source_total - least(stored_count, source_total) AS missing,
-       CASE WHEN missing = 0 THEN 'complete' WHEN missing > 0 THEN 'behind' ELSE 'unknown' END AS state
+       CASE WHEN missing = 0 THEN 'complete' WHEN missing > 0 THEN 'behind' ELSE 'unknown' END
+           AS state
 FROM totals t, LATERAL (
     SELECT count(*) AS stored_count FROM stored_sales s WHERE s.search_query = t.search_query)
 """

@@ -1,10 +1,15 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+def _hadoop(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.{name}")
+
+
+def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = _hadoop(spark, "fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -25,7 +30,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, path = _resolve(spark, folder)
     if not system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(path))
+    # Joined inside the JVM, because fetching the entries one by one costs several calls each.
+    paths = _hadoop(spark, "fs.FileUtil").stat2Paths(system.listStatus(path))
+    lines = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").splitlines()
+    return sorted(line.rpartition("/")[2] for line in lines)
 
 
 def any_data_file(spark: SparkSession, location: str) -> str | None:

@@ -41,7 +41,8 @@ def write_records(records: DataFrame, location: str) -> None:
 def read_records(spark: SparkSession, location: str) -> DataFrame:
     """The records of a written folder; each has all fields, as strings."""
     names, lines = _read(spark, location)
-    return lines.select(F.to_json(F.map_from_arrays(names, F.array(*lines.columns))).alias("record"))
+    cells = F.map_from_arrays(names, F.array(*lines.columns))
+    return lines.select(F.to_json(cells).alias("record"))
 
 
 def column_fill(spark: SparkSession, location: str | None) -> DataFrame:
@@ -50,7 +51,9 @@ def column_fill(spark: SparkSession, location: str | None) -> DataFrame:
         return spark.createDataFrame([], "column_name string, filled_rows long, total_rows long")
     names, lines = _read(spark, location)
     filled = F.array(*[F.expr(f"count_if({column} != '')") for column in lines.columns])
-    counts = lines.agg(F.map_from_arrays(names, filled).alias("filled"), F.count("*").alias("total_rows"))
+    counts = lines.agg(
+        F.map_from_arrays(names, filled).alias("filled"), F.count("*").alias("total_rows")
+    )
     return counts.select(F.explode("filled").alias("column_name", "filled_rows"), "total_rows")
 
 

@@ -149,7 +149,6 @@ DAILY_REQUESTS = Table("daily_requests")
 POPULATION_REQUESTS = Table("population_requests")
 IMPORTED_SEARCHES = Table("search_list")
 SHEET_REPORT = Table("sheet_report")
-HITS_EXPORT = Table("hits_export")
 PRICE_MODEL = Table("price_model")
 PRICE_PREDICTIONS = Table("price_predictions")
 PRICE_MODEL_ERRORS = Table("price_model_errors")

@@ -3,7 +3,7 @@
 Every write goes to a new folder, `<table>/<run>.<mode>`, and counts only once the empty file
 `_runs/<run>` exists, which is created last. A job that stops early leaves folders that no reader
 sees, and nothing is ever renamed, overwritten or deleted, so this holds on object stores too.
-A warehouse takes one writing job at a time.
+A run's name is `<number>.<attempt>.<run id>`. A warehouse takes one writing job at a time.
 """
 
 import logging
@@ -88,7 +88,7 @@ class Warehouse:
         log.info("committed run %s to %s", run_id, self.root)
 
     def run_once(self, run_id: str, work: Callable[..., object], *inputs: object) -> str:
-        """Commit `work(run, *inputs)` unless a run of this id is finished already; return the id."""
+        """Commit `work(run, *inputs)` unless the run with this id is finished; return the id."""
         if run_id in self.finished_runs():
             log.info("run %s is finished already", run_id)
         else:
@@ -98,13 +98,10 @@ class Warehouse:
 
     def locations(self, table: Table) -> list[str]:
         """The committed writes that make up the table now, oldest first."""
-        current = []
-        for location in self._writes(table):
-            if location.endswith((REPLACE, ADOPT)):
-                current = []
-            adopted = location.endswith(ADOPT)
-            current.append(files.read_text(self.spark, location) if adopted else location)
-        return current
+        return [
+            files.read_text(self.spark, write) if write.endswith(ADOPT) else write
+            for write in self._current_writes(table)
+        ]
 
     def read(self, table: Table) -> DataFrame:
         """The table as of now; later commits do not change the returned rows."""
@@ -124,6 +121,20 @@ class Warehouse:
         own = [at for at in self._writes(table) if _run_id(at.removeprefix(folder)) in run_ids]
         return self._scan(table, own)
 
+    def obsolete(self) -> list[str]:
+        """The writes that no table consists of any more, or never did because their run stopped.
+
+        What was begun since the last commit may belong to a running job, and is left out.
+        """
+        commits, found = len(self._committed()), []
+        for table in files.list_names(self.spark, self.root):
+            if not table.startswith("_"):
+                folder, current = f"{self.root}/{table}", self._current_writes(Table(table))
+                names = files.list_names(self.spark, folder)
+                settled = [f"{folder}/{name}" for name in names if _run_number(name) < commits]
+                found += sorted(set(settled) - set(current))
+        return found
+
     def _committed(self) -> list[str]:
         return files.list_names(self.spark, f"{self.root}/_runs")
 
@@ -133,6 +144,11 @@ class Warehouse:
         names = files.list_names(self.spark, folder)
         return [f"{folder}/{name}" for name in names if name.rpartition(".")[0] in committed]
 
+    def _current_writes(self, table: Table) -> list[str]:
+        writes = self._writes(table)
+        fresh_starts = [at for at, write in enumerate(writes) if write.endswith((REPLACE, ADOPT))]
+        return writes[max(fresh_starts, default=0) :]
+
     def _scan(self, table: Table, locations: list[str]) -> DataFrame:
         if table.schema is not None:
             return self.spark.read.schema(table.schema).parquet(*locations)
@@ -194,6 +210,9 @@ class Run:
         return self.warehouse.spark.read.schema(rows.schema).parquet(location)
 
 
+def _run_number(name: str) -> int:
+    return int(name.split(".")[0])
+
+
 def _run_id(name: str) -> str:
-    """The id in a name of the form `<number>.<attempt>.<run id>`, with or without a mode."""
     return name.split(".")[2]

@@ -24,7 +24,7 @@ def watch_items(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep, per item, when and how often it was delivered, its first search and its latest price."""
+    """Keep, per item, when and how often it was delivered, its first search and its last price."""
     landing = feeds.FETCHED_HITS.stream(spark, hits, files_per_batch)
     deliveries = identified_hits(landing, "price").select(
         "hit_id", "item_id", "fetched_at", "price", search_key(F.col("query_text")).alias("search")
@@ -61,7 +61,9 @@ def watch_fetches(
         .otherwise("other_failures")
     )
     landing = feeds.SEARCH_PAGES.stream(spark, pages, files_per_batch)
-    fetches = parse_pages(landing).select("fetch_id", "fetched_at", "hit_count", result.alias("result"))
+    fetches = parse_pages(landing).select(
+        "fetch_id", "fetched_at", "hit_count", result.alias("result")
+    )
     windows = (
         without_copies(fetches, "fetch_id")
         .groupBy(F.window("fetched_at", "10 minutes"))
@@ -90,7 +92,9 @@ def watch_backlog(
 
     def compare(run: Run, totals: DataFrame) -> None:
         searches = active_searches(feeds.SEARCH_LIST.read(spark, search_list))
-        counted = with_stored_count(totals.join(searches, "query_seq"), warehouse.read(tables.SALES))
+        # The list goes first: a stateful batch's own session has adaptive execution turned off.
+        answered = searches.join(totals, "query_seq")
+        counted = with_stored_count(answered, warehouse.read(tables.SALES))
         missing = F.col("source_total") - F.col("stored_count")
         run.upsert(tables.SEARCH_PROGRESS, counted.withColumn("missing", missing))
 

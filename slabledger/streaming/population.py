@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slabledger.operators.keys import narrowed_to
-from slabledger.plans import population
+from slabledger.plans import lookups
 from slabledger.session import checkpointed
 from slabledger.sources import feeds, tables
 from slabledger.sources.warehouse import Run, Warehouse
@@ -23,25 +23,17 @@ def stream_population(
     landing = feeds.POPULATION_RESPONSES.stream(spark, responses, files_per_batch)
     keep_current(landing, tables.LIVE_POPULATION, warehouse, every, _upsert_cards)
     grades = warehouse.read(tables.LIVE_POPULATION).select("*", F.inline("grades"))
-    return grades.select("requested_id", "grading_company", "grade_key", "response_id", "grade_count")
+    return grades.select(
+        "requested_id", "grading_company", "grade_key", "response_id", "grade_count"
+    )
 
 
 def _upsert_cards(run: Run, responses: DataFrame) -> None:
-    run.record(tables.POPULATION_QUARANTINE, population.response_problems(responses))
+    run.record(tables.POPULATION_QUARANTINE, lookups.response_problems(responses))
     table = run.warehouse.read(tables.LIVE_POPULATION)
     held = narrowed_to(table, responses, "requested_id").select(
         "requested_id", F.col("response_id").alias("held_id")
     )
     is_newer = F.col("held_id").isNull() | (F.col("response_id") > F.col("held_id"))
-    newer = checkpointed(
-        population.latest_responses(responses).join(held, "requested_id", "left").where(is_newer)
-    )
-    # The list holds the grades of a single response.
-    grades = (
-        population.counted_grades(population.explode_entries(newer))
-        .groupBy("requested_id", "grading_company", "grade_key")
-        .agg(F.sum("grade_count").alias("grade_count"))
-        .groupBy("requested_id")
-        .agg(F.collect_list(F.struct("grading_company", "grade_key", "grade_count")).alias("grades"))
-    )
-    run.upsert(tables.LIVE_POPULATION, newer.join(grades, "requested_id", "left"))
+    newer = lookups.latest_responses(responses).join(held, "requested_id", "left").where(is_newer)
+    run.upsert(tables.LIVE_POPULATION, lookups.grades_per_card(checkpointed(newer)))

@@ -49,8 +49,8 @@ CONDITIONS = strings(
     *["8_05", "_5", "8_", "_", ".", "g", "gA", "g10b", "g8_5_1", "1.2.3", "8._5", "gg8", "g٨"],
 )
 TEXTS = strings("plain", " padded ", "null", "Ünï 🔥", 'a "quote", a comma', "line\r\nbreak", " ")
-NO_OBJECTS = [None, "", "null", "[]", "7", '"text"', '{"itemId":"cut', '{"itemId":"x"} tail', "{'a':1}"]
-NO_OBJECTS += ['{"itemId":"x"}]', '{"itemId":"x"},{}', '[{"itemId":"x"}]', "<html>"]
+NO_OBJECTS = [None, "", "null", "[]", "7", '"text"', '{"itemId":"cut', '{"itemId":"x"} tail']
+NO_OBJECTS += ['{"itemId":"x"}]', '{"itemId":"x"},{}', '[{"itemId":"x"}]', "<html>", "{'a':1}"]
 
 SEARCH_TEXTS = ["a b", " a\tb", "a_b", "A b", "a\xa0b", "50% + é/~*&#", None, "", "  "]
 SEARCH_TEXTS += [f"search {number}" for number in range(17)]
@@ -184,7 +184,8 @@ class _Generator(random.Random):
 
     def population_responses(self) -> list[dict]:
         rows = [
-            {"requested_id": self.choice([*CARDS[3:], "unsold"])} | self.response(self.lookup_body())
+            {"requested_id": self.choice([*CARDS[3:], "unsold"])}
+            | self.response(self.lookup_body())
             for _ in range(70)
         ]
         return self.landed(rows, "response_id")
@@ -263,7 +264,7 @@ class _Generator(random.Random):
         ]
 
     def json_object(self, odd_share: float, **choices: list[str]) -> str:
-        """An object whose fields are each absent, and as often of a wrong kind, with `odd_share`."""
+        """An object in which `odd_share` of the fields are absent and as many of a wrong kind."""
         members = [
             f'"{name}": {self.choice(ANY_KIND if self.random() < odd_share else values)}'
             for name, values in choices.items()

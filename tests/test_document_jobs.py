@@ -4,11 +4,14 @@ from pathlib import Path
 
 from slabledger.jobs import documents as jobs
 from slabledger.plans.inserts import COUNTERS
-from slabledger.sources.tables import DOCUMENTS, HIT_QUARANTINE, HITS_EXPORT, INSERT_COUNTERS, SALES
+from slabledger.sources.tables import DOCUMENTS, HIT_QUARANTINE, INSERT_COUNTERS, SALES
 from tests.landing import delivery, land
 from tests.support import rows_of
 
-STAMPS = {"search_url": "https://search.example/?query=rookie%20card", "search_query": "rookie card"}
+STAMPS = {
+    "search_url": "https://search.example/?query=rookie%20card",
+    "search_query": "rookie card",
+}
 
 
 def test_documents_keep_unknown_fields_and_load_once(spark, warehouse, tmp_path):
@@ -50,14 +53,16 @@ def test_migration_quarantines_and_adds_nothing_twice(spark, warehouse, tmp_path
     jobs.load_documents(spark, land(tmp_path / "hits", *hits), warehouse.root)
 
     assert rows_of(jobs.migrate_documents(spark, warehouse.root), *COUNTERS) == [(3, 1, 1, 1)]
-    assert rows_of(warehouse.read(HIT_QUARANTINE), "origin.source", "origin.record_id") == [("documents", 3)]
+    rejected = warehouse.read(HIT_QUARANTINE)
+    assert rows_of(rejected, "origin.source", "origin.record_id") == [("documents", 3)]
     assert rows_of(jobs.migrate_documents(spark, warehouse.root), *COUNTERS) == [(3, 0, 2, 1)]
-    assert rows_of(warehouse.read(SALES), "item_id", "bids", "search_query") == [("12", 0, "rookie_card")]
+    sales = warehouse.read(SALES)
+    assert rows_of(sales, "item_id", "bids", "search_query") == [("12", 0, "rookie_card")]
 
 
 def exported_lines(warehouse) -> list[dict]:
     lines = []
-    for file in Path(warehouse.locations(HITS_EXPORT)[-1]).glob("*.csv"):
+    for file in Path(warehouse.locations(jobs.HITS_EXPORT)[-1]).glob("*.csv"):
         with file.open(newline="", encoding="utf-8") as text:
             lines += csv.DictReader(text)
     return sorted(lines, key=lambda line: line["itemId"])
@@ -78,4 +83,4 @@ def test_an_export_extends_the_one_before(spark, warehouse, tmp_path):
 def test_nothing_is_exported_without_records(spark, warehouse, tmp_path):
     hits = land(tmp_path / "hits", delivery(1, "[]"))
     assert jobs.export_hits(spark, hits, warehouse.root).count() == 0
-    assert not Path(warehouse.root, HITS_EXPORT.name).exists()
+    assert not Path(warehouse.root, jobs.HITS_EXPORT.name).exists()

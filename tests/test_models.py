@@ -91,7 +91,7 @@ def test_price_index_equals_least_squares_over_single_pairs(spark, folder):
         folder,
     )
     months = sorted({month for pair in pairs for month in pair[:2]})
-    design = np.array([[(m == later) - (m == earlier) for m in months] for earlier, later, _ in pairs])
+    design = np.array([[(m == pair[1]) - (m == pair[0]) for m in months] for pair in pairs])
     levels = np.linalg.lstsq(design[:, 1:], [pair[2] for pair in pairs])[0]
     index = (100 * np.exp([0, *levels])).tolist()
     expected = zip(months, np.abs(design).sum(axis=0).tolist(), index, strict=True)
@@ -105,6 +105,10 @@ def test_price_index_leaves_out_months_that_no_pair_connects(spark):
         "item_id string, grading_company string, slab_serial string, sold_at timestamp_ntz, "
         "price decimal(10,2)",
     )
-    expected = [(date(2024, 1, 1), 1, 100.0), (date(2024, 2, 1), 1, 400.0), (date(2024, 4, 1), 2, 200.0)]
+    expected = [
+        (date(2024, 1, 1), 1, 100.0),
+        (date(2024, 2, 1), 1, 400.0),
+        (date(2024, 4, 1), 2, 200.0),
+    ]
     assert_same_rows(price_index.repeat_sales_index(sales).collect(), expected)
     assert price_index.repeat_sales_index(sales.limit(1)).count() == 0

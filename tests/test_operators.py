@@ -32,9 +32,10 @@ def skewed(spark):
 def test_only_a_whole_json_object_is_parsed(spark):
     # The corrupted texts are made up for the test.
     broken = ['{"a":1', '{"a":1} x', '{"a":1}]', '{"a":1},2', '[{"a":1}]', "null", "1", "", None]
-    texts = spark.createDataFrame([(t,) for t in [' {"a":1}\n', '{"A":1}', *broken]], "t string")
+    expected = {' {"a":1}\n': (1,), '{"A":1}': (None,)} | dict.fromkeys(broken)
+    texts = spark.createDataFrame([(text,) for text in expected], "t string")
     parsed = parsing.with_json_object(texts, "o", F.col("t"), parsing.object_type(a="int"))
-    assert dict(parsed.collect()) == {' {"a":1}\n': (1,), '{"A":1}': (None,)} | dict.fromkeys(broken)
+    assert dict(parsed.collect()) == expected
 
 
 def test_a_filter_does_not_repeat_the_parse(spark):
@@ -44,7 +45,9 @@ def test_a_filter_does_not_repeat_the_parse(spark):
 
 
 def test_first_and_last_per_key_order_nulls_first(spark):
-    rows = spark.createDataFrame([(1, None, "n"), (1, 2, None), (None, 5, "x")], "k int, o int, v string")
+    rows = spark.createDataFrame(
+        [(1, None, "n"), (1, 2, None), (None, 5, "x")], "k int, o int, v string"
+    )
     assert rows_of(keys.first_per_key(rows, ["k"], ["o"])) == [(None, 5, "x"), (1, None, "n")]
     assert rows_of(keys.last_per_key(rows, ["k"], ["o"])) == [(None, 5, "x"), (1, 2, None)]
 
@@ -137,4 +140,5 @@ def test_intersections_across_blocks_of_sets(spark):
     for set_id in draw.sample(range(-300, 900), 60):
         family[set_id] = set(draw.sample(range(40), 3)) | ({99} if set_id % 2 else set())
     pairs = [(a, b, len(family[a] & family[b])) for a, b in combinations(sorted(family), 2)]
-    assert rows_of(sets.intersection_sizes(memberships(spark, family))) == [p for p in pairs if p[2]]
+    found = sets.intersection_sizes(memberships(spark, family))
+    assert rows_of(found) == [pair for pair in pairs if pair[2]]

@@ -12,7 +12,7 @@ from slabledger.queries import crawls, hits, market, sales
 from slabledger.session import checkpointed
 from slabledger.sources import feeds, tables
 from slabledger.sources.dataset import Dataset
-from tests.support import executed_plan, settings
+from tests.support import executed_plan, rows_of, settings
 
 
 @pytest.fixture
@@ -32,7 +32,7 @@ def no_broadcasts(spark):
     ],
     ids=lambda query: query.__name__,
 )
-def test_sequential_rules_need_no_window_loop_join_or_python(spark, odd_folder, no_broadcasts, query):
+def test_no_window_loop_join_or_python_is_needed(spark, odd_folder, no_broadcasts, query):
     plan = executed_plan(query(spark, odd_folder))
     assert not re.search(r"Window|NestedLoop|Cartesian|Broadcast|Python|SinglePartition", plan)
 
@@ -45,13 +45,14 @@ def test_top_sales_are_limited_before_the_shuffle(spark, odd_folder):
 def test_scans_are_pruned_and_filtered(spark, odd_folder):
     plan = executed_plan(market.approx_price_quantiles(spark, odd_folder))
     assert "GreaterThan(price,0.00)" in plan
-    assert re.search(r"FileScan parquet \[price#\d+,condition_numeric#\d+,grading_company#\d+\]", plan)
+    assert re.search(r"parquet \[price#\d+,condition_numeric#\d+,grading_company#\d+\]", plan)
 
 
 def test_page_bodies_are_shuffled_once_and_never_broadcast(spark, odd_folder):
     data = Dataset(spark, odd_folder)
     landed = pages.full_crawl(data.read(feeds.SEARCH_PAGES))
-    offers = pages.all_offers(pages.index_pages(landed), active_searches(data.read(feeds.SEARCH_LIST)))
+    searches = active_searches(data.read(feeds.SEARCH_LIST))
+    offers = pages.all_offers(pages.index_pages(landed), searches)
     plan = executed_plan(pages.sales_on_pages(landed, checkpointed(inserts.first_offers(offers))))
     assert plan.count("Exchange hashpartitioning") == 2 and "Broadcast" not in plan
 
@@ -61,7 +62,7 @@ def test_a_month_filter_reads_one_folder_and_a_rerun_doubles_nothing(spark, odd_
     for _ in range(2):
         lay_out_sales(spark, warehouse.root)
     by_month = warehouse.read(tables.SALES_BY_MONTH)
-    assert sorted(by_month.drop("sale_month").collect()) == sorted(warehouse.read(tables.SALES).collect())
+    assert rows_of(by_month.drop("sale_month")) == rows_of(warehouse.read(tables.SALES))
 
     plan = executed_plan(by_month.where("sale_month = '2024-10' AND item_id = 'i12'"))
     assert re.search(r"PartitionFilters: \[[^]]*= 2024-10", plan)

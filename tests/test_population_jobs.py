@@ -24,9 +24,10 @@ def grades(warehouse) -> list[tuple]:
     return rows_of(warehouse.read(POPULATION), "requested_id", "grade_key", "grade_count")
 
 
-def test_refresh_replaces_the_table_only_when_it_finishes(spark, warehouse, three_cards_sold, tmp_path):
+def test_only_a_finished_refresh_replaces_the_table(spark, warehouse, three_cards_sold, tmp_path):
     counts = {"g10b": 1, "g10": 2, "auth": 3, "gA": 4, "g9": "many", "g8": 0}
-    responses = land(tmp_path / "lookups", lookup(1, "x", beckett=counts), lookup(2, "unsold", psa=counts))
+    answers = [lookup(1, "x", beckett=counts), lookup(2, "unsold", psa=counts)]
+    responses = land(tmp_path / "lookups", *answers)
     counters = jobs.refresh_population(spark, responses, warehouse.root)
 
     first_table = [("x", "auth", 3), ("x", "g10b", 1), ("x", "gA", 4)]
@@ -36,7 +37,8 @@ def test_refresh_replaces_the_table_only_when_it_finishes(spark, warehouse, thre
         ("BGS", "Ann Example", Decimal("0.25"), "rookie_card", date(2025, 3, 3))
     }
     assert rows_of(counters, "total_found", "successful", "errors") == [(3, 1, 2)]
-    assert rows_of(warehouse.read(POPULATION_QUARANTINE), "grade_key", "raw") == [("g9", '"many"')] * 2
+    quarantine = warehouse.read(POPULATION_QUARANTINE)
+    assert rows_of(quarantine, "grade_key", "raw") == [("g9", '"many"')] * 2
 
     failure = lookup(5, "y") | {"http_status": 500}
     land(tmp_path / "lookups", lookup(3, "x"), lookup(4, "y", psa={"g7": 7}), failure)
@@ -83,7 +85,7 @@ def test_statistics_rule_out_most_files_for_a_grader_or_card(spark, sample_folde
     with settings(spark, many_files):
         jobs.refresh_population(spark, data.location(POPULATION_RESPONSES), warehouse.root)
     (location,) = warehouse.locations(POPULATION)
-    footers = [pq.read_metadata(file) for file in Path(location.removeprefix("file:")).glob("*.parquet")]
+    footers = list(map(pq.read_metadata, Path(location.removeprefix("file:")).glob("*.parquet")))
 
     card = warehouse.read(POPULATION).first().requested_id
     for column, value in [("grading_company", "SGC"), ("requested_id", card)]:

@@ -119,7 +119,8 @@ def test_daily_update_resumes_at_the_unfinished_run(spark, warehouse, searches,
     ]
     assert rows_of(warehouse.read(CRAWL_COUNTERS), "table_rows")[-3:] == [(3,), (4,), (5,)]
     assert rows_of(warehouse.read(HIT_QUARANTINE), "run_id", "raw") == [("daily-2025-03-05", "{}")]
-    assert rows_of(warehouse.read(PAGE_QUARANTINE), "run_id", "fetch_id") == [("daily-2025-03-06", 6)]
+    faulty = warehouse.read(PAGE_QUARANTINE)
+    assert rows_of(faulty, "run_id", "fetch_id") == [("daily-2025-03-06", 6)]
 
 
 def test_inserting_hits_never_overwrites(spark, warehouse, tmp_path):
@@ -127,7 +128,8 @@ def test_inserting_hits_never_overwrites(spark, warehouse, tmp_path):
     hits = land(tmp_path / "hits", delivery(2, {"itemId": "a", "price": 2}), first, first)
     land(tmp_path / "hits", delivery(3, {"itemId": 0}))
     assert rows_of(jobs.insert_hits(spark, hits, warehouse.root), *COUNTERS) == [(4, 1, 2, 1)]
-    assert rows_of(warehouse.read(HIT_QUARANTINE), "reason", "raw") == [("no_item_id", '{"itemId": 0}')]
+    rejected = warehouse.read(HIT_QUARANTINE)
+    assert rows_of(rejected, "reason", "raw") == [("no_item_id", '{"itemId": 0}')]
 
     land(tmp_path / "hits", delivery(0, {"itemId": "a", "price": 3}))
     assert rows_of(jobs.insert_hits(spark, hits, warehouse.root), *COUNTERS) == [(5, 0, 4, 1)]
@@ -168,10 +170,14 @@ def test_a_rebuild_appears_only_if_no_row_was_lost(spark, warehouse, searches, t
     def losing_a_row(pages, offers):
         return sales_on_pages(pages, offers).where("item_id != 'b'")
 
-    with mock.patch.object(jobs, "sales_on_pages", losing_a_row), pytest.raises(UnbalancedLoadError):
+    with (
+        mock.patch.object(jobs, "sales_on_pages", losing_a_row),
+        pytest.raises(UnbalancedLoadError),
+    ):
         jobs.rebuild_sales(spark, searches, full, daily, warehouse.root)
     assert item_ids(warehouse) == ["old"]
 
     counters = jobs.rebuild_sales(spark, searches, full, daily, warehouse.root)
     assert rows_of(counters, *COUNTERS) == [(4, 2, 1, 1)]
-    assert rows_of(warehouse.read(SALES), "item_id", "origin.source") == [("a", "full"), ("b", "daily")]
+    rebuilt = warehouse.read(SALES)
+    assert rows_of(rebuilt, "item_id", "origin.source") == [("a", "full"), ("b", "daily")]

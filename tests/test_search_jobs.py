@@ -56,8 +56,8 @@ def test_processed_and_pending_searches_equal_the_standard_library(spark, folder
     processed = [(text, sales[text], documents[text]) for text in sales + documents if text]
     assert_same_rows(searches.processed_searches(spark, folder).collect(), processed)
 
-    listed = sql_rows("FROM search_list", folder)
-    pending = [(n, t, tier or "") for n, t, tier in listed if t and t.split() and t not in documents]
+    listed = [row for row in sql_rows("FROM search_list", folder) if (row[1] or "").split()]
+    pending = [(seq, text, tier or "") for seq, text, tier in listed if text not in documents]
     assert 0 < len(pending) < len(listed)
     assert_same_rows(searches.pending_searches(spark, folder).collect(), pending)
 

@@ -7,10 +7,10 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from slabledger import schemas
-from slabledger.jobs.maintenance import compact
+from slabledger.jobs.maintenance import compact, list_obsolete
 from slabledger.session import CHECKPOINT_SETTING, checkpointed, shared_folder
 from slabledger.sources import feeds, flat_files
-from slabledger.sources.warehouse import ConcurrentRunError, Table
+from slabledger.sources.warehouse import ConcurrentRunError, Run, Table
 from tests.landing import land, page, search
 from tests.support import rows_of, stopping
 
@@ -83,6 +83,17 @@ def test_adopted_files_outlive_compaction_unchanged(warehouse, scores, tmp_path)
     assert {file: file.read_bytes() for file in earlier.iterdir()} == before
 
 
+def test_only_replaced_and_abandoned_writes_are_obsolete(spark, warehouse, scores):
+    warehouse.run_once("old", Run.append, SCORES, scores(a=1))
+    with stopping(at_commit=1):
+        warehouse.run_once("stopped", Run.append, SCORES, scores(b=1))
+    warehouse.run_once("new", Run.replace, SCORES, scores(c=1))
+    with warehouse.run("running") as run:
+        run.append(SCORES, scores(d=1))
+        obsolete = rows_of(list_obsolete(spark, warehouse.root))
+    assert [location.split(".")[-2] for (location,) in obsolete] == ["old", "stopped"]
+
+
 def test_a_run_id_cannot_leave_the_warehouse(warehouse):
     with pytest.raises(ValueError, match="run id"), warehouse.run("../elsewhere"):
         pass
@@ -91,7 +102,8 @@ def test_a_run_id_cannot_leave_the_warehouse(warehouse):
 def test_a_damaged_line_becomes_a_row_without_id(spark, tmp_path):
     # The cut-off line is made up for the test.
     damaged = '{"fetch_id": 2, "query_seq": 1, "bo'
-    landed = land(tmp_path / "pages", page(1, 1, [], fetched_at="2025-03-03T01:00:00.000007"), damaged)
+    whole = page(1, 1, [], fetched_at="2025-03-03T01:00:00.000007")
+    landed = land(tmp_path / "pages", whole, damaged)
     sound, cut = feeds.SEARCH_PAGES.read(spark, landed).collect()
     assert (sound.fetch_id, sound.fetched_at) == (1, datetime(2025, 3, 3, 1, 0, 0, 7))
     assert (cut.fetch_id, cut.body) == (None, damaged)
@@ -102,7 +114,8 @@ def test_the_search_list_reads_from_json_csv_and_parquet(spark, tmp_path):
     as_json.write.parquet(str(tmp_path / "table"))
     Path(tmp_path / "list.csv").write_text('query_seq,query_text,tier\r\n1," a, ""b"" ",\r\n')
     for name in ("json", "table", "list.csv"):
-        assert rows_of(feeds.SEARCH_LIST.read(spark, str(tmp_path / name))) == [(1, ' a, "b" ', None)]
+        searches = feeds.SEARCH_LIST.read(spark, str(tmp_path / name))
+        assert rows_of(searches) == [(1, ' a, "b" ', None)]
 
 
 def test_a_damaged_search_list_is_an_error(spark, tmp_path):

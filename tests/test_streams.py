@@ -42,7 +42,8 @@ def test_a_replayed_batch_of_hits_keeps_its_counters(spark, warehouse, tmp_path,
         sales.stream_hits(spark, hits, warehouse.root, files_per_batch=1)
     counters = sales.stream_hits(spark, hits, warehouse.root, files_per_batch=1)
 
-    assert rows_of(warehouse.read(tables.INSERT_COUNTERS), *COUNTERS) == [(1, 1, 0, 0), (3, 1, 1, 1)]
+    per_batch = warehouse.read(tables.INSERT_COUNTERS)
+    assert rows_of(per_batch, *COUNTERS) == [(1, 1, 0, 0), (3, 1, 1, 1)]
     assert rows_of(counters) == [(4, 2, 1, 1, 2)]
 
 
@@ -79,9 +80,11 @@ def test_sightings_ignore_copies_and_arrival_order(spark, warehouse, tmp_path, c
 def test_fetch_health_counts_late_rows_and_is_compacted(spark, warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "COMPACT_AFTER", 1)
     first = page(1, 1, ["a", "b"], fetched_at="2025-03-03T01:09:59.999999")
-    pages = land(tmp_path / "pages", first, page(2, 1, [], fetched_at="2025-04-03T01:10:00", body="["))
+    a_month_on = page(2, 1, [], fetched_at="2025-04-03T01:10:00", body="[")
+    pages = land(tmp_path / "pages", first, a_month_on)
     monitoring.watch_fetches(spark, pages, warehouse.root)
-    land(tmp_path / "pages", first, page(3, 1, [], http_status=429), page(4, 1, [], http_status=None))
+    failures = [page(3, 1, [], http_status=429), page(4, 1, [], http_status=None)]
+    land(tmp_path / "pages", first, *failures)
 
     assert rows_of(monitoring.watch_fetches(spark, pages, warehouse.root)) == [
         (datetime(2025, 3, 3, 1, 0), 3, 1, 1, 1, 0, 2),
