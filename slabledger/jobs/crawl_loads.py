@@ -35,8 +35,9 @@ def load_daily_runs(warehouse: Warehouse, pages: DataFrame, search_list: DataFra
     pending = [day for day in days if _run_id(day) not in finished]
     if pending:
         # A damaged line may have lost its date; it is quarantined with the newest run.
-        dated = pages.withColumn("run_date", F.coalesce("run_date", F.lit(pending[-1])))
-        _load_backlog(warehouse, dated.where(F.col("run_date").isin(pending)), search_list, pending)
+        backlog = pages.where(F.col("run_date").isin(pending) | F.col("run_date").isNull())
+        dated = backlog.withColumn("run_date", F.coalesce("run_date", F.lit(pending[-1])))
+        _load_backlog(warehouse, dated, search_list, pending)
     return [_run_id(day) for day in days]
 
 
@@ -48,6 +49,7 @@ def _load_backlog(
     The table only grows, so what it rules out now stays ruled out. The few hits that are left are
     typed once, and the loop over the days works on those alone.
     """
+    earlier_runs = warehouse.finished_runs()
     sales = warehouse.read(tables.SALES)
     index = checkpointed(index_pages(pages))
     answered = staged(crawls.less_stored(crawls.answered_crawls(search_list, index), sales))
@@ -59,14 +61,15 @@ def _load_backlog(
     for position, day in enumerate(days):
         on_day = F.col("run_date") == day
         crawled, taken = answered.where(on_day), candidates.where(F.col("origin.run_date") == day)
-        added = warehouse.written_by(tables.SALES, *map(_run_id, days[:position]))
+        own_runs = [_run_id(done) for done in days[:position]]
+        added = warehouse.written_by(tables.SALES, *own_runs)
         if added_rows := added.count():
             crawled = crawls.less_stored(crawled, added)
             wanted = crawls.still_wanted(crawls.before_first_known(taken, added), crawled)
             taken = checkpointed(wanted)
         new_sales = inserts.first_offers(taken)
         per_search = crawls.search_counters(search_list, crawled, taken, new_sales)
-        with warehouse.run(_run_id(day)) as run:
+        with warehouse.run(_run_id(day), based_on=earlier_runs + own_runs) as run:
             _record_counters(run, per_search, crawls.DAILY_BATCH, stored_rows + added_rows, day)
             run.record(tables.PAGE_QUARANTINE, faulty_pages(index.where(on_day)))
             store(run, taken, new_sales)

@@ -79,7 +79,7 @@ def _export(run: Run, hits: DataFrame) -> None:
     else:
         earlier = documents.document_records(warehouse.read(tables.DOCUMENTS))
     records = earlier.unionByName(documents.hit_records(hits))
-    flat_files.write_records(records, run.location(HITS_EXPORT, REPLACE))
+    flat_files.write_records(records, run.claim(HITS_EXPORT, REPLACE))
 
 
 def _last_export(warehouse: Warehouse) -> str | None:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slabledger.jobs.documents import HITS_EXPORT
 from slabledger.jobs.loading import UnbalancedLoadError
 from slabledger.plans.stores import month_totals, sale_month
 from slabledger.sources import tables
@@ -35,8 +36,8 @@ def compact(warehouse: Warehouse, table: Table) -> DataFrame:
 
 def list_obsolete(spark: SparkSession, output: str) -> DataFrame:
     """List the folders that no table needs any more, for a retention policy to remove."""
-    locations = F.lit(Warehouse(spark, output).obsolete()).cast("array<string>")
-    return spark.tvf.explode(locations).toDF("location")
+    locations = Warehouse(spark, output).obsolete([*tables.ALL, HITS_EXPORT])
+    return spark.tvf.explode(F.lit(locations).cast("array<string>")).toDF("location")
 
 
 def lay_out_sales(spark: SparkSession, output: str) -> DataFrame:

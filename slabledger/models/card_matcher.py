@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from slabledger.operators.keys import lookup
 from slabledger.schemas import DAY
-from slabledger.session import checkpointed
+from slabledger.session import checkpointed, staged
 
 _WORD = r"[\p{L}\p{N}][\p{L}\p{M}\p{N}-]*"
 
@@ -100,7 +100,7 @@ def _descriptive_words(training: DataFrame) -> DataFrame:
 
 def _signatures(titles: DataFrame) -> DataFrame:
     """A set hashes to the XOR of its words, so leaving one word out is one more XOR."""
-    descriptive = _descriptive_words(titles.where("training"))
+    descriptive = staged(_descriptive_words(titles.where("training")))
     whole = F.col("whole")
     without_one = F.transform("words", lambda word: whole.bitwiseXOR(word))
     signatures = F.array_remove(F.array_union(F.array(whole, "without_digits"), without_one), 0)

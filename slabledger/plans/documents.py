@@ -48,8 +48,8 @@ def load_outcomes(hits: DataFrame, documents: DataFrame) -> DataFrame:
         .when(F.col("hit_id") == F.col("first_hit"), "inserted")
         .otherwise("duplicate")
     )
-    judged = lookup(keyed_hits, first_of_new_keys, ["key"])
-    return judged.select("hit_id", "key_text", outcome.alias("outcome"))
+    matched = lookup(keyed_hits, first_of_new_keys, ["key"])
+    return matched.select("hit_id", "key_text", outcome.alias("outcome"))
 
 
 def new_documents(hits: DataFrame, inserted: DataFrame, documents: DataFrame) -> DataFrame:
@@ -64,22 +64,6 @@ def new_documents(hits: DataFrame, inserted: DataFrame, documents: DataFrame) ->
     )
 
 
-def _as_document(hit: Column) -> Column:
-    """The text of a hit that is a JSON object, with the `STAMPS` set.
-
-    Every other field stays exactly as it was written, unless the hit already has a field named
-    like a stamp. Such a hit is written anew without it.
-    """
-    fields = F.map_entries(F.parse_json(hit).cast("map<string,variant>"))
-    members = F.transform(
-        F.filter(fields, lambda field: ~field.key.isin(*STAMPS)),
-        lambda field: F.concat_ws(":", F.to_json(field.key.cast("variant")), as_json(field.value)),
-    )
-    rewritten = F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
-    clashes = F.arrays_overlap(F.json_object_keys(hit), F.lit(list(STAMPS)))
-    return _stamped(F.when(clashes, rewritten).otherwise(hit))
-
-
 def document_records(documents: DataFrame) -> DataFrame:
     """The documents that are JSON objects, as records for a flat file."""
     return _objects(documents, "doc").select(F.col("doc").alias("record"))
@@ -119,6 +103,22 @@ def sales_in_documents(documents: DataFrame, accepted: DataFrame) -> DataFrame:
     return parsed.select(*[value.alias(name) for name, value in columns.items()])
 
 
+def _as_document(hit: Column) -> Column:
+    """The text of a hit that is a JSON object, with the `STAMPS` set.
+
+    Every other field stays exactly as it was written, unless the hit already has a field named
+    like a stamp. Such a hit is written anew without it.
+    """
+    fields = F.map_entries(F.parse_json(hit).cast("map<string,variant>"))
+    members = F.transform(
+        F.filter(fields, lambda field: ~field.key.isin(*STAMPS)),
+        lambda field: F.concat_ws(":", F.to_json(field.key.cast("variant")), as_json(field.value)),
+    )
+    rewritten = F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
+    clashes = F.arrays_overlap(F.json_object_keys(hit), F.lit(list(STAMPS)))
+    return _stamped(F.when(clashes, rewritten).otherwise(hit))
+
+
 def _stamped(json_object: Column) -> Column:
     """The object's text with the row's stamps put in before the closing brace."""
     stamps = F.to_json(F.map_from_arrays(F.lit(list(STAMPS)), F.array(*STAMPS.values())))

@@ -4,6 +4,8 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from slabledger.sources import files
 
@@ -36,6 +38,11 @@ def build_session(name: str = "slabledger", settings: dict[str, str] | None = No
     return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that joins with it cost nothing."""
+    return spark.range(1).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """How many tasks to give rows that are small now and large once expanded.
 

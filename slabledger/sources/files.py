@@ -3,6 +3,9 @@
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+# Spark reads no file whose name starts with one of these.
+_HIDDEN = ("_", ".")
+
 
 def _hadoop(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, f"org.apache.hadoop.{name}")
@@ -26,14 +29,15 @@ def qualified(spark: SparkSession, location: str) -> str:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it is absent."""
+    """The sorted names in a folder, without hidden ones; none if it is absent."""
     system, path = _resolve(spark, folder)
     if not system.exists(path):
         return []
     # Joined inside the JVM, because fetching the entries one by one costs several calls each.
     paths = _hadoop(spark, "fs.FileUtil").stat2Paths(system.listStatus(path))
     lines = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").splitlines()
-    return sorted(line.rpartition("/")[2] for line in lines)
+    names = (line.rpartition("/")[2] for line in lines)
+    return sorted(name for name in names if not name.startswith(_HIDDEN))
 
 
 def any_data_file(spark: SparkSession, location: str) -> str | None:
@@ -45,7 +49,7 @@ def any_data_file(spark: SparkSession, location: str) -> str | None:
     while children.hasNext():
         child = children.next()
         name = child.getPath().getName()
-        if name.startswith(("_", ".")):
+        if name.startswith(_HIDDEN):
             continue
         found = name if child.isFile() else any_data_file(spark, child.getPath().toString())
         if found:

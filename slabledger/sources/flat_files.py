@@ -9,6 +9,9 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slabledger.schemas import LONG, TEXT, columns
+from slabledger.session import no_rows
+
 # The most columns that a spreadsheet can open.
 MAX_COLUMNS = 16_384
 
@@ -48,7 +51,7 @@ def read_records(spark: SparkSession, location: str) -> DataFrame:
 def column_fill(spark: SparkSession, location: str | None) -> DataFrame:
     """For each column of a written folder, if there is one, how many of its cells are filled."""
     if location is None:
-        return spark.createDataFrame([], "column_name string, filled_rows long, total_rows long")
+        return no_rows(spark, columns(column_name=TEXT, filled_rows=LONG, total_rows=LONG))
     names, lines = _read(spark, location)
     filled = F.array(*[F.expr(f"count_if({column} != '')") for column in lines.columns])
     counts = lines.agg(

@@ -155,10 +155,12 @@ PRICE_MODEL_ERRORS = Table("price_model_errors")
 CARD_SUGGESTIONS = Table("card_suggestions")
 CARD_SUGGESTION_ACCURACY = Table("card_suggestion_accuracy")
 
+ALL = [table for table in list(globals().values()) if isinstance(table, Table)]
+
 
 def named(name: str) -> Table:
     """The table above that has this name."""
-    by_name = {table.name: table for table in globals().values() if isinstance(table, Table)}
+    by_name = {table.name: table for table in ALL}
     if name not in by_name:
         raise ValueError(f"no table {name!r}; there are {', '.join(sorted(by_name))}")
     return by_name[name]

@@ -3,17 +3,20 @@
 Every write goes to a new folder, `<table>/<run>.<mode>`, and counts only once the empty file
 `_runs/<run>` exists, which is created last. A job that stops early leaves folders that no reader
 sees, and nothing is ever renamed, overwritten or deleted, so this holds on object stores too.
-A run's name is `<number>.<attempt>.<run id>`. A warehouse takes one writing job at a time.
+A run's name is `<number>.<attempt>.<run id>`, numbered by the commits before it began.
+
+A table takes one writing job at a time, except for logs, to which any number may append.
 """
 
 import logging
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slabledger.operators.keys import last_per_key
+from slabledger.session import no_rows
 from slabledger.sources import files
 
 APPEND, UPSERT, REPLACE, ADOPT = "append", "upsert", "replace", "adopt"
@@ -29,7 +33,7 @@ log = logging.getLogger(__name__)
 
 
 class ConcurrentRunError(RuntimeError):
-    """Another job committed meanwhile, so this one worked from stale tables and must be rerun."""
+    """Another job changed a table that this one was working on; this one must be rerun."""
 
 
 @dataclass(frozen=True)
@@ -37,8 +41,8 @@ class Table:
     """A warehouse table. One without a `schema` is a report that takes the columns it is given.
 
     `key` identifies a row in upserts. `order_by` is the order that serves its readers best, and
-    `lookup_by` columns get Parquet Bloom filters. A `run_id` column in the schema is filled with
-    the id of the writing run.
+    `lookup_by` columns get Parquet Bloom filters. A table with a `run_id` column is a log; that
+    column is filled with the id of the writing run.
     """
 
     name: str
@@ -48,6 +52,11 @@ class Table:
     order_by: tuple[str, ...] = ()
     lookup_by: tuple[str, ...] = ()
 
+    @property
+    def is_log(self) -> bool:
+        """Whether the table only records what runs did, so that no run depends on its rows."""
+        return self.schema is not None and "run_id" in self.schema.names
+
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Rows cut into even ranges of the table's order, so that statistics prune whole files."""
         order = [*self.partition_by, *(self.order_by or self.key)]
@@ -73,17 +82,22 @@ class Warehouse:
         return [_run_id(name) for name in self._committed()]
 
     @contextmanager
-    def run(self, run_id: str) -> Iterator["Run"]:
-        """Collect writes, and commit them together if the block ends without an error."""
+    def run(self, run_id: str, based_on: Iterable[str] | None = None) -> Iterator["Run"]:
+        """Collect writes, and commit them together if the block ends without an error.
+
+        Work that was prepared before the block names the finished runs that it is `based_on`.
+        """
         if not re.fullmatch(r"[\w-]+", run_id):
             raise ValueError(f"a run id takes letters, digits, '_' and '-', not {run_id!r}")
-        before = self._committed()
+        finished = self.finished_runs()
+        seen = set(finished if based_on is None else based_on)
         with ThreadPoolExecutor() as background:
-            run = Run(self, f"{len(before):010d}.{uuid.uuid4().hex[:8]}.{run_id}", background)
+            run = Run(self, f"{len(finished):010d}.{uuid.uuid4().hex[:8]}.{run_id}", background)
             yield run
             run.await_records()
-        if self._committed() != before:
-            raise ConcurrentRunError(f"another run was committed to {self.root} during {run_id}")
+        for table in run.tables:
+            if not table.is_log and not seen.issuperset(map(_run_id, self._writes(table))):
+                raise ConcurrentRunError(f"another run changed {table.name} during {run_id}")
         files.create_text(self.spark, f"{self.root}/_runs/{run.name}")
         log.info("committed run %s to %s", run_id, self.root)
 
@@ -117,32 +131,32 @@ class Warehouse:
 
     def written_by(self, table: Table, *run_ids: str) -> DataFrame:
         """The rows that the given runs wrote to the table."""
-        folder = f"{self.root}/{table.name}/"
-        own = [at for at in self._writes(table) if _run_id(at.removeprefix(folder)) in run_ids]
-        return self._scan(table, own)
+        return self._scan(table, [at for at in self._writes(table) if _run_id(at) in run_ids])
 
-    def obsolete(self) -> list[str]:
-        """The writes that no table consists of any more, or never did because their run stopped.
+    def obsolete(self, tables: Iterable[Table]) -> list[str]:
+        """The tables' writes that were replaced, or whose run stopped and has been overtaken.
 
-        What was begun since the last commit may belong to a running job, and is left out.
+        An uncommitted write that could still be committed may be a running job's, and is left out.
         """
-        commits, found = len(self._committed()), []
-        for table in files.list_names(self.spark, self.root):
-            if not table.startswith("_"):
-                folder, current = f"{self.root}/{table}", self._current_writes(Table(table))
-                names = files.list_names(self.spark, folder)
-                settled = [f"{folder}/{name}" for name in names if _run_number(name) < commits]
-                found += sorted(set(settled) - set(current))
-        return found
+        found, in_use = [], []
+        for table in tables:
+            in_use += self._current_writes(table) + self.locations(table)
+            if not table.is_log:
+                newest = max(map(_run_number, self._writes(table)), default=-1)
+                found += [at for at in self._attempts(table) if _run_number(at) <= newest]
+        qualified = partial(files.qualified, self.spark)
+        return sorted(set(map(qualified, found)) - set(map(qualified, in_use)))
 
     def _committed(self) -> list[str]:
         return files.list_names(self.spark, f"{self.root}/_runs")
 
+    def _attempts(self, table: Table) -> list[str]:
+        folder = f"{self.root}/{table.name}"
+        return [f"{folder}/{name}" for name in files.list_names(self.spark, folder)]
+
     def _writes(self, table: Table) -> list[str]:
         committed = set(self._committed())
-        folder = f"{self.root}/{table.name}"
-        names = files.list_names(self.spark, folder)
-        return [f"{folder}/{name}" for name in names if name.rpartition(".")[0] in committed]
+        return [at for at in self._attempts(table) if ".".join(_name_parts(at)[:3]) in committed]
 
     def _current_writes(self, table: Table) -> list[str]:
         writes = self._writes(table)
@@ -150,11 +164,13 @@ class Warehouse:
         return writes[max(fresh_starts, default=0) :]
 
     def _scan(self, table: Table, locations: list[str]) -> DataFrame:
-        if table.schema is not None:
-            return self.spark.read.schema(table.schema).parquet(*locations)
+        if table.schema is None:
+            if not locations:
+                raise FileNotFoundError(f"{table.name} has not been written to {self.root} yet")
+            return self.spark.read.parquet(*locations)
         if not locations:
-            raise FileNotFoundError(f"{table.name} has not been written to {self.root} yet")
-        return self.spark.read.parquet(*locations)
+            return no_rows(self.spark, table.schema)
+        return self.spark.read.schema(table.schema).parquet(*locations)
 
 
 class Run:
@@ -163,6 +179,7 @@ class Run:
     def __init__(self, warehouse: Warehouse, name: str, background: ThreadPoolExecutor):
         self.warehouse = warehouse
         self.name = name
+        self.tables: list[Table] = []
         self._background = background
         self._records: list[Future] = []
 
@@ -193,10 +210,11 @@ class Run:
         spark = self.warehouse.spark
         if not files.exists(spark, location):
             raise FileNotFoundError(location)
-        files.create_text(spark, self.location(table, ADOPT), files.qualified(spark, location))
+        files.create_text(spark, self.claim(table, ADOPT), files.qualified(spark, location))
 
-    def location(self, table: Table, mode: str) -> str:
-        """Where this run's write to the table goes."""
+    def claim(self, table: Table, mode: str) -> str:
+        """Note that this run writes to the table, and return where that write goes."""
+        self.tables.append(table)
         return f"{self.warehouse.root}/{table.name}/{self.name}.{mode}"
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> DataFrame:
@@ -204,15 +222,19 @@ class Run:
             typed = [f"CAST({f.name} AS {f.dataType.simpleString()})" for f in table.schema]
             rows = rows.withColumn("run_id", F.lit(_run_id(self.name))).selectExpr(*typed)
         bloom_filters = {f"parquet.bloom.filter.enabled#{name}": True for name in table.lookup_by}
-        location = self.location(table, mode)
+        location = self.claim(table, mode)
         writer = rows.write.option("parquet.bloom.filter.adaptive.enabled", True)
         writer.options(**bloom_filters).parquet(location, partitionBy=list(table.partition_by))
         return self.warehouse.spark.read.schema(rows.schema).parquet(location)
 
 
-def _run_number(name: str) -> int:
-    return int(name.split(".")[0])
+def _name_parts(location: str) -> list[str]:
+    return location.rpartition("/")[2].split(".")
+
+
+def _run_number(location: str) -> int:
+    return int(_name_parts(location)[0])
 
 
-def _run_id(name: str) -> str:
-    return name.split(".")[2]
+def _run_id(location: str) -> str:
+    return _name_parts(location)[2]

@@ -7,7 +7,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from slabledger import schemas
-from slabledger.jobs.maintenance import compact, list_obsolete
+from slabledger.jobs.maintenance import compact
 from slabledger.session import CHECKPOINT_SETTING, checkpointed, shared_folder
 from slabledger.sources import feeds, flat_files
 from slabledger.sources.warehouse import ConcurrentRunError, Run, Table
@@ -69,6 +69,21 @@ def test_a_run_that_was_overtaken_is_not_committed(warehouse, scores):
     assert rows_of(warehouse.read(SCORES)) == [("a", 2)]
 
 
+def test_work_prepared_on_an_older_table_is_not_committed(warehouse, scores):
+    prepared_on = warehouse.finished_runs()
+    warehouse.run_once("other", Run.append, SCORES, scores(a=2))
+    with pytest.raises(ConcurrentRunError), warehouse.run("late", prepared_on) as late:
+        late.append(SCORES, scores(a=1))
+
+
+def test_runs_that_share_only_logs_may_overlap(warehouse, scores):
+    with warehouse.run("slow") as slow:
+        slow.append(SCORES, scores(a=1))
+        slow.append(LOG, scores(a=1))
+        warehouse.run_once("fast", Run.append, LOG, scores(b=2))
+    assert rows_of(warehouse.read(LOG)) == [("fast", "b"), ("slow", "a")]
+
+
 def test_adopted_files_outlive_compaction_unchanged(warehouse, scores, tmp_path):
     earlier = tmp_path / "earlier"
     scores(a=1, b=1).write.parquet(str(earlier))
@@ -83,15 +98,16 @@ def test_adopted_files_outlive_compaction_unchanged(warehouse, scores, tmp_path)
     assert {file: file.read_bytes() for file in earlier.iterdir()} == before
 
 
-def test_only_replaced_and_abandoned_writes_are_obsolete(spark, warehouse, scores):
+def test_only_replaced_and_abandoned_writes_are_obsolete(warehouse, scores):
     warehouse.run_once("old", Run.append, SCORES, scores(a=1))
     with stopping(at_commit=1):
         warehouse.run_once("stopped", Run.append, SCORES, scores(b=1))
     warehouse.run_once("new", Run.replace, SCORES, scores(c=1))
     with warehouse.run("running") as run:
         run.append(SCORES, scores(d=1))
-        obsolete = rows_of(list_obsolete(spark, warehouse.root))
-    assert [location.split(".")[-2] for (location,) in obsolete] == ["old", "stopped"]
+        warehouse.run_once("elsewhere", Run.append, LOG, scores(e=1))
+        obsolete = warehouse.obsolete([SCORES, LOG])
+    assert [location.split(".")[-2] for location in obsolete] == ["old", "stopped"]
 
 
 def test_a_run_id_cannot_leave_the_warehouse(warehouse):
