@@ -56,6 +56,7 @@ JOBS: list[Callable[..., DataFrame]] = [
     monitoring.watch_backlog,
     maintenance.adopt_table,
     maintenance.show_table,
+    maintenance.find_sales,
     maintenance.compact_table,
     maintenance.list_obsolete,
     maintenance.lay_out_sales,
@@ -75,6 +76,8 @@ OPTION_HELP = {
     "cutoff": "first day that the model does not learn from, as YYYY-MM-DD",
     "since": "first day to predict, as YYYY-MM-DD",
     "table": "name of the table",
+    "search": "text of a search",
+    "item_id": "id of an item",
     "source": "location of existing Parquet files",
     "url": "JDBC URL of the database",
     "user": "database user",

@@ -19,8 +19,7 @@ def load_full_crawl(run: Run, pages: DataFrame, search_list: DataFrame) -> None:
     index = index_and_quarantine(run, pages)
     answered = staged(crawls.less_stored(crawls.answered_crawls(search_list, index), sales))
     offers = checkpointed(crawls.offers_read(index, answered))
-    accepted = inserts.accepted_offers(offers, stored_ids(run.warehouse, offers))
-    written = store(run, offers, sales_on_pages(pages, accepted))
+    written = store(run, offers, sales_on_pages(pages, inserts.accepted_offers(offers, sales)))
     per_search = crawls.search_counters(search_list, answered, offers, written)
     _record_counters(run, per_search, crawls.FULL_LOAD_BATCH, sales.count())
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slabledger.functions.searches import search_key
 from slabledger.jobs.documents import HITS_EXPORT
 from slabledger.jobs.loading import UnbalancedLoadError
 from slabledger.plans.stores import month_totals, sale_month
@@ -23,6 +24,16 @@ def show_table(spark: SparkSession, table: str, output: str) -> DataFrame:
     return Warehouse(spark, output).read(tables.named(table))
 
 
+def find_sales(
+    spark: SparkSession, output: str, search: str | None = None, item_id: str | None = None
+) -> DataFrame:
+    """Find the sales stored under a search, however its words are spaced, or with an item id."""
+    sales = Warehouse(spark, output).read(tables.SALES)
+    if search is not None:
+        sales = sales.where(F.col("search_query") == search_key(F.lit(search)))
+    return sales if item_id is None else sales.where(F.col("item_id") == item_id)
+
+
 def compact_table(spark: SparkSession, table: str, output: str) -> DataFrame:
     """Rewrite a table's many appends and upserts as one write, so that it is quick to read."""
     return compact(Warehouse(spark, output), tables.named(table))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slabledger.jobs.sales import full_load
+from slabledger.operators.keys import narrowed_to
 from slabledger.plans import population
 from slabledger.plans.lookups import response_problems
 from slabledger.session import checkpointed
@@ -60,7 +61,8 @@ def _resume(run: Run, responses: DataFrame) -> None:
     held = population.held_cards(run.warehouse.read(tables.POPULATION))
     sold = population.sold_cards(run.warehouse.read(tables.SALES))
     cards = checkpointed(sold.join(held.withColumn("held", F.lit(True)), "requested_id", "left"))
-    rows = population.population_rows(cards.where(F.col("held").isNull()), responses)
+    lacking = cards.where(F.col("held").isNull())
+    rows = population.population_rows(lacking, narrowed_to(responses, lacking, "requested_id"))
     written = run.append(tables.POPULATION, rows)
     counters = (
         cards.agg(F.count("*").alias("cards"), F.count("held").alias("skipped"))

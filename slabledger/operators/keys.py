@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from slabledger.functions.aggregates import count_each
 
-BROADCAST_BYTES = 128 * 2**20
-_BYTES_PER_HASH_ENTRY = 64
+# About 200 MB as a broadcast. With 30 million keys, some 3% of other keys pass the filter.
+FILTER_WORDS = 2**22
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -52,14 +52,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def narrowed_to(
-    table: DataFrame, batch: DataFrame, key: str, limit: int = BROADCAST_BYTES
+    table: DataFrame, batch: DataFrame, key: str, words: int = FILTER_WORDS
 ) -> DataFrame:
-    """At least those rows of a large `table` whose text `key` occurs in `batch`.
+    """The rows of a large `table` whose `key` occurs in `batch`, and perhaps some others.
 
-    A daily run or micro-batch is tiny beside the table. Its keys are measured and, if they fit
-    in `limit` bytes, broadcast to filter the scan, so that the table is never shuffled. A larger
-    batch gets the whole table and meets it in an ordinary join.
+    A daily run or micro-batch is tiny beside the table, most of which need not be shuffled to meet
+    it. The batch's keys are folded into a Bloom filter, three bits each in one 64-bit word, which
+    is broadcast to the scan. It has at most `words` rows however large the batch is; one that
+    overfills it merely lets more of the table through to the exact join that follows.
     """
-    keys = batch.select(key)
-    size = keys.agg(F.sum(F.octet_length(key) + _BYTES_PER_HASH_ENTRY)).first()[0] or 0
-    return table.join(F.broadcast(keys), key, "left_semi") if size <= limit else table
+    hashed = f"xxhash64({key})"
+    word = f"pmod({hashed} >> 18, {words})"
+    bits = " | ".join(f"shiftleft(1L, int(({hashed} >> {shift}) & 63))" for shift in (0, 6, 12))
+    bloom = batch.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    may_occur = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    return table.join(F.broadcast(bloom), may_occur, "left_semi")

@@ -3,14 +3,11 @@
 On the Spark side a line is one column, `record`, holding the text of a JSON object.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slabledger.schemas import LONG, TEXT, columns
-from slabledger.session import no_rows
+from slabledger.session import no_rows, overridden
 
 # The most columns that a spreadsheet can open.
 MAX_COLUMNS = 16_384
@@ -36,7 +33,8 @@ def write_records(records: DataFrame, location: str) -> None:
     if len(names) > MAX_COLUMNS:
         raise ValueError(f"the records have over {MAX_COLUMNS} fields, too many for a flat file")
     if names:
-        with _case_sensitive(records.sparkSession):
+        # Fields such as `Tier` and `tier` are two columns.
+        with overridden(records.sparkSession, {"spark.sql.caseSensitive": "true"}):
             cells = records.select(F.json_tuple("record", *names)).toDF(*names)
             cells.write.options(**_EXPORT_DIALECT).csv(location)
 
@@ -69,15 +67,3 @@ def _read(spark: SparkSession, location: str) -> tuple[Column, DataFrame]:
     names = F.lit([name or "" for name in with_header.first()])
     lines = spark.read.options(**_EXPORT_DIALECT).schema(with_header.schema).csv(location)
     return names, lines.fillna("")
-
-
-@contextmanager
-def _case_sensitive(spark: SparkSession) -> Iterator[None]:
-    """Let fields such as `Tier` and `tier` be two columns for the length of one write."""
-    setting = "spark.sql.caseSensitive"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)

@@ -71,19 +71,6 @@ def search_of(url: str | None) -> str | None:
     return unquote(values[0]) if values else None
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def executed_plan(frame: DataFrame) -> str:
     """The physical plan that adaptive execution ends with."""
     frame.collect()

@@ -10,12 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from slabledger.functions import dates, grades, json_values, searches
-from tests.support import apply_to_json, apply_to_texts, search_of, settings
+from slabledger.session import overridden
+from tests.support import apply_to_json, apply_to_texts, search_of
 
 
 @pytest.fixture(autouse=True, params=["true", "false"], ids=["ansi", "lenient"])
 def ansi_mode(spark, request):
-    with settings(spark, {"spark.sql.ansi.enabled": request.param}):
+    with overridden(spark, {"spark.sql.ansi.enabled": request.param}):
         yield
 
 
@@ -69,7 +70,7 @@ def test_sale_time_keeps_the_wall_clock_in_any_session_zone(spark):
     }
     cases |= dict.fromkeys(["2024-1-5", "1/5/2024", "Jan 5, 2024"], datetime(2024, 1, 5))
     cases |= dict.fromkeys(["2024", "13/5/2024", "Foo 5, 2024", "2024-01-05T24:00", "2024-01-05T"])
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with overridden(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         assert apply_to_json(spark, dates.as_sale_time, quoted(cases)) == quoted(cases)
 
 

@@ -11,12 +11,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from slabledger.operators import graphs, keys, medians, ordering, parsing, sets
-from tests.support import assert_same_rows, executed_plan, rows_of, settings
+from slabledger.session import overridden
+from tests.support import assert_same_rows, executed_plan, rows_of
 
 
 @pytest.fixture
 def many_slices(spark):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 
@@ -60,17 +61,20 @@ def test_lookup_lets_spark_split_a_hot_key_even_against_an_aggregate(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     }
-    with settings(spark, small_thresholds):
+    with overridden(spark, small_thresholds):
         joined = keys.lookup(rows, rows.groupBy("k").count(), ["k"])
         assert "skew=true" in executed_plan(joined)
         assert Counter(row["count"] for row in joined.collect()) == {1: 20_000, 40_000: 40_000}
 
 
-def test_batch_keys_are_broadcast_only_within_the_limit(spark):
-    table = spark.range(100).select(F.col("id").cast("string").alias("k"))
-    batch = spark.createDataFrame([("7",), ("7",), (None,), ("x",)], "k string")
-    assert rows_of(keys.narrowed_to(table, batch, "k")) == [("7",)]
-    assert keys.narrowed_to(table, batch, "k", limit=100) is table
+@pytest.mark.parametrize(
+    ("words", "most_rows"), [(keys.FILTER_WORDS, 1001), (140, 4000), (1, 70_000)]
+)
+def test_narrowing_loses_no_match_however_full_the_filter(spark, words, most_rows):
+    table = spark.range(70_000).selectExpr("string(id) AS k")
+    batch = spark.range(0, 70_000, 35).selectExpr("if(id % 70 = 0, string(id), NULL) AS k")
+    passed = {row.k for row in keys.narrowed_to(table, batch, "k", words).collect()}
+    assert passed >= set(map(str, range(0, 70_000, 70))) and len(passed) <= most_rows
 
 
 @pytest.mark.parametrize("group", [["team"], []])

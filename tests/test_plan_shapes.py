@@ -5,19 +5,19 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from slabledger.jobs.maintenance import lay_out_sales
+from slabledger.jobs.maintenance import find_sales, lay_out_sales
 from slabledger.plans import inserts, pages
 from slabledger.plans.searches import active_searches
 from slabledger.queries import crawls, hits, market, sales
-from slabledger.session import checkpointed
+from slabledger.session import checkpointed, overridden
 from slabledger.sources import feeds, tables
 from slabledger.sources.dataset import Dataset
-from tests.support import executed_plan, rows_of, settings
+from tests.support import executed_plan, rows_of
 
 
 @pytest.fixture
 def no_broadcasts(spark):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 
@@ -57,6 +57,14 @@ def test_page_bodies_are_shuffled_once_and_never_broadcast(spark, odd_folder):
     assert plan.count("Exchange hashpartitioning") == 2 and "Broadcast" not in plan
 
 
+def test_finding_sales_filters_in_the_scan(spark, odd_folder):
+    warehouse = Dataset(spark, odd_folder).trial_warehouse(tables.SALES)
+    found = find_sales(spark, warehouse.root, search=" a \t b")
+    assert "EqualTo(search_query,a_b)" in executed_plan(found)
+    assert found.count() == warehouse.read(tables.SALES).where("search_query = 'a_b'").count() > 0
+    assert rows_of(find_sales(spark, warehouse.root, item_id="i12"), "item_id") == [("i12",)]
+
+
 def test_a_month_filter_reads_one_folder_and_a_rerun_doubles_nothing(spark, odd_folder):
     warehouse = Dataset(spark, odd_folder).trial_warehouse(tables.SALES)
     for _ in range(2):

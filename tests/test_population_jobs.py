@@ -7,11 +7,12 @@ import pytest
 
 from slabledger.jobs import population as jobs
 from slabledger.jobs.sales import insert_hits
+from slabledger.session import overridden
 from slabledger.sources.dataset import Dataset
 from slabledger.sources.feeds import POPULATION_RESPONSES
 from slabledger.sources.tables import POPULATION, POPULATION_QUARANTINE, SALES
 from tests.landing import delivery, land, lookup, page, search
-from tests.support import rows_of, settings, stopping
+from tests.support import rows_of, stopping
 
 
 @pytest.fixture
@@ -82,7 +83,7 @@ def test_statistics_rule_out_most_files_for_a_grader_or_card(spark, sample_folde
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "24",
     }
-    with settings(spark, many_files):
+    with overridden(spark, many_files):
         jobs.refresh_population(spark, data.location(POPULATION_RESPONSES), warehouse.root)
     (location,) = warehouse.locations(POPULATION)
     footers = list(map(pq.read_metadata, Path(location.removeprefix("file:")).glob("*.parquet")))
