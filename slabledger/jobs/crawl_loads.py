@@ -66,12 +66,12 @@ def _load_backlog(
             crawled = crawls.less_stored(crawled, added)
             wanted = crawls.still_wanted(crawls.before_first_known(taken, added), crawled)
             taken = checkpointed(wanted)
-        new_sales = inserts.first_offers(taken)
-        per_search = crawls.search_counters(search_list, crawled, taken, new_sales)
+        accepted = inserts.first_offers(taken.select("item_id", "origin"))
+        per_search = crawls.search_counters(search_list, crawled, taken, accepted)
         with warehouse.run(_run_id(day), based_on=earlier_runs + own_runs) as run:
             _record_counters(run, per_search, crawls.DAILY_BATCH, stored_rows + added_rows, day)
             run.record(tables.PAGE_QUARANTINE, faulty_pages(index.where(on_day)))
-            store(run, taken, new_sales)
+            store(run, taken, inserts.first_offers(taken))
 
 
 def _record_counters(

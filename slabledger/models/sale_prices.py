@@ -37,13 +37,13 @@ def split(sales: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
 def fit(training: DataFrame) -> DataFrame:
     """Learn the model table."""
     coefficients = _within_card_coefficients(training)
-    remainder = F.log("price") - _adjustment(coefficients)
+    # In steps of 1% a log price has a few thousand values, which bounds what a median holds.
+    remainder = F.round(F.log("price") - _adjustment(coefficients), 2)
     levels = (
         training.select(remainder.alias("remainder"), F.inline(_level_keys()))
         .where(F.col("key").isNotNull())
         .groupBy("term", "key")
-        .agg(F.percentile_approx("remainder", [0.4, 0.6], 200).alias("middle"))
-        .select("term", "key", ((F.col("middle")[0] + F.col("middle")[1]) / 2).alias("value"))
+        .agg(F.median("remainder").alias("value"))
     )
     by_term = F.map_from_arrays(F.lit(list(coefficients)), F.lit(list(coefficients.values())))
     terms = training.sparkSession.tvf.explode(by_term).toDF("term", "value")

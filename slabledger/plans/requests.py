@@ -47,7 +47,8 @@ def daily_requests(search_list: DataFrame, pages: DataFrame, sales: DataFrame) -
         .where(F.col("stop_reason").isin("missing_page", "failed_page"))
         .where(F.col("source_total").isNull() | (F.col("source_total") > reached))
     )
-    seen = pages_read(index, broken_off).select(*CRAWL, F.explode("item_ids").alias("item_id"))
+    item_id = F.explode(F.array_distinct("item_ids")).alias("item_id")
+    seen = pages_read(index, broken_off).select(*CRAWL, item_id)
     stored = narrowed_to(sales.select("item_id"), seen, "item_id")
     caught_up = lookup(seen, stored, ["item_id"], "left_semi").select(*CRAWL).distinct()
     return (

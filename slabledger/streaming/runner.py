@@ -4,8 +4,10 @@ Spark may hand a micro-batch over again after a stop. Each batch is committed as
 named after the stream and the batch, so one that comes again is recognised and skipped.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from slabledger.jobs.maintenance import compact
@@ -76,9 +78,7 @@ def without_copies(stream: DataFrame, record_id: str) -> DataFrame:
     are dropped first, so that a flood of them does not all reach one task.
     """
 
-    def first_in_each(batches):
-        import numpy as np
-
+    def first_in_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.take(np.unique(batch[record_id], return_index=True)[1])
 

@@ -1,4 +1,4 @@
-"""Models are judged on held-out sales, and may not look at what they are to predict."""
+"""Models are measured on held-out sales, and may not look at what they are to predict."""
 
 import math
 import statistics

@@ -96,3 +96,21 @@ def test_query_equals_its_sql(spark, folder, query):
     expected = sql_rows(EXPECTED[query], folder, result.columns)
     assert expected, "the data gives this query nothing to find"
     assert_same_rows(result.collect(), expected)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        sales.full_load_run_summary,
+        sales.sales_daily_update,
+        sales.sales_table_layout,
+        sales.store_totals,
+        population.card_identity_clusters,
+        population.population_run_summary,
+        market.population_by_set,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_query_equals_its_sql_on_empty_tables(spark, empty_folder, query):
+    result = query(spark, empty_folder)
+    assert_same_rows(result.collect(), sql_rows(EXPECTED[query], empty_folder, result.columns))

@@ -136,6 +136,11 @@ def test_inserting_hits_never_overwrites(spark, warehouse, tmp_path):
     assert rows_of(warehouse.read(SALES), "item_id", "price") == [("a", 1)]
 
 
+def test_a_line_without_hit_id_does_not_hide_its_item(spark, warehouse, tmp_path):
+    hits = land(tmp_path / "hits", delivery(None, {"itemId": "a"}), delivery(2, {"itemId": "a"}))
+    assert rows_of(jobs.insert_hits(spark, hits, warehouse.root), *COUNTERS) == [(2, 1, 0, 1)]
+
+
 def test_corrections_change_only_what_differs(spark, warehouse, tmp_path):
     stored = [delivery(n, {"itemId": i, "price": 1, "title": "old"}) for n, i in enumerate("ab")]
     jobs.insert_hits(spark, land(tmp_path / "stored", *stored), warehouse.root)

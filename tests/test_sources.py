@@ -154,6 +154,12 @@ def test_flat_files_give_back_odd_names_and_texts(spark, tmp_path):
     assert all({name: r.get(name) or "" for name in names} in read_back for r in records)
 
 
+def test_a_flat_file_of_one_column_keeps_its_empty_lines(spark, tmp_path):
+    records = [('{"a": "a"}',), ('{"a": null}',), ("{}",), ('{"a": " "}',)]
+    flat_files.write_records(spark.createDataFrame(records, "record string"), str(tmp_path / "one"))
+    assert rows_of(flat_files.column_fill(spark, str(tmp_path / "one"))) == [("a", 2, 4)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock()
     cluster.sparkContext.master = "yarn"
