@@ -17,6 +17,7 @@ from slabledger.jobs import (
     searches,
     validation,
 )
+from slabledger.queries.catalog import describe_queries, run_query
 from slabledger.session import build_session
 from slabledger.streaming import monitoring
 from slabledger.streaming.population import stream_population
@@ -60,6 +61,7 @@ JOBS: list[Callable[..., DataFrame]] = [
     maintenance.compact_table,
     maintenance.list_obsolete,
     maintenance.lay_out_sales,
+    run_query,
 ]
 
 OPTION_HELP = {
@@ -79,6 +81,9 @@ OPTION_HELP = {
     "search": "text of a search",
     "item_id": "id of an item",
     "source": "location of existing Parquet files",
+    "name": "name of the query",
+    "folder": "folder of the dataset",
+    "save_to": "new folder for the result",
     "url": "JDBC URL of the database",
     "user": "database user",
     "password_variable": "environment variable that holds the database password",
@@ -92,24 +97,33 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for job in JOBS:
         about = inspect.getdoc(job)
-        name = job.__name__.replace("_", "-")
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command = commands.add_parser(
+            job.__name__.replace("_", "-"),
+            help=about.splitlines()[0],
+            description=about,
+            epilog=describe_queries() if job is run_query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job)
-        _, *parameters = inspect.signature(job).parameters.values()
-        for parameter in parameters:
-            required = parameter.default is parameter.empty
-            command.add_argument(
-                "--" + parameter.name.replace("_", "-"),
-                type=int if parameter.annotation in (int, int | None) else str,
-                required=required,
-                default=None if required else parameter.default,
-                help=OPTION_HELP[parameter.name],
-            )
-        command.add_argument("--conf", action="append", default=[], help="Spark setting NAME=VALUE")
-        command.add_argument("--show", type=int, default=20, help="result rows to print")
+        _add_options(command, job)
     return parser
 
 
+def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+    _, *parameters = inspect.signature(job).parameters.values()
+    for parameter in parameters:
+        required = parameter.default is parameter.empty
+        command.add_argument(
+            "--" + parameter.name.replace("_", "-"),
+            type=int if parameter.annotation in (int, int | None) else str,
+            required=required,
+            default=None if required else parameter.default,
+            help=OPTION_HELP[parameter.name],
+        )
+    command.add_argument("--conf", action="append", default=[], help="Spark setting as NAME=VALUE")
+    command.add_argument("--show", type=int, default=20, help="number of result rows to print")
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the command line names, and print the start of its result."""
     options = vars(build_parser().parse_args(arguments))

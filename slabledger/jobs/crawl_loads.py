@@ -1,5 +1,6 @@
 """Load crawls under the count check and the stop rules: the full crawl, and the daily runs."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from slabledger.session import checkpointed, staged
 from slabledger.sources import tables
 from slabledger.sources.warehouse import Run, Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def load_full_crawl(run: Run, pages: DataFrame, search_list: DataFrame) -> None:
     """Insert-ignore the hits read for each search that has fewer sales than its total."""
@@ -32,6 +35,7 @@ def load_daily_runs(warehouse: Warehouse, pages: DataFrame, search_list: DataFra
     days = sorted(day for (day,) in pages.select("run_date").dropna().distinct().collect())
     finished = set(warehouse.finished_runs())
     pending = [day for day in days if _run_id(day) not in finished]
+    log.info("%d of the %d landed daily runs are still to be loaded", len(pending), len(days))
     if pending:
         # A damaged line may have lost its date; it is quarantined with the newest run.
         backlog = pages.where(F.col("run_date").isin(pending) | F.col("run_date").isNull())

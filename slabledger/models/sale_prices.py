@@ -42,8 +42,10 @@ def fit(training: DataFrame) -> DataFrame:
     levels = (
         training.select(remainder.alias("remainder"), F.inline(_level_keys()))
         .where(F.col("key").isNotNull())
+        .groupBy("term", "key", "remainder")
+        .count()
         .groupBy("term", "key")
-        .agg(F.median("remainder").alias("value"))
+        .agg(F.percentile("remainder", 0.5, F.col("count")).alias("value"))
     )
     by_term = F.map_from_arrays(F.lit(list(coefficients)), F.lit(list(coefficients.values())))
     terms = training.sparkSession.tvf.explode(by_term).toDF("term", "value")

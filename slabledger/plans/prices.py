@@ -1,5 +1,7 @@
 """What cards sell for: price guides, trends, outliers and turnover. Only prices above 0 count."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 _QUANTILE_ACCURACY = 2_000
 # With this many counters a seller's estimate is off by less than 0.04% of all sales.
 _TRACKED_SELLERS = 10_000
+# One task merges a group's sketches, so there must not be one for each of a million input splits.
+_SKETCHING_TASKS = 4_096
 
 
 def priced_sales(sales: DataFrame) -> DataFrame:
@@ -89,6 +93,7 @@ def price_bands(sales: DataFrame) -> DataFrame:
     bands = F.percentile_approx("price", list(QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
         priced_sales(sales)
+        .coalesce(_SKETCHING_TASKS)
         .groupBy("company", "condition_numeric")
         .agg(
             F.count("*").alias("sale_count"),
@@ -121,11 +126,10 @@ def frequent_sellers(sales: DataFrame, share: float = 0.01) -> DataFrame:
     quarters of the share, so that the sketch's error hides no seller who reaches it.
     """
     bar = 0.75 * share
-    top = F.call_function(
-        "approx_top_k", F.lower("seller"), F.lit(round(2 / share)), F.lit(_TRACKED_SELLERS)
-    )
+    top = F.expr(f"approx_top_k(lower(seller), {math.ceil(1 / bar)}, {_TRACKED_SELLERS})")
     return (
         sales.where(F.col("seller") != "")
+        .coalesce(_SKETCHING_TASKS)
         .agg(F.count("*").alias("sales"), top.alias("top"))
         .select("sales", F.inline("top").alias("seller", "sale_estimate"))
         .where(F.col("sale_estimate") >= bar * F.col("sales"))

@@ -28,8 +28,9 @@ def test_distinct_items_beyond_the_exact_range_of_the_sketch(spark):
     assert estimates == pytest.approx([100_000] * 3, rel=0.03)
 
 
-def test_an_empty_feed_still_has_its_total_row(spark, empty_folder):
+def test_empty_tables_give_only_the_total_row(spark, empty_folder):
     assert rows_of(hits.approx_items_per_search(spark, empty_folder)) == [(None, 0, 0)]
+    assert rows_of(market.approx_frequent_sellers(spark, empty_folder)) == []
 
 
 def test_quantiles_are_prices_near_the_right_rank(spark, folder):
