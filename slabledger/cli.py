@@ -73,6 +73,8 @@ OPTION_HELP = {
     "responses": "location of the landed population lookups",
     "output": "folder of the warehouse",
     "run_id": "name of this run; a run that is finished is not done again",
+    "stop_at_own_items": "read past items stored under other searches, which finds more sales",
+    "all_grade_keys": "keep every grade key, even those that mean the same grade",
     "files_per_batch": "most files in one micro-batch",
     "every": "keep running and look for files this often, such as '5 minutes'",
     "cutoff": "first day that the model does not learn from, as YYYY-MM-DD",
@@ -112,14 +114,15 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     _, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
-        required = parameter.default is parameter.empty
-        command.add_argument(
-            "--" + parameter.name.replace("_", "-"),
-            type=int if parameter.annotation in (int, int | None) else str,
-            required=required,
-            default=None if required else parameter.default,
-            help=OPTION_HELP[parameter.name],
-        )
+        if parameter.annotation is bool:
+            form = {"action": "store_true"}
+        elif parameter.default is parameter.empty:
+            form = {"required": True}
+        else:
+            kind = int if parameter.annotation in (int, int | None) else str
+            form = {"type": kind, "default": parameter.default}
+        option = "--" + parameter.name.replace("_", "-")
+        command.add_argument(option, help=OPTION_HELP[parameter.name], **form)
     command.add_argument("--conf", action="append", default=[], help="Spark setting as NAME=VALUE")
     command.add_argument("--show", type=int, default=20, help="number of result rows to print")
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slabledger.jobs.loading import index_and_quarantine, store, stored_ids
+from slabledger.operators.keys import lookup
 from slabledger.plans import crawls, inserts
 from slabledger.plans.pages import faulty_pages, index_pages, sales_on_pages
 from slabledger.session import checkpointed, staged
@@ -27,55 +28,77 @@ def load_full_crawl(run: Run, pages: DataFrame, search_list: DataFrame) -> None:
     _record_counters(run, per_search, crawls.FULL_LOAD_BATCH, sales.count())
 
 
-def load_daily_runs(warehouse: Warehouse, pages: DataFrame, search_list: DataFrame) -> list[str]:
+def load_daily_runs(
+    warehouse: Warehouse, pages: DataFrame, search_list: DataFrame, own_only: bool = False
+) -> list[str]:
     """Load the daily crawls in `pages` oldest first, each as a run of its own; return the run ids.
 
     A run is named after its date, so one that is finished is never done again.
     """
     days = sorted(day for (day,) in pages.select("run_date").dropna().distinct().collect())
-    finished = set(warehouse.finished_runs())
+    finished = warehouse.finished_runs()
     pending = [day for day in days if _run_id(day) not in finished]
     log.info("%d of the %d landed daily runs are still to be loaded", len(pending), len(days))
     if pending:
-        # A damaged line may have lost its date; it is quarantined with the newest run.
-        backlog = pages.where(F.col("run_date").isin(pending) | F.col("run_date").isNull())
-        dated = backlog.withColumn("run_date", F.coalesce("run_date", F.lit(pending[-1])))
-        _load_backlog(warehouse, dated, search_list, pending)
+        backlog = _Backlog(warehouse, _pages_of(pending, pages), search_list, own_only)
+        loaded = []
+        for day in pending:
+            with warehouse.run(_run_id(day), based_on=finished + loaded) as run:
+                backlog.load(run, day, added=warehouse.written_by(tables.SALES, *loaded))
+            loaded.append(_run_id(day))
     return [_run_id(day) for day in days]
 
 
-def _load_backlog(
-    warehouse: Warehouse, pages: DataFrame, search_list: DataFrame, days: list[date]
-) -> None:
-    """Hold all runs against the large sales table at once, then each against the runs before it.
+class _Backlog:
+    """Daily runs that are held against the large sales table all at once.
 
     The table only grows, so what it rules out now stays ruled out. The few hits that are left are
-    typed once, and the loop over the days works on those alone.
+    typed here, and each run then only has to be held against what the runs before it added.
     """
-    earlier_runs = warehouse.finished_runs()
-    sales = warehouse.read(tables.SALES)
-    index = checkpointed(index_pages(pages))
-    answered = staged(crawls.less_stored(crawls.answered_crawls(search_list, index), sales))
-    offers = checkpointed(crawls.offers_read(index, answered))
-    unstored = crawls.before_first_known(offers, stored_ids(warehouse, offers))
-    candidates = staged(sales_on_pages(pages, unstored))
 
-    stored_rows = sales.count()
-    for position, day in enumerate(days):
+    def __init__(self, warehouse: Warehouse, pages: DataFrame, searches: DataFrame, own_only: bool):
+        sales = warehouse.read(tables.SALES)
+        self.searches = searches
+        self.own_only = own_only
+        self.stored_rows = sales.count()
+        self.index = checkpointed(index_pages(pages))
+        answered = crawls.answered_crawls(searches, self.index)
+        self.crawls = staged(crawls.less_stored(answered, sales))
+        offers = checkpointed(crawls.offers_read(self.index, self.crawls))
+        known = stored_ids(warehouse, offers)
+        self.known = checkpointed(known) if own_only else known
+        ahead = crawls.before_first_known(offers, self.known, own_only)
+        self.candidates = staged(sales_on_pages(pages, ahead))
+
+    def load(self, run: Run, day: date, added: DataFrame) -> None:
+        """Write one day's sales, quarantines and counters, given what earlier days `added`."""
         on_day = F.col("run_date") == day
-        crawled, taken = answered.where(on_day), candidates.where(F.col("origin.run_date") == day)
-        own_runs = [_run_id(done) for done in days[:position]]
-        added = warehouse.written_by(tables.SALES, *own_runs)
+        crawled = self.crawls.where(on_day)
+        taken = self.candidates.where(F.col("origin.run_date") == day)
         if added_rows := added.count():
             crawled = crawls.less_stored(crawled, added)
-            wanted = crawls.still_wanted(crawls.before_first_known(taken, added), crawled)
-            taken = checkpointed(wanted)
-        accepted = inserts.first_offers(taken.select("item_id", "origin"))
-        per_search = crawls.search_counters(search_list, crawled, taken, accepted)
-        with warehouse.run(_run_id(day), based_on=earlier_runs + own_runs) as run:
-            _record_counters(run, per_search, crawls.DAILY_BATCH, stored_rows + added_rows, day)
-            run.record(tables.PAGE_QUARANTINE, faulty_pages(index.where(on_day)))
-            store(run, taken, inserts.first_offers(taken))
+            ahead = crawls.before_first_known(taken, added, self.own_only)
+            taken = checkpointed(crawls.still_wanted(ahead, crawled))
+        unknown = self._unknown(taken, added)
+
+        accepted = inserts.first_offers(unknown.select("item_id", "origin"))
+        per_search = crawls.search_counters(self.searches, crawled, taken, accepted)
+        _record_counters(run, per_search, crawls.DAILY_BATCH, self.stored_rows + added_rows, day)
+        run.record(tables.PAGE_QUARANTINE, faulty_pages(self.index.where(on_day)))
+        store(run, taken, inserts.first_offers(unknown))
+
+    def _unknown(self, taken: DataFrame, added: DataFrame) -> DataFrame:
+        """Only a crawl that reads past other searches' items can have taken known ones."""
+        if not self.own_only:
+            return taken
+        held = self.known.select("item_id").unionByName(added.select("item_id"))
+        return lookup(taken, held, ["item_id"], "left_anti")
+
+
+def _pages_of(days: list[date], pages: DataFrame) -> DataFrame:
+    """A damaged line may have lost its date; it goes to the quarantine of the newest run."""
+    chosen = pages.where(F.col("run_date").isin(days) | F.col("run_date").isNull())
+    return chosen.withColumn("run_date", F.coalesce("run_date", F.lit(days[-1])))
 
 
 def _record_counters(

@@ -47,8 +47,9 @@ def index_and_quarantine(run: Run, pages: DataFrame) -> DataFrame:
 
 
 def stored_ids(warehouse: Warehouse, offers: DataFrame) -> DataFrame:
-    """The stored item ids, or at least those that are among the offers."""
-    return narrowed_to(warehouse.read(tables.SALES).select("item_id"), offers, "item_id")
+    """The ids and search keys of the stored items, or at least of those among the offers."""
+    stored = warehouse.read(tables.SALES).select("item_id", "search_query")
+    return narrowed_to(stored, offers, "item_id")
 
 
 def store(run: Run, offers: DataFrame, new_sales: DataFrame) -> DataFrame:

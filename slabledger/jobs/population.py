@@ -13,22 +13,32 @@ from slabledger.sources.warehouse import Run, Warehouse, new_run_id
 
 
 def refresh_population(
-    spark: SparkSession, responses: str, output: str, run_id: str | None = None
+    spark: SparkSession,
+    responses: str,
+    output: str,
+    run_id: str | None = None,
+    all_grade_keys: bool = False,
 ) -> DataFrame:
     """Replace the population table with the grades in each sold card's latest lookup."""
     warehouse = Warehouse(spark, output)
     landed = feeds.POPULATION_RESPONSES.read(spark, responses)
-    run_id = warehouse.run_once(run_id or new_run_id("population-refresh"), _refresh, landed)
+    run_id = run_id or new_run_id("population-refresh")
+    warehouse.run_once(run_id, _refresh, landed, all_grade_keys)
     return warehouse.written_by(tables.REFRESH_COUNTERS, run_id)
 
 
 def resume_population(
-    spark: SparkSession, responses: str, output: str, run_id: str | None = None
+    spark: SparkSession,
+    responses: str,
+    output: str,
+    run_id: str | None = None,
+    all_grade_keys: bool = False,
 ) -> DataFrame:
     """Add populations only for the sold cards that the table does not hold yet."""
     warehouse = Warehouse(spark, output)
     landed = feeds.POPULATION_RESPONSES.read(spark, responses)
-    run_id = warehouse.run_once(run_id or new_run_id("population-resume"), _resume, landed)
+    run_id = run_id or new_run_id("population-resume")
+    warehouse.run_once(run_id, _resume, landed, all_grade_keys)
     return warehouse.written_by(tables.RESUME_COUNTERS, run_id)
 
 
@@ -49,21 +59,21 @@ def load_sales_and_population(
     return refresh_population(spark, responses, output, f"{run_id}-population")
 
 
-def _refresh(run: Run, responses: DataFrame) -> None:
+def _refresh(run: Run, responses: DataFrame, all_keys: bool) -> None:
     run.record(tables.POPULATION_QUARANTINE, response_problems(responses))
     cards = checkpointed(population.sold_cards(run.warehouse.read(tables.SALES)))
-    written = run.replace(tables.POPULATION, population.population_rows(cards, responses))
+    written = run.replace(tables.POPULATION, population.population_rows(cards, responses, all_keys))
     run.record(tables.REFRESH_COUNTERS, population.refresh_counters(cards, written))
 
 
-def _resume(run: Run, responses: DataFrame) -> None:
+def _resume(run: Run, responses: DataFrame, all_keys: bool) -> None:
     run.record(tables.POPULATION_QUARANTINE, response_problems(responses))
     held = population.held_cards(run.warehouse.read(tables.POPULATION))
     sold = population.sold_cards(run.warehouse.read(tables.SALES))
     cards = checkpointed(sold.join(held.withColumn("held", F.lit(True)), "requested_id", "left"))
     lacking = cards.where(F.col("held").isNull())
-    rows = population.population_rows(lacking, narrowed_to(responses, lacking, "requested_id"))
-    written = run.append(tables.POPULATION, rows)
+    likely = narrowed_to(responses, lacking, "requested_id")
+    written = run.append(tables.POPULATION, population.population_rows(lacking, likely, all_keys))
     counters = (
         cards.agg(F.count("*").alias("cards"), F.count("held").alias("skipped"))
         .withColumn("added", written.agg(F.count_distinct("requested_id")).scalar())

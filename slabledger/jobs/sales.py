@@ -31,13 +31,19 @@ def full_load(
     return warehouse.written_by(tables.CRAWL_COUNTERS, run_id)
 
 
-def daily_update(spark: SparkSession, search_list: str, pages: str, output: str) -> DataFrame:
-    """Load the daily crawls not yet loaded: each search's newest sales up to a known item."""
+def daily_update(
+    spark: SparkSession, search_list: str, pages: str, output: str, stop_at_own_items: bool = False
+) -> DataFrame:
+    """Load the daily crawls not yet loaded: each search's newest sales up to a known item.
+
+    A run must have landed whole, since its date is never loaded again.
+    """
     warehouse = Warehouse(spark, output)
     run_ids = crawl_loads.load_daily_runs(
         warehouse,
         daily_crawl(feeds.DAILY_PAGES.read(spark, pages)),
         feeds.SEARCH_LIST.read(spark, search_list),
+        stop_at_own_items,
     )
     return warehouse.written_by(tables.CRAWL_COUNTERS, *run_ids)
 

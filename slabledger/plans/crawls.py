@@ -95,11 +95,15 @@ def still_wanted(offers: DataFrame, crawls: DataFrame) -> DataFrame:
     return wanted.drop(*CRAWL)
 
 
-def before_first_known(offers: DataFrame, known: DataFrame) -> DataFrame:
-    """The early stop: of each crawl's offers, those ahead of its first `known` item."""
+def before_first_known(offers: DataFrame, known: DataFrame, own_only: bool = False) -> DataFrame:
+    """The early stop: of each crawl's offers, those ahead of its first `known` item.
+
+    With `own_only`, an item that is stored under another search's key does not stop the crawl.
+    """
     placed = _with_crawl(offers)
+    match = ["item_id", "search_query"] if own_only else ["item_id"]
     stops = (
-        lookup(placed, known.select("item_id"), ["item_id"], "left_semi")
+        lookup(placed, known.select(*match), match, "left_semi")
         .groupBy(*CRAWL)
         .agg(F.min("origin").alias("stop"))
     )

@@ -46,10 +46,12 @@ def held_cards(population: DataFrame) -> DataFrame:
     return population.select(ids.alias("requested_id")).distinct()
 
 
-def population_rows(cards: DataFrame, responses: DataFrame) -> DataFrame:
+def population_rows(cards: DataFrame, responses: DataFrame, all_keys: bool = False) -> DataFrame:
     """The population table's rows for the `sold_cards` given, from their latest responses.
 
-    They come in ranges of grader and card, so that Parquet statistics prune lookups by either.
+    With `all_keys`, grade keys that mean the same grade each keep their row.
+
+    The rows come in ranges of grader and card, so that Parquet statistics prune lookups by either.
     The ranges are cut while there is one row per entry, a tenth of what there will be.
     """
     wanted = cards.select("requested_id", "search_query").hint("merge")
@@ -58,7 +60,7 @@ def population_rows(cards: DataFrame, responses: DataFrame) -> DataFrame:
     entries = explode_entries(latest, WHOLE_ENTRY).repartitionByRange(*order)
     return (
         marked_grades(with_card_columns(entries))
-        .where("kept")
+        .where(F.col("kept") | all_keys)
         .sortWithinPartitions(*order)
         .withColumn("date_fetched", F.col("fetched_at").cast(DAY))
         .withColumn("created_at", F.localtimestamp())

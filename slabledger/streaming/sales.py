@@ -7,7 +7,7 @@ hold every item id a second time. The search list is read anew for every micro-b
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slabledger.functions.aggregates import total
+from slabledger.functions.aggregates import totals
 from slabledger.jobs import crawl_loads, loading
 from slabledger.plans.inserts import COUNTERS
 from slabledger.plans.pages import daily_crawl, full_crawl
@@ -55,7 +55,12 @@ def stream_hits(
 
 
 def stream_daily_runs(
-    spark: SparkSession, search_list: str, pages: str, output: str, every: str | None = None
+    spark: SparkSession,
+    search_list: str,
+    pages: str,
+    output: str,
+    stop_at_own_items: bool = False,
+    every: str | None = None,
 ) -> DataFrame:
     """Do the daily update for the runs that have landed since the last time, reading no others.
 
@@ -65,7 +70,7 @@ def stream_daily_runs(
 
     def load(batch: DataFrame, _: str) -> None:
         searches = feeds.SEARCH_LIST.read(spark, search_list)
-        crawl_loads.load_daily_runs(warehouse, daily_crawl(batch), searches)
+        crawl_loads.load_daily_runs(warehouse, daily_crawl(batch), searches, stop_at_own_items)
 
     run_stream(feeds.DAILY_PAGES.stream(spark, pages), "daily", warehouse, load, every)
     return warehouse.read(tables.CRAWL_COUNTERS).where("run_date IS NOT NULL AND batch_no IS NULL")
@@ -77,6 +82,6 @@ def running_counters(warehouse: Warehouse, stream_name: str) -> DataFrame:
     return (
         warehouse.read(tables.INSERT_COUNTERS)
         .where(F.col("run_id").startswith(f"{stream_name}-"))
-        .agg(*[total(name).alias(name) for name in COUNTERS])
+        .agg(*totals(COUNTERS))
         .withColumn("table_rows", table_rows)
     )

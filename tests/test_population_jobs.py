@@ -50,6 +50,12 @@ def test_only_a_finished_refresh_replaces_the_table(spark, warehouse, three_card
     assert grades(warehouse) == [("y", "g7", 7)]
 
 
+def test_all_grade_keys_can_be_kept(spark, warehouse, three_cards_sold, tmp_path):
+    responses = land(tmp_path / "lookups", lookup(1, "x", beckett={"g10": 2, "g10b": 1}))
+    jobs.refresh_population(spark, responses, warehouse.root, all_grade_keys=True)
+    assert grades(warehouse) == [("x", "g10", 2), ("x", "g10b", 1)]
+
+
 def test_resume_skips_cards_answered_under_another_id(spark, warehouse, three_cards_sold, tmp_path):
     responses = land(tmp_path / "lookups", lookup(1, "x", answered_as="other", psa={"g9": 1}))
     counters = jobs.resume_population(spark, responses, warehouse.root)

@@ -1,7 +1,9 @@
 """The jobs that write sales, run on landed JSON lines: their tables, reruns and restarts."""
 
+import random
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import takewhile
 from unittest import mock
 
 import pytest
@@ -123,6 +125,27 @@ def test_daily_update_resumes_at_the_unfinished_run(spark, warehouse, searches,
     assert rows_of(faulty, "run_id", "fetch_id") == [("daily-2025-03-06", 6)]
 
 
+@pytest.mark.parametrize("own_only", [False, True])
+def test_a_backlog_of_runs_equals_doing_them_one_by_one(spark, warehouse, tmp_path, own_only):
+    draw = random.Random(0)
+    keys = {query_seq: f"key{query_seq % 9}" for query_seq in range(12)}
+    listed = land(tmp_path / "searches", *[search(*listing) for listing in keys.items()])
+    owners = {}
+    for day in range(1, 5):
+        known = dict(owners)
+        for query_seq, key in keys.items():
+            hits, total = draw.sample(items("i", 40 * day), 6), draw.randrange(4, 16)
+            response = page(100 * day + query_seq, query_seq, hits, total)
+            pages = land(tmp_path / "pages", response | {"run_date": f"2025-03-0{day}"})
+            own = {item_id for item_id, owner in known.items() if owner == key}
+            new = set(hits) - (own if own_only else set(known))
+            for item_id in takewhile(new.__contains__, hits if len(own) < total else []):
+                owners.setdefault(item_id, key)
+        if day in (1, 4):
+            jobs.daily_update(spark, listed, pages, warehouse.root, stop_at_own_items=own_only)
+    assert rows_of(warehouse.read(SALES), "item_id", "search_query") == sorted(owners.items())
+
+
 def test_inserting_hits_never_overwrites(spark, warehouse, tmp_path):
     first = delivery(1, {"itemId": "a", "price": 1})
     hits = land(tmp_path / "hits", delivery(2, {"itemId": "a", "price": 2}), first, first)
