@@ -44,7 +44,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
     Adaptive execution splits a hot partition only if both sides of the join come straight from a
     shuffle, which a table just grouped by the same keys does not. Null-safe keys are partitioned
-    unlike any grouping before or after the join, so the split is always possible.
+    unlike any grouping before or after the join, which leaves Spark free to split.
     """
     renamed = {key: f"_table_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in renamed.items()))

@@ -1,4 +1,4 @@
-"""The search list: what each search has stored, what it finds, and what is left to request."""
+"""The search list: what each search has stored, what it finds, and whether it is needed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -39,6 +39,12 @@ def test_only_a_whole_json_object_is_parsed(spark):
     assert dict(parsed.collect()) == expected
 
 
+def test_a_repeated_field_keeps_its_last_value(spark):
+    text = F.lit('{"a": 1, "a": 2}')
+    parsed = parsing.with_json_object(spark.range(1), "o", text, parsing.object_type(a="int"))
+    assert rows_of(parsed, "o.a") == [(2,)]
+
+
 def test_a_filter_does_not_repeat_the_parse(spark):
     texts = spark.range(3).select(F.to_json(F.struct("id")).alias("t"))
     parsed = parsing.with_json_object(texts, "o", F.col("t"), parsing.object_type(id="int"))
