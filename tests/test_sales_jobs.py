@@ -125,6 +125,19 @@ def test_daily_update_resumes_at_the_unfinished_run(spark, warehouse, searches,
     assert rows_of(faulty, "run_id", "fetch_id") == [("daily-2025-03-06", 6)]
 
 
+def test_daily_pages_may_land_in_dated_folders(spark, warehouse, searches, tmp_path):
+    (tmp_path / "pages").mkdir()
+    # The cut-off line is made up for the test.
+    land(tmp_path / "pages" / "run_date=2025-03-04", page(1, 1, ["a"]), '{"fetch_id": 2, "bo')
+    land(tmp_path / "pages" / "run_date=2025-03-05", page(3, 1, ["b", "a"]))
+    jobs.daily_update(spark, searches, str(tmp_path / "pages"), warehouse.root)
+
+    loaded = rows_of(warehouse.read(SALES), "item_id", "origin.run_date")
+    assert loaded == [("a", date(2025, 3, 4)), ("b", date(2025, 3, 5))]
+    faulty = warehouse.read(PAGE_QUARANTINE)
+    assert rows_of(faulty, "run_id", "reason") == [("daily-2025-03-04", "damaged_line")]
+
+
 @pytest.mark.parametrize("own_only", [False, True])
 def test_a_backlog_of_runs_equals_doing_them_one_by_one(spark, warehouse, tmp_path, own_only):
     draw = random.Random(0)
