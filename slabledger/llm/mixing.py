@@ -165,8 +165,10 @@ def _quotas(sizes: Mapping[str | None, int], recipe: Recipe) -> pa.Table:
     block_words = max(1, min(recipe.block_words, fine_enough))
     block_caps = [cap // block_words for cap in caps]
     seats = round(sum(capped_shares(total / block_words, weights, block_caps)))
+    blocks = sainte_lague(seats, weights, block_caps)
+    # By the blocks won rather than the weights, or a small source would be used up in early shards.
     houses = [
-        sainte_lague(seats * (shard + 1) // recipe.shards, weights, block_caps)
+        sainte_lague(seats * (shard + 1) // recipe.shards, blocks, blocks)
         for shard in range(recipe.shards)
     ]
     lines = [
