@@ -34,18 +34,21 @@ class PieceDecoder:
             else:
                 later.append(model.unknown_surface.encode() if kind == PieceKind.UNKNOWN else b"")
             first.append(later[-1].removeprefix(b" " * (trims and kind == PieceKind.NORMAL)))
-        self._kinds = np.array([piece.kind for piece in model.pieces], np.uint8)
-        self._unknown = self._kinds.tolist().index(PieceKind.UNKNOWN)
+        kinds = [piece.kind for piece in model.pieces]
+        self._unknown = kinds.index(PieceKind.UNKNOWN)
+        self._begins_text = np.array(kinds) != PieceKind.CONTROL
+        if model.remove_extra_spaces:
+            self._begins_text &= np.array(list(map(bool, first)))
         self._surfaces = pa.array([*later, *first], pa.binary())
 
     def decode(self, sequences: pa.ListArray) -> pa.Array:
         """The text of each sequence of ids."""
         bounds = blocks.offsets_of(pc.list_value_length(sequences).fill_null(0).to_numpy())
         ids = sequences.flatten().fill_null(self._unknown).to_numpy()
-        ids = np.where((ids >= 0) & (ids < len(self._kinds)), ids, self._unknown)
-        spoken = np.append(np.flatnonzero(self._kinds[ids] != PieceKind.CONTROL), len(ids))
-        firsts = spoken[np.searchsorted(spoken, bounds[:-1])]
-        ids[firsts[firsts < bounds[1:]]] += len(self._kinds)
+        ids = np.where((ids >= 0) & (ids < len(self._begins_text)), ids, self._unknown)
+        begun = np.append(np.flatnonzero(self._begins_text[ids]) + 1, len(ids))
+        openings = np.minimum(begun[np.searchsorted(begun[:-1], bounds[:-1], "right")], bounds[1:])
+        ids[blocks.ranges(bounds[:-1], openings - bounds[:-1])] += len(self._begins_text)
         surfaces = pa.ListArray.from_arrays(bounds.astype(np.int32), self._surfaces.take(ids))
         joined = pc.binary_join(surfaces, b"")
         try:
