@@ -4,7 +4,7 @@
 
 The lower orders have the same form, but count the distinct words that precede an n-gram, and each
 order has its own discounts for counts of one, two and more. Tokens are words, runs of punctuation
-and line breaks, in their original case.
+and inner line breaks, in their original case.
 
 Only the vocabulary and a few numbers per word are broadcast. Bigram and trigram counts grow with
 the training text and stay in shards, which a pair of words selects. A text's log probability is
@@ -161,7 +161,7 @@ def _trigrams(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.nda
 
     A text's last trigram predicts nothing. It only carries the final bigram to its shard.
     """
-    tokens = blocks.split(texts, _TOKEN_CLASSES)
+    tokens = blocks.split(pc.ascii_trim_whitespace(texts), _TOKEN_CLASSES)
     known = pc.add(pc.index_in(tokens.distinct, vocabulary), len(_RESERVED))
     lengths = np.diff(tokens.bounds)
     starts = blocks.offsets_of(lengths + 4)
