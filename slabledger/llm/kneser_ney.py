@@ -110,8 +110,9 @@ def train(trusted: DataFrame, vocabulary_size: int = MAX_VOCABULARY) -> Language
 def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per `doc_id`: `n_tokens`, with one for the text's end, `n_trigrams` and `perplexity`.
 
-    `n_trigrams` counts distinct ones. Null counts as the empty text. Rows that share an id, null
-    included, are scored together: their counts add up, and repeats leave the perplexity as it is.
+    `n_trigrams` counts distinct ones; those with an unknown word are all taken to differ. Null
+    counts as the empty text. Rows that share an id, null included, are scored together: their
+    counts add up, and repeats leave the perplexity as it is.
     """
     spark = docs.sparkSession
     tasks = max(shuffle_tasks(spark), len(model.shard_tokens))
@@ -177,6 +178,11 @@ def _predicts(trigrams: np.ndarray) -> np.ndarray:
     return trigrams >> _BITS & _WORD != END
 
 
+def _has_unknown(trigrams: np.ndarray) -> np.ndarray:
+    u, v, w = (trigrams >> place * _BITS & _WORD == UNKNOWN for place in range(3))
+    return u | v | w
+
+
 def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     keys = np.sort(keys)
     starts = blocks.run_starts(keys)
@@ -318,12 +324,13 @@ def _score_lane(parcels: Iterator[tuple[int, bytes]], words: WordStatistics) ->
         shard = _Shard(counts[_BIGRAMS], counts[_TRIGRAMS], words)
         for _, parcel in group:
             doc, trigrams, repeats = blocks.unpack(parcel)
-            starts, predicts = blocks.run_starts(doc), _predicts(trigrams).astype(np.int64)
+            starts, predicts = blocks.run_starts(doc), _predicts(trigrams)
+            distinct = np.where(_has_unknown(trigrams), repeats, 1)
             yield pa.record_batch(
                 {
                     "doc": doc[starts],
                     "tokens": np.add.reduceat(repeats * predicts, starts),
-                    "trigrams": np.add.reduceat(predicts, starts),
+                    "trigrams": np.add.reduceat(distinct * predicts, starts),
                     "log_p": np.add.reduceat(repeats * shard.terms(trigrams), starts),
                 }
             )

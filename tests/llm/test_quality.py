@@ -78,7 +78,8 @@ def test_perplexities_equal_the_textbook_formula(spark):
     model = kneser_ney.train(documents(spark, enumerate(trusted)))
     scores = rows_of(kneser_ney.perplexities(documents(spark, enumerate(texts)), model))
     grams = [textbook.trigrams(text) for text in texts]
-    assert [row[1:3] for row in scores] == [(len(each), len(set(each))) for each in grams]
+    distinct = [len({at if UNKNOWN in g else g for at, g in enumerate(each)}) for each in grams]
+    assert [row[1:3] for row in scores] == list(zip(map(len, grams), distinct, strict=True))
     assert [row[3] for row in scores] == pytest.approx(list(map(textbook.perplexity, texts)))
 
 
