@@ -142,18 +142,12 @@ def copy_groups(index: HashIndex) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """Exactly one row of `docs`, with all its columns, per distinct text."""
-    identity = ["doc", "n_chars", "text_sha256"]
-    kept = copy_groups(build_index(docs)).where("kept").withColumn("doc", doc_key())
-    rows = docs.select(
-        doc_key().alias("doc"),
-        F.length(text_or_empty()).cast("long").alias("n_chars"),
-        F.sha2(_normalised(text_or_empty()), 256).alias("text_sha256"),
-        whole_row(docs).alias("row"),
-    )
-    # One struct as the key, since Spark would compute a nullable key twice to filter on it first.
-    rows = rows.select(F.struct(*identity).alias("identity"), "row")
-    kept = kept.select(F.struct(*identity).alias("identity"))
-    return rows.join(kept, "identity", "left_semi").dropDuplicates(["identity"]).select("row.*")
+    text = text_or_empty()
+    identity = F.concat_ws(":", doc_key(), F.length(text), F.sha2(_normalised(text), 256))
+    rows = docs.select(identity.alias("identity"), whole_row(docs).alias("row"))
+    kept = copy_groups(build_index(docs)).where("kept")
+    kept = kept.select(F.concat_ws(":", doc_key(), "n_chars", "text_sha256").alias("identity"))
+    return rows.dropDuplicates(["identity"]).join(kept, "identity", "left_semi").select("row.*")
 
 
 def _normalised(text: Column) -> Column:

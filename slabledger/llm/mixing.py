@@ -35,6 +35,7 @@ Weights = Callable[[Sequence[str | None]], Sequence[float]]
 # Blocks are made smaller if the average source would get fewer than this.
 _BLOCKS_PER_SOURCE = 1000
 
+_LOT = ["lot", "doc"]
 _QUOTAS = pa.schema(
     {
         "source": pa.string(),
@@ -82,14 +83,14 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     which shards 0 to i get `shard_ends[i]`. The remaining columns serve `block_spans`.
     """
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
-    sized = written(docs.select("doc_id", "source", size.alias("size"), _lot(recipe).alias("lot")))
+    sized = written(docs.select("doc_id", "source", size.alias("size"), *_lot(recipe)))
     sizes = dict(sized.groupBy("source").agg(F.sum("size")).collect())
     quotas = docs.sparkSession.createDataFrame(_quotas(sizes, recipe))
 
     arcs = sized.withColumn(
-        "arc", F.shiftright("lot.number", 64 - shuffle_tasks(docs.sparkSession).bit_length())
+        "arc", F.shiftright("lot", 64 - shuffle_tasks(docs.sparkSession).bit_length())
     )
-    on_ring = with_running(arcs, ["source"], "arc", ["lot"], {"end": F.col("size")})
+    on_ring = with_running(arcs, ["source"], "arc", _LOT, {"end": F.col("size")})
     laps = "blocks * block_words DIV greatest(source_size, 1)"
     rest = "blocks * block_words % greatest(source_size, 1)"
     return (
@@ -131,16 +132,16 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     half of it belongs to the mix. A document without words is never taken.
     """
     laps = _laps(plan_mix(docs, recipe)).where("2 * words >= size")
-    times = laps.groupBy("lot").agg(F.count("*").alias("times"))
-    rows = docs.select(_lot(recipe).alias("lot"), whole_row(docs).alias("row"))
-    chosen = rows.join(times, "lot").dropDuplicates(["lot"])
+    times = laps.groupBy(*_LOT).agg(F.count("*").alias("times"))
+    rows = docs.select(*_lot(recipe), whole_row(docs).alias("row"))
+    chosen = rows.join(times, _LOT).dropDuplicates(_LOT)
     return chosen.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 
-def _lot(recipe: Recipe) -> Column:
+def _lot(recipe: Recipe) -> list[Column]:
     """A row's place in the seeded order, which only repeated rows share."""
     number = F.xxhash64(F.lit(recipe.seed), doc_key(), "source", text_or_empty())
-    return F.struct(number.alias("number"), doc_key().alias("doc"))
+    return [number.alias("lot"), doc_key().alias("doc")]
 
 
 def _laps(plan: DataFrame) -> DataFrame:
