@@ -183,7 +183,7 @@ def unpack_all(parcels: Iterable[bytes], columns: int) -> np.ndarray:
     return np.concatenate([np.empty((columns, 0), np.int64), *map(unpack, parcels)], axis=1)
 
 
-PARCELS = "shard long, kind long, parcel binary"
+PARCELS = "shard int, kind long, parcel binary"
 
 
 def parcels(shards: np.ndarray, kind: int, *columns: np.ndarray) -> pa.RecordBatch:
@@ -193,7 +193,7 @@ def parcels(shards: np.ndarray, kind: int, *columns: np.ndarray) -> pa.RecordBat
     parts = np.split(order, starts)[1:]
     return pa.record_batch(
         {
-            "shard": shards[order[starts]].astype(np.int64),
+            "shard": shards[order[starts]].astype(np.int32),
             "kind": np.full(len(starts), kind, np.int64),
             "parcel": pa.array([pack(*(c[part] for c in columns)) for part in parts], pa.binary()),
         }
@@ -203,9 +203,9 @@ def parcels(shards: np.ndarray, kind: int, *columns: np.ndarray) -> pa.RecordBat
 def reduce_parcels(
     rows: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str, shards: int
 ) -> DataFrame:
-    """Apply `function` to all rows of each shard. The caller keeps shards of a bounded size."""
+    """Apply `function` to each shard, in a task of its own. The caller bounds a shard's size."""
     share_package(rows.sparkSession)
-    return rows.repartition(shards, "shard").groupBy("shard").applyInArrow(function, schema)
+    return rows.repartitionById(shards, "shard").groupBy("shard").applyInArrow(function, schema)
 
 
 def parcels_of(table: pa.Table, kind: int) -> list[bytes]:

@@ -21,7 +21,7 @@ def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
     stars are merged by distributed contraction.
     """
     shards = max(1, math.ceil(links.count() / links_per_task))
-    dealt = links.select("a", "b", F.pmod(F.xxhash64("a", "b"), F.lit(shards)).alias("shard"))
+    dealt = links.select("a", "b", F.pmod(F.hash("a", "b"), F.lit(shards)).alias("shard"))
     stars = blocks.reduce_parcels(dealt, _stars, "node long, component long", shards)
     if shards > 1:
         stars = connected_components(stars.toDF("a", "b")).drop("size")

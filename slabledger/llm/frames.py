@@ -14,6 +14,8 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 # Stands for a null `doc_id` in joins and in numpy arrays.
 _NO_ID = -(2**63)
+# About 50 MB as a broadcast.
+_BROADCAST_IDS = 1_000_000
 _SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -48,11 +50,18 @@ def whole_row(rows: DataFrame) -> Column:
     return F.struct(rows["*"])
 
 
-def documents_in(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of `docs` whose `doc_id` occurs in `chosen`; few of the others are shuffled."""
+def documents_in(docs: DataFrame, chosen: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows of `docs` whose `doc_id` occurs in `chosen`, or with `left_anti` the others.
+
+    The ids are counted, and broadcast if they are few enough, so that no text is shuffled.
+    """
     ids = chosen.select(doc_key().alias("doc"))
     rows = docs.select(doc_key().alias("doc"), whole_row(docs).alias("row"))
-    return narrowed_to(rows, ids, "doc").join(ids, "doc", "left_semi").select("row.*")
+    if ids.count() <= _BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    elif how == "left_semi":
+        rows = narrowed_to(rows, ids, "doc")
+    return rows.join(ids, "doc", how).select("row.*")
 
 
 def with_running(

@@ -116,9 +116,9 @@ def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     spark = docs.sparkSession
     tasks = max(shuffle_tasks(spark), len(model.shard_tokens))
-    # A shard with frequent contexts is copied to several lanes, among which documents are dealt.
+    # A shard with work for several tasks is copied to lanes, among which documents are dealt.
     share = model.shard_tokens / max(1, model.shard_tokens.sum())
-    lanes = np.maximum(1, np.round(share * tasks)).astype(np.int64)
+    lanes = np.maximum(1, share * tasks).astype(np.int64)
     first_lane = blocks.offsets_of(lanes)
     shared = spark.sparkContext.broadcast(model.words)
 
@@ -135,7 +135,7 @@ def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             for row, shard in enumerate(batch["shard"].to_pylist()):
                 for lane in range(first_lane[shard], first_lane[shard + 1]):
-                    yield batch.slice(row, 1).set_column(0, "shard", pa.array([lane]))
+                    yield batch.slice(row, 1).set_column(0, "shard", pa.array([lane], pa.int32()))
 
     def score(batches: Batches) -> Batches:
         rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
@@ -144,7 +144,8 @@ def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     counts = blocks.map_batches(model.counts.drop("tokens"), copy_to_lanes, blocks.PARCELS)
     probes = blocks.map_batches(keyed_texts(docs), probe, blocks.PARCELS)
-    joined = counts.union(probes).repartition(tasks, "shard").sortWithinPartitions("shard", "kind")
+    dealt = counts.union(probes).repartitionById(int(first_lane[-1]), "shard")
+    joined = dealt.sortWithinPartitions("shard", "kind")
     parts = blocks.map_batches(joined, score, "doc long, tokens long, trigrams long, log_p double")
     return (
         parts.groupBy("doc")

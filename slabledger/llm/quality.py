@@ -3,11 +3,11 @@
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slabledger.llm import kneser_ney
-from slabledger.llm.frames import doc_key, documents_in, text_or_empty, whole_row, written
+from slabledger.llm.frames import documents_in, text_or_empty, written
 from slabledger.operators.keys import lookup
 
 # Quantiles are read off a histogram of all documents, with this many bins per unit of log
@@ -78,19 +78,10 @@ def classify(docs: DataFrame, scores: DataFrame, limits: Thresholds = Thresholds
 
 def language_quantiles(scored: DataFrame, share: float) -> DataFrame:
     """Per `lang`, the `quantile` of `perplexity` over all its rows, rounded up by at most 0.1%."""
-    bins = scored.groupBy("lang", F.ceil(F.log("perplexity") * _BINS).alias("bin")).count()
-    language = Window.partitionBy("lang")
-    reached = F.sum("count").over(language.orderBy("bin")) >= share * F.sum("count").over(language)
-    return (
-        bins.withColumn("reached", reached)
-        .where("reached")
-        .groupBy("lang")
-        .agg(F.exp(F.min("bin") / _BINS).alias("quantile"))
-    )
+    binned = F.ceil(F.log("perplexity") * _BINS)
+    return scored.groupBy("lang").agg(F.exp(F.percentile(binned, share) / _BINS).alias("quantile"))
 
 
 def drop_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, whose id `classify` has not rejected."""
-    rejected = verdicts.where(~F.col("kept")).select(doc_key().alias("doc"))
-    rows = docs.select(doc_key().alias("doc"), whole_row(docs).alias("row"))
-    return rows.join(rejected, "doc", "left_anti").select("row.*")
+    return documents_in(docs, verdicts.where(~F.col("kept")), "left_anti")

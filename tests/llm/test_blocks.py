@@ -2,6 +2,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -47,7 +48,9 @@ def test_running_totals_carry_over_between_parts(spark):
     }
 
 
-def test_documents_are_chosen_by_id_with_all_their_columns(spark):
+@pytest.mark.parametrize("broadcast_ids", [0, 1000])
+def test_documents_are_chosen_by_id_with_all_their_columns(spark, monkeypatch, broadcast_ids):
+    monkeypatch.setattr(frames, "_BROADCAST_IDS", broadcast_ids)
     docs = with_clashing_columns(documents(spark, [(1, "a"), (None, "b"), (3, "c")]))
     chosen = frames.documents_in(docs, spark.createDataFrame([(None,), (3,), (3,)], "doc_id int"))
     assert chosen.columns == docs.columns
