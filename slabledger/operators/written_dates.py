@@ -1,98 +1,130 @@
 """Read dates the way people write them, with regular expressions instead of a parser.
 
-The clock time is found first and cut out. What is left is matched against the usual orders of
-year, month and day. Words around the date, such as weekdays, zones or 'Sold on', are ignored.
+A form must account for the whole text, apart from a leading 'sold' or 'ended'. A text with a word
+or a number left over states no time, since a wrong time is worse than none.
 """
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slabledger.functions.dates import month_number
+from slabledger.operators.parsing import computed_once
 from slabledger.schemas import DAY, TIME
 
-_CLOCK = (
-    r"(?<![\d:])(\d\d?)(?=:\d\d|(?:\.\d\d)? ?[ap]\.?m\b)"
-    r"(?:[:.](\d\d))?(?::(\d\d(?:\.\d{1,6})?)\d*)?(?: ?([ap])\.?m\b\.?)?"
-    r"(?: ?(?:z\b|(?:gmt|utc)?[+-](?:0\d|1[0-4])(?::?\d\d)?\b))?"
-)
+_WEEKDAYS = ["mon", "tue", "wed", "thu", "fri", "sat", "sun"]
+_NUMBER_WORDS = "one two three four five six seven eight nine ten eleven twelve".split()
+# Common names of time zones.
+_ZONE_NAMES = """
+    z ut utc gmt wet west bst cet cest eet eest msk ist sgt hkt jst kst awst acst acdt aest aedt
+    nzst nzdt hst akst akdt pt pst pdt mt mst mdt ct cst cdt et est edt ast adt nst ndt brt sast
+""".split()
+
+# The units of a span: calendar months, and seconds.
+_MONTHS_PER = {"years?|yrs?|y": 12, "months?|mos?": 1}
+_SECONDS_PER = {
+    "weeks?|wks?|w": 604_800,
+    "days?|d": 86_400,
+    "hours?|hrs?|h": 3_600,
+    "minutes?|mins?|m": 60,
+    "seconds?|secs?|s": 1,
+}
+# No longer span leads from one of the years 1 to 9999 to another.
+_CALENDAR_YEARS = 10_000
 
+_WEEKDAY = r"(?:(?:mon|fri|sun)(?:day)?|tue(?:sday)?|wed(?:nesday)?|thu(?:rsday)?|sat(?:urday)?)"
 _MONTH_NAME = (
-    r"(?<![a-z])(?<m>jan(?:uary)?|feb(?:ruary)?|mar(?:ch)?|apr(?:il)?|may|june?|july?"
-    r"|aug(?:ust)?|sep(?:t|tember)?|oct(?:ober)?|nov(?:ember)?|dec(?:ember)?)(?![a-z])"
+    r"(?<m>january|february|march|april|june|july|august|september|october|november|december"
+    r"|(?:jan|feb|mar|apr|may|jun|jul|aug|sept?|oct|nov|dec)\.?)"
 )
-_MONTH = r"(?<!\d)(?<m>\d\d?)(?!\d)"
-_DAY = r"(?<!\d)(?<d>\d\d?)(?!\d)"
-_YEAR = r"(?<!\d)(?<y>(?!0000)\d{4})(?!\d)"
-_ANY_YEAR = r"(?<!\d)(?<y>(?!0000)\d{4}|\d\d)(?!\d)"
-_GAP = r"[ ,./'-]*"
-
-# Date forms, most specific first. Each has the groups y, m and d, empty where it lacks that part.
-_DATE_FORMS = [
-    rf"{_YEAR}[-/. ]{_MONTH}[-/. ]{_DAY}",
-    rf"{_DAY}\. ?{_MONTH}\. ?{_ANY_YEAR}",
-    rf"{_MONTH}[-/ ]{_DAY}[-/ ]{_ANY_YEAR}",
-    r"(?<!\d)(?<y>[12]\d{3})(?<m>\d\d)(?<d>\d\d)(?!\d)",
-    _GAP.join([_YEAR, _MONTH_NAME, _DAY]),
-    _GAP.join([_DAY, _MONTH_NAME, _ANY_YEAR]),
-    _GAP.join([_MONTH_NAME, _DAY, _ANY_YEAR]),
-    _GAP.join([_MONTH_NAME, _YEAR]) + "(?<d>)",
-    _GAP.join([_YEAR, _MONTH_NAME]) + "(?<d>)",
-    _GAP.join([_MONTH_NAME, _DAY]) + "(?<y>)",
-    _GAP.join([_DAY, _MONTH_NAME]) + "(?<y>)",
-    rf"^\D*{_YEAR}[-/.]{_MONTH}(?<d>)\D*\z",
-    rf"^\D*{_MONTH}[-/.]{_YEAR}(?<d>)\D*\z",
-    r"^\D*(?<y>(?:19|20)\d\d)(?<m>)(?<d>)\D*\z",
+_ORDINAL = r"(?:the )?(?<d>\d\d?)(?:st|nd|rd|th)?"
+_GAP = r"(?:, ?|[ -])"
+_LAST_YEAR = r"(?:'(?=\d\d\z))?(?<y>\d{4}|\d\d)"
+
+# Each form has the groups y, m and d, which are empty where it lacks that part.
+_DAY_FORMS = [
+    r"(?<y>\d{4})(?<m>\d\d)(?<d>\d\d)",
+    r"(?<y>\d{4})(?<by>[-/.])(?<m>\d\d?)\k<by>(?<d>\d\d?)",
+    r"(?<m>0?\d|1[0-2])(?<by>[-/.])(?<d>\d\d?)\k<by>(?<y>\d{4}|\d\d)",
+    r"(?<d>\d\d)(?<by>[-/.])(?<m>\d\d?)\k<by>(?<y>\d{4}|\d\d)",
+    rf"(?:{_WEEKDAY}{_GAP})?{_MONTH_NAME}{_GAP}{_ORDINAL}(?:{_GAP}{_LAST_YEAR})?",
+    rf"(?:{_WEEKDAY}{_GAP})?{_ORDINAL}(?: of |{_GAP})?{_MONTH_NAME}(?:{_GAP}?{_LAST_YEAR})?",
+    rf"(?<y>\d{{4}}){_GAP}{_MONTH_NAME}{_GAP}{_ORDINAL}",
+]
+_COARSE_FORMS = [
+    rf"{_MONTH_NAME}{_GAP}(?='|\d{{4}}){_LAST_YEAR}(?<d>)",
+    r"(?<y>\d{4})-(?<m>\d\d?)(?<d>)",
+    r"(?<m>\d\d?)/(?<y>\d{4})(?<d>)",
+    r"(?<y>\d{4})(?<m>)(?<d>)",
 ]
+_DAYS_BACK = ["today", "yesterday", "day before yesterday"]
 
-# Spellings that are rewritten before matching: pattern -> replacement.
+_CLOCK = (
+    r"(\d\d?)(?=[:.]\d\d| ?[ap](?:m|\.m\.))(?:[:.](\d\d)(?::(\d\d(?:\.\d+)?))?)?"
+    r"(?: ?([ap])(?:m|\.m\.))?"
+    rf"(?: ?(?:(?:gmt|utc)?[+-]\d\d:?\d\d|{'|'.join(_ZONE_NAMES)}))?"
+)
+_DAY_AND_CLOCK = rf"^(.+?)(?:,? at |, ?| |t){_CLOCK}\z"
+
+# Spellings that are rewritten before matching, in this order: pattern -> replacement.
 _REWRITES = {
     r"(?U)\s+": " ",
-    r"(?<=\d)(?:st|nd|rd|th)\b| of\b| the\b": "",
-    r"(?<!\d)([12]\d{7})[t ]?(\d\d)(\d\d)(\d\d)(?!\d)": "$1 $2:$3:$4",
-    r"\b(?:12 )?noon\b": "12:00",
-    r"\b(?:12 )?midnight\b": "0:00",
-    r"\btoday\b": "0 days ago",
-    r"\byesterday\b": "1 day ago",
-    r"\ban? (?=[a-z]+ ago\b)": "1 ",
+    r"^ ?(?:(?:sold|ended)(?: ?: ?| on | ))?(?:the (?=day))?| \z": "",
+    r"(?:\b12 )?noon\b": "12:00",
+    r"(?:\b12 )?midnight\b": "0:00",
+    r"^(\d{8})t(\d\d)(\d\d)(\d\d)(?!\d)": "$1 $2:$3:$4",
+    r"^([a-z]{3} [a-z]{3} \d\d?) (\d\d:\d\d:\d\d) (\d{4})\z": "$1 $3 $2",
+    r"^(\d.*?),? on (.+)": "$2 $1",
+    r"^just now\z": "0s ago",
+    r"^last week\z": "1w ago",
 }
 
-_AGO = r"(?<!\d)(\d{1,3}) ?(second|minute|hour|day|week|month|year)s? ago\b"
-_EPOCH = r"^(?:\d{9,10}(?:\.\d+)?|\d{13})\z"
+_AMOUNT = rf"(?:\d{{1,3}}(?:,\d{{3}})++|\d++)(?:\.\d++)?|\b(?:an?|{'|'.join(_NUMBER_WORDS)})\b"
+_TERM = rf"({_AMOUNT}) ?({'|'.join([*_MONTHS_PER, *_SECONDS_PER])})\b"
+_SPAN = rf"^(?:about )?{_TERM}(?:(?:,? and |, ?| ){_TERM})*+ ago\z"
 
 
 def with_written_time(rows: DataFrame, text: str, seen_at: str) -> DataFrame:
     """Add `written_time`, the wall-clock time that column `text` states, and its `precision`.
 
-    Precision is 'time', 'day', 'month' or 'year'; missing parts take their least value, and an
-    impossible clock time leaves the day. Numeric dates are month first, unless they are dotted or
-    the month would exceed 12. Unix times are UTC. Column `seen_at` says when the text was seen,
-    which settles '3 days ago', the century of a two-digit year and a year that is left out.
+    Precision is 'year', 'month', 'day', 'time', or 'span' for a text like '3 days ago'. Missing
+    parts take their least value. Numeric dates are month first unless the first number exceeds 12.
+    A zone is dropped, and ten or thirteen digits count from 1970. An impossible day or clock gives
+    null. Column `seen_at` says when the text was seen, which settles spans, 'yesterday', the
+    century of a two-digit year and a year that is left out.
     """
-    words, clock, date = F.col("_words"), F.col("_clock"), F.col("_date")
-    steps = (
-        rows.withColumn("_words", _normalised(F.col(text)))
-        .withColumn("_clock", _clock_time(words))
-        .withColumn("_rest", F.regexp_replace(words, _CLOCK, " "))
-        .withColumn("_date", _date_parts(F.col("_rest")))
-        .withColumn("_ago", _time_ago(words, F.col(seen_at)))
-        .withColumn("_day", F.coalesce(_day(date, F.col(seen_at)), F.col("_ago").cast(DAY)))
+    words, date, seen = F.col("_words"), F.col("_date"), F.col(seen_at)
+    has_clock = words.rlike(_DAY_AND_CLOCK)
+    steps = computed_once(rows, _words=_normalised(F.col(text)))
+    steps = computed_once(
+        steps,
+        _clock=F.when(has_clock, _clock_time(words)),
+        _rest=F.when(has_clock, F.regexp_extract(words, _DAY_AND_CLOCK, 1)).otherwise(words),
+        _span=F.when(words.rlike(_SPAN), _span_length(words)),
     )
-    exact = F.coalesce(
+    steps = computed_once(steps, _date=_date_parts(F.col("_rest")))
+    day = F.coalesce(_day(date, seen.cast(DAY)), _day_counted_back(F.col("_rest"), seen.cast(DAY)))
+    on_the_day = F.concat(day.cast("string"), F.lit(" "), F.coalesce("_clock", F.lit("0:0:0")))
+    is_coarse = F.coalesce(date[2] == "", F.lit(False))
+    time = F.coalesce(
+        F.when(F.col("_clock").isNull() | ~is_coarse, on_the_day).try_cast(TIME),
         _epoch_time(words),
-        F.when(words.rlike(r"(second|minute|hour)s? ago"), F.col("_ago")),
-        F.concat(F.col("_day").cast("string"), F.lit(" "), clock).try_cast(TIME),
+        _time_before(seen, F.col("_span")),
     )
     precision = (
-        F.when(F.col("_exact").isNotNull(), "time")
-        .when(F.col("_day").isNull(), None)
+        F.when(F.col("_span").isNotNull(), "span")
+        .when(F.col("_clock").isNotNull() | words.rlike(r"^\d{10}"), "time")
         .when(date[1] == "", "year")
-        .when(date[2] == "", "month")
+        .when(is_coarse, "month")
         .otherwise("day")
     )
-    return steps.withColumn("_exact", exact).select(
+    in_calendar = F.year("_time").between(1, 9999)
+    return computed_once(steps, _time=time).select(
         *rows.columns,
-        F.coalesce("_exact", F.col("_day").cast(TIME)).alias("written_time"),
-        precision.alias("precision"),
+        F.when(in_calendar, F.col("_time")).alias("written_time"),
+        F.when(in_calendar, precision).alias("precision"),
     )
 
 
@@ -100,43 +132,36 @@ def _normalised(text: Column) -> Column:
     words = F.lower(text)
     for pattern, replacement in _REWRITES.items():
         words = F.regexp_replace(words, pattern, replacement)
-    return F.trim(words)
+    return words
 
 
 def _clock_time(words: Column) -> Column:
-    """The time of day as 'H:M:S' on a 24-hour clock, or null."""
+    """The time of day as 'H:M:S' on a 24-hour clock. An impossible one does not cast to a time."""
     hour, minute, second, half = (
-        F.nullif(F.regexp_extract(words, _CLOCK, group), F.lit("")) for group in (1, 2, 3, 4)
+        F.nullif(F.regexp_extract(words, _DAY_AND_CLOCK, group), F.lit("")) for group in range(2, 6)
     )
     hour = hour.cast("int")
-    hour = F.when((half == "p") & (hour < 12), hour + 12).otherwise(
-        F.when((half == "a") & (hour == 12), 0).otherwise(hour)
-    )
-    rest = [F.concat(F.lit(":"), F.coalesce(part, F.lit("0"))) for part in (minute, second)]
-    return F.when(words.rlike(_CLOCK), F.concat(hour.cast("string"), *rest))
+    of_twelve = F.when(hour.between(1, 12), hour % 12 + 12 * (half == "p").cast("int"))
+    hour = F.when(half.isNull(), hour).otherwise(of_twelve.otherwise(24)).cast("string")
+    return F.concat_ws(":", hour, *(F.coalesce(part, F.lit("0")) for part in (minute, second)))
 
 
 def _date_parts(words: Column) -> Column:
     """[year, month, day] as written in the first form that matches, or null."""
-    matches = [
-        F.when(words.rlike(form), F.regexp_replace(words, rf"^.*?(?:{form}).*", "${y}|${m}|${d}"))
-        for form in _DATE_FORMS
-    ]
+    forms = (rf"^{form}\z" for form in [*_DAY_FORMS, *_COARSE_FORMS])
+    matches = [F.when(words.rlike(f), F.regexp_replace(words, f, "${y}|${m}|${d}")) for f in forms]
     return F.split(F.coalesce(*matches), r"\|")
 
 
-def _day(parts: Column, seen_at: Column) -> Column:
+def _day(parts: Column, seen_on: Column) -> Column:
+    """A year that is left out is the last in which the day has come."""
     year, month, day = (F.when(parts[i].rlike(r"\d"), parts[i]).cast("int") for i in range(3))
-    swapped = (month > 12) & (day <= 12)
-    month, day = (
-        F.coalesce(F.when(swapped, day), month, month_number(parts[1].substr(1, 3)), F.lit(1)),
-        F.coalesce(F.when(swapped, month), day, F.lit(1)),
-    )
-    seen_on = seen_at.cast(DAY)
+    month = F.coalesce(month, month_number(parts[1].substr(1, 3)), F.lit(1))
+    day = F.coalesce(day, F.lit(1))
     still_ahead = month * 100 + day > F.month(seen_on) * 100 + F.dayofmonth(seen_on)
-    next_year = F.year(seen_on) + 1
+    earliest = F.year(seen_on) - 50
     year = (
-        F.when(F.length(parts[0]) == 2, next_year - F.pmod(next_year - year, F.lit(100)))
+        F.when(F.length(parts[0]) == 2, earliest + F.pmod(year - earliest, F.lit(100)))
         .when(parts[0] == "", F.year(seen_on) - still_ahead.cast("int"))
         .otherwise(year)
     )
@@ -144,16 +169,41 @@ def _day(parts: Column, seen_at: Column) -> Column:
     return F.when(parts.isNotNull(), written).try_cast(DAY)
 
 
-def _time_ago(words: Column, seen_at: Column) -> Column:
-    amount = F.regexp_extract(words, _AGO, 1).try_cast("int")
-    unit = F.regexp_extract(words, _AGO, 2)
-    units = ["year", "month", "week", "day", "hour", "minute", "second"]
-    span = F.make_interval(*[F.when(unit == name, amount).otherwise(0) for name in units])
-    return F.when(words.rlike(_AGO), seen_at - span)
+def _day_counted_back(words: Column, seen_on: Column) -> Column:
+    weekday = F.array_position(F.lit(_WEEKDAYS), words.substr(len("last ") + 1, 3)) - 1
+    since_weekday = F.pmod(F.weekday(seen_on) - weekday - 1, F.lit(7)) + 1
+    back = F.when(words.isin(_DAYS_BACK), F.array_position(F.lit(_DAYS_BACK), words) - 1).when(
+        words.rlike(rf"^last {_WEEKDAY}\z"), since_weekday
+    )
+    return F.date_sub(seen_on, back.cast("int"))
+
+
+def _span_length(words: Column) -> Column:
+    """The `months` and `seconds` of a span's terms; null months unless each has whole ones."""
+
+    def total(per_unit: dict[str, int], whole: bool) -> Column:
+        def term(written: Column, unit: Column) -> Column:
+            spelt = F.greatest(F.array_position(F.lit(_NUMBER_WORDS), written), F.lit(1))
+            digits = F.replace(written, F.lit(",")).cast("double")
+            amount = F.when(written.rlike(r"\d"), digits).otherwise(spelt)
+            amount = F.when(amount % 1 == 0, amount) if whole else amount
+            parts = (F.when(unit.rlike(rf"^(?:{u})\z"), amount * n) for u, n in per_unit.items())
+            return reduce(add, (part.otherwise(0.0) for part in parts))
+
+        amounts, units = (F.regexp_extract_all(words, F.lit(_TERM), group) for group in (1, 2))
+        return F.aggregate(F.zip_with(amounts, units, term), F.lit(0.0), lambda a, b: a + b)
+
+    months, seconds = total(_MONTHS_PER, whole=True), total(_SECONDS_PER, whole=False)
+    return F.struct(months.alias("months"), seconds.alias("seconds"))
+
+
+def _time_before(seen_at: Column, span: Column) -> Column:
+    months, micros = span["months"], F.rint(span["seconds"] * 1e6)
+    fits = months / 12 + span["seconds"] / (366 * 86_400) < _CALENDAR_YEARS
+    earlier = F.timestamp_add("MONTH", -months.cast("long"), seen_at)
+    return F.when(fits, F.timestamp_add("MICROSECOND", -micros.cast("long"), earlier))
 
 
 def _epoch_time(words: Column) -> Column:
-    micros_per_unit = F.when(words.rlike(r"^\d{13}"), 1_000).otherwise(1_000_000)
-    micros = (words.try_cast("decimal(19,6)") * micros_per_unit).cast("long")
-    start = F.lit("1970-01-01").cast(TIME)
-    return F.when(words.rlike(_EPOCH), F.timestamp_add("MICROSECOND", micros, start))
+    micros = F.when(words.rlike(r"^\d{10}(?:\d{3})?\z"), F.rpad(words, 16, "0")).cast("long")
+    return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01").cast(TIME))

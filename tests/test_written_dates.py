@@ -11,7 +11,8 @@ TIME_FORMATS = [
     "%a %b %d %H:%M:%S %Y",
     "%Y-%m-%dT%H:%M:%S+0530",
     "%Y/%m/%d %H:%M:%S",
-    "%d.%m.%Y, %H:%M:%S Uhr",
+    "%m.%d.%Y, %H:%M:%S CET",
+    "%I:%M:%S %p -08:00 on %d %B %Y",
     "%m/%d/%y %I:%M:%S %p",
     "Sold on %A, %B %d, %Y at %I:%M:%S%p PST",
     "%Y%m%dT%H%M%SZ",
@@ -40,7 +41,15 @@ def test_loose_partial_and_relative_dates(spark):
         "the 3rd of March 2024, 5 p.m.": (datetime(2024, 3, 3, 17), "time"),
         "Sept 21st, 2023 at noon": (datetime(2023, 9, 21, 12), "time"),
         "25/12/2024": (datetime(2024, 12, 25), "day"),
-        "2023-02-25T25:61:00Z": (datetime(2023, 2, 25), "day"),
+        "Jan 5, 2024 10.30": (datetime(2024, 1, 5, 10, 30), "time"),
+        "ENDED:\u00a05 Jan '24, 12 am": (datetime(2024, 1, 5), "time"),
+        "1.2.74": (datetime(2074, 1, 2), "day"),
+        "13.2.75": (datetime(1975, 2, 13), "day"),
+        "March '24": (datetime(2024, 3, 1), "month"),
+        "3/2024": (datetime(2024, 3, 1), "month"),
+        "day before yesterday": (datetime(2025, 3, 8), "day"),
+        "last Friday": (datetime(2025, 3, 7), "day"),
+        "last Monday at noon": (datetime(2025, 3, 3, 12), "time"),
         "Dec 24": (datetime(2024, 12, 24), "day"),
         "10 March": (datetime(2025, 3, 10), "day"),
         "May 2024": (datetime(2024, 5, 1), "month"),
@@ -49,14 +58,32 @@ def test_loose_partial_and_relative_dates(spark):
         "1732492800": (datetime(2024, 11, 25), "time"),
         "1732492800500": (datetime(2024, 11, 25, 0, 0, 0, 500000), "time"),
         "Yesterday 9:15 PM": (datetime(2025, 3, 9, 21, 15), "time"),
-        "3 weeks ago": (datetime(2025, 2, 17), "day"),
-        "an hour ago": (datetime(2025, 3, 10, 11), "time"),
     }
     assert read(spark, expected) == expected
 
 
+def test_every_term_of_a_span_is_taken_off(spark):
+    spans = {
+        "3 weeks ago": timedelta(weeks=3),
+        "about an hour ago": timedelta(hours=1),
+        "1.5 hours ago": timedelta(minutes=90),
+        "1 day 3 hours ago": timedelta(hours=27),
+        "1,200 days ago": timedelta(days=1200),
+        "2000 days ago": timedelta(days=2000),
+        "two days, 1 hr and 5 mins ago": timedelta(days=2, minutes=65),
+        "3d 2m ago": timedelta(days=3, minutes=2),
+        "10 days and 1 yr 1 mo ago": SEEN_AT - datetime(2024, 1, 31, 12),
+        "last week": timedelta(weeks=1),
+        "just now": timedelta(),
+    }
+    assert read(spark, spans) == {text: (SEEN_AT - span, "span") for text, span in spans.items()}
+
+
 def test_other_texts_give_nothing(spark):
     texts = [None, "", "unknown", "30 February 2024", "13/13/2024", "10:30", "maybe 7", "9" * 30]
+    texts += ["2023-02-25T25:61:00Z", "5 Jan 2024 13 pm", "1/5-2024", "March 2024 9:30", "0000"]
+    texts += ["lot 2017", "PSA 10", "$3.15", "Jan 5 or Jan 6", "Jan 5, 2024, 12 bids", "days ago"]
+    texts += ["1.5 months ago", "3000 years ago", "9" * 400 + " days ago", "1 day " * 5000]
     assert read(spark, texts) == dict.fromkeys(texts, (None, None))
 
 
