@@ -3,14 +3,17 @@
 On the Spark side a line is one column, `record`, holding the text of a JSON object.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slabledger.schemas import LONG, TEXT, columns
 from slabledger.session import no_rows, overridden
+from slabledger.sources import files
 
-# The most columns that a spreadsheet can open.
-MAX_COLUMNS = 16_384
+# Holds the number of columns, which Spark's CSV reader has to be told if it is large.
+_WIDTH_FILE = "_columns"
 
 # RFC 4180, keeping line breaks and outer spaces in cells.
 CSV_DIALECT = {
@@ -29,21 +32,19 @@ def write_records(records: DataFrame, location: str) -> None:
     Every file starts with the header. A field that a record repeats gets its last non-null value.
     """
     fields = records.select(F.explode(F.json_object_keys("record"))).distinct()
-    names = sorted(name for (name,) in fields.take(MAX_COLUMNS + 1))
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"the records have over {MAX_COLUMNS} fields, too many for a flat file")
+    names = sorted(name for (name,) in fields.collect())
     if names:
         # Fields such as `Tier` and `tier` are two columns.
         with overridden(records.sparkSession, {"spark.sql.caseSensitive": "true"}):
             cells = records.select(F.json_tuple("record", *names)).toDF(*names)
             cells.write.options(**_EXPORT_DIALECT).csv(location)
+        files.create_text(records.sparkSession, f"{location}/{_WIDTH_FILE}", str(len(names)))
 
 
 def read_records(spark: SparkSession, location: str) -> DataFrame:
     """The records of a written folder; each has all fields, as strings."""
     names, lines = _read(spark, location)
-    cells = F.map_from_arrays(names, F.array(*lines.columns))
-    return lines.select(F.to_json(cells).alias("record"))
+    return lines.select(F.to_json(F.map_from_arrays(names, "cells")).alias("record"))
 
 
 def column_fill(spark: SparkSession, location: str | None) -> DataFrame:
@@ -51,19 +52,27 @@ def column_fill(spark: SparkSession, location: str | None) -> DataFrame:
     if location is None:
         return no_rows(spark, columns(column_name=TEXT, filled_rows=LONG, total_rows=LONG))
     names, lines = _read(spark, location)
-    filled = F.array(*[F.expr(f"count_if({column} != '')") for column in lines.columns])
-    counts = lines.agg(
-        F.map_from_arrays(names, filled).alias("filled"), F.count("*").alias("total_rows")
+    filled, total = F.count_if(F.col("cell") != ""), F.count("*")
+    return (
+        lines.select(F.posexplode("cells").alias("place", "cell"))
+        .groupBy("place")
+        .agg(filled.alias("filled_rows"), total.alias("total_rows"))
+        .select(F.get(names, "place").alias("column_name"), "filled_rows", "total_rows")
     )
-    return counts.select(F.explode("filled").alias("column_name", "filled_rows"), "total_rows")
 
 
 def _read(spark: SparkSession, location: str) -> tuple[Column, DataFrame]:
-    """The header as an array, and the lines under column names that only give their position.
+    """The header as an array, and each line's `cells` as another.
 
     The header is read as data, since Spark renames columns that are empty or differ in case only.
     """
-    with_header = spark.read.options(**_EXPORT_DIALECT).option("header", False).csv(location)
-    names = F.lit([name or "" for name in with_header.first()])
-    lines = spark.read.options(**_EXPORT_DIALECT).schema(with_header.schema).csv(location)
-    return names, lines.fillna("")
+    width = int(files.read_text(spark, f"{location}/{_WIDTH_FILE}"))
+    schema = columns(**{f"c{place}": TEXT for place in range(width)})
+
+    def lines(skip_headers: bool) -> DataFrame:
+        options = _EXPORT_DIALECT | {"header": skip_headers, "maxColumns": width + 1}
+        table = spark.read.options(**options).schema(schema).csv(location)
+        return table.selectExpr("transform(array(*), cell -> coalesce(cell, '')) AS cells")
+
+    header = lines(skip_headers=False).first().cells
+    return F.from_json(F.lit(json.dumps(header)), "array<string>"), lines(skip_headers=True)
