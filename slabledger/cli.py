@@ -27,7 +27,9 @@ JOBS: list[Callable[..., DataFrame]] = [
     sales.full_load,
     sales.daily_update,
     sales.insert_hits,
+    sales.insert_hits_by_day,
     sales.apply_corrections,
+    sales.sweep_withdrawn,
     sales.rebuild_sales,
     population.refresh_population,
     population.resume_population,
@@ -45,6 +47,7 @@ JOBS: list[Callable[..., DataFrame]] = [
     validation.validate_hits,
     validation.validate_population,
     database.sync_database,
+    database.send_hits,
     models.train_price_model,
     models.predict_prices,
     models.suggest_cards,
@@ -56,6 +59,7 @@ JOBS: list[Callable[..., DataFrame]] = [
     monitoring.watch_fetches,
     monitoring.watch_backlog,
     maintenance.adopt_table,
+    maintenance.index_sales,
     maintenance.show_table,
     maintenance.find_sales,
     maintenance.compact_table,

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from slabledger.functions.json_values import EXPONENT, is_string
+from slabledger.functions.json_values import EXPONENT, decimal_in, is_string
 from slabledger.schemas import GRADE
 
 # Population grade keys with a name of their own: key -> (grade type, grade value). The value of
@@ -52,7 +52,7 @@ def condition_grade(condition: Column) -> Column:
     number = number.when(
         code.rlike(f"{_NUMBER_CONDITION}|{_BARE_CONDITION}"), F.translate(code, "_g", ".")
     )
-    return F.when(is_string(condition), number).try_cast(GRADE)
+    return decimal_in(F.when(is_string(condition), number), GRADE)
 
 
 def on_population_scale(grade: Column, company: Column) -> Column:

@@ -2,23 +2,46 @@
 
 Every function takes a VARIANT column, in which SQL null is an absent field and a variant null is
 a JSON null. None of them fails on a bad value, with or without ANSI mode.
+
+VARIANT sorts an object's keys and respells numbers. Where the spelling matters, a function also
+takes the value as `written`, from `written_at`. That is costly, and is evaluated only for the rare
+value that is neither a string, a flag nor a 64-bit integer.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType
+from pyspark.sql.types import DecimalType
 
 from slabledger.schemas import INT, PRICE
 
-# Exponents stop at four digits: rescaling 1e-999999999 would keep a task busy for hours.
-EXPONENT = r"(?:[eE][+-]?0*\d{1,4})?"
+EXPONENT = r"(?:[eE][+-]?\d++)?"
 _DECIMAL_TEXT = rf"^ *[+-]?(?:\d++\.?\d*|\.\d+){EXPONENT} *\z"
 _INTEGER_TEXT = r"^ *[+-]?\d+ *\z"
 
-# VARIANT holds integers of up to 18 digits as BIGINT, so these types were written like 40.0.
-_WHOLE_FRACTION_TYPE = r"^DECIMAL\((?:\d|1[0-8]),0\)"
-
 _FALSY_JSON = ["null", "false", "0", "0.0", "-0.0", '""', "[]", "{}"]
+_FAITHFUL_KINDS = ["STRING", "BIGINT", "BOOLEAN", "VOID"]
+
+# Marks the numbers that pass through a parser as strings. No input can know it.
+_NUMBER_MARK = uuid.uuid4().hex[-12:]
+_UP_TO_A_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
+
+
+def numbers_hidden(json_text: Column) -> Column:
+    """Valid JSON with each number turned into a marked string, which no parser respells."""
+    return F.regexp_replace(json_text, _UP_TO_A_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+
+
+def numbers_restored(json_text: Column) -> Column:
+    """Any part of a text from `numbers_hidden`, with its numbers as they were written."""
+    return F.regexp_replace(json_text, f'"?{_NUMBER_MARK}([^"]*+)"?', "$1")
+
+
+def written_at(json_text: Column, path: str | Column) -> Column:
+    """The compact text at a JSON path, with keys in their order and numbers in their spelling."""
+    found = F.call_function("get_json_object", numbers_hidden(json_text), F.lit(path))
+    return numbers_restored(found)
 
 
 def is_string(value: Column) -> Column:
@@ -48,46 +71,52 @@ def json_kind(value: Column) -> Column:
     )
 
 
-def as_text(value: Column) -> Column:
+def as_text(value: Column, written: Column) -> Column:
     """A string's content, null for null, and the compact JSON text of any other kind."""
-    text = value.cast("string")
-    lost_fraction = ~is_string(value) & F.schema_of_variant(value).rlike(_WHOLE_FRACTION_TYPE)
-    return F.when(lost_fraction, F.concat(text, F.lit(".0"))).otherwise(text)
+    respelt = ~F.schema_of_variant(value).isin(_FAITHFUL_KINDS)
+    return F.when(respelt, written).otherwise(value.cast("string"))
 
 
-def as_text_or_empty(value: Column) -> Column:
+def as_text_or_empty(value: Column, written: Column) -> Column:
     """Like `as_text`, but an absent field gives '' while an explicit null stays null."""
-    return F.when(value.isNull(), "").otherwise(as_text(value))
+    return F.when(value.isNull(), "").otherwise(as_text(value, written))
 
 
-def as_json(value: Column) -> Column:
-    """The value's compact JSON text, which is equal for equal values of the same kind only."""
-    written = F.to_json(value)
-    return F.when(is_string(value), written).otherwise(F.coalesce(as_text(value), written))
+def as_json(value: Column, written: Column) -> Column:
+    """The value's compact JSON text, which is equal only if both kind and text are."""
+    respelt = ~F.schema_of_variant(value).isin(_FAITHFUL_KINDS)
+    return F.when(respelt, written).otherwise(F.to_json(value))
 
 
-def as_identifier(value: Column) -> Column:
+def as_identifier(value: Column, written: Column) -> Column:
     """A non-empty string, or the digits of a non-zero integer; anything else identifies nothing."""
-    text = value.cast("string")
-    usable = F.when(is_string(value), text != "").otherwise(as_text(value).rlike(r"^-?[1-9]\d*\z"))
-    return F.when(usable, text)
+    digits = F.regexp_extract(as_text(value, written), r"^-?[1-9]\d*\z", 0)
+    return F.nullif(F.when(is_string(value), value.cast("string")).otherwise(digits), F.lit(""))
 
 
 def as_number(value: Column, kind: DecimalType = PRICE) -> Column:
     """A number, a boolean or a string holding one decimal number; null if it does not fit."""
-    return _converted(value, _DECIMAL_TEXT, kind)
+    text = value.cast("string")
+    number = F.when(~is_string(value), value.try_cast(kind))
+    return number.when(text.rlike(_DECIMAL_TEXT), decimal_in(text, kind))
+
+
+def decimal_in(text: Column, kind: DecimalType) -> Column:
+    """The text of a decimal number, with any exponent, rounded to `kind`; null if it is too large.
+
+    Rescaling 1e-999999999 would keep a task busy for hours. As a double it is zero at once, so only
+    the numbers that a double tells from zero and infinity are read digit by digit.
+    """
+    size = F.abs(text.try_cast("double"))
+    return F.when(size == 0, F.lit(0).cast(kind)).when(size < float("inf"), text.try_cast(kind))
 
 
 def as_integer(value: Column) -> Column:
     """A number cut toward zero, a boolean or a string of digits; null beyond 32 bits."""
-    return _converted(value, _INTEGER_TEXT, INT)
+    convertible = ~is_string(value) | value.cast("string").rlike(_INTEGER_TEXT)
+    return F.when(convertible, value.try_cast(INT))
 
 
 def as_integer_or_zero(value: Column) -> Column:
     """Like `as_integer`, but an absent field gives 0 while an explicit null stays null."""
     return F.when(value.isNull(), 0).otherwise(as_integer(value))
-
-
-def _converted(value: Column, string_form: str, kind: DataType) -> Column:
-    convertible = ~is_string(value) | value.cast("string").rlike(string_form)
-    return F.when(convertible, value.try_cast(kind))

@@ -2,112 +2,167 @@
 
 import logging
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slabledger.jobs.loading import index_and_quarantine, store, stored_ids
-from slabledger.operators.keys import lookup
+from slabledger.jobs import loading
+from slabledger.operators.keys import lookup_present, narrowed_to
 from slabledger.plans import crawls, inserts
-from slabledger.plans.pages import faulty_pages, index_pages, sales_on_pages
+from slabledger.plans.pages import faulty_pages, index_pages, page_key, sales_on_pages
+from slabledger.plans.searches import stored_counts
 from slabledger.session import checkpointed, staged
-from slabledger.sources import tables
-from slabledger.sources.warehouse import Run, Warehouse
+from slabledger.sources import live_sales, tables
+from slabledger.sources.warehouse import Run, Warehouse, new_run_id
 
 log = logging.getLogger(__name__)
 
 
 def load_full_crawl(run: Run, pages: DataFrame, search_list: DataFrame) -> None:
     """Insert-ignore the hits read for each search that has fewer sales than its total."""
-    sales = run.warehouse.read(tables.SALES)
-    index = index_and_quarantine(run, pages)
-    answered = staged(crawls.less_stored(crawls.answered_crawls(search_list, index), sales))
+    warehouse = run.warehouse
+    index = loading.index_and_quarantine(run, pages)
+    answered = crawls.answered_crawls(search_list, index)
+    answered = staged(crawls.less_stored(answered, live_sales.search_counts(warehouse)))
     offers = checkpointed(crawls.offers_read(index, answered))
-    written = store(run, offers, sales_on_pages(pages, inserts.accepted_offers(offers, sales)))
-    per_search = crawls.search_counters(search_list, answered, offers, written)
-    _record_counters(run, per_search, crawls.FULL_LOAD_BATCH, sales.count())
+    accepted = loading.accept(warehouse, offers)
+    per_search = crawls.search_counters(search_list, answered, offers, accepted)
+    batches = crawls.batch_counters(per_search, crawls.FULL_LOAD_BATCH)
+    _record_counters(run, batches, live_sales.table_rows(warehouse).first()[0])
+    loading.store(run, offers, sales_on_pages(pages, accepted))
 
 
 def load_daily_runs(
-    warehouse: Warehouse, pages: DataFrame, search_list: DataFrame, own_only: bool = False
-) -> list[str]:
-    """Load the daily crawls in `pages` oldest first, each as a run of its own; return the run ids.
+    warehouse: Warehouse,
+    pages: DataFrame,
+    search_list: DataFrame,
+    own_only: bool = False,
+    files: DataFrame | None = None,
+) -> None:
+    """Load the daily crawls in `pages` oldest first, each as a run of its own.
 
-    A run is named after its date, so one that is finished is never done again.
+    A run is named after its date, so one that is finished is never done again. Pages that it did
+    not see are loaded by a catch-up run, without stop rules. The `files` that the pages came from
+    are noted with the last commit.
     """
-    days = sorted(day for (day,) in pages.select("run_date").dropna().distinct().collect())
-    finished = warehouse.finished_runs()
-    pending = [day for day in days if _run_id(day) not in finished]
-    log.info("%d of the %d landed daily runs are still to be loaded", len(pending), len(days))
+    manifest, finished = warehouse.manifest(), warehouse.finished_runs()
+    index = checkpointed(index_pages(pages))
+    landed = {day for (day,) in index.select("run_date").distinct().collect()}
+    pending = sorted(day for day in landed if day and _run_id(day) not in finished)
+    log.info("%d of the %d landed daily runs are still to be loaded", len(pending), len(landed))
+    # A damaged line may have lost its date. It goes with the newest run, if there is one to load.
+    dated = F.coalesce("run_date", F.lit(max(pending, default=None)))
+    is_pending = F.coalesce(dated.isin(pending), F.lit(False))
+    late = index.where(~is_pending).select("page_key")
+    has_late = False
+    if not pending or not landed <= {None, *pending}:
+        late = checkpointed(loading.unseen(warehouse, late, tables.DAILY_FETCHES))
+        has_late = not late.isEmpty()
+
     if pending:
-        backlog = _Backlog(warehouse, _pages_of(pending, pages), search_list, own_only)
-        loaded = []
+        due = (rows.withColumn("run_date", dated).where(is_pending) for rows in (pages, index))
+        backlog = _Backlog(warehouse, *due, search_list, pending, own_only)
         for day in pending:
-            with warehouse.run(_run_id(day), based_on=finished + loaded) as run:
-                backlog.load(run, day, added=warehouse.written_by(tables.SALES, *loaded))
-            loaded.append(_run_id(day))
-    return [_run_id(day) for day in days]
+            with warehouse.run(_run_id(day), based_on=manifest) as run:
+                backlog.load(run, day)
+                if day == pending[-1] and files is not None and not has_late:
+                    run.record(tables.DAILY_FILES, files)
+            manifest = run.applied_to(manifest)
+    if has_late or not pending:
+        with warehouse.run(new_run_id("catch-up")) as run:
+            if has_late:
+                _catch_up(run, pages, late, search_list)
+            if files is not None:
+                run.record(tables.DAILY_FILES, files)
 
 
 class _Backlog:
-    """Daily runs that are held against the large sales table all at once.
+    """Daily runs that are worked out together, and then committed one by one.
 
-    The table only grows, so what it rules out now stays ruled out. The few hits that are left are
-    typed here, and each run then only has to be held against what the runs before it added.
+    The sales table only grows, so what it rules out now stays ruled out. The few offers that are
+    left need only be held against those of the days before, and only the accepted ones are typed.
     """
 
-    def __init__(self, warehouse: Warehouse, pages: DataFrame, searches: DataFrame, own_only: bool):
-        sales = warehouse.read(tables.SALES)
-        self.searches = searches
-        self.own_only = own_only
-        self.stored_rows = sales.count()
-        self.index = checkpointed(index_pages(pages))
-        answered = crawls.answered_crawls(searches, self.index)
-        self.crawls = staged(crawls.less_stored(answered, sales))
-        offers = checkpointed(crawls.offers_read(self.index, self.crawls))
-        known = stored_ids(warehouse, offers)
-        self.known = checkpointed(known) if own_only else known
-        ahead = crawls.before_first_known(offers, self.known, own_only)
-        self.candidates = staged(sales_on_pages(pages, ahead))
-
-    def load(self, run: Run, day: date, added: DataFrame) -> None:
-        """Write one day's sales, quarantines and counters, given what earlier days `added`."""
-        on_day = F.col("run_date") == day
-        crawled = self.crawls.where(on_day)
-        taken = self.candidates.where(F.col("origin.run_date") == day)
-        if added_rows := added.count():
-            crawled = crawls.less_stored(crawled, added)
-            ahead = crawls.before_first_known(taken, added, self.own_only)
-            taken = checkpointed(crawls.still_wanted(ahead, crawled))
-        unknown = self._unknown(taken, added)
-
-        accepted = inserts.first_offers(unknown.select("item_id", "origin"))
-        per_search = crawls.search_counters(self.searches, crawled, taken, accepted)
-        _record_counters(run, per_search, crawls.DAILY_BATCH, self.stored_rows + added_rows, day)
-        run.record(tables.PAGE_QUARANTINE, faulty_pages(self.index.where(on_day)))
-        store(run, taken, inserts.first_offers(unknown))
-
-    def _unknown(self, taken: DataFrame, added: DataFrame) -> DataFrame:
-        """Only a crawl that reads past other searches' items can have taken known ones."""
-        if not self.own_only:
-            return taken
-        held = self.known.select("item_id").unionByName(added.select("item_id"))
-        return lookup(taken, held, ["item_id"], "left_anti")
-
-
-def _pages_of(days: list[date], pages: DataFrame) -> DataFrame:
-    """A damaged line may have lost its date; it goes to the quarantine of the newest run."""
-    chosen = pages.where(F.col("run_date").isin(days) | F.col("run_date").isNull())
-    return chosen.withColumn("run_date", F.coalesce("run_date", F.lit(days[-1])))
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        pages: DataFrame,
+        index: DataFrame,
+        searches: DataFrame,
+        days: list[date],
+        own_only: bool,
+    ):
+        answered = crawls.answered_crawls(searches, index)
+        answered = staged(crawls.less_stored(answered, live_sales.search_counts(warehouse)))
+        offers = checkpointed(crawls.offers_read(index, answered))
+        known = live_sales.stored_items(warehouse, offers)
+        candidates = _flagged(crawls.before_first_known(offers, known, own_only), known, own_only)
+        crawled, taken = _day_by_day(answered, candidates, days, own_only)
+        accepted = checkpointed(_accepted(taken))
+
+        listed = searches.withColumn("run_date", F.explode(F.lit(days)))
+        per_search = crawls.search_counters(listed, crawled, taken, accepted, ["run_date"])
+        batches = crawls.batch_counters(per_search, crawls.DAILY_BATCH, ["run_date"])
+        self._index, self._taken, self._batches = index, taken, checkpointed(batches)
+        self._sales = staged(sales_on_pages(pages, accepted))
+        self._stored_rows = live_sales.table_rows(warehouse).first()[0]
+        self._inserted = dict(self._batches.groupBy("run_date").sum("inserted").collect())
+
+    def load(self, run: Run, day: date) -> None:
+        """Write one day's sales, quarantines and counters."""
+        on_day, from_day = F.col("run_date") == day, F.col("origin.run_date") == day
+        rows_before = self._stored_rows + sum(n for on, n in self._inserted.items() if on < day)
+        _record_counters(run, self._batches.where(on_day).drop("run_date"), rows_before, day)
+        run.record(tables.PAGE_QUARANTINE, faulty_pages(self._index.where(on_day)))
+        run.record(tables.DAILY_FETCHES, self._index.where(on_day))
+        loading.store(run, self._taken.where(from_day), self._sales.where(from_day))
+
+
+def _flagged(candidates: DataFrame, known: DataFrame, own_only: bool) -> DataFrame:
+    """Add `is_stored`. Only a crawl that reads past other searches' items can take stored ones."""
+    if not own_only:
+        return staged(candidates.withColumn("is_stored", F.lit(False)))
+    stored = known.select("item_id", F.lit(True).alias("is_stored"))
+    return staged(lookup_present(candidates, stored, "item_id", "origin").fillna(False))
+
+
+def _accepted(taken: DataFrame) -> DataFrame:
+    return inserts.first_offers(taken.where(~F.col("is_stored")).drop("is_stored"))
+
+
+def _day_by_day(
+    answered: DataFrame, candidates: DataFrame, days: list[date], own_only: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The crawls, and the offers they take, when each day knows what the days before it added."""
+    crawled, taken = [], []
+    for day in days:
+        of_day = answered.where(F.col("run_date") == day)
+        offers = candidates.where(F.col("origin.run_date") == day)
+        if taken:
+            added = _accepted(reduce(DataFrame.union, taken))
+            of_day = crawls.less_stored(of_day, stored_counts(added))
+            skipped = of_day.where("missing <= 0")
+            offers = staged(crawls.before_first_known(offers, added, own_only, skipped))
+        crawled.append(of_day)
+        taken.append(offers)
+    return reduce(DataFrame.unionByName, crawled), reduce(DataFrame.union, taken)
+
+
+def _catch_up(run: Run, pages: DataFrame, late: DataFrame, search_list: DataFrame) -> None:
+    """Insert-ignore all hits of the pages that have a `late` key."""
+    run.record(tables.DAILY_FETCHES, late)
+    likely = narrowed_to(pages.withColumn("page_key", page_key()), late, "page_key")
+    chosen = likely.dropDuplicates(["page_key"]).join(late, "page_key", "left_semi")
+    loading.load_pages(run, checkpointed(chosen), search_list)
 
 
 def _record_counters(
-    run: Run, per_search: DataFrame, batch_size: int, rows_before: int, day: date | None = None
+    run: Run, batches: DataFrame, rows_before: int, day: date | None = None
 ) -> None:
     table_rows = F.when(F.col("batch_no").isNull(), F.col("inserted") + rows_before)
-    counters = crawls.batch_counters(per_search, batch_size)
     whole_run = {"run_date": F.lit(day), "table_rows": table_rows}
-    run.record(tables.CRAWL_COUNTERS, counters.withColumns(whole_run))
+    run.record(tables.CRAWL_COUNTERS, crawls.with_run_total(batches).withColumns(whole_run))
 
 
 def _run_id(day: date) -> str:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slabledger.jobs import loading
+from slabledger.operators.keys import narrowed_to
 from slabledger.plans import documents
 from slabledger.plans.inserts import accepted_offers
 from slabledger.session import checkpointed
-from slabledger.sources import feeds, flat_files, tables
+from slabledger.sources import feeds, files, flat_files, live_sales, tables
 from slabledger.sources.warehouse import REPLACE, Run, Table, Warehouse, new_run_id
 
 # Committed like a table, but its folders hold CSV files.
@@ -53,8 +54,8 @@ def migrate_documents(spark: SparkSession, output: str, run_id: str | None = Non
 def _migrate(run: Run) -> None:
     store = run.warehouse.read(tables.DOCUMENTS)
     offers = checkpointed(documents.offers_in_documents(store))
-    known = loading.stored_ids(run.warehouse, offers)
-    sales = documents.sales_in_documents(store, accepted_offers(offers, known))
+    known = live_sales.stored_items(run.warehouse, offers)
+    sales = documents.sales_in_documents(store, checkpointed(accepted_offers(offers, known)))
     loading.record_balance(run, offers, loading.store(run, offers, sales), known)
 
 
@@ -63,8 +64,8 @@ def export_hits(
 ) -> DataFrame:
     """Export earlier records and new hits as CSV files that have a column for each field.
 
-    The earlier records are the last export or, before the first one, the document store. Returns
-    how full each column of the new export is.
+    The earlier records are the last export or, before the first one, the document store. A hit
+    is exported once, however often it lands. Returns how full each column of the new export is.
     """
     warehouse = Warehouse(spark, output)
     landed = feeds.FETCHED_HITS.read(spark, hits)
@@ -78,9 +79,15 @@ def _export(run: Run, hits: DataFrame) -> None:
         earlier = flat_files.read_records(warehouse.spark, last_export)
     else:
         earlier = documents.document_records(warehouse.read(tables.DOCUMENTS))
-    records = earlier.unionByName(documents.hit_records(hits))
+    ids = loading.unseen(warehouse, checkpointed(hits.select("hit_id")), tables.EXPORTED_HITS)
+    new_ids = run.append(tables.EXPORTED_HITS, ids)
+    new_hits = narrowed_to(hits, new_ids, "hit_id").dropDuplicates(["hit_id"])
+    new_hits = new_hits.join(new_ids, "hit_id", "left_semi")
+    records = earlier.unionByName(documents.hit_records(new_hits))
     flat_files.write_records(records, run.claim(HITS_EXPORT, REPLACE))
 
 
 def _last_export(warehouse: Warehouse) -> str | None:
-    return max(warehouse.locations(HITS_EXPORT), default=None)
+    """A run that found no records has written nothing."""
+    written = (at for at in warehouse.locations(HITS_EXPORT) if files.exists(warehouse.spark, at))
+    return max(written, default=None)

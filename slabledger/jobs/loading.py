@@ -7,15 +7,21 @@ committed together. A run that is cut short leaves no trace and is simply done a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slabledger.operators.keys import narrowed_to
 from slabledger.plans import inserts
 from slabledger.plans.deliveries import offers_in_hits, sales_in_hits
 from slabledger.plans.pages import all_offers, faulty_pages, index_pages, sales_on_pages
 from slabledger.plans.searches import active_searches
 from slabledger.schemas import TIME
 from slabledger.session import checkpointed
-from slabledger.sources import tables
-from slabledger.sources.warehouse import Run, Warehouse
+from slabledger.sources import live_sales, tables
+from slabledger.sources.warehouse import Run, Table, Warehouse
+
+# The tables that loads append to, run after run.
+GROWING_TABLES = (
+    *live_sales.TABLES,
+    *(tables.DAILY_FILES, tables.DAILY_FETCHES, tables.PAGE_QUARANTINE, tables.HIT_QUARANTINE),
+    *(tables.CRAWL_COUNTERS, tables.INSERT_COUNTERS, tables.LOAD_LOOKUPS),
+)
 
 
 class UnbalancedLoadError(RuntimeError):
@@ -25,8 +31,7 @@ class UnbalancedLoadError(RuntimeError):
 def load_hits(run: Run, hits: DataFrame) -> None:
     """Insert-ignore handed-over hits."""
     offers = checkpointed(offers_in_hits(hits))
-    accepted = inserts.accepted_offers(offers, stored_ids(run.warehouse, offers))
-    written = store(run, offers, sales_in_hits(hits, accepted))
+    written = store(run, offers, sales_in_hits(hits, accept(run.warehouse, offers)))
     record_counters(run, inserts.insert_counters(offers, written))
 
 
@@ -34,8 +39,7 @@ def load_pages(run: Run, pages: DataFrame, search_list: DataFrame) -> None:
     """Insert-ignore the hits of every readable page of an active search."""
     index = index_and_quarantine(run, pages)
     offers = checkpointed(all_offers(index, active_searches(search_list)))
-    accepted = inserts.accepted_offers(offers, stored_ids(run.warehouse, offers))
-    written = store(run, offers, sales_on_pages(pages, accepted))
+    written = store(run, offers, sales_on_pages(pages, accept(run.warehouse, offers)))
     record_counters(run, inserts.insert_counters(offers, written))
 
 
@@ -46,22 +50,28 @@ def index_and_quarantine(run: Run, pages: DataFrame) -> DataFrame:
     return index
 
 
-def stored_ids(warehouse: Warehouse, offers: DataFrame) -> DataFrame:
-    """The ids and search keys of the stored items, or at least of those among the offers."""
-    stored = warehouse.read(tables.SALES).select("item_id", "search_query")
-    return narrowed_to(stored, offers, "item_id")
+def accept(warehouse: Warehouse, offers: DataFrame) -> DataFrame:
+    """The first offer of every item that is not stored."""
+    return checkpointed(inserts.accepted_offers(offers, live_sales.stored_items(warehouse, offers)))
 
 
 def store(run: Run, offers: DataFrame, new_sales: DataFrame) -> DataFrame:
     """Quarantine the offers without item id, append the new sales, and return them as written."""
     run.record(tables.HIT_QUARANTINE, inserts.rejected_offers(offers))
-    return run.append(tables.SALES, as_new(new_sales))
+    return live_sales.append(run, as_new(new_sales))
 
 
 def as_new(sales: DataFrame) -> DataFrame:
-    """Typed sales stamped as created now, and sorted so that item lookups skip most of a file."""
+    """Typed sales stamped as created now."""
     stamps = {"created_at": F.localtimestamp(), "updated_at": F.lit(None).cast(TIME)}
-    return sales.withColumns(stamps).sortWithinPartitions("item_id")
+    return sales.withColumns(stamps)
+
+
+def unseen(warehouse: Warehouse, rows: DataFrame, ledger: Table) -> DataFrame:
+    """One of the stored `rows` for each record id that the `ledger` does not have yet."""
+    record_id = list(ledger.key)
+    distinct = rows.dropna(subset=record_id).dropDuplicates(record_id)
+    return distinct.join(warehouse.matching(ledger, rows), record_id, "left_anti")
 
 
 def record_counters(run: Run, counters: DataFrame, target: str = tables.SALES.name) -> DataFrame:

@@ -7,7 +7,7 @@ from slabledger.functions.searches import search_key
 from slabledger.jobs.documents import HITS_EXPORT
 from slabledger.jobs.loading import UnbalancedLoadError
 from slabledger.plans.stores import month_totals, sale_month
-from slabledger.sources import tables
+from slabledger.sources import live_sales, tables
 from slabledger.sources.warehouse import Table, Warehouse, new_run_id
 
 
@@ -19,6 +19,17 @@ def adopt_table(spark: SparkSession, table: str, source: str, output: str) -> Da
     return warehouse.read(tables.named(table))
 
 
+def index_sales(spark: SparkSession, output: str) -> DataFrame:
+    """Order the sales table by day of sale, build its item index and counts, and return those.
+
+    Loads keep all three up. This is for a table that was adopted, whose files have any order.
+    """
+    warehouse = Warehouse(spark, output)
+    with warehouse.run(new_run_id("index-sales")) as run:
+        live_sales.replace(run, tables.SALES.clustered(warehouse.read(tables.SALES)))
+    return warehouse.read(tables.SEARCH_COUNTS)
+
+
 def show_table(spark: SparkSession, table: str, output: str) -> DataFrame:
     """Read a table as of the last committed run."""
     return Warehouse(spark, output).read(tables.named(table))
@@ -40,9 +51,9 @@ def compact_table(spark: SparkSession, table: str, output: str) -> DataFrame:
 
 
 def compact(warehouse: Warehouse, table: Table) -> DataFrame:
-    """Replace a table with its own rows, in files of even size that are ordered by its key."""
+    """Replace a table with its own rows, in files of even size that follow the table's order."""
     with warehouse.run(new_run_id("compact")) as run:
-        return run.replace(table, table.clustered(warehouse.read(table)))
+        return run.merge(table)
 
 
 def list_obsolete(spark: SparkSession, output: str) -> DataFrame:

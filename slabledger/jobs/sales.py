@@ -4,16 +4,19 @@ Doing any of them again on the same input changes no sale. Passing the same `run
 scheduler's retry would, skips the work altogether.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slabledger.jobs import crawl_loads, loading
 from slabledger.operators.keys import narrowed_to
-from slabledger.plans import deliveries, inserts
+from slabledger.plans import deliveries, inserts, withdrawals
+from slabledger.plans.hits import with_search_columns
 from slabledger.plans.pages import all_offers, daily_crawl, full_crawl, sales_on_pages
 from slabledger.plans.searches import active_searches
-from slabledger.session import checkpointed
-from slabledger.sources import feeds, tables
+from slabledger.session import checkpointed, staged
+from slabledger.sources import feeds, live_sales, tables
 from slabledger.sources.warehouse import Run, Warehouse, new_run_id
 
 
@@ -36,16 +39,18 @@ def daily_update(
 ) -> DataFrame:
     """Load the daily crawls not yet loaded: each search's newest sales up to a known item.
 
-    A run must have landed whole, since its date is never loaded again.
+    Only files that no earlier call has read are opened. A page that lands after its run has
+    finished is loaded whole. Returns the counters of all daily runs.
     """
     warehouse = Warehouse(spark, output)
-    run_ids = crawl_loads.load_daily_runs(
-        warehouse,
-        daily_crawl(feeds.DAILY_PAGES.read(spark, pages)),
-        feeds.SEARCH_LIST.read(spark, search_list),
-        stop_at_own_items,
-    )
-    return warehouse.written_by(tables.CRAWL_COUNTERS, *run_ids)
+    read_before = warehouse.read(tables.DAILY_FILES)
+    new = feeds.landed_files(spark, pages).join(read_before, read_before.columns, "left_anti")
+    if paths := [path for (path,) in new.select("path").collect()]:
+        landed = daily_crawl(feeds.DAILY_PAGES.read_files(spark, pages, paths))
+        searches = feeds.SEARCH_LIST.read(spark, search_list)
+        crawl_loads.load_daily_runs(warehouse, landed, searches, stop_at_own_items, new)
+        warehouse.merge_small_writes(loading.GROWING_TABLES)
+    return warehouse.read(tables.CRAWL_COUNTERS).where(F.col("run_date").isNotNull())
 
 
 def insert_hits(
@@ -56,9 +61,37 @@ def insert_hits(
     run_id = warehouse.run_once(
         run_id or new_run_id("insert-hits"), loading.load_hits, feeds.FETCHED_HITS.read(spark, hits)
     )
+    warehouse.merge_small_writes(loading.GROWING_TABLES)
     return warehouse.written_by(tables.INSERT_COUNTERS, run_id)
 
 
+def insert_hits_by_day(spark: SparkSession, hits: str, output: str) -> DataFrame:
+    """Insert hits in one load per day of `fetched_at`, oldest first, and report on each search.
+
+    For every load and search it returns the items offered, those known before and those added,
+    and the search's count before and after. All of it comes from the item index and the counts.
+    """
+    warehouse, job_id = Warehouse(spark, output), new_run_id("hits-by-day")
+    landed = with_search_columns(feeds.FETCHED_HITS.read(spark, hits))
+    landed = landed.withColumn("load_day", F.to_date("fetched_at"))
+    offers = staged(deliveries.offers_in_hits(landed, "load_day", "search_query"))
+    run_ids = []
+    for (day,) in offers.select("load_day").distinct().orderBy("load_day").collect():
+        of_day = (rows.where(F.col("load_day").eqNullSafe(day)) for rows in (landed, offers))
+        run_ids.append(warehouse.run_once(f"{job_id}-{day}", _load_day, day, *of_day))
+        warehouse.merge_small_writes(loading.GROWING_TABLES)
+    return warehouse.written_by(tables.LOAD_LOOKUPS, *run_ids).drop("run_id")
+
+
+def _load_day(run: Run, day: date | None, hits: DataFrame, offers: DataFrame) -> None:
+    known = checkpointed(live_sales.stored_items(run.warehouse, offers))
+    accepted = checkpointed(inserts.accepted_offers(offers, known))
+    counts = live_sales.search_counts(run.warehouse)
+    lookups = deliveries.load_lookups(offers, known, accepted, counts)
+    run.record(tables.LOAD_LOOKUPS, lookups.withColumn("load_day", F.lit(day)))
+    loading.store(run, offers, deliveries.sales_in_hits(hits, accepted))
+
+
 def rebuild_sales(
     spark: SparkSession,
     search_list: str,
@@ -68,9 +101,7 @@ def rebuild_sales(
     run_id: str | None = None,
 ) -> DataFrame:
     """Replace the sales table with every item on any landed page, with no skip or stop rule."""
-    archive = full_crawl(feeds.SEARCH_PAGES.read(spark, pages)).unionByName(
-        daily_crawl(feeds.DAILY_PAGES.read(spark, daily_pages))
-    )
+    archive = _archive(spark, pages, daily_pages)
     searches = active_searches(feeds.SEARCH_LIST.read(spark, search_list))
     warehouse = Warehouse(spark, output)
     run_id = warehouse.run_once(run_id or new_run_id("rebuild"), _rebuild, archive, searches)
@@ -80,11 +111,44 @@ def rebuild_sales(
 def _rebuild(run: Run, archive: DataFrame, searches: DataFrame) -> None:
     offers = checkpointed(all_offers(loading.index_and_quarantine(run, archive), searches))
     run.record(tables.HIT_QUARANTINE, inserts.rejected_offers(offers))
-    sales = sales_on_pages(archive, inserts.first_offers(offers))
-    written = run.replace(tables.SALES, loading.as_new(sales))
+    sales = sales_on_pages(archive, checkpointed(inserts.first_offers(offers)))
+    written = live_sales.replace(run, loading.as_new(sales))
     loading.record_balance(run, offers, written, known=written.limit(0))
 
 
+def sweep_withdrawn(
+    spark: SparkSession,
+    search_list: str,
+    pages: str,
+    daily_pages: str,
+    output: str,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Move the sales that fully crawled searches no longer list to an archive, and return them.
+
+    Both tables change in one commit, so every sale is in exactly one of them at any time.
+    """
+    archive = _archive(spark, pages, daily_pages)
+    searches = feeds.SEARCH_LIST.read(spark, search_list)
+    warehouse = Warehouse(spark, output)
+    run_id = warehouse.run_once(run_id or new_run_id("sweep"), _sweep, archive, searches)
+    return warehouse.written_by(tables.WITHDRAWN_SALES, run_id)
+
+
+def _sweep(run: Run, archive: DataFrame, search_list: DataFrame) -> None:
+    sales = run.warehouse.read(tables.SALES)
+    gone = staged(withdrawals.withdrawn_items(search_list, archive, sales))
+    if not gone.isEmpty():
+        moved = narrowed_to(sales, gone, "item_id").join(gone, "item_id")
+        run.record(tables.WITHDRAWN_SALES, moved.withColumn("withdrawn_at", F.localtimestamp()))
+        live_sales.replace(run, sales.join(gone, "item_id", "left_anti"))
+
+
+def _archive(spark: SparkSession, pages: str, daily_pages: str) -> DataFrame:
+    daily = daily_crawl(feeds.DAILY_PAGES.read(spark, daily_pages))
+    return full_crawl(feeds.SEARCH_PAGES.read(spark, pages)).unionByName(daily)
+
+
 def apply_corrections(
     spark: SparkSession, hits: str, output: str, run_id: str | None = None
 ) -> DataFrame:
@@ -108,6 +172,6 @@ def _correct(run: Run, hits: DataFrame) -> None:
         .where("changed")
         .withColumn("updated_at", F.localtimestamp())
     )
-    first_hits = deliveries.sales_in_hits(hits, corrections.join(stored, "item_id", "left_anti"))
+    first_hits = deliveries.sales_in_hits(hits, loading.accept(run.warehouse, corrections))
     inserted = deliveries.corrected(first_hits.fillna("", ["card_id"]), corrections)
-    run.upsert(tables.SALES, updated.unionByName(loading.as_new(inserted)))
+    live_sales.upsert(run, updated.unionByName(loading.as_new(inserted.drop("batch_id"))))

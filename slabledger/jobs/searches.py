@@ -1,10 +1,12 @@
 """Jobs that tell the crawler what to fetch. Each replaces its report and returns it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from slabledger.plans import documents, requests, searches, sheets
 from slabledger.plans.pages import daily_crawl
-from slabledger.sources import feeds, tables
+from slabledger.sources import feeds, live_sales, tables
 from slabledger.sources.warehouse import Table, Warehouse, new_run_id
 
 
@@ -23,7 +25,7 @@ def report_integrity(spark: SparkSession, search_list: str, pages: str, output:
     report = searches.integrity_report(
         feeds.SEARCH_LIST.read(spark, search_list),
         feeds.SEARCH_PAGES.read(spark, pages),
-        warehouse.read(tables.SALES),
+        live_sales.search_counts(warehouse),
     )
     return _publish(warehouse, tables.INTEGRITY_REPORT, report)
 
@@ -47,12 +49,13 @@ def plan_page_requests(spark: SparkSession, search_list: str, pages: str, output
 def plan_daily_requests(
     spark: SparkSession, search_list: str, pages: str, output: str
 ) -> DataFrame:
-    """List the next page of each daily crawl that has not yet reached a stored item."""
+    """List the next page of each daily crawl that broke off and still has sales missing."""
     warehouse = Warehouse(spark, output)
     plan = requests.daily_requests(
         feeds.SEARCH_LIST.read(spark, search_list),
         daily_crawl(feeds.DAILY_PAGES.read(spark, pages)),
-        warehouse.read(tables.SALES),
+        live_sales.search_counts(warehouse),
+        partial(live_sales.stored_items, warehouse),
     )
     return _publish(warehouse, tables.DAILY_REQUESTS, plan)
 

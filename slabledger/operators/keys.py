@@ -1,6 +1,6 @@
 """Pick one row per key, and look rows up by key, without sending a hot key to a single task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 
 from slabledger.functions.aggregates import count_each
 
-# About 200 MB as a broadcast. With 30 million keys, some 3% of other keys pass the filter.
-FILTER_WORDS = 2**22
+# About 100 MB as a broadcast. With the most keys that it takes, 15% of other keys pass the filter.
+FILTER_WORDS = 2**21
+_KEYS_PER_WORD = 16
+
+# The column by which the files of a hashed table are ordered: `hash` of the key.
+KEY_HASH = "_key_hash"
+# Up to this many keys are looked for one by one, in the lists of ten that Parquet compares singly.
+_FEW_KEYS = 1000
+_KEYS_PER_LIST = 10
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -51,19 +58,40 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def lookup_present(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left `lookup` in which null matches nothing. Such rows are dealt out by `spread_by`."""
+    spread = F.when(F.col(key).isNull(), F.xxhash64(spread_by))
+    rows = rows.withColumn("_key", F.struct(key, spread.alias("spread")))
+    table = table.withColumn("_key", F.struct(key, F.lit(None).cast("long").alias("spread")))
+    return lookup(rows, table.drop(key), ["_key"]).drop("_key")
+
+
 def narrowed_to(
-    table: DataFrame, batch: DataFrame, key: str, words: int = FILTER_WORDS
+    table: DataFrame, batch: DataFrame, key: str, words: int = FILTER_WORDS, size: int | None = None
 ) -> DataFrame:
     """The rows of a large `table` whose `key` occurs in `batch`, and perhaps some others.
 
     A daily run or micro-batch is tiny beside the table, most of which need not be shuffled to meet
     it. The batch's keys are folded into a Bloom filter, three bits each in one 64-bit word, which
-    is broadcast to the scan. It has at most `words` rows however large the batch is; one that
-    overfills it merely lets more of the table through to the exact join that follows.
+    is broadcast to the scan and has at most `words` rows. The batch is counted first, unless its
+    `size` is given. If it would overfill the filter, the exact join that follows gets all rows.
     """
+    if (batch.count() if size is None else size) > words * _KEYS_PER_WORD:
+        return table
     hashed = f"xxhash64({key})"
     word = f"pmod({hashed} >> 18, {words})"
     bits = " | ".join(f"shiftleft(1L, int(({hashed} >> {shift}) & 63))" for shift in (0, 6, 12))
     bloom = batch.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
     may_occur = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
     return table.join(F.broadcast(bloom), may_occur, "left_semi")
+
+
+def key_filter(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """`narrowed_to` for scans in order of `KEY_HASH`, where a few keys need only a few pages."""
+    size = batch.count()
+    if size > _FEW_KEYS:
+        return lambda scan: narrowed_to(scan, batch, key, size=size)
+    hashes = [str(value) for (value,) in set(batch.select(F.hash(key)).collect())]
+    lists = (hashes[at : at + _KEYS_PER_LIST] for at in range(0, len(hashes), _KEYS_PER_LIST))
+    condition = " OR ".join(f"{KEY_HASH} IN ({', '.join(values)})" for values in lists)
+    return lambda scan: scan.where(condition or "false")

@@ -1,11 +1,14 @@
 """Parse a JSON column once per row, however often later steps look into it."""
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_END_MARK = "end of the framed text"
+# No input can know it, and so none can close the frame early.
+_END_MARK = uuid.uuid4().hex
+_REPEATED_FIELDS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def computed_once(rows: DataFrame, **values: Column) -> DataFrame:
@@ -30,7 +33,11 @@ def with_json_object(rows: DataFrame, name: str, text: Column, kind: str) -> Dat
     A member of the wrong shape becomes null without affecting its neighbours. Spark's parser
     ignores whatever follows the first value, so the text is framed in an array with an end mark,
     which is only found in second place if nothing else stands before it.
+
+    A field that an object repeats keeps its last value instead of spoiling the whole text. Spark
+    offers that only as a setting of the session, which is therefore turned on here.
     """
+    rows.sparkSession.conf.set(_REPEATED_FIELDS, "true")
     framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     is_whole = F.try_variant_get("_framed", "$[1]", "string") == _END_MARK
     value = F.when(is_whole, F.try_variant_get("_framed", "$[0]", kind))

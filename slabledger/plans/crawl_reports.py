@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from slabledger.functions.aggregates import total, total_if, totals
 from slabledger.functions.dates import as_day
-from slabledger.functions.json_values import as_identifier
 from slabledger.operators.keys import lookup
 from slabledger.operators.ordering import with_previous
 from slabledger.plans.crawls import (
@@ -57,7 +56,7 @@ def early_stop_report(search_list: DataFrame, pages: DataFrame, sales: DataFrame
     owners = sales.select("item_id", F.col("search_query").alias("owner"))
     place = F.struct("page_no", "hit_pos", "item_id")
     stops = (
-        lookup(hits, owners, ["item_id"], "inner")
+        lookup(hits.where(F.col("item_id").isNotNull()), owners, ["item_id"], "inner")
         .groupBy(*CRAWL)
         .agg(
             F.min(place).alias("any"),
@@ -87,7 +86,7 @@ def early_stop_report(search_list: DataFrame, pages: DataFrame, sales: DataFrame
 def missed_items(pages: DataFrame, sales: DataFrame) -> DataFrame:
     """Unstored items that, in every crawl that shows them, stand behind a stored item."""
     columns = ["item_id", "price"]
-    responses = parse_pages(pages, columns).select(*_PAGE_FACTS, "hits")
+    responses = parse_pages(pages, columns).select(*_PAGE_FACTS, "hits", "item_ids")
     hits = explode_hits(first_responses(responses), columns).select(
         *CRAWL, F.struct("page_no", "hit_pos").alias("place"), *columns
     )
@@ -114,7 +113,7 @@ def order_report(pages: DataFrame) -> DataFrame:
     """
     responses = parse_pages(pages, ["item_id", "date_normal"]).select(
         *_PAGE_FACTS,
-        F.transform("hits", lambda hit: as_identifier(hit["itemId"])).alias("item_ids"),
+        "item_ids",
         F.array_compact(F.transform("hits", lambda hit: as_day(hit["date"]))).alias("days"),
     )
     used = checkpointed(first_responses(responses).where(F.col("hit_count") > 0))

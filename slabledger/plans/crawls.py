@@ -4,6 +4,8 @@ These rules sound sequential, but each asks for the first place where something
 minimum, so a search with a third of all pages is aggregated in parallel like any other.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,10 +80,10 @@ def answered_crawls(search_list: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def less_stored(crawls: DataFrame, sales: DataFrame) -> DataFrame:
-    """The count check: lower each crawl's `missing` by the `sales` stored under its search key."""
+def less_stored(crawls: DataFrame, counts: DataFrame) -> DataFrame:
+    """The count check: lower each crawl's `missing` by the stored `counts` of its search key."""
     missing = F.expr("missing - stored_count")
-    return with_stored_count(crawls, sales).withColumn("missing", missing).drop("stored_count")
+    return with_stored_count(crawls, counts).withColumn("missing", missing).drop("stored_count")
 
 
 def offers_read(index: DataFrame, crawls: DataFrame) -> DataFrame:
@@ -89,31 +91,33 @@ def offers_read(index: DataFrame, crawls: DataFrame) -> DataFrame:
     return offers_on_pages(pages_read(index, crawls.where("missing > 0")))
 
 
-def still_wanted(offers: DataFrame, crawls: DataFrame) -> DataFrame:
-    """The offers of those of the `crawls` that have sales missing."""
-    wanted = lookup(_with_crawl(offers), crawls.where("missing > 0"), CRAWL, "left_semi")
-    return wanted.drop(*CRAWL)
-
-
-def before_first_known(offers: DataFrame, known: DataFrame, own_only: bool = False) -> DataFrame:
+def before_first_known(
+    offers: DataFrame, known: DataFrame, own_only: bool = False, skipped: DataFrame | None = None
+) -> DataFrame:
     """The early stop: of each crawl's offers, those ahead of its first `known` item.
 
     With `own_only`, an item that is stored under another search's key does not stop the crawl.
+    The `skipped` crawls stop before their first offer.
     """
-    placed = _with_crawl(offers)
+    placed = _with_crawl(offers).withColumn("place", F.struct("origin.page_no", "origin.hit_pos"))
     match = ["item_id", "search_query"] if own_only else ["item_id"]
-    stops = (
-        lookup(placed, known.select(*match), match, "left_semi")
-        .groupBy(*CRAWL)
-        .agg(F.min("origin").alias("stop"))
-    )
-    return lookup(placed, stops, CRAWL).where("stop IS NULL OR origin < stop").drop(*CRAWL, "stop")
+    identified = placed.where(F.col("item_id").isNotNull())
+    stops = lookup(identified, known.select(*match), match, "left_semi").select(*CRAWL, "place")
+    if skipped is not None:
+        stops = stops.union(skipped.selectExpr(*CRAWL, "struct(0 AS page_no, 0 AS hit_pos)"))
+    first_stops = stops.groupBy(*CRAWL).agg(F.min("place").alias("stop"))
+    ahead = lookup(placed, first_stops, CRAWL).where("stop IS NULL OR place < stop")
+    return ahead.select(*offers.columns)
 
 
 def search_counters(
-    search_list: DataFrame, crawls: DataFrame, offers: DataFrame, accepted: DataFrame
+    search_list: DataFrame,
+    crawls: DataFrame,
+    offers: DataFrame,
+    accepted: DataFrame,
+    per: Sequence[str] = (),
 ) -> DataFrame:
-    """Every listed search with its `outcome` and insert counters in one run.
+    """Every listed search with its `outcome` and insert counters in one run, or `per` run date.
 
     The outcome is 'blank', 'failed' (no readable first page), 'up_to_date' (as many sales are
     stored under its key as the source has) or 'loaded'.
@@ -124,21 +128,22 @@ def search_counters(
                 WHEN max(missing) <= 0 THEN 'up_to_date'
                 ELSE 'loaded' END AS outcome"""
     )
-    listed = with_search_columns(search_list).selectExpr("query_seq", "search_query = '' AS blank")
+    keys = [*per, "query_seq"]
+    listed = with_search_columns(search_list).selectExpr(*keys, "search_query = '' AS blank")
     return (
-        tallies(offers, accepted, ["origin.query_seq"])
+        tallies(offers, accepted, [f"origin.{key}" for key in keys])
         .unionByName(listed, allowMissingColumns=True)
-        .unionByName(crawls.select("query_seq", "missing"), allowMissingColumns=True)
-        .groupBy("query_seq")
+        .unionByName(crawls.select(*keys, "missing"), allowMissingColumns=True)
+        .groupBy(*keys)
         .agg(outcome, *counters())
     )
 
 
-def batch_counters(per_search: DataFrame, batch_size: int) -> DataFrame:
-    """Roll `search_counters` up to batches of searches and, under a null `batch_no`, to the run."""
-    batches = (
+def batch_counters(per_search: DataFrame, batch_size: int, per: Sequence[str] = ()) -> DataFrame:
+    """Roll `search_counters` up to batches of searches, keeping the columns `per` apart."""
+    return (
         per_search.where("outcome != 'blank'")
-        .groupBy(groups_of("query_seq", batch_size).alias("batch_no"))
+        .groupBy(*per, groups_of("query_seq", batch_size).alias("batch_no"))
         .agg(
             F.expr("count(*) AS searches"),
             F.expr("count_if(outcome = 'failed') AS not_fetched"),
@@ -148,6 +153,10 @@ def batch_counters(per_search: DataFrame, batch_size: int) -> DataFrame:
             *totals(COUNTERS),
         )
     )
+
+
+def with_run_total(batches: DataFrame) -> DataFrame:
+    """One run's `batch_counters` and, under a null `batch_no`, their sums."""
     return batches.unionByName(batches.agg(*totals(batches.columns[1:])), allowMissingColumns=True)
 
 

@@ -4,12 +4,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slabledger.functions.dates import as_day
-from slabledger.functions.json_values import as_json, as_text, as_text_or_empty, is_truthy
+from slabledger.functions.json_values import (
+    as_json,
+    as_text,
+    as_text_or_empty,
+    is_string,
+    is_truthy,
+    numbers_hidden,
+    numbers_restored,
+)
 from slabledger.functions.searches import search_key
-from slabledger.operators.keys import lookup
+from slabledger.operators.keys import lookup_present, narrowed_to
 from slabledger.operators.ordering import with_row_number
 from slabledger.operators.parsing import object_type, with_json_object
-from slabledger.plans.hits import HIT_COLUMNS, delivered_hit, hit_type, origin, typed
+from slabledger.plans.hits import HIT_COLUMNS, delivered_hit, hit_type, member, origin, typed
 from slabledger.session import checkpointed
 
 # The fields that a hit gets on becoming a document, and the delivery columns they come from.
@@ -19,25 +27,24 @@ STAMPS = {"search_url": "search_url", "search_query": "query_text", "Tier": "tie
 def search_urls(documents: DataFrame) -> DataFrame:
     """Each document's `search_url`."""
     parsed = with_json_object(documents, "fields", F.col("doc"), object_type(["search_url"]))
-    return parsed.select(as_text(F.col("fields.search_url")).alias("search_url"))
+    return parsed.select(as_text(*member("search_url", "doc")).alias("search_url"))
 
 
-def with_store_key(rows: DataFrame, text: Column) -> DataFrame:
-    """Add the store's unique `key` and its `key_text`.
+def with_store_key(rows: DataFrame, text: str) -> DataFrame:
+    """Add the store's unique `key` for the JSON in column `text`, and its `key_text`.
 
     Any `itemId` that is present is a key, even null or '', and 12 is another key than "12".
     """
-    item_id = F.col("fields.itemId")
-    parsed = with_json_object(rows, "fields", text, object_type(["itemId"]))
-    return parsed.withColumns({"key": as_json(item_id), "key_text": as_text(item_id)})
+    item_id = member("itemId", text)
+    parsed = with_json_object(rows, "fields", F.col(text), object_type(["itemId"]))
+    return parsed.withColumns({"key": as_json(*item_id), "key_text": as_text(*item_id)})
 
 
 def load_outcomes(hits: DataFrame, documents: DataFrame) -> DataFrame:
     """Per distinct hit, whether the store takes it: 'inserted', 'duplicate' or 'error'."""
-    keyed_hits = checkpointed(
-        with_store_key(hits, delivered_hit()).select("hit_id", "key", "key_text").distinct()
-    )
-    stored_keys = with_store_key(documents, F.col("doc")).select("key").distinct()
+    keyed_hits = with_store_key(hits.withColumn("hit", delivered_hit()), "hit")
+    keyed_hits = checkpointed(keyed_hits.select("hit_id", "key", "key_text").distinct())
+    stored_keys = with_store_key(documents, "doc").select("key").distinct()
     first_of_new_keys = (
         keyed_hits.groupBy("key")
         .agg(F.min("hit_id").alias("first_hit"))
@@ -48,7 +55,7 @@ def load_outcomes(hits: DataFrame, documents: DataFrame) -> DataFrame:
         .when(F.col("hit_id") == F.col("first_hit"), "inserted")
         .otherwise("duplicate")
     )
-    matched = lookup(keyed_hits, first_of_new_keys, ["key"])
+    matched = lookup_present(keyed_hits, first_of_new_keys, "key", spread_by="hit_id")
     return matched.select("hit_id", "key_text", outcome.alias("outcome"))
 
 
@@ -56,8 +63,8 @@ def new_documents(hits: DataFrame, inserted: DataFrame, documents: DataFrame) ->
     """The hits with an `inserted` hit id as documents, numbered on from those in the store."""
     last_id = documents.agg(F.coalesce(F.max("document_id"), F.lit(0))).scalar()
     numbers = with_row_number(inserted.select("hit_id"), [], ["hit_id"], "number")
-    chosen = hits.dropDuplicates(["hit_id"]).join(numbers.hint("merge"), "hit_id")
-    return chosen.select(
+    likely = narrowed_to(hits, inserted, "hit_id").dropDuplicates(["hit_id"])
+    return likely.join(numbers.hint("merge"), "hit_id").select(
         (last_id + F.col("number")).alias("document_id"),
         F.localtimestamp().alias("stored_at"),
         _as_document(F.col("hit")).alias("doc"),
@@ -80,7 +87,7 @@ def offers_in_documents(documents: DataFrame) -> DataFrame:
     raw = F.when(F.col("item_id").isNull(), F.col("doc")).alias("raw")
     return (
         with_json_object(documents, "fields", F.col("doc"), hit_type(["item_id"]))
-        .withColumn("item_id", typed("item_id"))
+        .withColumn("item_id", typed("item_id", "doc"))
         .select("item_id", _document_origin(), raw)
     )
 
@@ -88,13 +95,13 @@ def offers_in_documents(documents: DataFrame) -> DataFrame:
 def sales_in_documents(documents: DataFrame, accepted: DataFrame) -> DataFrame:
     """The typed sales rows of `accepted` offers. What a document was stamped with is believed."""
     wanted = accepted.select(F.col("origin.record_id").alias("document_id"))
-    chosen = documents.join(wanted, "document_id", "left_semi")
+    chosen = narrowed_to(documents, wanted, "document_id").join(wanted, "document_id", "left_semi")
     fields = F.col("fields")
-    columns = {column: typed(column) for column in HIT_COLUMNS} | {
+    columns = {column: typed(column, "doc") for column in HIT_COLUMNS} | {
         "origin": _document_origin(),
-        "search_query": search_key(as_text(fields["search_query"])),
-        "search_url": as_text_or_empty(fields["search_url"]),
-        "tier": as_text_or_empty(fields["Tier"]),
+        "search_query": search_key(as_text(*member("search_query", "doc"))),
+        "search_url": as_text_or_empty(*member("search_url", "doc")),
+        "tier": as_text_or_empty(*member("Tier", "doc")),
         "verified": is_truthy(fields["Verified"]),
         "date_normal": as_day(fields["date_normal"]),
     }
@@ -109,12 +116,18 @@ def _as_document(hit: Column) -> Column:
     Every other field stays exactly as it was written, unless the hit already has a field named
     like a stamp. Such a hit is written anew without it.
     """
-    fields = F.map_entries(F.parse_json(hit).cast("map<string,variant>"))
+    # VARIANT tells the strings, which hidden numbers are too. Other values keep their own text.
+    hidden = numbers_hidden(hit)
+    fields = F.map_zip_with(
+        F.from_json(hidden, "map<string,string>"),
+        F.parse_json(hidden).cast("map<string,variant>"),
+        lambda _, text, value: F.coalesce(F.when(~is_string(value), text), F.to_json(value)),
+    )
     members = F.transform(
-        F.filter(fields, lambda field: ~field.key.isin(*STAMPS)),
-        lambda field: F.concat_ws(":", F.to_json(field.key.cast("variant")), as_json(field.value)),
+        F.filter(F.map_entries(fields), lambda field: ~field.key.isin(*STAMPS)),
+        lambda field: F.concat_ws(":", F.to_json(field.key.cast("variant")), field.value),
     )
-    rewritten = F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
+    rewritten = numbers_restored(F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")))
     clashes = F.arrays_overlap(F.json_object_keys(hit), F.lit(list(STAMPS)))
     return _stamped(F.when(clashes, rewritten).otherwise(hit))
 

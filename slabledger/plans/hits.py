@@ -18,6 +18,7 @@ from slabledger.functions.json_values import (
     is_filled,
     is_truthy,
     json_kind,
+    written_at,
 )
 from slabledger.functions.searches import search_key
 from slabledger.operators.parsing import object_type, with_json_object
@@ -49,7 +50,7 @@ TEXT_FIELDS = {
 }
 
 # Every sales column that a hit supplies: column -> (hit field, conversion).
-HIT_COLUMNS: dict[str, tuple[str, Callable[[Column], Column]]] = {
+HIT_COLUMNS: dict[str, tuple[str, Callable[..., Column]]] = {
     "item_id": ("itemId", as_identifier),
     "sold_at": ("date", as_sale_time),
     "date_normal": ("date", as_day),
@@ -82,10 +83,17 @@ def hit_type(columns: Iterable[str], extra_fields: Iterable[str] = ()) -> str:
 
 
 @cache
-def typed(column: str) -> Column:
-    """A sales column, computed from a hit that has been parsed into the struct `fields`."""
+def typed(column: str, text: str = "hit") -> Column:
+    """A sales column, computed from the hit in column `text` as parsed into the struct `fields`."""
     field, convert = HIT_COLUMNS[column]
-    return convert(F.col("fields")[field]).alias(column)
+    value, written = member(field, text)
+    spelling_matters = convert in (as_identifier, as_text_or_empty)
+    return (convert(value, written) if spelling_matters else convert(value)).alias(column)
+
+
+def member(field: str, text: str = "hit") -> tuple[Column, Column]:
+    """A field of the object in column `text`, as parsed into struct `fields` and as written."""
+    return F.col("fields")[field], written_at(F.col(text), f"$.{field}")
 
 
 def delivered_hit() -> Column:
@@ -144,7 +152,7 @@ def recovered_sale_times(hits: DataFrame) -> DataFrame:
     """
     dated = (
         with_hit_columns(hits, ["sold_at"])
-        .select("hit_id", "fetched_at", "sold_at", as_text(F.col("fields.date")).alias("date_text"))
+        .select("hit_id", "fetched_at", "sold_at", as_text(*member("date")).alias("date_text"))
         .distinct()
     )
     method = (
@@ -162,6 +170,12 @@ def recovered_sale_times(hits: DataFrame) -> DataFrame:
     )
 
 
+def written_times(dates: DataFrame) -> DataFrame:
+    """Per delivered date text, the time that it states as `sold_at`, and its `precision`."""
+    read = with_written_time(dates.distinct(), "date_text", "fetched_at")
+    return read.select("text_id", "date_text", F.col("written_time").alias("sold_at"), "precision")
+
+
 def hit_problems(hits: DataFrame) -> DataFrame:
     """One row per hit and reason why it cannot be stored, or would lose a value in typing."""
     fields = F.col("fields")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from slabledger.functions.grades import is_real_id
 from slabledger.functions.json_values import as_text
 from slabledger.operators.graphs import connected_components, follow_pointers
-from slabledger.plans.lookups import parse_responses
+from slabledger.plans.lookups import answer_member, parse_responses
 
 ID_COLUMNS = ["card_id", "gem_rate_id", "psa_spec_id", "universal_gem_rate_id"]
 
@@ -26,7 +26,7 @@ def identity_clusters(sales: DataFrame) -> DataFrame:
 
 def resolved_redirects(responses: DataFrame) -> DataFrame:
     """For every id with a readable response, where the chain of ids it is answered under ends."""
-    answered_as = as_text(F.col("answer.gemrate_id"))
+    answered_as = as_text(*answer_member("gemrate_id"))
     target = F.when((answered_as != "") & (answered_as != F.col("requested_id")), answered_as)
     pointers = (
         parse_responses(responses)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slabledger.functions.aggregates import total
+from slabledger.functions.aggregates import total, totals
 from slabledger.operators.keys import first_per_key
 
 COUNTERS = ["fetched", "inserted", "duplicates", "errors"]
@@ -59,6 +59,17 @@ def insert_counters(offers: DataFrame, accepted: DataFrame, by: Sequence[str] =
     return tallies(offers, accepted, by).groupBy(*by).agg(*counters())
 
 
+def reported_counters(offers: DataFrame, answers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The `COUNTERS` where a database decided, and its `answers` say how many it `inserted`."""
+    offered = offers.selectExpr(*by, "1 AS fetched", "int(item_id IS NULL) AS errors")
+    sums = offered.unionByName(answers.select(*by, "inserted"), allowMissingColumns=True)
+    return (
+        sums.groupBy(*by)
+        .agg(*totals(["fetched", "inserted", "errors"]))
+        .withColumn("duplicates", F.expr("fetched - inserted - errors"))
+    )
+
+
 def load_balance(offers: DataFrame, written: DataFrame, known: DataFrame) -> DataFrame:
     """The `COUNTERS` of a finished load, each established on its own so that their sum is a check.
 

@@ -3,7 +3,7 @@
 A response lists *entries*, one per grader, and each entry maps grade keys to counts.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slabledger.functions.dates import as_day
@@ -14,6 +14,7 @@ from slabledger.functions.json_values import (
     as_number,
     as_text,
     as_text_or_empty,
+    written_at,
 )
 from slabledger.operators.keys import last_per_key
 from slabledger.operators.parsing import object_type, with_json_object
@@ -48,6 +49,16 @@ def parse_responses(responses: DataFrame, entry_type: str = object_type()) -> Da
     return parsed.withColumn("entries", F.col("answer.population_data"))
 
 
+def answer_member(field: str) -> tuple[Column, Column]:
+    """A field of the `answer`, as parsed and as written."""
+    return F.col("answer")[field], written_at(F.col("body"), f"$.{field}")
+
+
+def _entry_member(field: str) -> tuple[Column, Column]:
+    path = F.format_string(f"$.population_data[%d].{field}", "entry_pos")
+    return F.col("entry")[field], written_at(F.col("body"), path)
+
+
 def latest_responses(responses: DataFrame) -> DataFrame:
     """Each requested id's readable response with the highest response id, unparsed."""
     readable = parse_responses(responses).where(F.col("entries").isNotNull())
@@ -62,19 +73,19 @@ def explode_entries(responses: DataFrame, entry_type: str = _GRADES_ONLY) -> Dat
         .withColumn("entry_texts", texts)
         .select("*", F.posexplode("entries").alias("entry_pos", "entry"))
         .withColumn("entry_text", F.get("entry_texts", "entry_pos"))
-        .withColumn("grading_company", company_name(as_text(F.col("entry.grader"))))
+        .withColumn("grading_company", company_name(as_text(*_entry_member("grader"))))
     )
 
 
 def with_card_columns(entries: DataFrame) -> DataFrame:
     """Add the typed columns that describe the card to entries parsed as `WHOLE_ENTRY`."""
-    answer, entry = F.col("answer"), F.col("entry")
+    entry = F.col("entry")
     gem_rate = F.coalesce(as_number(entry["card_gem_rate"], RATE), F.lit(0).cast(RATE))
     return entries.withColumns(
         {
-            "gemrate_id": as_text_or_empty(answer["gemrate_id"]),
-            "card_description": as_text_or_empty(answer["description"]),
-            **{column: as_text_or_empty(entry[field]) for column, field in _ENTRY_TEXTS.items()},
+            "gemrate_id": as_text_or_empty(*answer_member("gemrate_id")),
+            "card_description": as_text_or_empty(*answer_member("description")),
+            **{name: as_text_or_empty(*_entry_member(f)) for name, f in _ENTRY_TEXTS.items()},
             "card_gem_rate": gem_rate,
             "card_gems": as_integer_or_zero(entry["card_gems"]),
             "card_total_grades": as_integer_or_zero(entry["card_total_grades"]),

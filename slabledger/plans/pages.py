@@ -10,9 +10,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slabledger.functions.json_values import as_identifier, as_integer, is_string
-from slabledger.operators.keys import last_per_key, lookup
-from slabledger.operators.parsing import computed_once, object_type, with_json_object
+from slabledger.functions.json_values import (
+    as_identifier,
+    as_integer,
+    is_filled,
+    is_string,
+    numbers_hidden,
+    numbers_restored,
+    written_at,
+)
+from slabledger.operators.keys import last_per_key, lookup, narrowed_to
+from slabledger.operators.parsing import object_type, with_json_object
 from slabledger.plans.hits import HIT_COLUMNS, hit_type, origin, typed
 from slabledger.schemas import DAY
 
@@ -48,7 +56,10 @@ def delivery_fault(record_id: str, parsed: Column) -> Column:
 
 
 def parse_pages(pages: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """Add `readable`, `total`, `hit_count`, `fault`, and `hits` with the fields for `columns`."""
+    """Add `readable`, `total`, `hit_count`, `fault`, and `hits` with the fields for `columns`.
+
+    If `item_id` is among them, the hits' `item_ids` are added too.
+    """
     kind = object_type(["totalHits"], hits=f"array<{hit_type(columns)}>")
     page = F.col("page")
     total = as_integer(page["totalHits"])
@@ -64,14 +75,26 @@ def parse_pages(pages: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
             "hit_count": F.coalesce(F.array_size(page["hits"]), F.lit(0)),
             "fault": fault,
             "hits": page["hits"],
+            **({"item_ids": F.transform(page["hits"], _item_id)} if "item_id" in columns else {}),
         }
     )
 
 
+def _item_id(hit: Column, place: Column) -> Column:
+    path = F.format_string("$.hits[%d].itemId", place)
+    return as_identifier(hit["itemId"], written_at(F.col("body"), path))
+
+
 def explode_hits(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per element of `hits`, with its `hit_pos` and the named sales columns."""
+    """One row per element of `hits`, with its `hit_pos` and the named columns, other than texts."""
     hits = parsed.select("*", F.posexplode("hits").alias("hit_pos", "fields")).drop("hits")
-    return hits.select("*", *map(typed, columns))
+    item_id = F.get("item_ids", "hit_pos").alias("item_id")
+    return hits.select("*", *(item_id if name == "item_id" else typed(name) for name in columns))
+
+
+def page_key() -> Column:
+    """What tells a landed page from all but its copies. A damaged line has only its text."""
+    return F.coalesce("fetch_id", F.xxhash64("body"))
 
 
 def index_pages(pages: DataFrame) -> DataFrame:
@@ -80,29 +103,25 @@ def index_pages(pages: DataFrame) -> DataFrame:
     Raw text is kept only for the quarantine: `raw` is the body of a faulty response, and
     `raw_hits` has the text of each hit without item id at that hit's position.
     """
-    item_ids = F.transform("hits", lambda hit: as_identifier(hit["itemId"]))
     texts = F.from_json("body", "hits array<string>")["hits"]
     raw_hits = F.when(
         F.exists("item_ids", F.isnull),
         F.zip_with("item_ids", texts, lambda item_id, text: F.when(item_id.isNull(), text)),
     )
-    return (
-        parse_pages(pages, ["item_id"])
-        .withColumn("item_ids", item_ids)
-        .select(
-            "crawl",
-            "fetch_id",
-            *CRAWL,
-            "page_no",
-            "http_status",
-            "readable",
-            "total",
-            "hit_count",
-            "fault",
-            "item_ids",
-            F.when(F.col("fault").isNotNull(), F.col("body")).alias("raw"),
-            raw_hits.alias("raw_hits"),
-        )
+    return parse_pages(pages, ["item_id"]).select(
+        "crawl",
+        "fetch_id",
+        *CRAWL,
+        "page_no",
+        "http_status",
+        "readable",
+        "total",
+        "hit_count",
+        "fault",
+        "item_ids",
+        F.when(F.col("fault").isNotNull(), F.col("body")).alias("raw"),
+        raw_hits.alias("raw_hits"),
+        page_key().alias("page_key"),
     )
 
 
@@ -134,18 +153,28 @@ def all_offers(index: DataFrame, searches: DataFrame) -> DataFrame:
 
 
 def sales_on_pages(pages: DataFrame, offers: DataFrame) -> DataFrame:
-    """The `offers` with all typed sales columns, parsing only the pages that hold one."""
-    # One key for both sides: Catalyst would drop a constant `crawl` from one and shuffle again.
-    wanted = offers.groupBy(F.expr("origin.source || origin.record_id AS response")).agg(
-        F.collect_list(F.struct(*offers.drop("item_id").columns)).alias("offers")
-    )
+    """The stored `offers` with all typed sales columns.
+
+    Before anything is shuffled, the scan is thinned to the pages that hold an offer, and each of
+    those is cut down to the offered hits.
+    """
+    size = offers.count()
+    place = F.concat_ws("/", "response", "hit_pos").alias("place")
+    whence = ["origin.source || origin.record_id AS response", "origin.hit_pos"]
+    wanted = offers.selectExpr("*", *whence).select("*", place).drop("item_id", "hit_pos")
     bodies = pages.selectExpr("crawl || fetch_id AS response", "url AS search_url", "body")
-    # Bodies compress so well that their files can look small enough to broadcast.
-    held = bodies.dropDuplicates(["response"]).join(wanted.hint("merge"), "response")
-    parsed = with_json_object(held, "page", F.col("body"), object_type(hits="array<variant>"))
-    hit = F.get("page.hits", F.col("origin.hit_pos")).try_cast(hit_type(HIT_COLUMNS))
-    hits = computed_once(parsed.select("search_url", "page", F.inline("offers")), fields=hit)
-    return hits.select("*", *map(typed, HIT_COLUMNS)).drop("page", "fields")
+    texts = F.from_json(numbers_hidden(F.col("body")), "hits array<string>")["hits"]
+    hits = (
+        narrowed_to(bodies, wanted, "response", size=size)
+        .select("response", "search_url", F.posexplode(texts).alias("hit_pos", "hit"))
+        .select(place, "search_url", "hit")
+    )
+    likely = narrowed_to(hits, wanted, "place", size=size).dropDuplicates(["place"])
+    # JSON compresses so well that its files can look small enough to broadcast.
+    held = likely.join(wanted.hint("merge"), "place")
+    held = held.withColumn("hit", numbers_restored(F.col("hit")))
+    parsed = with_json_object(held, "fields", F.col("hit"), hit_type(HIT_COLUMNS))
+    return parsed.select("*", *map(typed, HIT_COLUMNS)).drop("place", "response", "hit", "fields")
 
 
 def newest_totals(pages: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -156,19 +185,28 @@ def newest_totals(pages: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 
 def flatten_pages(pages: DataFrame, search_list: DataFrame) -> DataFrame:
-    """One row per hit of every readable response, stamped with its search and position."""
-    columns = ["item_id", "verified", "date_normal"]
-    date = F.col("fields.date")
-    hits = explode_hits(parse_pages(pages, columns), columns).select(
-        "fetch_id",
-        "hit_pos",
-        "query_seq",
-        (F.col("page_no").cast("long") * PAGE_SIZE + F.col("hit_pos")).alias("result_no"),
-        F.col("url").alias("search_url"),
-        "item_id",
-        "verified",
-        F.when(is_string(date), F.substring_index(date.cast("string"), "T", 1)).alias("date_text"),
+    """One row per hit of every readable response, stamped with its search and position.
+
+    Copies are merged and searches joined while a page is still one narrow row.
+    """
+
+    def narrow(hit: Column, item_id: Column) -> Column:
+        day = F.when(is_string(hit["date"]), F.substring_index(hit["date"].cast("string"), "T", 1))
+        verified = is_filled(hit["cardId"]).alias("verified")
+        return F.struct(item_id.alias("item_id"), verified, day.alias("date_text"))
+
+    responses = (
+        parse_pages(pages, ["item_id", "verified", "date_normal"])
+        .withColumn("hits", F.zip_with("hits", "item_ids", narrow))
+        .select("fetch_id", "query_seq", "page_no", "url", "hits")
+        .dropDuplicates(["fetch_id"])
     )
-    return lookup(hits.distinct(), search_list.fillna(""), ["query_seq"]).select(
-        *hits.columns[:4], "query_text", "tier", *hits.columns[4:]
+    result_no = F.col("page_no").cast("long") * PAGE_SIZE + F.col("hit_pos")
+    return (
+        lookup(responses, search_list.fillna(""), ["query_seq"])
+        .select("*", F.posexplode("hits").alias("hit_pos", "hit"))
+        .select(
+            *("fetch_id", "hit_pos", "query_seq", result_no.alias("result_no")),
+            *("query_text", "tier", F.col("url").alias("search_url"), "hit.*"),
+        )
     )

@@ -15,6 +15,7 @@ from slabledger.plans.lookups import (
     with_card_columns,
 )
 from slabledger.schemas import DAY
+from slabledger.session import checkpointed
 
 
 def card_search_pairs(sales: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def population_rows(cards: DataFrame, responses: DataFrame, all_keys: bool = Fal
     The ranges are cut while there is one row per entry, a tenth of what there will be.
     """
     wanted = cards.select("requested_id", "search_query").hint("merge")
-    latest = latest_responses(responses).join(wanted, "requested_id")
+    latest = checkpointed(latest_responses(responses).join(wanted, "requested_id"))
     order = ["grading_company", "requested_id"]
     entries = explode_entries(latest, WHOLE_ENTRY).repartitionByRange(*order)
     return (

@@ -1,10 +1,12 @@
 """What the crawler should fetch next. It only follows these lists and lands the responses."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slabledger.functions.searches import percent_encode
-from slabledger.operators.keys import lookup, narrowed_to
+from slabledger.operators.keys import lookup
 from slabledger.plans.crawls import pages_read, stop_points
 from slabledger.plans.pages import CRAWL, PAGE_SIZE, index_pages, parse_pages
 from slabledger.plans.population import sold_cards, with_lookup_state
@@ -34,25 +36,40 @@ def full_crawl_requests(search_list: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def daily_requests(search_list: DataFrame, pages: DataFrame, sales: DataFrame) -> DataFrame:
-    """The next page of each daily crawl that broke off before it reached a stored item.
+def daily_requests(
+    search_list: DataFrame,
+    pages: DataFrame,
+    counts: DataFrame,
+    stored_among: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The next page of each daily crawl that broke off before it reached an item known to it.
 
     A daily crawl asks for one page at a time, because any page may hold the item that ends it.
+    What its own run or a later one stored does not end it. A request is settled once the stored
+    `counts` reach the search's newest total, and one for a first page by any later crawl.
+    `stored_among` gives the `item_id` and loading `run_date` of the stored ones among some items.
     """
     index = checkpointed(index_pages(pages).drop("raw", "raw_hits"))
-    crawls = stop_points(index).join(active_searches(search_list), "query_seq")
-    reached = F.greatest("stored_count", F.col("pages_read") * PAGE_SIZE)
+    of_search = Window.partitionBy("query_seq")
+    answered_on = F.when(F.col("source_total").isNotNull(), F.col("run_date"))
+    crawls = stop_points(index).withColumns(
+        {
+            "is_newest": F.col("run_date") == F.max("run_date").over(of_search),
+            "newest_total": F.max_by("source_total", answered_on).over(of_search),
+        }
+    )
+    goes_on = f"source_total > pages_read * {PAGE_SIZE} AND newest_total > stored_count"
     broken_off = checkpointed(
-        with_stored_count(crawls, sales)
+        with_stored_count(crawls.join(active_searches(search_list), "query_seq"), counts)
         .where(F.col("stop_reason").isin("missing_page", "failed_page"))
-        .where(F.col("source_total").isNull() | (F.col("source_total") > reached))
+        .where(f"if(source_total IS NULL, is_newest, {goes_on})")
     )
-    item_id = F.explode(F.array_distinct("item_ids")).alias("item_id")
-    seen = pages_read(index, broken_off).select(*CRAWL, item_id)
-    stored = narrowed_to(sales.select("item_id"), seen, "item_id")
-    caught_up = lookup(seen, stored, ["item_id"], "left_semi").select(*CRAWL).distinct()
+    item_id = F.explode(F.array_distinct(F.array_compact("item_ids"))).alias("item_id")
+    seen = checkpointed(pages_read(index, broken_off).select(*CRAWL, item_id))
+    stored = stored_among(seen).select("item_id", F.col("run_date").alias("stored_on"))
+    known = lookup(seen, stored, ["item_id"], "inner").where("(stored_on < run_date) IS NOT FALSE")
     return (
-        lookup(broken_off, caught_up, CRAWL, "left_anti")
+        lookup(broken_off, known.select(*CRAWL).distinct(), CRAWL, "left_anti")
         .withColumn("page_no", F.col("pages_read").cast("int"))
         .select(*CRAWL, "page_no", "stop_reason", _parameters())
     )

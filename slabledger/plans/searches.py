@@ -18,10 +18,15 @@ def active_searches(search_list: DataFrame) -> DataFrame:
     return with_search_columns(search_list).where(F.col("search_query") != "")
 
 
-def with_stored_count(searches: DataFrame, sales: DataFrame) -> DataFrame:
-    """Add `stored_count`, the number of sales stored under each search's key."""
-    counts = sales.groupBy("search_query").agg(F.count("*").alias("stored_count"))
-    return lookup(searches, counts, ["search_query"]).fillna(0, ["stored_count"])
+def stored_counts(sales: DataFrame) -> DataFrame:
+    """Sales as *counts*: rows whose `stored_count`s add up to those stored per `search_query`."""
+    return sales.selectExpr("search_query", "1L AS stored_count")
+
+
+def with_stored_count(searches: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add `stored_count`, the number of sales that `counts` has under each search's key."""
+    summed = counts.groupBy("search_query").agg(*totals(["stored_count"]))
+    return lookup(searches, summed, ["search_query"]).fillna(0, ["stored_count"])
 
 
 def key_collisions(search_list: DataFrame) -> DataFrame:
@@ -39,12 +44,12 @@ def key_collisions(search_list: DataFrame) -> DataFrame:
     )
 
 
-def integrity_report(search_list: DataFrame, pages: DataFrame, sales: DataFrame) -> DataFrame:
+def integrity_report(search_list: DataFrame, pages: DataFrame, counts: DataFrame) -> DataFrame:
     """Each search's stored count beside the newest total that the source gave for it."""
     shortfall = F.col("source_total") - F.col("stored_count")
     state = F.when(shortfall > 0, "behind").when(shortfall <= 0, "complete").otherwise("unknown")
     return (
-        with_stored_count(active_searches(search_list), sales)
+        with_stored_count(active_searches(search_list), counts)
         .join(newest_totals(pages, ["query_seq"], ["fetch_id"]), "query_seq", "left")
         .select(
             "query_seq",
@@ -92,7 +97,7 @@ def found_items(search_list: DataFrame, pages: DataFrame) -> DataFrame:
 
 def ownership_gap(search_list: DataFrame, pages: DataFrame, sales: DataFrame) -> DataFrame:
     """Per search, where the items it finds are stored, and how many of its own it does not find."""
-    searches = with_stored_count(active_searches(search_list), sales)
+    searches = with_stored_count(active_searches(search_list), stored_counts(sales))
     owners = sales.select("item_id", F.struct("search_query").alias("owner"))
     by_owner = (
         lookup(found_items(search_list, pages), owners, ["item_id"])

@@ -7,7 +7,7 @@ from slabledger.jobs.validation import validate_hits
 from slabledger.plans import deliveries, hits, inserts
 from slabledger.session import checkpointed
 from slabledger.sources.dataset import Dataset
-from slabledger.sources.feeds import FETCHED_HITS
+from slabledger.sources.feeds import FETCHED_HITS, WRITTEN_DATES
 from slabledger.sources.tables import SALES
 
 
@@ -32,6 +32,11 @@ def free_form_sale_dates(spark: SparkSession, folder: str) -> DataFrame:
     return hits.recovered_sale_times(Dataset(spark, folder).read(FETCHED_HITS))
 
 
+def written_sale_times(spark: SparkSession, folder: str) -> DataFrame:
+    """The time of sale that each delivered date text states, if any, and its precision."""
+    return hits.written_times(Dataset(spark, folder).read(WRITTEN_DATES))
+
+
 def hit_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Each hit's three flags, by truthiness and with their defaults; never null."""
     columns = ["is_ebay_listing", "scrape_success", "verified"]

@@ -9,7 +9,9 @@ from slabledger.jobs import maintenance
 from slabledger.jobs import sales as jobs
 from slabledger.plans import crawls, inserts, stores
 from slabledger.plans.pages import full_crawl, index_pages
+from slabledger.plans.searches import stored_counts, with_stored_count
 from slabledger.session import checkpointed, staged
+from slabledger.sources import live_sales
 from slabledger.sources.dataset import STORE_NAMES, Dataset
 from slabledger.sources.feeds import DAILY_PAGES, FETCHED_HITS, SEARCH_LIST, SEARCH_PAGES
 from slabledger.sources.tables import CRAWL_COUNTERS, DOCUMENTS, POPULATION, SALES
@@ -41,7 +43,8 @@ def full_load_search_stats(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     sales, searches = data.read(SALES), data.read(SEARCH_LIST)
     index = checkpointed(index_pages(full_crawl(data.read(SEARCH_PAGES))))
-    answered = staged(crawls.less_stored(crawls.answered_crawls(searches, index), sales))
+    answered = crawls.answered_crawls(searches, index)
+    answered = staged(crawls.less_stored(answered, stored_counts(sales)))
     offers = crawls.offers_read(index, answered)
     accepted = inserts.accepted_offers(offers, sales)
     return crawls.search_counters(searches, answered, offers, accepted)
@@ -51,7 +54,9 @@ def full_load_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The counters of a full load per batch of 50 searches and, under a null batch, in all."""
     batches = crawls.batch_counters(full_load_search_stats(spark, folder), crawls.FULL_LOAD_BATCH)
     with_data = F.col("updated").alias("with_data")
-    return batches.select("batch_no", "searches", "up_to_date", with_data, *inserts.COUNTERS)
+    return crawls.with_run_total(batches).select(
+        "batch_no", "searches", "up_to_date", with_data, *inserts.COUNTERS
+    )
 
 
 def sales_daily_update(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,6 +84,26 @@ def sales_insert_ignore(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sales_live_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """For each day's load of hits and each search: items offered, known and added, and counts."""
+    data = Dataset(spark, folder)
+    output = data.trial_warehouse(SALES).root
+    maintenance.index_sales(spark, output)
+    return jobs.insert_hits_by_day(spark, data.location(FETCHED_HITS), output)
+
+
+def withdrawn_sales_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales that a sweep archives as no longer listed, and how many their search has left."""
+    data = Dataset(spark, folder)
+    warehouse = data.trial_warehouse(SALES)
+    inputs = map(data.location, (SEARCH_LIST, SEARCH_PAGES, DAILY_PAGES))
+    withdrawn = jobs.sweep_withdrawn(spark, *inputs, warehouse.root)
+    left = F.col("stored_count").alias("stored_left")
+    return with_stored_count(withdrawn, live_sales.search_counts(warehouse)).select(
+        "item_id", "query_seq", "search_query", "price", "date_normal", left
+    )
+
+
 def sales_upsert_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """The sales table after hits have corrected prices and card ids, with each row's outcome."""
     data = Dataset(spark, folder)

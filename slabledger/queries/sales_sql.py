@@ -102,6 +102,45 @@ FROM hits ANTI JOIN stored_sales USING (item_id) WHERE item_id IS NOT NULL
 QUALIFY hit_id = min(hit_id) OVER (PARTITION BY item_id)
 """
 
+LOOKUPS_PER_LOAD = f"""
+WITH {sql.DELIVERIES},
+offered AS (
+    SELECT hit_id, item_id, fetched_at::DATE AS load_day,
+           {sql.search_key("query_text")} AS search_query
+    FROM hits),
+new_items AS (
+    FROM offered ANTI JOIN stored_sales USING (item_id) WHERE item_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY load_day, hit_id) = 1),
+per_load AS (
+    SELECT o.load_day, o.search_query, count(DISTINCT o.item_id) AS items,
+           count(DISTINCT o.item_id) FILTER (n.load_day IS DISTINCT FROM o.load_day) AS known,
+           count(*) FILTER (n.hit_id = o.hit_id) AS added
+    FROM offered o LEFT JOIN new_items n USING (item_id) GROUP BY ALL),
+counted AS (
+    SELECT *, (SELECT count(*) FROM stored_sales s WHERE s.search_query = p.search_query)
+              + sum(added) OVER (PARTITION BY search_query ORDER BY load_day)::BIGINT AS count_after
+    FROM per_load p)
+SELECT *, count_after - added AS count_before FROM counted
+"""
+
+WITHDRAWN_SALES = f"""
+WITH {sql.SEARCHES}, {sql.pages(f"{sql.FULL_PAGES} UNION ALL BY NAME {sql.DAILY_PAGES}")},
+complete AS (
+    SELECT query_seq, search_query, min(fetched_at) AS started_at
+    FROM responses r JOIN searches USING (query_seq) WHERE crawl = 'full' AND readable
+    GROUP BY r.query_seq, search_query
+    HAVING max(total) BETWEEN 1 AND (
+        SELECT count(DISTINCT item_id) FROM page_hits h
+        WHERE h.crawl = 'full' AND h.query_seq = r.query_seq)),
+withdrawn AS (
+    SELECT item_id, min(query_seq) AS query_seq, search_query, price, date_normal
+    FROM stored_sales JOIN complete USING (search_query) ANTI JOIN page_hits USING (item_id)
+    WHERE created_at < started_at GROUP BY ALL)
+SELECT *, (SELECT count(*) FROM stored_sales s WHERE s.search_query = w.search_query)
+          - count(*) OVER (PARTITION BY search_query) AS stored_left
+FROM withdrawn w
+"""
+
 CORRECTED_SALES = f"""
 WITH {sql.DELIVERIES},
 latest AS (

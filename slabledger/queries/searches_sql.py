@@ -74,9 +74,12 @@ unfinished AS (
 SELECT DISTINCT run_date, query_seq, page_no, {_PARAMETERS},
        if(fetch_id IS NULL, 'missing_page', 'failed_page') AS stop_reason
 FROM unfinished JOIN searches l USING (query_seq)
+JOIN (SELECT query_seq, max(run_date) AS newest_run FROM responses GROUP BY ALL) USING (query_seq)
+LEFT JOIN (SELECT query_seq, arg_max(total, run_date) AS newest_total
+           FROM first_pages WHERE page_no = 0 GROUP BY ALL) USING (query_seq)
 LEFT JOIN responses USING (run_date, query_seq, page_no)
-WHERE page_no = 0 OR source_total > greatest(
-    50 * page_no, (SELECT count(*) FROM stored_sales s WHERE s.search_query = l.search_query))
+WHERE if(page_no = 0, run_date = newest_run, source_total > 50 * page_no AND newest_total > (
+    SELECT count(*) FROM stored_sales s WHERE s.search_query = l.search_query))
 """
 
 _FOUND = f"""{sql.SEARCHES}, {sql.pages(sql.FULL_PAGES)},

@@ -52,6 +52,8 @@ POPULATION_RESPONSES = columns(
     response_id=LONG, requested_id=TEXT, http_status=INT, fetched_at=TIME, body=TEXT
 )
 
+WRITTEN_DATES = columns(text_id=LONG, fetched_at=TIME, date_text=TEXT)
+
 DOCUMENTS = columns(document_id=LONG, stored_at=TIME, doc=TEXT)
 
 # The 36 typed columns of a sale, and when the row was written.

@@ -27,11 +27,6 @@ SETTINGS = {
     # Runs and micro-batches repeat the same few hundred generated classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A field that a JSON object repeats keeps its last value instead of spoiling the whole page.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

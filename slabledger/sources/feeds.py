@@ -3,6 +3,8 @@
 A location holds JSON lines unless its files end in .parquet or .csv.
 """
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -35,6 +37,14 @@ class Feed:
         """Everything landed at `location`."""
         return self._load(spark.read, _format_of(spark, location), location)
 
+    def read_files(self, spark: SparkSession, location: str, paths: Sequence[str]) -> DataFrame:
+        """Only these of the `landed_files` at `location`; no other is opened."""
+        literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+        reader = spark.read
+        if files.is_folder(spark, location):
+            reader = reader.option("basePath", location)
+        return self._load(reader, _format_of(spark, location), literal)
+
     def stream(
         self, spark: SparkSession, location: str, files_per_batch: int | None = None
     ) -> DataFrame:
@@ -46,7 +56,10 @@ class Feed:
         return self._load(reader, _format_of(spark, location), location)
 
     def _load(
-        self, reader: DataFrameReader | DataStreamReader, file_format: str, location: str
+        self,
+        reader: DataFrameReader | DataStreamReader,
+        file_format: str,
+        location: str | list[str],
     ) -> DataFrame:
         reader = reader.format(file_format).schema(self.schema)
         if file_format == "json" and self.payload:
@@ -65,6 +78,11 @@ class Feed:
         return reader.option("mode", "FAILFAST").load(location).select(*self.schema.names)
 
 
+def landed_files(spark: SparkSession, location: str) -> DataFrame:
+    """The `path` and `length` of each file at a location, from its listing alone."""
+    return spark.read.format("binaryFile").load(location).select("path", "length")
+
+
 def _format_of(spark: SparkSession, location: str) -> str:
     named = location.endswith((".parquet", ".csv"))
     name = location if named else files.any_data_file(spark, location) or ""
@@ -76,6 +94,7 @@ QUERY_SHEETS = Feed("query_sheets", schemas.QUERY_SHEETS)
 SEARCH_PAGES = Feed("search_pages", schemas.SEARCH_PAGES, "fetch_id", "body")
 DAILY_PAGES = Feed("daily_pages", schemas.DAILY_PAGES, "fetch_id", "body")
 FETCHED_HITS = Feed("fetched_hits", schemas.FETCHED_HITS, "hit_id", "hit")
+WRITTEN_DATES = Feed("written_dates", schemas.WRITTEN_DATES, "text_id", "date_text")
 POPULATION_RESPONSES = Feed(
     "population_responses", schemas.POPULATION_RESPONSES, "response_id", "body"
 )

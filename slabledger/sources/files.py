@@ -1,5 +1,8 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import os
+import uuid
+
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
@@ -22,6 +25,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether the location is a folder, and not a file or a pattern."""
+    system, path = _resolve(spark, location)
+    return system.isDirectory(path)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The location with its scheme and from the root, so that it means the same in any process."""
     system, path = _resolve(spark, location)
@@ -58,13 +67,25 @@ def any_data_file(spark: SparkSession, location: str) -> str | None:
 
 
 def create_text(spark: SparkSession, location: str, text: str = "") -> None:
-    """Create a small file, failing if it exists."""
+    """Create a small file that appears whole. Of several rivals, all but one get FileExistsError.
+
+    A draft is written beside it and then takes its name: by a hard link on a local disk, where a
+    rename would overwrite, and elsewhere by a rename, which on HDFS is atomic and does not.
+    """
     system, path = _resolve(spark, location)
-    stream = system.create(path, False)
+    draft = _hadoop(spark, "fs.Path")(path.getParent(), f".draft-{uuid.uuid4().hex}")
+    stream = system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    try:
+        if system.getUri().getScheme() == "file":
+            os.link(*(system.makeQualified(file).toUri().getPath() for file in (draft, path)))
+        elif system.exists(path) or not system.rename(draft, path):
+            raise FileExistsError(location)
+    finally:
+        system.delete(draft, False)
 
 
 def remove_on_exit(spark: SparkSession, location: str) -> None:

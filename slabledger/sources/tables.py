@@ -9,14 +9,29 @@ from slabledger.sources.warehouse import Table
 _RUN = columns(run_id=TEXT)
 _INSERTS = columns(fetched=LONG, inserted=LONG, duplicates=LONG, errors=LONG)
 
+
+def _ledger(name: str, record_id: str) -> Table:
+    return Table(name, columns(**{record_id: LONG}), key=(record_id,), hashed=True)
+
+
 # Stores
 
+ITEM_INDEX = Table(
+    "item_index",
+    columns(item_id=TEXT, search_query=TEXT, run_date=DAY),
+    key=("item_id",),
+    hashed=True,
+)
+SEARCH_COUNTS = Table("search_counts", columns(search_query=TEXT, stored_count=LONG))
 SALES = Table(
     "sales",
     columns(schemas.SALE, updated_at=TIME, origin=schemas.ORIGIN),
     key=("item_id",),
+    order_by=("date_normal", "item_id"),
     lookup_by=("item_id",),
+    summaries=(ITEM_INDEX, SEARCH_COUNTS),
 )
+WITHDRAWN_SALES = Table("withdrawn_sales", columns(SALES.schema, query_seq=LONG, withdrawn_at=TIME))
 SALES_BY_MONTH = Table(
     "sales_by_month",
     columns(SALES.schema, sale_month=TEXT),
@@ -32,6 +47,14 @@ POPULATION = Table(
 )
 DOCUMENTS = Table("documents", schemas.DOCUMENTS)
 
+# What has been taken from the landed inputs
+
+DAILY_FILES = Table("daily_files", columns(path=TEXT, length=LONG))
+DAILY_FETCHES = _ledger("daily_fetches", "page_key")
+SIGHTED_HITS = _ledger("sighted_hits", "hit_id")
+WATCHED_FETCHES = _ledger("watched_fetches", "fetch_id")
+EXPORTED_HITS = _ledger("exported_hits", "hit_id")
+
 # Quarantines
 
 PAGE_QUARANTINE = Table(
@@ -78,6 +101,18 @@ CRAWL_COUNTERS = Table(
 )
 # One row per run that offers rows to a `target` store outside a crawl.
 INSERT_COUNTERS = Table("insert_counters", columns(_RUN, columns(target=TEXT), _INSERTS))
+# One row per batch that was sent to a database.
+DATABASE_BATCHES = Table("database_batches", columns(_RUN, columns(batch_id=LONG), _INSERTS))
+# One row per search in each day's load of hits.
+LOAD_LOOKUPS = Table(
+    "load_lookups",
+    columns(
+        _RUN,
+        columns(load_day=DAY, search_query=TEXT, items=LONG, known=LONG, added=LONG),
+        count_before=LONG,
+        count_after=LONG,
+    ),
+)
 DOCUMENT_OUTCOMES = Table(
     "document_outcomes", columns(_RUN, hit_id=LONG, key_text=TEXT, outcome=TEXT)
 )
@@ -108,8 +143,11 @@ ITEM_SIGHTINGS = Table(
         last_seen=TIME,
         first_search=TEXT,
         last_price=PRICE,
+        first_hit_id=LONG,
+        last_hit_id=LONG,
     ),
     key=("item_id",),
+    hashed=True,
 )
 FETCH_HEALTH = Table(
     "fetch_health",
@@ -123,11 +161,16 @@ FETCH_HEALTH = Table(
         hit_count=LONG,
     ),
     key=("window_start",),
+    hashed=True,
 )
 SEARCH_PROGRESS = Table(
     "search_progress",
-    columns(query_seq=LONG, run_date=DAY, source_total=LONG, stored_count=LONG, missing=LONG),
+    columns(
+        columns(query_seq=LONG, run_date=DAY, fetch_id=LONG),
+        columns(source_total=LONG, stored_count=LONG, missing=LONG),
+    ),
     key=("query_seq",),
+    hashed=True,
 )
 # One row per card, so that a newer response replaces all of its grades at once, even with none.
 LIVE_POPULATION = Table(
@@ -138,6 +181,7 @@ LIVE_POPULATION = Table(
         grades=ArrayType(columns(grading_company=TEXT, grade_key=TEXT, grade_count=LONG)),
     ),
     key=("requested_id",),
+    hashed=True,
 )
 
 # Reports and models, replaced by every run of their job

@@ -1,11 +1,12 @@
 """A folder of Parquet tables to which a job's writes appear together or not at all.
 
-Every write goes to a new folder, `<table>/<run>.<mode>`, and counts only once the empty file
-`_runs/<run>` exists, which is created last. A job that stops early leaves folders that no reader
-sees, and nothing is ever renamed, overwritten or deleted, so this holds on object stores too.
-A run's name is `<number>.<attempt>.<run id>`, numbered by the commits before it began.
+Every write goes to a new folder, `<table>/<run>.<mode>`, and counts only once a manifest lists it;
+see `commits`. A job that stops early leaves folders that no reader sees, and no data is ever
+renamed, overwritten or deleted. A run's name is `<number>.<attempt>.<run id>`, numbered by the
+commits before it began.
 
-A table takes one writing job at a time, except for logs, to which any number may append.
+Of two runs that overlap in time and change the same table, only the first to finish commits. Logs
+are the exception: any number of runs may append to them.
 """
 
 import logging
@@ -23,12 +24,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slabledger.operators.keys import last_per_key
+from slabledger.operators.keys import KEY_HASH, key_filter, last_per_key
+from slabledger.schemas import INT, columns
 from slabledger.session import no_rows
-from slabledger.sources import files
+from slabledger.sources import commits, files
+from slabledger.sources.commits import Manifest
 
 APPEND, UPSERT, REPLACE, ADOPT = "append", "upsert", "replace", "adopt"
 
+# This many writes of one generation are merged into one of the next.
+MERGE_AFTER = 16
+
 log = logging.getLogger(__name__)
 
 
@@ -41,7 +47,10 @@ class Table:
     """A warehouse table. One without a `schema` is a report that takes the columns it is given.
 
     `key` identifies a row in upserts. `order_by` is the order that serves its readers best, and
-    `lookup_by` columns get Parquet Bloom filters. A table with a `run_id` column is a log; that
+    `lookup_by` columns get Parquet Bloom filters. A `hashed` table is kept in order of the hash of
+    its one key column, for `Warehouse.matching`. Ordered tables get short Parquet pages, so that
+    page statistics skip most of every file. The `summaries` are tables that describe this one; a
+    run that changes it without them discards them. A table with a `run_id` column is a log; that
     column is filled with the id of the writing run.
     """
 
@@ -51,15 +60,27 @@ class Table:
     partition_by: tuple[str, ...] = ()
     order_by: tuple[str, ...] = ()
     lookup_by: tuple[str, ...] = ()
+    hashed: bool = False
+    summaries: tuple["Table", ...] = ()
 
     @property
     def is_log(self) -> bool:
         """Whether the table only records what runs did, so that no run depends on its rows."""
         return self.schema is not None and "run_id" in self.schema.names
 
+    @property
+    def file_options(self) -> dict[str, object]:
+        """How its Parquet files are written."""
+        options = {f"parquet.bloom.filter.enabled#{name}": True for name in self.lookup_by}
+        if self.hashed or self.order_by:
+            options["parquet.page.row.count.limit"] = 128 if self.hashed else 512
+        return options | {"parquet.bloom.filter.adaptive.enabled": True}
+
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Rows cut into even ranges of the table's order, so that statistics prune whole files."""
         order = [*self.partition_by, *(self.order_by or self.key)]
+        if self.hashed:
+            return rows.repartitionByRange(F.hash(*self.key))
         if not order:
             return rows.hint("rebalance")
         return rows.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -70,6 +91,11 @@ def new_run_id(job: str) -> str:
     return f"{job}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
 
 
+def series_run_id(series: str, number: int) -> str:
+    """The id of one in an endless series of runs, of which only the last is remembered."""
+    return f"{series}+{number}"
+
+
 class Warehouse:
     """The tables under `root`. One that nothing has been written to reads as empty."""
 
@@ -77,28 +103,28 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def manifest(self) -> Manifest:
+        """What the warehouse holds now."""
+        return commits.newest(self.spark, self.root)
+
     def finished_runs(self) -> list[str]:
-        """The ids of all committed runs, oldest first."""
-        return [_run_id(name) for name in self._committed()]
+        """The ids of the committed runs, oldest first."""
+        return [_run_id(name) for name in self.manifest().runs.values()]
 
     @contextmanager
-    def run(self, run_id: str, based_on: Iterable[str] | None = None) -> Iterator["Run"]:
+    def run(self, run_id: str, based_on: Manifest | None = None) -> Iterator["Run"]:
         """Collect writes, and commit them together if the block ends without an error.
 
-        Work that was prepared before the block names the finished runs that it is `based_on`.
+        Work that was prepared before the block names the manifest that it is `based_on`.
         """
-        if not re.fullmatch(r"[\w-]+", run_id):
+        if not re.fullmatch(r"[\w-]+(\+\d+)?", run_id):
             raise ValueError(f"a run id takes letters, digits, '_' and '-', not {run_id!r}")
-        finished = self.finished_runs()
-        seen = set(finished if based_on is None else based_on)
         with ThreadPoolExecutor() as background:
-            run = Run(self, f"{len(finished):010d}.{uuid.uuid4().hex[:8]}.{run_id}", background)
+            run = Run(self, run_id, based_on or self.manifest(), background)
             yield run
             run.await_records()
-        for table in run.tables:
-            if not table.is_log and not seen.issuperset(map(_run_id, self._writes(table))):
-                raise ConcurrentRunError(f"another run changed {table.name} during {run_id}")
-        files.create_text(self.spark, f"{self.root}/_runs/{run.name}")
+        while not commits.publish(self.spark, self.root, run.applied_to(self.manifest())):
+            log.info("another run committed just before %s", run_id)
         log.info("committed run %s to %s", run_id, self.root)
 
     def run_once(self, run_id: str, work: Callable[..., object], *inputs: object) -> str:
@@ -110,83 +136,110 @@ class Warehouse:
                 work(run, *inputs)
         return run_id
 
+    def merge_small_writes(self, tables: Iterable[Table]) -> None:
+        """Merge each table's latest writes once `MERGE_AFTER` of them are of one generation.
+
+        After n writes a table has some log n folders, and each row was rewritten log n times.
+        """
+        for table in tables:
+            manifest = self.manifest()
+            while writes := _full_generation(manifest.tables.get(table.name, {})):
+                try:
+                    with self.run(series_run_id("merge", manifest.number), manifest) as run:
+                        run.merge(table, writes)
+                except ConcurrentRunError:
+                    log.info("another run changed %s; it is merged next time", table.name)
+                    break
+                manifest = self.manifest()
+
     def locations(self, table: Table) -> list[str]:
         """The committed writes that make up the table now, oldest first."""
-        return [
-            files.read_text(self.spark, write) if write.endswith(ADOPT) else write
-            for write in self._current_writes(table)
-        ]
-
-    def read(self, table: Table) -> DataFrame:
-        """The table as of now; later commits do not change the returned rows."""
-        locations = self.locations(table)
-        upserts = [location for location in locations if location.endswith(f".{UPSERT}")]
-        rows = self._scan(table, sorted(set(locations) - set(upserts)))
-        if not upserts:
-            return rows
-        versions = self._scan(table, upserts).withColumn("_file", F.col("_metadata.file_path"))
-        newest = last_per_key(versions, table.key, ["_file"]).drop("_file")
-        untouched = rows.join(versions.select(*table.key), list(table.key), "left_anti")
-        return untouched.unionByName(newest).select(*rows.columns)
+        return self.locate(table, self.manifest().tables.get(table.name, ()))
+
+    def locate(self, table: Table, writes: Iterable[str]) -> list[str]:
+        """Where the rows of these writes lie."""
+        folders = (f"{self.root}/{table.name}/{write}" for write in writes)
+        return [files.read_text(self.spark, at) if at.endswith(ADOPT) else at for at in folders]
+
+    def read(self, table: Table, locations: list[str] | None = None) -> DataFrame:
+        """The table as of now, or some of its `locations`; later commits do not change the rows."""
+        return self._merged(table, locations, partial(self._scan, table.schema))
+
+    def matching(self, table: Table, batch: DataFrame) -> DataFrame:
+        """The rows of a `hashed` table whose keys occur in `batch`, and perhaps some others."""
+        narrow, schema = key_filter(batch, *table.key), columns(table.schema, **{KEY_HASH: INT})
+        return self._merged(table, None, lambda at: narrow(self._scan(schema, at)).drop(KEY_HASH))
 
     def written_by(self, table: Table, *run_ids: str) -> DataFrame:
         """The rows that the given runs wrote to the table."""
-        return self._scan(table, [at for at in self._writes(table) if _run_id(at) in run_ids])
+        if table.is_log:
+            return self.read(table).where(F.col("run_id").isin(list(run_ids)))
+        runs = {name for name in self.manifest().runs.values() if _run_id(name) in run_ids}
+        writes = [write for write in self._attempts(table) if write.rpartition(".")[0] in runs]
+        return self._scan(table.schema, self.locate(table, writes))
 
     def obsolete(self, tables: Iterable[Table]) -> list[str]:
-        """The tables' writes that were replaced, or whose run stopped and has been overtaken.
+        """Old manifests, and writes that were replaced, merged, or stopped and overtaken.
 
         An uncommitted write that could still be committed may be a running job's, and is left out.
         """
-        found, in_use = [], []
+        manifest = self.manifest()
+        found, in_use = commits.outdated_folders(self.spark, self.root, manifest), []
         for table in tables:
-            in_use += self._current_writes(table) + self.locations(table)
-            if not table.is_log:
-                newest = max(map(_run_number, self._writes(table)), default=-1)
-                found += [at for at in self._attempts(table) if _run_number(at) <= newest]
+            current, folder = manifest.tables.get(table.name, {}), f"{self.root}/{table.name}"
+            in_use += [f"{folder}/{write}" for write in current] + self.locate(table, current)
+            newest = -1 if table.is_log else max(map(_run_number, current), default=-1)
+            found += [
+                f"{folder}/{write}"
+                for write in self._attempts(table)
+                if _run_number(write) <= newest or _is_finished(_run_id(write), manifest)
+            ]
         qualified = partial(files.qualified, self.spark)
         return sorted(set(map(qualified, found)) - set(map(qualified, in_use)))
 
-    def _committed(self) -> list[str]:
-        return files.list_names(self.spark, f"{self.root}/_runs")
-
     def _attempts(self, table: Table) -> list[str]:
-        folder = f"{self.root}/{table.name}"
-        return [f"{folder}/{name}" for name in files.list_names(self.spark, folder)]
-
-    def _writes(self, table: Table) -> list[str]:
-        committed = set(self._committed())
-        return [at for at in self._attempts(table) if ".".join(_name_parts(at)[:3]) in committed]
-
-    def _current_writes(self, table: Table) -> list[str]:
-        writes = self._writes(table)
-        fresh_starts = [at for at, write in enumerate(writes) if write.endswith((REPLACE, ADOPT))]
-        return writes[max(fresh_starts, default=0) :]
-
-    def _scan(self, table: Table, locations: list[str]) -> DataFrame:
-        if table.schema is None:
-            if not locations:
-                raise FileNotFoundError(f"{table.name} has not been written to {self.root} yet")
+        return files.list_names(self.spark, f"{self.root}/{table.name}")
+
+    def _merged(
+        self, table: Table, locations: list[str] | None, scan: Callable[[list[str]], DataFrame]
+    ) -> DataFrame:
+        locations = self.locations(table) if locations is None else locations
+        if table.schema is None and not locations:
+            raise FileNotFoundError(f"{table.name} has not been written to {self.root} yet")
+        upserts = [location for location in locations if location.endswith(f".{UPSERT}")]
+        rows = scan(sorted(set(locations) - set(upserts)))
+        if not upserts:
+            return rows
+        versions = scan(upserts).withColumn("_file", F.col("_metadata.file_path"))
+        newest = last_per_key(versions, table.key, ["_file"]).drop("_file")
+        untouched = rows.join(versions.select(*table.key), list(table.key), "left_anti")
+        return untouched.unionByName(newest).select(*rows.columns)
+
+    def _scan(self, schema: StructType | None, locations: list[str]) -> DataFrame:
+        if schema is None:
             return self.spark.read.parquet(*locations)
         if not locations:
-            return no_rows(self.spark, table.schema)
-        return self.spark.read.schema(table.schema).parquet(*locations)
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*locations)
 
 
 class Run:
     """One attempt at a run. It writes to a table once; what it returns is read from the files."""
 
-    def __init__(self, warehouse: Warehouse, name: str, background: ThreadPoolExecutor):
+    def __init__(self, warehouse: Warehouse, run_id: str, base: Manifest, pool: ThreadPoolExecutor):
         self.warehouse = warehouse
-        self.name = name
-        self.tables: list[Table] = []
-        self._background = background
+        self.id = run_id
+        self.base = base
+        self.name = f"{base.number:010d}.{uuid.uuid4().hex[:8]}.{run_id}"
+        self._writes: dict[str, tuple[Table, str]] = {}
+        self._merged: dict[str, list[str]] = {}
+        self._pool = pool
         self._records: list[Future] = []
 
-    def record(self, table: Table, rows: DataFrame) -> None:
-        """Append a small side output, such as a quarantine, while the run's main work goes on."""
-        append = inheritable_thread_target(self.warehouse.spark)(self.append)
-        self._records.append(self._background.submit(append, table, rows))
+    def record(self, table: Table, rows: DataFrame, mode: str = APPEND) -> None:
+        """Write a side output, such as a quarantine, while the run's main work goes on."""
+        write = inheritable_thread_target(self.warehouse.spark)(self.write)
+        self._records.append(self._pool.submit(write, table, rows, mode))
 
     def await_records(self) -> None:
         """Wait for the side outputs, and raise the error of any that failed."""
@@ -195,46 +248,93 @@ class Run:
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows; in a table with a key, their keys must be new."""
-        return self._write(table, rows, APPEND)
+        return self.write(table, rows, APPEND)
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows that take the place of those with the same key, without rewriting the rest."""
-        return self._write(table, rows, UPSERT)
+        return self.write(table, rows, UPSERT)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table."""
-        return self._write(table, rows, REPLACE)
+        return self.write(table, rows, REPLACE)
+
+    def merge(self, table: Table, latest: list[str] | None = None) -> DataFrame:
+        """Rewrite the table's `latest` writes, or all of them, as one in the table's order."""
+        current = list(self.base.tables.get(table.name, ()))
+        self._merged[table.name] = writes = latest or current
+        rows = table.clustered(self.warehouse.read(table, self.warehouse.locate(table, writes)))
+        hides_rows = writes != current and any(write.endswith(UPSERT) for write in writes)
+        return self.write(table, rows, REPLACE if not latest else UPSERT if hides_rows else APPEND)
 
     def adopt(self, table: Table, location: str) -> None:
         """Make existing Parquet files the whole table. They are neither copied nor ever changed."""
         spark = self.warehouse.spark
         if not files.exists(spark, location):
             raise FileNotFoundError(location)
+        if table.hashed:
+            raise ValueError(f"{table.name} has a file order of its own and cannot be adopted")
         files.create_text(spark, self.claim(table, ADOPT), files.qualified(spark, location))
 
     def claim(self, table: Table, mode: str) -> str:
         """Note that this run writes to the table, and return where that write goes."""
-        self.tables.append(table)
+        self._writes[table.name] = table, mode
         return f"{self.warehouse.root}/{table.name}/{self.name}.{mode}"
 
-    def _write(self, table: Table, rows: DataFrame, mode: str) -> DataFrame:
+    def write(self, table: Table, rows: DataFrame, mode: str) -> DataFrame:
+        """Write `rows` with the table's columns, in one of the modes above."""
+        if table.is_log and table.name not in self._merged:
+            rows = rows.withColumn("run_id", F.lit(self.id))
         if table.schema is not None:
-            typed = [f"CAST({f.name} AS {f.dataType.simpleString()})" for f in table.schema]
-            rows = rows.withColumn("run_id", F.lit(_run_id(self.name))).selectExpr(*typed)
-        bloom_filters = {f"parquet.bloom.filter.enabled#{name}": True for name in table.lookup_by}
+            typed = (f"CAST({f.name} AS {f.dataType.simpleString()})" for f in table.schema)
+            rows = rows.selectExpr(*typed)
+        stored = rows
+        if table.hashed:
+            stored = rows.withColumn(KEY_HASH, F.hash(*table.key)).sortWithinPartitions(KEY_HASH)
         location = self.claim(table, mode)
-        writer = rows.write.option("parquet.bloom.filter.adaptive.enabled", True)
-        writer.options(**bloom_filters).parquet(location, partitionBy=list(table.partition_by))
+        writer = stored.write.options(**table.file_options)
+        writer.parquet(location, partitionBy=list(table.partition_by))
         return self.warehouse.spark.read.schema(rows.schema).parquet(location)
 
-
-def _name_parts(location: str) -> list[str]:
-    return location.rpartition("/")[2].split(".")
-
-
-def _run_number(location: str) -> int:
-    return int(_name_parts(location)[0])
-
-
-def _run_id(location: str) -> str:
-    return _name_parts(location)[2]
+    def applied_to(self, now: Manifest) -> Manifest:
+        """The manifest that commits this run after `now`, unless a rival got in between."""
+        if _is_finished(self.id, now):
+            raise ConcurrentRunError(f"another attempt has finished run {self.id}")
+        tables = dict(now.tables)
+        for name, (table, mode) in self._writes.items():
+            current, merged = now.tables.get(name, {}), self._merged.get(name, ())
+            overtaken = not table.is_log and current != self.base.tables.get(name, {})
+            if overtaken or not current.keys() >= set(merged):
+                raise ConcurrentRunError(f"another run changed {name} during {self.id}")
+            gone = current if mode in (REPLACE, ADOPT) else merged
+            tables[name] = {write: merges for write, merges in current.items() if write not in gone}
+            tables[name][f"{self.name}.{mode}"] = max((current[w] + 1 for w in merged), default=0)
+            for summary in () if name in self._merged else table.summaries:
+                if summary.name not in self._writes:
+                    tables.pop(summary.name, None)
+        series = self.id.partition("+")[0]
+        runs = {other: name for other, name in now.runs.items() if other != series}
+        return Manifest(now.number + 1, runs | {series: self.name}, tables)
+
+
+def _full_generation(writes: dict[str, int]) -> list[str]:
+    """The latest writes up to some generation, if there are enough of that one to merge them."""
+    partial_writes = {w: merges for w, merges in writes.items() if w.endswith((APPEND, UPSERT))}
+    for generation in sorted(set(partial_writes.values())):
+        if list(partial_writes.values()).count(generation) >= MERGE_AFTER:
+            return [write for write, merges in partial_writes.items() if merges <= generation]
+    return []
+
+
+def _is_finished(run_id: str, manifest: Manifest) -> bool:
+    """Whether this run, or a later one of its series, has been committed."""
+    series, _, number = run_id.partition("+")
+    last = manifest.runs.get(series)
+    return last is not None and int(last.partition("+")[2] or 0) >= int(number or 0)
+
+
+def _run_number(name: str) -> int:
+    return int(name.split(".")[0])
+
+
+def _run_id(name: str) -> str:
+    return name.split(".")[2]

@@ -1,20 +1,30 @@
 """Streams that watch the crawl. Each keeps a table current and returns it.
 
-They aggregate in Spark's state store and upsert the rows that a micro-batch changed. There is no
-watermark, because a row counts however late it lands.
+A micro-batch is folded into the rows that it touches. There is no watermark, because a row counts
+however late it lands; a ledger of record ids tells copies, however far apart they arrive.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slabledger.functions.aggregates import count_each, total
+from slabledger.functions.aggregates import count_each, total, totals
 from slabledger.functions.searches import search_key
+from slabledger.jobs.loading import unseen
+from slabledger.operators.keys import last_per_key
 from slabledger.plans.deliveries import identified_hits
 from slabledger.plans.pages import newest_totals, parse_pages
 from slabledger.plans.searches import active_searches, with_stored_count
-from slabledger.sources import feeds, tables
-from slabledger.sources.warehouse import Run, Warehouse
-from slabledger.streaming.runner import keep_current, without_copies
+from slabledger.session import checkpointed
+from slabledger.sources import feeds, live_sales
+from slabledger.sources.tables import (
+    FETCH_HEALTH,
+    ITEM_SIGHTINGS,
+    SEARCH_PROGRESS,
+    SIGHTED_HITS,
+    WATCHED_FETCHES,
+)
+from slabledger.sources.warehouse import Run, Table, Warehouse
+from slabledger.streaming.runner import keep_current
 
 
 def watch_items(
@@ -25,24 +35,40 @@ def watch_items(
     every: str | None = None,
 ) -> DataFrame:
     """Keep, per item, when and how often it was delivered, its first search and its last price."""
+    warehouse = Warehouse(spark, output)
     landing = feeds.FETCHED_HITS.stream(spark, hits, files_per_batch)
-    deliveries = identified_hits(landing, "price").select(
+    keep_current(landing, warehouse, _add_sightings, [ITEM_SIGHTINGS, SIGHTED_HITS], every)
+    return warehouse.read(ITEM_SIGHTINGS).drop("first_hit_id", "last_hit_id")
+
+
+def _add_sightings(run: Run, hits: DataFrame) -> None:
+    deliveries = identified_hits(hits, "price").select(
         "hit_id", "item_id", "fetched_at", "price", search_key(F.col("query_text")).alias("search")
     )
+    new = _first_seen_now(run, deliveries, SIGHTED_HITS).selectExpr(
+        "item_id",
+        "1L AS sightings",
+        "fetched_at AS first_seen",
+        "fetched_at AS last_seen",
+        "search AS first_search",
+        "price AS last_price",
+        "hit_id AS first_hit_id",
+        "hit_id AS last_hit_id",
+    )
     items = (
-        without_copies(deliveries, "hit_id")
+        _with_held_rows(run, new, ITEM_SIGHTINGS)
         .groupBy("item_id")
         .agg(
-            F.count("*").alias("sightings"),
-            F.min("fetched_at").alias("first_seen"),
-            F.max("fetched_at").alias("last_seen"),
-            F.min_by("search", "hit_id").alias("first_search"),
-            F.max_by("price", "hit_id").alias("last_price"),
+            F.sum("sightings").alias("sightings"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            F.min_by("first_search", "first_hit_id").alias("first_search"),
+            F.max_by("last_price", "last_hit_id").alias("last_price"),
+            F.min("first_hit_id").alias("first_hit_id"),
+            F.max("last_hit_id").alias("last_hit_id"),
         )
     )
-    warehouse = Warehouse(spark, output)
-    keep_current(items, tables.ITEM_SIGHTINGS, warehouse, every)
-    return warehouse.read(tables.ITEM_SIGHTINGS)
+    run.upsert(ITEM_SIGHTINGS, items)
 
 
 def watch_fetches(
@@ -53,6 +79,13 @@ def watch_fetches(
     every: str | None = None,
 ) -> DataFrame:
     """Keep, per ten minutes of the crawl, how its requests ended and how many hits they brought."""
+    warehouse = Warehouse(spark, output)
+    landing = feeds.SEARCH_PAGES.stream(spark, pages, files_per_batch)
+    keep_current(landing, warehouse, _add_fetches, [FETCH_HEALTH, WATCHED_FETCHES], every)
+    return warehouse.read(FETCH_HEALTH)
+
+
+def _add_fetches(run: Run, pages: DataFrame) -> None:
     status = F.col("http_status")
     result = (
         F.when(F.col("readable"), "readable")
@@ -60,23 +93,20 @@ def watch_fetches(
         .when(status.isNull(), "no_answer")
         .otherwise("other_failures")
     )
-    landing = feeds.SEARCH_PAGES.stream(spark, pages, files_per_batch)
-    fetches = parse_pages(landing).select(
+    fetches = parse_pages(pages).select(
         "fetch_id", "fetched_at", "hit_count", result.alias("result")
     )
-    windows = (
-        without_copies(fetches, "fetch_id")
-        .groupBy(F.window("fetched_at", "10 minutes"))
+    new = checkpointed(
+        _first_seen_now(run, fetches, WATCHED_FETCHES)
+        .groupBy(F.window("fetched_at", "10 minutes")["start"].alias("window_start"))
         .agg(
             F.count("*").alias("responses"),
             *count_each("result", ["readable", "throttled", "no_answer", "other_failures"]),
             total("hit_count").alias("hit_count"),
         )
-        .withColumn("window_start", F.col("window.start"))
     )
-    warehouse = Warehouse(spark, output)
-    keep_current(windows, tables.FETCH_HEALTH, warehouse, every)
-    return warehouse.read(tables.FETCH_HEALTH)
+    windows = _with_held_rows(run, new, FETCH_HEALTH).groupBy("window_start")
+    run.upsert(FETCH_HEALTH, windows.agg(*totals(new.columns[1:])))
 
 
 def watch_backlog(
@@ -89,16 +119,30 @@ def watch_backlog(
 ) -> DataFrame:
     """Keep each search's newest daily total beside its stored count; return the searches behind."""
     warehouse = Warehouse(spark, output)
+    live_sales.take_over(warehouse)
+    recency = ["run_date", "fetch_id"]
 
-    def compare(run: Run, totals: DataFrame) -> None:
+    def compare(run: Run, batch: DataFrame) -> None:
+        new = checkpointed(newest_totals(batch, ["query_seq"], recency))
+        newest = last_per_key(_with_held_rows(run, new, SEARCH_PROGRESS), ["query_seq"], recency)
         searches = active_searches(feeds.SEARCH_LIST.read(spark, search_list))
-        # The list goes first: a stateful batch's own session has adaptive execution turned off.
-        answered = searches.join(totals, "query_seq")
-        counted = with_stored_count(answered, warehouse.read(tables.SALES))
+        answered = newest.join(searches, "query_seq")
+        counted = with_stored_count(answered, live_sales.search_counts(warehouse))
         missing = F.col("source_total") - F.col("stored_count")
-        run.upsert(tables.SEARCH_PROGRESS, counted.withColumn("missing", missing))
+        run.upsert(SEARCH_PROGRESS, counted.withColumn("missing", missing))
 
     landing = feeds.DAILY_PAGES.stream(spark, pages, files_per_batch)
-    newest = newest_totals(landing, ["query_seq"], ["run_date", "fetch_id"])
-    keep_current(newest, tables.SEARCH_PROGRESS, warehouse, every, compare)
-    return warehouse.read(tables.SEARCH_PROGRESS).where(F.col("missing") > 0)
+    keep_current(landing, warehouse, compare, [SEARCH_PROGRESS], every)
+    return warehouse.read(SEARCH_PROGRESS).where(F.col("missing") > 0).drop("fetch_id")
+
+
+def _first_seen_now(run: Run, rows: DataFrame, ledger: Table) -> DataFrame:
+    """One row for each record id that is not in the ledger yet, and is entered by this run."""
+    new = checkpointed(unseen(run.warehouse, checkpointed(rows), ledger))
+    run.record(ledger, new)
+    return new
+
+
+def _with_held_rows(run: Run, new: DataFrame, table: Table) -> DataFrame:
+    """The `new` rows, and those that the table has for their keys, with perhaps a few others."""
+    return new.union(run.warehouse.matching(table, new).select(*new.columns))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slabledger.operators.keys import narrowed_to
 from slabledger.plans import lookups
 from slabledger.session import checkpointed
 from slabledger.sources import feeds, tables
@@ -21,7 +20,8 @@ def stream_population(
     """Let each newer readable lookup replace all grades of its card; return the current grades."""
     warehouse = Warehouse(spark, output)
     landing = feeds.POPULATION_RESPONSES.stream(spark, responses, files_per_batch)
-    keep_current(landing, tables.LIVE_POPULATION, warehouse, every, _upsert_cards)
+    written = [tables.LIVE_POPULATION, tables.POPULATION_QUARANTINE]
+    keep_current(landing, warehouse, _upsert_cards, written, every)
     grades = warehouse.read(tables.LIVE_POPULATION).select("*", F.inline("grades"))
     return grades.select(
         "requested_id", "grading_company", "grade_key", "response_id", "grade_count"
@@ -30,10 +30,10 @@ def stream_population(
 
 def _upsert_cards(run: Run, responses: DataFrame) -> None:
     run.record(tables.POPULATION_QUARANTINE, lookups.response_problems(responses))
-    table = run.warehouse.read(tables.LIVE_POPULATION)
-    held = narrowed_to(table, responses, "requested_id").select(
+    latest = checkpointed(lookups.latest_responses(responses))
+    held = run.warehouse.matching(tables.LIVE_POPULATION, latest).select(
         "requested_id", F.col("response_id").alias("held_id")
     )
     is_newer = F.col("held_id").isNull() | (F.col("response_id") > F.col("held_id"))
-    newer = lookups.latest_responses(responses).join(held, "requested_id", "left").where(is_newer)
+    newer = latest.join(held, "requested_id", "left").where(is_newer)
     run.upsert(tables.LIVE_POPULATION, lookups.grades_per_card(checkpointed(newer)))

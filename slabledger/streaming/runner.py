@@ -2,20 +2,16 @@
 
 Spark may hand a micro-batch over again after a stop. Each batch is committed as a warehouse run
 named after the stream and the batch, so one that comes again is recognised and skipped.
+
+No stream keeps state in Spark. What it has to remember lies in warehouse tables, which are
+committed with each batch, and of which a batch reads only the rows for its own keys.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from slabledger.jobs.maintenance import compact
-from slabledger.session import checkpointed
-from slabledger.sources.warehouse import Run, Table, Warehouse
-
-# A table that a stream upserts is rewritten once it consists of more writes than this.
-COMPACT_AFTER = 100
+from slabledger.sources.warehouse import Run, Table, Warehouse, series_run_id
 
 
 def run_stream(
@@ -23,23 +19,25 @@ def run_stream(
     name: str,
     warehouse: Warehouse,
     handle_batch: Callable[[DataFrame, str], object],
+    written: Iterable[Table],
     every: str | None = None,
 ) -> None:
     """Call `handle_batch(rows, run_id)` for each micro-batch, saving progress in the warehouse.
 
-    By default this processes what has landed and returns. With `every`, such as '5 minutes', it
-    keeps looking for new files until it is stopped.
+    The small writes to the `written` tables are merged as they pile up. By default this processes
+    what has landed and returns. With `every`, such as '5 minutes', it keeps looking for new files
+    until it is stopped.
     """
 
     def named_batch(rows: DataFrame, batch_id: int) -> None:
         # The query id lives and dies with the saved progress, within which batch ids are unique.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle_batch(rows, f"{name}-{query_id[:8]}-{batch_id}")
+        handle_batch(rows, series_run_id(f"{name}-{query_id[:8]}", batch_id))
+        warehouse.merge_small_writes(written)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{warehouse.root}/_progress/{name}")
+        stream.writeStream.option("checkpointLocation", f"{warehouse.root}/_progress/{name}")
         .foreachBatch(named_batch)
         .trigger(**trigger)
         .start()
@@ -52,35 +50,14 @@ def run_stream(
 
 def keep_current(
     stream: DataFrame,
-    table: Table,
     warehouse: Warehouse,
+    work: Callable[[Run, DataFrame], object],
+    written: list[Table],
     every: str | None = None,
-    work: Callable[[Run, DataFrame], object] | None = None,
 ) -> None:
-    """Upsert every micro-batch into `table`, as it is or through `work`, and keep that compact."""
-
-    def upsert(run: Run, rows: DataFrame) -> None:
-        run.upsert(table, rows)
+    """Commit `work(run, rows)` for each micro-batch. The first `written` table names the stream."""
 
     def handle_batch(rows: DataFrame, run_id: str) -> None:
-        # State is saved as a batch is computed, so even a skipped one is computed, and just once.
-        warehouse.run_once(run_id, work or upsert, checkpointed(rows))
-        if len(warehouse.locations(table)) > COMPACT_AFTER:
-            compact(warehouse, table)
-
-    run_stream(stream, table.name, warehouse, handle_batch, every)
-
-
-def without_copies(stream: DataFrame, record_id: str) -> DataFrame:
-    """Pass each record id once, however far apart its copies arrive.
-
-    Streaming deduplication shuffles every row to its key's state. Copies within one Arrow batch
-    are dropped first, so that a flood of them does not all reach one task.
-    """
-
-    def first_in_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[record_id], return_index=True)[1])
+        warehouse.run_once(run_id, work, rows)
 
-    identified = stream.dropna(subset=[record_id])
-    return identified.mapInArrow(first_in_each, stream.schema).dropDuplicates([record_id])
+    run_stream(stream, written[0].name, warehouse, handle_batch, written, every)

@@ -1,6 +1,6 @@
 """Streams into the sales table. Each returns the counters of all loads so far.
 
-Items stay unique through the table itself and not through streaming state, which would have to
+Items stay unique through the item index and not through streaming state, which would have to
 hold every item id a second time. The search list is read anew for every micro-batch.
 """
 
@@ -11,7 +11,7 @@ from slabledger.functions.aggregates import totals
 from slabledger.jobs import crawl_loads, loading
 from slabledger.plans.inserts import COUNTERS
 from slabledger.plans.pages import daily_crawl, full_crawl
-from slabledger.sources import feeds, tables
+from slabledger.sources import feeds, live_sales, tables
 from slabledger.sources.warehouse import Warehouse
 from slabledger.streaming.runner import run_stream
 
@@ -32,7 +32,7 @@ def stream_pages(
         warehouse.run_once(run_id, loading.load_pages, full_crawl(batch), searches)
 
     landing = feeds.SEARCH_PAGES.stream(spark, pages, files_per_batch)
-    run_stream(landing, "pages", warehouse, load, every)
+    run_stream(landing, "pages", warehouse, load, loading.GROWING_TABLES, every)
     return running_counters(warehouse, "pages")
 
 
@@ -50,7 +50,7 @@ def stream_hits(
         warehouse.run_once(run_id, loading.load_hits, batch)
 
     landing = feeds.FETCHED_HITS.stream(spark, hits, files_per_batch)
-    run_stream(landing, "hits", warehouse, load, every)
+    run_stream(landing, "hits", warehouse, load, loading.GROWING_TABLES, every)
     return running_counters(warehouse, "hits")
 
 
@@ -64,7 +64,7 @@ def stream_daily_runs(
 ) -> DataFrame:
     """Do the daily update for the runs that have landed since the last time, reading no others.
 
-    A run must land whole. For that reason a micro-batch takes all new files, without a limit.
+    The stop rules need a run whole, so a micro-batch takes all new files, without a limit.
     """
     warehouse = Warehouse(spark, output)
 
@@ -72,13 +72,14 @@ def stream_daily_runs(
         searches = feeds.SEARCH_LIST.read(spark, search_list)
         crawl_loads.load_daily_runs(warehouse, daily_crawl(batch), searches, stop_at_own_items)
 
-    run_stream(feeds.DAILY_PAGES.stream(spark, pages), "daily", warehouse, load, every)
+    landing = feeds.DAILY_PAGES.stream(spark, pages)
+    run_stream(landing, "daily", warehouse, load, loading.GROWING_TABLES, every)
     return warehouse.read(tables.CRAWL_COUNTERS).where("run_date IS NOT NULL AND batch_no IS NULL")
 
 
 def running_counters(warehouse: Warehouse, stream_name: str) -> DataFrame:
     """One row: the summed counters of a stream's micro-batches, and the size of the sales table."""
-    table_rows = warehouse.read(tables.SALES).agg(F.count("*")).scalar()
+    table_rows = live_sales.table_rows(warehouse).scalar()
     return (
         warehouse.read(tables.INSERT_COUNTERS)
         .where(F.col("run_id").startswith(f"{stream_name}-"))

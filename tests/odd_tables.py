@@ -22,6 +22,7 @@ SCHEMAS = {
     "search_pages": schemas.SEARCH_PAGES,
     "daily_pages": schemas.DAILY_PAGES,
     "fetched_hits": schemas.FETCHED_HITS,
+    "written_dates": schemas.WRITTEN_DATES,
     "population_responses": schemas.POPULATION_RESPONSES,
     "stored_sales": schemas.SALE,
     "sale_documents": schemas.DOCUMENTS,

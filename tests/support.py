@@ -11,6 +11,7 @@ from urllib.parse import parse_qs, unquote, urlsplit
 
 import duckdb
 import pytest
+from py4j.java_gateway import JavaObject
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,6 +80,19 @@ def executed_plan(frame: DataFrame) -> str:
     return printed.getvalue().partition("== Initial Plan ==")[0]
 
 
+def executed_nodes(frame: DataFrame) -> Iterator[JavaObject]:
+    """The nodes of that plan, with their metrics."""
+    frame.collect()
+    nodes = [frame._jdf.queryExecution().executedPlan()]
+    while nodes:
+        yield (node := nodes.pop())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += map(node.children().apply, range(node.children().size()))
+
+
 class Stopped(Exception):
     """Stands for the loss of the whole application."""
 

@@ -48,6 +48,15 @@ def test_a_restamped_document_keeps_its_key(spark, warehouse, tmp_path):
     assert outcomes == [(1, "12.0", "inserted"), (1, "12.0", "duplicate")]
 
 
+def test_keys_differ_by_their_spelling_and_restamping_keeps_it(spark, warehouse, tmp_path):
+    keys = ["1.50", "1.5", "[1.0]", "[1]", '{"b":1,"a":"2"}', '{"a":"2","b":1}']
+    texts = [f'{{"Tier": 0, "itemId": {key}}}' for key in keys]
+    hits = land(tmp_path / "hits", *map(delivery, range(len(keys)), texts))
+    for outcome in ("inserted", "duplicate"):
+        outcomes = rows_of(jobs.load_documents(spark, hits, warehouse.root))
+        assert outcomes == [(hit_id, key, outcome) for hit_id, key in enumerate(keys)]
+
+
 def test_migration_quarantines_and_adds_nothing_twice(spark, warehouse, tmp_path):
     hits = [delivery(n, {"itemId": key, "bids": n}) for n, key in enumerate([12, "12", ""])]
     jobs.load_documents(spark, land(tmp_path / "hits", *hits), warehouse.root)
@@ -72,8 +81,8 @@ def test_an_export_extends_the_one_before(spark, warehouse, tmp_path):
     title = ' a, "b"\r\né '
     first = land(tmp_path / "first", delivery(1, {"itemId": "a", "title": title, "notes": None}))
     second = land(tmp_path / "second", delivery(2, {"itemId": "b", "price": 40.0, "Tier": "stale"}))
-    jobs.export_hits(spark, first, warehouse.root)
-    jobs.export_hits(spark, second, warehouse.root)
+    for hits in (first, second, first):
+        jobs.export_hits(spark, hits, warehouse.root)
     assert exported_lines(warehouse) == [
         STAMPS | {"Tier": "1", "itemId": "a", "title": title, "notes": "", "price": ""},
         STAMPS | {"Tier": "1", "itemId": "b", "title": "", "notes": "", "price": "40.0"},

@@ -24,23 +24,37 @@ def quoted(cases: dict) -> dict:
     return {json.dumps(text): value for text, value in cases.items()}
 
 
+def with_spelling(spark, function, texts) -> dict:
+    """What a function makes of each JSON value when it also gets the value as written."""
+
+    def applied(text):
+        return function(F.parse_json(text), json_values.written_at(text, "$"))
+
+    return apply_to_texts(spark, applied, texts)
+
+
 def test_text_tells_absent_from_null_and_writes_other_kinds_as_json(spark):
     cases = {None: "", "null": None, '" a "': " a ", '"null"': "null", "57": "57", "40.0": "40.0"}
     cases |= {"true": "true", "[1, 2]": "[1,2]", "12345678901234567890": "12345678901234567890"}
-    assert apply_to_json(spark, json_values.as_text_or_empty, cases) == cases
+    as_written = ['{"b":1,"a":40.0}', '[40.0,"\\"1.50",null]', "1.50", "-1E+2", "9" * 25 + ".0"]
+    cases |= {text: text for text in as_written}
+    assert with_spelling(spark, json_values.as_text_or_empty, cases) == cases
 
 
 def test_identifier_is_a_filled_string_or_a_non_zero_integer(spark):
     cases = {'"a"': "a", '" "': " ", '"0"': "0", "12": "12", "-3": "-3", "9" * 25: "9" * 25}
     cases |= dict.fromkeys([None, "null", '""', "0", "12.0", "1e2", "true", "[1]", '{"a":1}'])
-    assert apply_to_json(spark, json_values.as_identifier, cases) == cases
+    cases |= {"7" * 39: "7" * 39, "1234567890123456789.0": None, "9" * 25 + ".0": None}
+    assert with_spelling(spark, json_values.as_identifier, cases) == cases
 
 
 def test_numbers_round_half_away_from_zero(spark):
     cases = {"12.345": "12.35", "-0.005": "-0.01", '"1e3"': "1000", '" +.5 "': "0.5", "true": "1"}
     cases = {text: Decimal(value) for text, value in cases.items()}
     cases |= dict.fromkeys([None, "null", "99999999.995", "1e400", "[3]"])
-    cases |= quoted(dict.fromkeys(["", "$12.5", "1,200", "8d", "NaN", "true", "1e-999999999"]))
+    cases |= quoted(dict.fromkeys(["", "$12.5", "1,200", "8d", "NaN", "true", "1e999999999"]))
+    cases |= quoted(dict.fromkeys(["0e50", "1e-10000", "1e-999999999", "1e-" + "9" * 30], 0))
+    cases |= quoted({"1" + "0" * 20_000 + "e-20000": 1, "0." + "0" * 20_000 + "25e20001": 2.5})
     assert apply_to_json(spark, json_values.as_number, cases) == cases
 
 

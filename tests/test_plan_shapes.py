@@ -6,13 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from slabledger.jobs.maintenance import find_sales, lay_out_sales
-from slabledger.plans import inserts, pages
+from slabledger.plans import deliveries, inserts, pages
 from slabledger.plans.searches import active_searches
 from slabledger.queries import crawls, hits, market, sales
 from slabledger.session import checkpointed, overridden
 from slabledger.sources import feeds, tables
 from slabledger.sources.dataset import Dataset
-from tests.support import executed_plan, rows_of
+from tests.support import executed_nodes, executed_plan, rows_of
 
 
 @pytest.fixture
@@ -48,13 +48,35 @@ def test_scans_are_pruned_and_filtered(spark, odd_folder):
     assert re.search(r"parquet \[price#\d+,condition_numeric#\d+,grading_company#\d+\]", plan)
 
 
-def test_page_bodies_are_shuffled_once_and_never_broadcast(spark, odd_folder):
-    data = Dataset(spark, odd_folder)
-    landed = pages.full_crawl(data.read(feeds.SEARCH_PAGES))
-    searches = active_searches(data.read(feeds.SEARCH_LIST))
-    offers = pages.all_offers(pages.index_pages(landed), searches)
-    plan = executed_plan(pages.sales_on_pages(landed, checkpointed(inserts.first_offers(offers))))
-    assert plan.count("Exchange hashpartitioning") == 2 and "Broadcast" not in plan
+def shuffles_of(frame) -> list[list[int]]:
+    """The rows and the bytes that went into each shuffle. No JSON may be broadcast instead."""
+    nodes = list(executed_nodes(frame))
+    for node in nodes:
+        if node.nodeName() == "BroadcastExchange":
+            assert not {"body", "hit"} & set(node.schema().names())
+    metrics = [node.metrics() for node in nodes if node.nodeName() == "Exchange"]
+    return [[m.apply(n).value() for n in ("shuffleRecordsWritten", "dataSize")] for m in metrics]
+
+
+@pytest.mark.parametrize("feed", [feeds.SEARCH_PAGES, feeds.FETCHED_HITS], ids=lambda f: f.name)
+def test_one_new_item_in_a_hundred_shuffles_only_its_hits(spark, sample_folder, feed):
+    data = Dataset(spark, sample_folder)
+    landed, typed_sales = data.read(feed), deliveries.sales_in_hits
+    if feed is feeds.SEARCH_PAGES:
+        landed, typed_sales = pages.full_crawl(landed), pages.sales_on_pages
+        searches = active_searches(data.read(feeds.SEARCH_LIST))
+        offers = pages.all_offers(pages.index_pages(landed), searches)
+    else:
+        offers = deliveries.offers_in_hits(landed)
+    wanted = checkpointed(inserts.first_offers(offers).where("pmod(hash(item_id), 100) = 0"))
+    rows, sizes = zip(*shuffles_of(typed_sales(landed, wanted)), strict=True)
+    assert 0 < max(rows) <= 1.2 * wanted.count()
+    assert sum(sizes) < 0.015 * landed.agg(F.sum(F.length(feed.payload))).first()[0]
+
+
+def test_flattening_shuffles_pages_and_not_hits(spark, odd_folder, no_broadcasts):
+    landed = Dataset(spark, odd_folder).read(feeds.SEARCH_PAGES)
+    assert max(shuffles_of(crawls.page_hits_flatten(spark, odd_folder)))[0] <= landed.count()
 
 
 def test_finding_sales_filters_in_the_scan(spark, odd_folder):

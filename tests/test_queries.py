@@ -73,6 +73,8 @@ EXPECTED = {
     sales.sales_daily_update: sales_sql.DAILY_ROWS,
     sales.daily_run_summary: sales_sql.DAILY_COUNTERS,
     sales.sales_insert_ignore: sales_sql.MERGED_SALES,
+    sales.sales_live_lookups: sales_sql.LOOKUPS_PER_LOAD,
+    sales.withdrawn_sales_sweep: sales_sql.WITHDRAWN_SALES,
     sales.sales_upsert_corrections: sales_sql.CORRECTED_SALES,
     sales.sales_rebuild_from_archive: sales_sql.REBUILT_SALES,
     sales.sales_table_layout: sales_sql.MONTH_TOTALS,

@@ -4,16 +4,19 @@ import random
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import takewhile
+from pathlib import Path
 from unittest import mock
 
 import pytest
 
 from slabledger.jobs import sales as jobs
 from slabledger.jobs.loading import UnbalancedLoadError
+from slabledger.jobs.searches import plan_daily_requests
 from slabledger.plans.hits import TEXT_FIELDS
 from slabledger.plans.inserts import COUNTERS
 from slabledger.plans.pages import sales_on_pages
 from slabledger.sources.tables import CRAWL_COUNTERS, HIT_QUARANTINE, PAGE_QUARANTINE, SALES
+from slabledger.sources.warehouse import Warehouse
 from tests.landing import delivery, items, land, page, search
 from tests.support import rows_of, stopping
 
@@ -138,6 +141,62 @@ def test_daily_pages_may_land_in_dated_folders(spark, warehouse, searches, tmp_p
     assert rows_of(faulty, "run_id", "reason") == [("daily-2025-03-04", "damaged_line")]
 
 
+def test_a_crawl_that_broke_off_is_asked_for_until_its_page_is_loaded(
+    spark, warehouse, searches, tmp_path
+):
+    def requests():
+        planned = plan_daily_requests(spark, searches, pages, warehouse.root)
+        return rows_of(planned, "query_seq", "page_no")
+
+    day, listed = {"run_date": "2025-03-04"}, items("a", 60)
+    pages = land(
+        tmp_path / "pages",
+        page(1, 1, listed[:50], total=60, **day),
+        page(2, 1, [], page_no=1, http_status=500, **day),
+        page(3, 21, [], http_status=500, **day),
+    )
+    assert requests() == [(1, 1), (21, 0)]
+    jobs.daily_update(spark, searches, pages, warehouse.root)
+    assert requests() == [(1, 1), (21, 0)]
+
+    next_day = {"run_date": "2025-03-05"}
+    newer = page(4, 1, [*items("b", 15), *listed[:35]], total=75, **next_day)
+    land(tmp_path / "pages", newer, page(5, 21, [], total=0, **next_day))
+    jobs.daily_update(spark, searches, pages, warehouse.root)
+    assert requests() == [(1, 1)]
+
+    land(tmp_path / "pages", page(6, 1, listed[50:], total=60, page_no=1, **day))
+    jobs.daily_update(spark, searches, pages, warehouse.root)
+    assert item_ids(warehouse) == [*listed, *items("b", 15)] and requests() == []
+
+
+def test_a_rerun_opens_no_old_file_and_copies_add_nothing(spark, warehouse, searches, tmp_path):
+    stopped = page(2, 1, ["a", "behind the stop"], run_date="2025-03-05")
+    pages = land(tmp_path / "my pages", page(1, 1, ["a"], run_date="2025-03-04"), stopped)
+    Path(pages, "000.json").rename(first := Path(pages, "part [0] 100%.json"))
+    jobs.daily_update(spark, searches, pages, warehouse.root)
+
+    # Were the first file read again, this made-up damage would end up in quarantine.
+    first.write_text("x" * first.stat().st_size)
+    land(Path(pages), stopped, "late damage")
+    for _ in range(2):
+        jobs.daily_update(spark, searches, pages, warehouse.root)
+    assert item_ids(warehouse) == ["a"]
+    assert rows_of(warehouse.read(PAGE_QUARANTINE), "raw") == [("late damage",)]
+
+
+def test_pages_keep_their_spelling_and_repeated_fields_in_any_session(spark, searches, tmp_path):
+    stock = spark.newSession()
+    hit = f'{{"itemId": {"7" * 39}, "notes": 0, "notes": 1, "title": {{"b": 1, "a": [40.0, "1"]}}}}'
+    body = f'{{"totalHits": 9, "hits": ["text", {hit}]}}'
+    forged = '{"totalHits": 9, "hits": [{"itemId": "x"}]},"end of the framed text"'
+    pages = land(tmp_path / "pages", page(1, 1, [], body=body), page(2, 21, [], body=forged))
+    warehouse = Warehouse(stock, str(tmp_path / "warehouse"))
+    jobs.full_load(stock, searches, pages, warehouse.root)
+    loaded = rows_of(warehouse.read(SALES), "item_id", "notes", "title")
+    assert loaded == [("7" * 39, "1", '{"b":1,"a":[40.0,"1"]}')]
+
+
 @pytest.mark.parametrize("own_only", [False, True])
 def test_a_backlog_of_runs_equals_doing_them_one_by_one(spark, warehouse, tmp_path, own_only):
     draw = random.Random(0)

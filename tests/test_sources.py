@@ -1,4 +1,6 @@
 import json
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 from unittest import mock
@@ -9,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 from slabledger import schemas
 from slabledger.jobs.maintenance import compact
 from slabledger.session import CHECKPOINT_SETTING, checkpointed, shared_folder
-from slabledger.sources import feeds, flat_files
+from slabledger.sources import feeds, files, flat_files
 from slabledger.sources.warehouse import ConcurrentRunError, Run, Table
 from tests.landing import land, page, search
 from tests.support import rows_of, stopping
@@ -70,12 +72,49 @@ def test_a_run_that_was_overtaken_is_not_committed(warehouse, scores):
 
 
 def test_work_prepared_on_an_older_table_is_not_committed(warehouse, scores):
-    prepared_on = warehouse.finished_runs()
+    prepared_on = warehouse.manifest()
     warehouse.run_once("other", Run.append, SCORES, scores(a=2))
     with pytest.raises(ConcurrentRunError), warehouse.run("late", prepared_on) as late:
         late.append(SCORES, scores(a=1))
 
 
+@pytest.mark.parametrize(
+    ("run_ids", "table", "commits"),
+    [(("same", "same"), LOG, 1), (("one", "other"), SCORES, 1), (("one", "other"), LOG, 2)],
+)
+def test_rivals_that_are_held_at_the_manifest(warehouse, scores, run_ids, table, commits):
+    create_text, both_ready = files.create_text, threading.Barrier(2, timeout=120)
+
+    def together(spark, location, text):
+        if location.endswith("1.json"):
+            both_ready.wait()
+        create_text(spark, location, text)
+
+    with mock.patch.object(files, "create_text", together), ThreadPoolExecutor(2) as pool:
+        runs = [pool.submit(warehouse.run_once, i, Run.append, table, scores(a=1)) for i in run_ids]
+    errors = [type(run.exception()) for run in runs if run.exception()]
+    assert errors == [ConcurrentRunError] * (2 - commits)
+    assert warehouse.read(table).count() == commits
+
+
+def test_merging_the_latest_writes_changes_no_row(warehouse, scores, monkeypatch):
+    monkeypatch.setattr("slabledger.sources.warehouse.MERGE_AFTER", 2)
+    steps = [
+        (Run.replace, {"a": 1, "b": 1}),
+        (Run.upsert, {"a": 2}),
+        (Run.append, {"c": 3}),
+        (Run.upsert, {"c": 4}),
+        (Run.append, {"d": 5}),
+    ]
+    expected = {}
+    for number, (write, values) in enumerate(steps):
+        warehouse.run_once(f"step-{number}", write, SCORES, scores(**values))
+        warehouse.merge_small_writes([SCORES])
+        expected |= values
+        assert rows_of(warehouse.read(SCORES)) == list(expected.items())
+    assert len(warehouse.locations(SCORES)) == 2
+
+
 def test_runs_that_share_only_logs_may_overlap(warehouse, scores):
     with warehouse.run("slow") as slow:
         slow.append(SCORES, scores(a=1))
@@ -160,6 +199,14 @@ def test_a_flat_file_of_one_column_keeps_its_empty_lines(spark, tmp_path):
     assert rows_of(flat_files.column_fill(spark, str(tmp_path / "one"))) == [("a", 2, 4)]
 
 
+def test_a_flat_file_may_be_wider_than_any_spreadsheet(spark, tmp_path):
+    wide = {f"f{number:05d}": number for number in range(20_500)}
+    records = spark.createDataFrame([(json.dumps(wide),), ('{"f00000": 1}',)], "record string")
+    flat_files.write_records(records.coalesce(1), str(tmp_path / "wide"))
+    fill = rows_of(flat_files.column_fill(spark, str(tmp_path / "wide")))
+    assert fill == [(name, 1 + (name == "f00000"), 2) for name in wide]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock()
     cluster.sparkContext.master = "yarn"

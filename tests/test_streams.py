@@ -8,7 +8,7 @@ import pytest
 from slabledger.jobs.sales import insert_hits
 from slabledger.plans.inserts import COUNTERS
 from slabledger.sources import tables
-from slabledger.streaming import monitoring, population, runner, sales
+from slabledger.streaming import monitoring, population, sales
 from tests.landing import delivery, land, lookup, page, search
 from tests.support import rows_of, stopping
 
@@ -78,7 +78,7 @@ def test_sightings_ignore_copies_and_arrival_order(spark, warehouse, tmp_path, c
 
 
 def test_fetch_health_counts_late_rows_and_is_compacted(spark, warehouse, tmp_path, monkeypatch):
-    monkeypatch.setattr(runner, "COMPACT_AFTER", 1)
+    monkeypatch.setattr("slabledger.sources.warehouse.MERGE_AFTER", 2)
     first = page(1, 1, ["a", "b"], fetched_at="2025-03-03T01:09:59.999999")
     a_month_on = page(2, 1, [], fetched_at="2025-04-03T01:10:00", body="[")
     pages = land(tmp_path / "pages", first, a_month_on)
@@ -91,6 +91,23 @@ def test_fetch_health_counts_late_rows_and_is_compacted(spark, warehouse, tmp_pa
         (datetime(2025, 4, 3, 1, 10), 1, 0, 0, 0, 1, 0),
     ]
     assert len(warehouse.locations(tables.FETCH_HEALTH)) == 1
+    assert not list(Path(warehouse.root).glob("_progress/*/state/*/*"))
+
+
+def test_folders_and_manifests_stay_few_over_many_batches(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("slabledger.sources.warehouse.MERGE_AFTER", 2)
+    monkeypatch.setattr("slabledger.sources.commits.PER_FOLDER", 5)
+    for number in range(6):
+        hits = land(tmp_path / "hits", *(delivery(n, {"itemId": n + 1}) for n in {0, number}))
+    counters = sales.stream_hits(spark, hits, warehouse.root, files_per_batch=1)
+
+    assert rows_of(counters) == [(11, 6, 5, 0, 6)]
+    manifest = warehouse.manifest()
+    assert list(manifest.tables[tables.SALES.name].values()) == [2, 1]
+    assert len(manifest.runs) == 2 and max(map(len, manifest.tables.values())) == 3
+    obsolete = {Path(location).parts[-2:] for location in warehouse.obsolete(tables.ALL)}
+    needed = {folder.parts[-2:] for folder in Path(warehouse.root).glob("*/[0-9]*")} - obsolete
+    assert len(needed) == 1 + sum(map(len, manifest.tables.values()))
 
 
 def test_a_lower_total_clears_the_backlog(spark, warehouse, searches, tmp_path):
