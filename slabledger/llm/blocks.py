@@ -142,6 +142,13 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_start)
 
 
+def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and how often each occurs."""
+    keys = np.sort(keys)
+    starts = run_starts(keys)
+    return keys[starts], np.diff(starts, append=len(keys))
+
+
 def sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in order, and the sum of each one's values."""
     order = np.argsort(keys)

@@ -12,9 +12,9 @@ meet. The steps are:
 3. Join on prefix shingles, and apply the length, positional and suffix filters.
 4. Verify each candidate pair once.
 
-`doc_id` is an integer, and null is an id like any other. Repeated rows count once. If different
-texts share an id, the greatest of them is compared and the largest set's size is reported. Other
-columns are ignored, and an empty table gives an empty result.
+`doc_id` is an integer, and null is an id like any other. Repeated rows count once. Of different
+texts under one id, that with the greatest hash is the document's. Other columns are ignored, and
+an empty table gives an empty result.
 """
 
 from dataclasses import dataclass
@@ -30,7 +30,7 @@ from slabledger.llm import blocks
 from slabledger.llm.blocks import Batches
 from slabledger.llm.components import components
 from slabledger.llm.frames import doc_id_of, doc_key, keyed_texts, whole_row, written
-from slabledger.llm.shingles import shared_counts, shingle_sets
+from slabledger.llm.shingles import set_summaries, shingle_sets, text_rank
 from slabledger.operators.keys import lookup, narrowed_to
 
 WIDTH = 5
@@ -66,14 +66,15 @@ def build_index(docs: DataFrame, width: int = WIDTH, threshold: float = THRESHOL
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10**6)
     texts = keyed_texts(docs)
-    sizes = written(shared_counts(texts, width))
-    hopeful = sizes.where(_can_link(F.col("shared"), least)).select("doc")
-    texts = narrowed_to(texts, hopeful, "doc").join(hopeful, "doc", "left_semi")
-    all_sets = written(shingle_sets(texts.groupBy("doc").agg(F.max("text").alias("text")), width))
-
-    firsts = all_sets.groupBy("digest").agg(F.min("doc").alias("set_id"))
-    members = written(lookup(all_sets, firsts, ["digest"], "inner").select("doc", "set_id"))
-    distinct = all_sets.join(members.where("doc = set_id"), "doc")
+    sizes = written(set_summaries(texts, width))
+    hopeful = sizes.where(_can_link(F.col("shared"), least))
+    firsts = hopeful.groupBy("digest").agg(F.min("doc").alias("set_id"))
+    members = written(lookup(hopeful, firsts, ["digest"], "inner").select("doc", "set_id"))
+
+    wanted = members.where("doc = set_id").select("doc")
+    texts = narrowed_to(texts, wanted, "doc").join(wanted, "doc", "left_semi")
+    texts = texts.groupBy("doc").agg(F.max_by("text", text_rank()).alias("text"))
+    distinct = written(shingle_sets(texts, width).toDF("set_id", "shingles"))
     sets = written(_rarest_first(distinct).where(_can_link(F.size("shingles"), least)))
     return PrefixIndex(least, sizes, members, sets, written(_prefix_postings(sets, least)))
 
@@ -85,7 +86,7 @@ def similar_pairs(index: PrefixIndex) -> DataFrame:
     other this has millions of rows, which `similarity_groups` avoids.
     """
     ungrouped = index.postings.withColumns({"group": F.col("set_id"), "large": F.lit(False)})
-    return _verified(_candidates(ungrouped, index.threshold), index)
+    return _verified(written(_candidates(ungrouped, index.threshold)), index)
 
 
 def similarity_groups(index: PrefixIndex) -> DataFrame:
@@ -103,7 +104,7 @@ def similarity_groups(index: PrefixIndex) -> DataFrame:
         {"group": F.coalesce("group", "set_id"), "large": F.coalesce("large", F.lit(False))}
     )
     untried = _candidates(written(grouped), index.threshold).join(tried, ["a", "b"], "left_anti")
-    labels = components(first_links.union(written(_verified(untried, index))))
+    labels = components(first_links.union(written(_verified(written(untried), index))))
 
     labelled = lookup(index.members, labels.toDF("set_id", "component"), ["set_id"])
     return index.sizes.join(labelled, "doc", "left").select(
@@ -119,9 +120,9 @@ def drop_near_copies(
     """One row of `docs`, with all its columns, per group of linked documents: the least id's."""
     groups = similarity_groups(build_index(docs, width, threshold))
     leaders = groups.where("doc_id <=> component_id").select(doc_key().alias("doc"))
-    rows = docs.select(doc_key().alias("doc"), whole_row(docs).alias("row"))
-    greatest = F.max_by("row", F.struct("row.text")).alias("row")
-    return rows.join(leaders, "doc", "left_semi").groupBy("doc").agg(greatest).select("row.*")
+    rows = docs.select(doc_key(), text_rank(), whole_row(docs)).toDF("doc", "rank", "row")
+    kept = rows.join(leaders, "doc", "left_semi").groupBy("doc")
+    return kept.agg(F.max_by("row", "rank").alias("row")).select("row.*")
 
 
 def _can_link(shared: Column, least: Fraction) -> Column:
@@ -243,12 +244,13 @@ def _candidates(postings: DataFrame, least: Fraction) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, index: PrefixIndex) -> DataFrame:
+    joined = pairs
     for end in "ab":
         sets = index.sets.toDF(end, f"size_{end}", f"shingles_{end}")
-        pairs = lookup(pairs, sets, [end], "inner")
+        joined = lookup(joined, narrowed_to(sets, pairs, end), [end], "inner")
     # As a generator's output the overlap is computed once, not again for the filter.
     common = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long")
-    measured = pairs.select("a", "b", "size_a", "size_b", F.explode(F.array(common)).alias("both"))
+    measured = joined.select("a", "b", "size_a", "size_b", F.explode(F.array(common)).alias("both"))
     both, either = F.col("both"), F.col("size_a") + F.col("size_b") - F.col("both")
     linked = both * index.threshold.denominator >= either * index.threshold.numerator
     return measured.where(linked).select("a", "b", (both / either).alias("jaccard"))

@@ -125,7 +125,7 @@ def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def probe(batches: Batches) -> Batches:
         for block in blocks.text_blocks(batches):
             rows, trigrams = _trigrams(block["text"], shared.value.vocabulary)
-            keys, repeats = _tally(rows << 3 * _BITS | trigrams)
+            keys, repeats = blocks.tally(rows << 3 * _BITS | trigrams)
             doc = block["doc"].to_numpy()[keys >> 3 * _BITS]
             shard = _spread(keys >> _BITS & _PAIR, len(lanes))
             lane = first_lane[shard] + _spread(doc, lanes[shard])
@@ -184,12 +184,6 @@ def _has_unknown(trigrams: np.ndarray) -> np.ndarray:
     return u | v | w
 
 
-def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.sort(keys)
-    starts = blocks.run_starts(keys)
-    return keys[starts], np.diff(starts, append=len(keys))
-
-
 def _spread(keys: np.ndarray, buckets: int | np.ndarray) -> np.ndarray:
     """Fibonacci hashing onto 0 to `buckets` - 1."""
     hashed = keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)
@@ -203,7 +197,7 @@ def _count(trusted: DataFrame, vocabulary: pa.Array, shards: int) -> DataFrame:
     def count_blocks(batches: Batches) -> Batches:
         for block in blocks.text_blocks(batches):
             _, trigrams = _trigrams(block["text"], shared.value)
-            trigrams, counts = _tally(trigrams[_predicts(trigrams)])
+            trigrams, counts = blocks.tally(trigrams[_predicts(trigrams)])
             yield blocks.parcels(_spread(trigrams & _PAIR, shards), _TRIGRAMS, trigrams, counts)
 
     def merge(table: pa.Table) -> pa.Table:

@@ -6,11 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slabledger.llm import blocks
 from slabledger.llm.blocks import Batches
+from slabledger.llm.frames import text_or_empty
 
 # About three million shingles of prose.
 TEXT_BYTES_PER_SHARD = 20 << 20
@@ -18,8 +19,10 @@ MIN_SHARDS = 32
 
 _WORDS = blocks.byte_classes(blocks.all_bytes_but(blocks.SPACE_BYTES))
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-# Kinds of parcel: documents' sizes, and shingles that a block has in one or in several documents.
-_SIZES, _ALONE, _REPEATED = range(3)
+# Kinds of parcel: facts about sets, the shingles that a block has in one document and those it has
+# in several, and how many of the latter each document has.
+_SETS, _ALONE, _REPEATED, _TALLIES = range(4)
+_SET_FACTS = ["doc", "rank", "size", "low", "high"]
 
 
 def hashed_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -51,20 +54,24 @@ def hashed_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
-    """For `doc` and `text`: `doc`, its `shingles`, and a 128-bit `digest` of that set."""
+    """For `doc` and `text`: `doc` and its `shingles`."""
 
     def to_sets(batches: Batches) -> Batches:
         for block in blocks.text_blocks(batches):
             hashes, offsets = hashed_sets(block["text"], width)
-            digests = [xxhash.xxh3_128_digest(one) for one in np.split(hashes, offsets[1:-1])]
             sets = pa.ListArray.from_arrays(offsets.astype(np.int32), hashes)
-            yield pa.record_batch({"doc": block["doc"], "digest": digests, "shingles": sets})
+            yield pa.record_batch({"doc": block["doc"], "shingles": sets})
 
-    return blocks.map_batches(texts, to_sets, "doc long, digest binary, shingles array<long>")
+    return blocks.map_batches(texts, to_sets, "doc long, shingles array<long>")
 
 
-def shared_counts(texts: DataFrame, width: int) -> DataFrame:
-    """For `doc` and `text`: each `doc`, its set's `size`, and how many shingles are `shared`.
+def text_rank() -> Column:
+    """Of different texts under one id, the one of the highest rank stands for the document."""
+    return F.xxhash64(text_or_empty())
+
+
+def set_summaries(texts: DataFrame, width: int) -> DataFrame:
+    """For `doc` and `text`: each `doc`, its set's `size` and `digest`, and how much is `shared`.
 
     A shingle is shared if another row has it too. Each block sends each of its shingles once, so
     a shingle in a third of all texts is no heavier than any other. Within its shard a shingle is
@@ -77,35 +84,46 @@ def shared_counts(texts: DataFrame, width: int) -> DataFrame:
         for block in blocks.text_blocks(batches):
             hashes, offsets = hashed_sets(block["text"], width)
             docs, sizes = block["doc"].to_numpy(), np.diff(offsets)
-            rows = np.repeat(np.arange(len(docs)), sizes)
-            repeated = _occurs_again(hashes)
-            shared = np.bincount(rows[repeated], minlength=len(docs))
-            alone, several = hashes[~repeated], np.sort(hashes[repeated])
-            several = several[blocks.run_starts(several)]
-            yield blocks.parcels(docs % shards, _SIZES, docs, sizes, shared)
-            yield blocks.parcels((several >> 32) % shards, _REPEATED, several & 0xFFFFFFFF)
-            owners = docs[rows[~repeated]]
-            yield blocks.parcels((alone >> 32) % shards, _ALONE, alone & 0xFFFFFFFF, owners)
+            digests = b"".join(map(xxhash.xxh3_128_digest, np.split(hashes, offsets[1:-1])))
+            halves = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+            rank = block["rank"].to_numpy()
+            yield blocks.parcels(docs % shards, _SETS, docs, rank, sizes, *halves)
+            yield from _shingle_parcels(docs, sizes, hashes, shards)
+
+    sent = blocks.map_batches(texts.withColumn("rank", text_rank()), send, blocks.PARCELS)
+    schema = ", ".join(f"{name} long" for name in [*_SET_FACTS, "shared"])
+    facts = (F.max_by(name, "rank").alias(name) for name in ("size", "low", "high"))
+    return (
+        blocks.reduce_parcels(sent, _count_shared, schema, shards)
+        .groupBy("doc")
+        .agg(*facts, F.sum("shared").alias("shared"))
+        .select("doc", "size", F.struct("low", "high").alias("digest"), "shared")
+    )
 
-    sent = blocks.map_batches(texts, send, blocks.PARCELS)
-    counted = blocks.reduce_parcels(sent, _count_shared, "doc long, size long, shared long", shards)
-    return counted.groupBy("doc").agg(F.max("size").alias("size"), F.sum("shared").alias("shared"))
+
+def _shingle_parcels(
+    docs: np.ndarray, sizes: np.ndarray, hashes: np.ndarray, shards: int
+) -> Batches:
+    """All that concerns a shingle goes to its shard, so a repeated task may cut other blocks."""
+    rows, repeated = np.repeat(np.arange(len(docs)), sizes), _occurs_again(hashes)
+    alone, several = hashes[~repeated], hashes[repeated]
+    yield blocks.parcels((alone >> 32) % shards, _ALONE, alone & 0xFFFFFFFF, docs[rows[~repeated]])
+    cells, counts = blocks.tally((several >> 32) % shards * len(docs) + rows[repeated])
+    yield blocks.parcels(cells // len(docs), _TALLIES, docs[cells % len(docs)], counts)
+    several, _ = blocks.tally(several)
+    yield blocks.parcels((several >> 32) % shards, _REPEATED, several & 0xFFFFFFFF)
 
 
 def _count_shared(table: pa.Table) -> pa.Table:
-    docs, sizes, shared = blocks.unpack_all(blocks.parcels_of(table, _SIZES), 3)
+    """Pass the facts of sets on, and count the shard's shingles that each document shares."""
+    facts = blocks.unpack_all(blocks.parcels_of(table, _SETS), len(_SET_FACTS))
     alone, owners = blocks.unpack_all(blocks.parcels_of(table, _ALONE), 2)
     (several,) = blocks.unpack_all(blocks.parcels_of(table, _REPEATED), 1)
     hashes = np.concatenate([alone, several], dtype=np.uint32, casting="unsafe")
     sharing = owners[_occurs_again(hashes)[: len(alone)]]
-    more_docs, more = blocks.sum_by(sharing, np.ones_like(sharing))
-    return pa.table(
-        {
-            "doc": np.concatenate([docs, more_docs]),
-            "size": np.concatenate([sizes, np.zeros_like(more)]),
-            "shared": np.concatenate([shared, more]),
-        }
-    )
+    tallies = blocks.unpack_all(blocks.parcels_of(table, _TALLIES), 2)
+    more = pa.table(blocks.sum_by(*np.hstack([tallies, blocks.tally(sharing)])), ["doc", "shared"])
+    return pa.concat_tables([pa.table([*facts], names=_SET_FACTS), more], promote_options="default")
 
 
 def _occurs_again(values: np.ndarray) -> np.ndarray:
