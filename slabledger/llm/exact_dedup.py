@@ -5,9 +5,9 @@ equal texts the one with the most code points stays, and then the one with the l
 
 A text's key is the leading bits of its SHA-256. The directory maps the first `depth` bits of a key
 to a bucket, which is one range of keys; it doubles whenever an overfull bucket has only one slot.
-One owner task orders and writes each bucket. Different texts under one key form a chain, and bytes
-decide between them, never hashes. A key that only one row has needs no comparison, so only the
-texts of the other keys are shuffled or stored.
+One owner task compares the bytes of a bucket's rows, chains the different texts under each key, and
+writes the bucket in key order. A key that only one row has needs no comparison, so only the texts
+of the other keys are shuffled or stored. Each row then finds its entry through the directory.
 
 Every row counts, so a repeated row is a copy of itself. Null is an id like any other, and the
 least. Other columns are ignored, and an empty table gives an empty result. No Python runs in tasks.
@@ -20,7 +20,15 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slabledger.llm.frames import WHITE_SPACE, doc_id_of, doc_key, text_or_empty, whole_row, written
+from slabledger.llm.frames import (
+    WHITE_SPACE,
+    doc_id_of,
+    doc_key,
+    keyed_texts,
+    text_or_empty,
+    whole_row,
+    written,
+)
 from slabledger.operators.keys import lookup, narrowed_to
 
 KEY_BITS = 60
@@ -30,6 +38,7 @@ MAX_DEPTH = 20
 _ENTRY_BYTES = 64
 # The rows of one key probe the index in portions of about this many bytes.
 _PROBE_BYTES = 128 << 10
+_TEXT = ("key", "bytes", "text_sha256", "portions")
 
 
 @dataclass(frozen=True)
@@ -71,16 +80,15 @@ def grow_directory(loads: list[int], capacity: int) -> Directory:
 
 @dataclass(frozen=True)
 class HashIndex:
-    """An index over a corpus; all three tables lie in the shared folder.
+    """An index over a corpus; both tables lie in the shared folder.
 
     `entries` has a row per distinct text: `bucket`, `key`, its `link` in the key's chain, the
-    `keeper` that stays, `group_size` and, if the key has several rows, its `bytes`. `lone_rows`
-    and `rival_rows` are the rows that are alone under their key, and the others with their bytes.
+    `keeper` that stays, `group_size` and, if the key has several rows, its `bytes`. `rival_rows`
+    are the rows of such keys.
     """
 
     directory: Directory
     entries: DataFrame
-    lone_rows: DataFrame
     rival_rows: DataFrame
 
 
@@ -90,7 +98,7 @@ def build_index(
     """Index every text. Fewer `key_bits` make longer chains and change no result."""
     if not 0 < key_bits <= KEY_BITS:
         raise ValueError(f"key_bits must be between 1 and {KEY_BITS}")
-    texts = docs.select(doc_key().alias("doc"), text_or_empty().alias("text"))
+    texts = keyed_texts(docs)
     keys = written(_keyed(texts, key_bits).drop("bytes"))
     contested = (
         keys.groupBy("key")
@@ -106,14 +114,11 @@ def build_index(
     rival_rows = written(lookup(fetched, rivals.distinct(), ["doc", "key"], "inner"))
 
     directory = _directory_for(keys, bucket_bytes)
+    claims = _claims(lone_rows, rival_rows).withColumn("bucket", directory.bucket(F.col("key")))
     chain = Window.partitionBy("bucket", "key").orderBy("keeper", "bytes")
-    entries = (
-        _distinct_texts(lone_rows, rival_rows)
-        .withColumn("bucket", directory.bucket(F.col("key")))
-        .repartition("bucket")
-        .withColumn("link", F.row_number().over(chain) - 1)
-    )
-    return HashIndex(directory, written(entries), lone_rows, rival_rows)
+    entries = _merged(claims.repartition("bucket"), "bucket")
+    entries = entries.withColumn("link", F.row_number().over(chain) - 1)
+    return HashIndex(directory, written(entries), rival_rows)
 
 
 def copy_groups(index: HashIndex) -> DataFrame:
@@ -122,14 +127,17 @@ def copy_groups(index: HashIndex) -> DataFrame:
     The digest is that of the normalised text. Repeats of the row that stays are all marked `kept`.
     """
     chains = index.entries.where(F.col("bytes").isNotNull()).select(
-        "key",
         F.explode(F.sequence(F.lit(0), F.col("portions") - 1)).alias("portion"),
-        *("bytes", "keeper", "keeper_chars", "group_size"),
-    )
-    probes = index.rival_rows.withColumn("portion", F.pmod(F.xxhash64("doc"), F.col("portions")))
-    rows = probes.join(chains, ["key", "portion", "bytes"]).unionByName(
-        _own_keepers(index.lone_rows), allowMissingColumns=True
+        *("bucket", "key", "bytes", "keeper", "keeper_chars", "group_size"),
     )
+    place = {
+        "bucket": index.directory.bucket(F.col("key")),
+        "portion": F.pmod(F.xxhash64("doc"), F.col("portions")),
+    }
+    rivals = index.rival_rows.withColumns(place).join(chains, ["bucket", "key", "portion", "bytes"])
+    lone = index.entries.where(F.col("bytes").isNull())
+    lone = lone.withColumns({"doc": F.col("keeper"), "n_chars": F.col("keeper_chars")})
+    rows = rivals.unionByName(lone, allowMissingColumns=True)
     return rows.select(
         doc_id_of("doc").alias("doc_id"),
         doc_id_of("keeper").alias("keep_id"),
@@ -179,19 +187,19 @@ def _directory_for(keys: DataFrame, bucket_bytes: int) -> Directory:
     return grow_directory(loads, bucket_bytes)
 
 
-def _own_keepers(lone_rows: DataFrame) -> DataFrame:
-    one = F.lit(1).cast("long")
-    return lone_rows.withColumns(
-        {"keeper": F.col("doc"), "keeper_chars": F.col("n_chars"), "group_size": one}
+def _claims(lone_rows: DataFrame, rival_rows: DataFrame) -> DataFrame:
+    """Each row as an entry of its own. Heavy keys are merged first, to spare their owners."""
+    rows = rival_rows.unionByName(lone_rows, allowMissingColumns=True).selectExpr(
+        *_TEXT, "doc AS keeper", "n_chars AS keeper_chars", "1L AS group_size"
     )
+    is_heavy = F.coalesce(F.col("portions") > 1, F.lit(False))
+    return _merged(rows.where(is_heavy)).union(rows.where(~is_heavy))
 
 
-def _distinct_texts(lone_rows: DataFrame, rival_rows: DataFrame) -> DataFrame:
-    """Equal bytes are merged before the shuffle too, so a huge group arrives as a row per task."""
-    merged = rival_rows.groupBy("key", "portions", "bytes").agg(
-        F.min_by("doc", F.struct(-F.col("n_chars"), "doc")).alias("keeper"),
-        F.max("n_chars").alias("keeper_chars"),
-        F.count("*").alias("group_size"),
+def _merged(entries: DataFrame, *within: str) -> DataFrame:
+    """One entry for all those with equal bytes."""
+    return entries.groupBy(*within, *_TEXT).agg(
+        F.min_by("keeper", F.struct(-F.col("keeper_chars"), "keeper")).alias("keeper"),
+        F.max("keeper_chars").alias("keeper_chars"),
+        F.sum("group_size").alias("group_size"),
     )
-    alone = _own_keepers(lone_rows).select("key", "keeper", "keeper_chars", "group_size")
-    return merged.unionByName(alone, allowMissingColumns=True)
