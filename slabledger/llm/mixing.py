@@ -77,51 +77,27 @@ class Recipe:
 
 
 def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per row: `doc_id`, `source`, `size`, and the words `taken` from it, repeats counted.
+    """Per row: `doc_id`, `source`, `size`, its `spans` in the mix, and their words, `taken`.
 
-    Also its source's `source_size`, its `target` in words, and its `blocks` of `block_words`, of
-    which shards 0 to i get `shard_ends[i]`. The remaining columns serve `block_spans`.
+    A span is the words from `first_word` to before `end_word` on one `lap` of the ring. It stands
+    in `block` of its source, which was selected for `shard`. Every block is full. A row also has
+    its source's `source_size`, its `target` in words, and its `blocks` of `block_words`, of which
+    shards 0 to i get `shard_ends[i]`.
     """
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
     sized = written(docs.select("doc_id", "source", size.alias("size"), *_lot(recipe)))
     sizes = dict(sized.groupBy("source").agg(F.sum("size")).collect())
     quotas = docs.sparkSession.createDataFrame(_quotas(sizes, recipe))
 
-    arcs = sized.withColumn(
-        "arc", F.shiftright("lot", 64 - shuffle_tasks(docs.sparkSession).bit_length())
+    arc = F.shiftright("lot", 64 - shuffle_tasks(docs.sparkSession).bit_length())
+    on_ring = with_running(
+        sized.withColumn("arc", arc), ["source"], "arc", _LOT, {"end": F.col("size")}
     )
-    on_ring = with_running(arcs, ["source"], "arc", _LOT, {"end": F.col("size")})
-    laps = "blocks * block_words DIV greatest(source_size, 1)"
-    rest = "blocks * block_words % greatest(source_size, 1)"
     return (
         lookup(on_ring, quotas, ["source"], "inner")
-        .withColumn("start", F.col("end") - F.col("size"))
-        .withColumn("taken", F.expr(f"({laps}) * size + least(size, greatest(0, {rest} - start))"))
-        .drop("arc", "end")
-    )
-
-
-def block_spans(plan: DataFrame) -> DataFrame:
-    """The mix's content: words `first_word` to before `end_word` of `doc_id`, in its `lap`.
-
-    They stand in `block` of their `source`, which belongs to `shard`. Every block is full.
-    """
-    touched = F.expr("sequence(low DIV block_words, (high - 1) DIV block_words)")
-    pieces = (
-        _laps(plan)
-        .withColumn("low", F.expr("lap * source_size + start"))
-        .withColumn("high", F.expr("low + words"))
-        .withColumn("block", F.explode(touched))
-        .withColumn("draw", F.expr("(block * stride + shift) % blocks"))
-    )
-    return pieces.selectExpr(
-        "size(filter(shard_ends, shard_end -> shard_end <= draw)) AS shard",
-        "source",
-        "block",
-        "doc_id",
-        "lap",
-        "greatest(low, block * block_words) - low AS first_word",
-        "least(high, (block + 1) * block_words) - low AS end_word",
+        .withColumn("spans", F.flatten(F.transform(F.lit([*range(recipe.max_repeats)]), _spans)))
+        .withColumn("taken", _words_in(F.col("spans")))
+        .drop("arc", "end", "stride", "shift")
     )
 
 
@@ -131,28 +107,45 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     Texts stay whole. The one document per source in which the last block ends is taken if at least
     half of it belongs to the mix. A document without words is never taken.
     """
-    laps = _laps(plan_mix(docs, recipe)).where("2 * words >= size")
-    times = laps.groupBy(*_LOT).agg(F.count("*").alias("times"))
+    laps = F.expr("(2 * taken + size) DIV (2 * size)")
+    times = plan_mix(docs, recipe).where("size > 0").groupBy(*_LOT).agg(F.sum(laps).alias("times"))
     rows = docs.select(*_lot(recipe), whole_row(docs).alias("row"))
-    chosen = rows.join(times, _LOT).dropDuplicates(_LOT)
+    chosen = rows.join(times.where("times > 0"), _LOT).dropDuplicates(_LOT)
     return chosen.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 
+def _spans(lap: Column) -> Column:
+    """The parts of the selected blocks that a document fills on one lap."""
+    words, blocks = F.col("block_words"), F.col("blocks")
+    high = lap * F.col("source_size") + F.col("end")
+    low = high - F.col("size")
+    first, last = (F.call_function("div", place, words) for place in (low, high - 1))
+
+    def span(block: Column) -> Column:
+        draw = (block * F.col("stride") + F.col("shift")) % blocks
+        return F.struct(
+            F.size(F.filter("shard_ends", lambda shard_end: shard_end <= draw)).alias("shard"),
+            block.alias("block"),
+            lap.alias("lap"),
+            (F.greatest(low, block * words) - low).alias("first_word"),
+            (F.least(high, (block + 1) * words) - low).alias("end_word"),
+        )
+
+    touched = F.when((low < high) & (first < blocks), F.sequence(first, F.least(last, blocks - 1)))
+    return F.transform(touched.otherwise(F.array()), span)
+
+
+def _words_in(spans: Column) -> Column:
+    none = F.lit(0).cast("long")
+    return F.aggregate(spans, none, lambda words, s: words + s["end_word"] - s["first_word"])
+
+
 def _lot(recipe: Recipe) -> list[Column]:
     """A row's place in the seeded order, which only repeated rows share."""
     number = F.xxhash64(F.lit(recipe.seed), doc_key(), "source", text_or_empty())
     return [number.alias("lot"), doc_key().alias("doc")]
 
 
-def _laps(plan: DataFrame) -> DataFrame:
-    """A row for each `lap` of the ring that reaches a document, with the `words` that it takes."""
-    return (
-        plan.where("taken > 0")
-        .withColumn("lap", F.expr("explode(sequence(0, (taken - 1) DIV size))"))
-        .withColumn("words", F.expr("least(size, taken - lap * size)"))
-    )
-
-
 def _quotas(sizes: Mapping[str | None, int], recipe: Recipe) -> pa.Table:
     sources = sorted(sizes, key=lambda source: (source is None, source))
     weights = [Fraction(weight) for weight in recipe.weights(sources)]

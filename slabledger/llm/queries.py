@@ -46,7 +46,8 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes whose sources weigh 5, 2 and 1 in turn."""
     plan = mixing.plan_mix(read_table(spark, folder, "documents"), RECIPE)
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
+    shards = F.array_join(F.sort_array(F.array_distinct("spans.shard")), ",").alias("shards")
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", shards)
 
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,7 +58,8 @@ def test_sources_come_within_a_block_of_their_targets(plan):
 
 
 def test_shards_get_their_quotas_of_full_blocks(plan):
-    block_words, spans = plan.first().block_words, mixing.block_spans(plan).collect()
+    block_words = plan.first().block_words
+    spans = plan.selectExpr("doc_id", "source", "inline(spans)").collect()
     filled, taken = Counter(), Counter()
     for span in spans:
         filled[span.shard, span.source, span.block] += span.end_word - span.first_word
