@@ -82,6 +82,23 @@ class PieceCodec:
 
         return encode_pieces(text)
 
+    def encode_checked(self, text: Column) -> Column:
+        """A struct of the text's `ids`, and whether they decode to it again: `round_trip`.
+
+        This takes one Python worker per task, where `encode` and `decode` in a row take two.
+        """
+        encoder, decoder = self._encoder, self._decoder
+
+        @F.arrow_udf("ids array<int>, round_trip boolean")
+        def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                for rows in blocks.block_ranges(pc.binary_length(texts)):
+                    ids = encoder.value.encode(texts[rows])
+                    same = pc.equal(decoder.value.decode(ids), texts[rows].fill_null(""))
+                    yield pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
+
+        return encode_and_decode(text)
+
     def decode(self, ids: Column) -> Column:
         """The normalised text that was encoded; '' for null.
 

@@ -52,14 +52,10 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
-    codec = PieceCodec(spark)
-    encoded = read_table(spark, folder, "documents").withColumn("ids", codec.encode(F.col("text")))
-    return encoded.select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_pieces"),
-        (codec.decode(F.col("ids")) == text_or_empty()).alias("round_trip"),
-    )
+    checked = PieceCodec(spark).encode_checked(F.col("text")).alias("checked")
+    encoded = read_table(spark, folder, "documents").select("doc_id", checked)
+    n_pieces = F.size("checked.ids").cast("long").alias("n_pieces")
+    return encoded.select("doc_id", "checked.ids", n_pieces, "checked.round_trip")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
