@@ -1,4 +1,4 @@
-"""What tasks do with blocks of texts: split them into tokens, and pack integers for a shuffle."""
+"""What tasks do with blocks of texts: split them into tokens, and count those."""
 
 import os
 import string
@@ -10,7 +10,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,7 +84,7 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+def slices(data: np.ndarray | bytes, cuts: np.ndarray) -> pa.Array:
     """The strings between consecutive `cuts` of UTF-8 `data`, without a copy."""
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
@@ -154,67 +153,3 @@ def sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     order = np.argsort(keys)
     starts = run_starts(keys[order])
     return keys[order[starts]], np.add.reduceat(values[order], starts)
-
-
-def pack(*columns: np.ndarray) -> bytes:
-    """Integer columns of one length as a compressed parcel.
-
-    A row per n-gram would cost a shuffle some twenty bytes. Here bytes of equal significance are
-    compressed together, which leaves little more than their entropy.
-    """
-    words = [np.ascontiguousarray(column, "<i8").view("<u8") for column in columns]
-    widths = [max(1, (int(column.max(initial=0)).bit_length() + 7) // 8) for column in words]
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=sum(widths) * len(words[0]))
-    parts = [bytes([len(widths), *widths])]
-    for column, width in zip(words, widths, strict=True):
-        for plane in range(width):
-            parts.append(stream.compress(column.view(np.uint8)[plane::8].copy().data))
-            parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-    return b"".join([*parts, stream.flush()])
-
-
-def unpack(parcel: bytes) -> np.ndarray:
-    """The columns of a parcel, as the rows of an int64 matrix."""
-    widths = list(parcel[1 : 1 + parcel[0]])
-    data = np.frombuffer(zstandard.decompress(parcel[1 + parcel[0] :]), np.uint8)
-    planes = iter(data.reshape(sum(widths), len(data) // sum(widths)))
-    columns = np.zeros((len(widths), len(data) // sum(widths)), "<i8")
-    for column, width in zip(columns, widths, strict=True):
-        for plane in range(width):
-            column.view(np.uint8)[plane::8] = next(planes)
-    return columns
-
-
-def unpack_all(parcels: Iterable[bytes], columns: int) -> np.ndarray:
-    """Any number of parcels with that many columns, end to end."""
-    return np.concatenate([np.empty((columns, 0), np.int64), *map(unpack, parcels)], axis=1)
-
-
-PARCELS = "shard int, kind long, parcel binary"
-
-
-def parcels(shards: np.ndarray, kind: int, *columns: np.ndarray) -> pa.RecordBatch:
-    """One row of schema `PARCELS` per shard that occurs, holding its part of the columns."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    starts = run_starts(shards[order])
-    parts = np.split(order, starts)[1:]
-    return pa.record_batch(
-        {
-            "shard": shards[order[starts]].astype(np.int32),
-            "kind": np.full(len(starts), kind, np.int64),
-            "parcel": pa.array([pack(*(c[part] for c in columns)) for part in parts], pa.binary()),
-        }
-    )
-
-
-def reduce_parcels(
-    rows: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str, shards: int
-) -> DataFrame:
-    """Apply `function` to each shard, in a task of its own. The caller bounds a shard's size."""
-    share_package(rows.sparkSession)
-    return rows.repartitionById(shards, "shard").groupBy("shard").applyInArrow(function, schema)
-
-
-def parcels_of(table: pa.Table, kind: int) -> list[bytes]:
-    """The parcels of one kind."""
-    return table.filter(pc.field("kind") == kind)["parcel"].to_pylist()

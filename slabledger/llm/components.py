@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slabledger.llm import blocks
+from slabledger.llm import parcels
 from slabledger.llm.frames import written
 from slabledger.operators.graphs import connected_components
 
@@ -22,7 +22,7 @@ def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
     """
     shards = max(1, math.ceil(links.count() / links_per_task))
     dealt = links.select("a", "b", F.pmod(F.hash("a", "b"), F.lit(shards)).alias("shard"))
-    stars = blocks.reduce_parcels(dealt, _stars, "node long, component long", shards)
+    stars = parcels.reduce_shards(dealt, shards, _stars, "node long, component long")
     if shards > 1:
         stars = connected_components(stars.toDF("a", "b")).drop("size")
     return written(stars)

@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slabledger.llm import blocks
+from slabledger.llm import blocks, parcels
 from slabledger.llm.blocks import Batches
 from slabledger.llm.frames import doc_id_of, keyed_texts, written
 from slabledger.session import shuffle_tasks
@@ -38,9 +38,9 @@ _IDS = 1 << _BITS
 _WORD, _PAIR, _TRIPLE = ((1 << n * _BITS) - 1 for n in (1, 2, 3))
 START, END, UNKNOWN = _RESERVED = range(3)
 MAX_VOCABULARY = _IDS - len(_RESERVED)
+LONGEST_WORD = 64
 
 TOKENS_PER_SHARD = 2_000_000
-MIN_SHARDS = 32
 # The discounts of an order with too few n-grams to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -86,17 +86,18 @@ class LanguageModel:
 def train(trusted: DataFrame, vocabulary_size: int = MAX_VOCABULARY) -> LanguageModel:
     """Count every trigram in the `text` column of `trusted`. Nothing is sampled or pruned.
 
-    The vocabulary is the most frequent tokens that occur twice or more. All others are one unknown
-    word, whose probability they share evenly. Null counts as the empty text, repeated rows count
-    as often as they occur, and an empty table gives the uniform model.
+    The vocabulary is the most frequent tokens of up to `LONGEST_WORD` characters that occur twice
+    or more. All others are one unknown word, whose probability they share evenly. Null counts as
+    the empty text, repeated rows count each time, and an empty table gives the uniform model.
     """
     if not 0 < vocabulary_size <= MAX_VOCABULARY:
         raise ValueError(f"vocabulary_size must be between 1 and {MAX_VOCABULARY}")
     tokens = written(blocks.token_counts(trusted, _TOKEN_CLASSES))
     distinct, total = tokens.agg(F.count("*"), F.sum("count")).first()
-    frequent = blocks.most_frequent(tokens.where(F.col("count") > 1), vocabulary_size)
+    eligible = tokens.where((F.col("count") > 1) & (F.length("token") <= LONGEST_WORD))
+    frequent = blocks.most_frequent(eligible, vocabulary_size)
     vocabulary = pa.array(list(frequent), pa.large_string())
-    shards = max(MIN_SHARDS, math.ceil((total or 0) / TOKENS_PER_SHARD))
+    shards = max(parcels.MIN_SHARDS, math.ceil((total or 0) / TOKENS_PER_SHARD))
 
     counts = written(_count(trusted, vocabulary, shards))
     shard_tokens = np.zeros(shards, np.int64)
@@ -129,22 +130,22 @@ def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
             doc = block["doc"].to_numpy()[keys >> 3 * _BITS]
             shard = _spread(keys >> _BITS & _PAIR, len(lanes))
             lane = first_lane[shard] + _spread(doc, lanes[shard])
-            yield blocks.parcels(lane, _PROBES, doc, keys & _TRIPLE, repeats)
+            yield parcels.addressed(lane, _PROBES, doc, keys & _TRIPLE, repeats)
 
     def copy_to_lanes(batches: Batches) -> Batches:
         for batch in batches:
-            for row, shard in enumerate(batch["shard"].to_pylist()):
-                for lane in range(first_lane[shard], first_lane[shard + 1]):
-                    yield batch.slice(row, 1).set_column(0, "shard", pa.array([lane], pa.int32()))
+            shard = batch["shard"].to_numpy()
+            for copy in range(lanes[shard].max(initial=0)):
+                lane = pa.array(first_lane[shard] + copy, pa.int32())
+                yield batch.set_column(0, "shard", lane).filter(copy < lanes[shard])
 
     def score(batches: Batches) -> Batches:
-        rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
-        for _, lane in groupby(rows, lambda row: row[0].as_py()):
-            yield from _score_lane(((kind.as_py(), p.as_py()) for _, kind, p in lane), shared.value)
+        for _, lane in groupby(parcels.by_shard_and_kind(batches), lambda run: run[0]):
+            yield from _score_lane(lane, shared.value)
 
-    counts = blocks.map_batches(model.counts.drop("tokens"), copy_to_lanes, blocks.PARCELS)
-    probes = blocks.map_batches(keyed_texts(docs), probe, blocks.PARCELS)
-    dealt = counts.union(probes).repartitionById(int(first_lane[-1]), "shard")
+    counts = blocks.map_batches(model.counts.drop("tokens"), copy_to_lanes, parcels.SCHEMA)
+    probes = blocks.map_batches(keyed_texts(docs), probe, parcels.SCHEMA)
+    dealt = parcels.dealt(counts.union(probes), int(first_lane[-1]))
     joined = dealt.sortWithinPartitions("shard", "kind")
     parts = blocks.map_batches(joined, score, "doc long, tokens long, trigrams long, log_p double")
     return (
@@ -198,10 +199,10 @@ def _count(trusted: DataFrame, vocabulary: pa.Array, shards: int) -> DataFrame:
         for block in blocks.text_blocks(batches):
             _, trigrams = _trigrams(block["text"], shared.value)
             trigrams, counts = blocks.tally(trigrams[_predicts(trigrams)])
-            yield blocks.parcels(_spread(trigrams & _PAIR, shards), _TRIGRAMS, trigrams, counts)
+            yield parcels.addressed(_spread(trigrams & _PAIR, shards), _TRIGRAMS, trigrams, counts)
 
     def merge(table: pa.Table) -> pa.Table:
-        trigrams, counts = blocks.sum_by(*blocks.unpack_all(table["parcel"].to_pylist(), 2))
+        trigrams, counts = blocks.sum_by(*parcels.opened(table.to_batches(), _TRIGRAMS, 2))
         suffixes = trigrams & _PAIR
         # No word can precede the start of a text, so its bigrams keep their plain counts.
         bigrams, adjusted = blocks.sum_by(suffixes, np.where(suffixes >> _BITS == START, counts, 1))
@@ -209,15 +210,15 @@ def _count(trusted: DataFrame, vocabulary: pa.Array, shards: int) -> DataFrame:
         by_context = _spread(trigrams >> _BITS, shards)
         own = table["shard"][0].as_py()
         rows = [
-            blocks.parcels(np.full(_IDS, own), _SUMMARY, *_summary(bigrams, adjusted, counts)),
-            blocks.parcels(np.full(len(bigrams), own), _BIGRAMS, bigrams, adjusted),
-            blocks.parcels(by_context, _TRIGRAMS, trigrams, counts, of_suffix),
+            parcels.addressed(np.full(_IDS, own), _SUMMARY, *_summary(bigrams, adjusted, counts)),
+            parcels.addressed(np.full(len(bigrams), own), _BIGRAMS, bigrams, adjusted),
+            parcels.addressed(by_context, _TRIGRAMS, trigrams, counts, of_suffix),
         ]
         tokens = np.concatenate([[0, 0], blocks.sum_by(by_context, counts)[1]])
         return pa.Table.from_batches(rows).append_column("tokens", pa.array(tokens))
 
-    partial = blocks.map_batches(trusted.select("text"), count_blocks, blocks.PARCELS)
-    return blocks.reduce_parcels(partial, merge, f"{blocks.PARCELS}, tokens long", shards)
+    partial = blocks.map_batches(trusted.select("text"), count_blocks, parcels.SCHEMA)
+    return parcels.reduce_shards(partial, shards, merge, f"{parcels.SCHEMA}, tokens long")
 
 
 def _summary(bigrams: np.ndarray, adjusted: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
@@ -235,13 +236,13 @@ def _word_sums(summaries: DataFrame) -> dict[str, np.ndarray]:
     def add_up(batches: Batches) -> Batches:
         sums = np.zeros((len(_SUMS), _IDS), np.int64)
         for batch in batches:
-            for parcel in batch["parcel"]:
-                sums += blocks.unpack(parcel.as_py())
+            for row in range(len(batch)):
+                sums += parcels.opened([batch.slice(row, 1)], _SUMMARY, len(_SUMS))
         words = np.flatnonzero(sums.any(axis=0))
         yield pa.record_batch([words, *sums[:, words]], names=["word", *_SUMS])
 
     schema = ", ".join(f"{name} long" for name in ("word", *_SUMS))
-    partial = blocks.map_batches(summaries.select("parcel"), add_up, schema)
+    partial = blocks.map_batches(summaries, add_up, schema)
     table = partial.groupBy("word").agg(*(F.sum(name).alias(name) for name in _SUMS)).toArrow()
     words = table["word"].to_numpy()
     return {name: np.bincount(words, table[name].to_numpy(), _IDS) for name in _SUMS}
@@ -289,14 +290,14 @@ class _Lookup:
 class _Shard:
     """One shard's counts, turned into terms that add up to log probabilities."""
 
-    def __init__(self, bigrams: list[bytes], trigrams: list[bytes], words: WordStatistics):
-        keys, counts, of_suffix = blocks.unpack_all(trigrams, 3)
+    def __init__(self, batches: list[pa.RecordBatch], words: WordStatistics):
+        keys, counts, of_suffix = parcels.opened(batches, _TRIGRAMS, 3)
         context, contexts = pd.factorize(keys >> _BITS)
         taken = words.trigram_discounts[np.minimum(counts, 3)]
         freed, total = np.bincount(context, taken), np.bincount(context, counts)
         gain = (counts - taken) / (freed[context] * words.bigram(keys & _PAIR, of_suffix))
         self._words = words
-        self._bigram_counts = _Lookup(*blocks.unpack_all(bigrams, 2))
+        self._bigram_counts = _Lookup(*parcels.opened(batches, _BIGRAMS, 2))
         self._log_gamma = _Lookup(contexts, np.log(freed / total))
         self._log_gain = _Lookup(keys, np.log1p(gain))
 
@@ -309,23 +310,22 @@ class _Shard:
         return lower + self._log_gamma[pairs] + self._log_gain[trigrams]
 
 
-def _score_lane(parcels: Iterator[tuple[int, bytes]], words: WordStatistics) -> Batches:
+def _score_lane(runs: Iterator[tuple[int, int, pa.RecordBatch]], words: WordStatistics) -> Batches:
     """Hold a shard's counts, which come first, and stream the documents' trigrams past them."""
-    counts = {_BIGRAMS: [], _TRIGRAMS: []}
-    for kind, group in groupby(parcels, lambda row: row[0]):
+    counts, shard = [], None
+    for _, kind, batch in runs:
         if kind != _PROBES:
-            counts[kind] = [parcel for _, parcel in group]
+            counts.append(batch)
             continue
-        shard = _Shard(counts[_BIGRAMS], counts[_TRIGRAMS], words)
-        for _, parcel in group:
-            doc, trigrams, repeats = blocks.unpack(parcel)
-            starts, predicts = blocks.run_starts(doc), _predicts(trigrams)
-            distinct = np.where(_has_unknown(trigrams), repeats, 1)
-            yield pa.record_batch(
-                {
-                    "doc": doc[starts],
-                    "tokens": np.add.reduceat(repeats * predicts, starts),
-                    "trigrams": np.add.reduceat(distinct * predicts, starts),
-                    "log_p": np.add.reduceat(repeats * shard.terms(trigrams), starts),
-                }
-            )
+        shard = shard or _Shard(counts, words)
+        doc, trigrams, repeats = parcels.opened([batch], _PROBES, 3)
+        starts, predicts = blocks.run_starts(doc), _predicts(trigrams)
+        distinct = np.where(_has_unknown(trigrams), repeats, 1)
+        yield pa.record_batch(
+            {
+                "doc": doc[starts],
+                "tokens": np.add.reduceat(repeats * predicts, starts),
+                "trigrams": np.add.reduceat(distinct * predicts, starts),
+                "log_p": np.add.reduceat(repeats * shard.terms(trigrams), starts),
+            }
+        )

@@ -9,13 +9,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slabledger.llm import blocks
+from slabledger.llm import blocks, parcels
 from slabledger.llm.blocks import Batches
 from slabledger.llm.frames import text_or_empty
 
 # About three million shingles of prose.
 TEXT_BYTES_PER_SHARD = 20 << 20
-MIN_SHARDS = 32
 
 _WORDS = blocks.byte_classes(blocks.all_bytes_but(blocks.SPACE_BYTES))
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -78,7 +77,7 @@ def set_summaries(texts: DataFrame, width: int) -> DataFrame:
     known by 32 bits only, which can overstate `shared` by about a thousandth and never lowers it.
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(MIN_SHARDS, math.ceil(text_bytes / TEXT_BYTES_PER_SHARD))
+    shards = max(parcels.MIN_SHARDS, math.ceil(text_bytes / TEXT_BYTES_PER_SHARD))
 
     def send(batches: Batches) -> Batches:
         for block in blocks.text_blocks(batches):
@@ -87,14 +86,14 @@ def set_summaries(texts: DataFrame, width: int) -> DataFrame:
             digests = b"".join(map(xxhash.xxh3_128_digest, np.split(hashes, offsets[1:-1])))
             halves = np.frombuffer(digests, np.int64).reshape(-1, 2).T
             rank = block["rank"].to_numpy()
-            yield blocks.parcels(docs % shards, _SETS, docs, rank, sizes, *halves)
+            yield parcels.addressed(docs % shards, _SETS, docs, rank, sizes, *halves)
             yield from _shingle_parcels(docs, sizes, hashes, shards)
 
-    sent = blocks.map_batches(texts.withColumn("rank", text_rank()), send, blocks.PARCELS)
+    sent = blocks.map_batches(texts.withColumn("rank", text_rank()), send, parcels.SCHEMA)
     schema = ", ".join(f"{name} long" for name in [*_SET_FACTS, "shared"])
     facts = (F.max_by(name, "rank").alias(name) for name in ("size", "low", "high"))
     return (
-        blocks.reduce_parcels(sent, _count_shared, schema, shards)
+        parcels.reduce_shards(sent, shards, _count_shared, schema)
         .groupBy("doc")
         .agg(*facts, F.sum("shared").alias("shared"))
         .select("doc", "size", F.struct("low", "high").alias("digest"), "shared")
@@ -106,22 +105,23 @@ def _shingle_parcels(
 ) -> Batches:
     """All that concerns a shingle goes to its shard, so a repeated task may cut other blocks."""
     rows, repeated = np.repeat(np.arange(len(docs)), sizes), _occurs_again(hashes)
-    alone, several = hashes[~repeated], hashes[repeated]
-    yield blocks.parcels((alone >> 32) % shards, _ALONE, alone & 0xFFFFFFFF, docs[rows[~repeated]])
+    alone, owners, several = hashes[~repeated], docs[rows[~repeated]], hashes[repeated]
+    yield parcels.addressed((alone >> 32) % shards, _ALONE, alone & 0xFFFFFFFF, owners)
     cells, counts = blocks.tally((several >> 32) % shards * len(docs) + rows[repeated])
-    yield blocks.parcels(cells // len(docs), _TALLIES, docs[cells % len(docs)], counts)
+    yield parcels.addressed(cells // len(docs), _TALLIES, docs[cells % len(docs)], counts)
     several, _ = blocks.tally(several)
-    yield blocks.parcels((several >> 32) % shards, _REPEATED, several & 0xFFFFFFFF)
+    yield parcels.addressed((several >> 32) % shards, _REPEATED, several & 0xFFFFFFFF)
 
 
 def _count_shared(table: pa.Table) -> pa.Table:
     """Pass the facts of sets on, and count the shard's shingles that each document shares."""
-    facts = blocks.unpack_all(blocks.parcels_of(table, _SETS), len(_SET_FACTS))
-    alone, owners = blocks.unpack_all(blocks.parcels_of(table, _ALONE), 2)
-    (several,) = blocks.unpack_all(blocks.parcels_of(table, _REPEATED), 1)
+    batches = table.to_batches()
+    facts = parcels.opened(batches, _SETS, len(_SET_FACTS))
+    alone, owners = parcels.opened(batches, _ALONE, 2)
+    (several,) = parcels.opened(batches, _REPEATED, 1)
     hashes = np.concatenate([alone, several], dtype=np.uint32, casting="unsafe")
     sharing = owners[_occurs_again(hashes)[: len(alone)]]
-    tallies = blocks.unpack_all(blocks.parcels_of(table, _TALLIES), 2)
+    tallies = parcels.opened(batches, _TALLIES, 2)
     more = pa.table(blocks.sum_by(*np.hstack([tallies, blocks.tally(sharing)])), ["doc", "shared"])
     return pa.concat_tables([pa.table([*facts], names=_SET_FACTS), more], promote_options="default")
 

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from slabledger.llm import blocks, frames
+from slabledger.llm import blocks, frames, parcels
 from tests.llm.corpora import documents, with_clashing_columns
 from tests.support import rows_of
 
@@ -16,10 +16,16 @@ LONGS = st.integers(-(2**63), 2**63 - 1)
 
 
 @quickly
-@given(st.lists(st.tuples(LONGS, st.integers(0, 300))))
-def test_a_parcel_gives_its_columns_back(rows):
-    columns = np.array(rows, np.int64).reshape(-1, 2).T
-    assert np.array_equal(blocks.unpack(blocks.pack(*columns)), columns)
+@given(st.lists(st.tuples(st.integers(0, 3), LONGS, st.sampled_from([1, 300]))))
+def test_plain_and_packed_parcels_bring_each_shard_its_rows(rows):
+    table = np.array([row for row in rows for _ in range(row[2])], np.int64).reshape(-1, 3)
+    sent = parcels.addressed(table[:, 0], 7, table[:, 1], table[:, 2])
+    received = [
+        [shard, *row]
+        for shard, kind, batch in parcels.by_shard_and_kind([sent])
+        for row in parcels.opened([batch], kind, 2).T.tolist()
+    ]
+    assert sorted(received) == sorted(table.tolist())
 
 
 @quickly

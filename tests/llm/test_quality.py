@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slabledger.llm import kneser_ney, quality, queries
+from slabledger.session import overridden
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import rows_of
 
@@ -67,7 +68,8 @@ def prose(draws, words, stem="w"):
     return "".join(f"{stem}{rank}{draws.choice([' '] * 8 + [', ', '.\n'])}" for rank in ranks)
 
 
-def test_perplexities_equal_the_textbook_formula(spark):
+def test_perplexities_equal_the_textbook_formula(spark, monkeypatch):
+    monkeypatch.setattr("slabledger.llm.parcels._OWN_TASKS", 1)
     draws = random.Random(1)
     trusted = [*(prose(draws, draws.randrange(300)) for _ in range(60)), None, "w1 w2 " * 500]
     texts = [*ODD_TEXTS, *trusted[-4:], *(prose(draws, n) for n in (1, 2, 3, 50, 400))]
@@ -76,7 +78,9 @@ def test_perplexities_equal_the_textbook_formula(spark):
     assert sum(textbook.probability(("w1", "w2"), word) for word in outcomes) == pytest.approx(1)
 
     model = kneser_ney.train(documents(spark, enumerate(trusted)))
-    scores = rows_of(kneser_ney.perplexities(documents(spark, enumerate(texts)), model))
+    # With more tasks than shards, the shards of frequent contexts are copied to several lanes.
+    with overridden(spark, {"spark.sql.shuffle.partitions": "60"}):
+        scores = rows_of(kneser_ney.perplexities(documents(spark, enumerate(texts)), model))
     grams = [textbook.trigrams(text) for text in texts]
     distinct = [len({at if UNKNOWN in g else g for at, g in enumerate(each)}) for each in grams]
     assert [row[1:3] for row in scores] == list(zip(map(len, grams), distinct, strict=True))
