@@ -2,7 +2,6 @@
 
 import logging
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +10,7 @@ from slabledger.jobs import loading
 from slabledger.operators.keys import lookup_present, narrowed_to
 from slabledger.plans import crawls, inserts
 from slabledger.plans.pages import faulty_pages, index_pages, page_key, sales_on_pages
-from slabledger.plans.searches import stored_counts
-from slabledger.session import checkpointed, staged
+from slabledger.session import checkpointed, staged, together
 from slabledger.sources import live_sales, tables
 from slabledger.sources.warehouse import Run, Warehouse, new_run_id
 
@@ -98,16 +96,20 @@ class _Backlog:
         offers = checkpointed(crawls.offers_read(index, answered))
         known = live_sales.stored_items(warehouse, offers)
         candidates = _flagged(crawls.before_first_known(offers, known, own_only), known, own_only)
-        crawled, taken = _day_by_day(answered, candidates, days, own_only)
+        taken = _day_by_day(answered, candidates, days, own_only)
         accepted = checkpointed(_accepted(taken))
 
         listed = searches.withColumn("run_date", F.explode(F.lit(days)))
+        crawled = crawls.less_added_before(answered, accepted)
         per_search = crawls.search_counters(listed, crawled, taken, accepted, ["run_date"])
-        batches = crawls.batch_counters(per_search, crawls.DAILY_BATCH, ["run_date"])
-        self._index, self._taken, self._batches = index, taken, checkpointed(batches)
-        self._sales = staged(sales_on_pages(pages, accepted))
-        self._stored_rows = live_sales.table_rows(warehouse).first()[0]
-        self._inserted = dict(self._batches.groupBy("run_date").sum("inserted").collect())
+        self._index, self._taken, self._first_day = index, taken, days[0]
+        self._sales, self._batches, self._stored_rows, self._inserted = together(
+            warehouse.spark,
+            lambda: staged(sales_on_pages(pages, accepted)),
+            lambda: staged(crawls.batch_counters(per_search, crawls.DAILY_BATCH, ["run_date"])),
+            lambda: live_sales.table_rows(warehouse).first()[0],
+            lambda: dict(accepted.groupBy("origin.run_date").count().collect()),
+        )
 
     def load(self, run: Run, day: date) -> None:
         """Write one day's sales, quarantines and counters."""
@@ -115,7 +117,9 @@ class _Backlog:
         rows_before = self._stored_rows + sum(n for on, n in self._inserted.items() if on < day)
         _record_counters(run, self._batches.where(on_day).drop("run_date"), rows_before, day)
         run.record(tables.PAGE_QUARANTINE, faulty_pages(self._index.where(on_day)))
-        run.record(tables.DAILY_FETCHES, self._index.where(on_day))
+        # The ledger is only asked about finished days, so one write serves all of them.
+        if day == self._first_day:
+            run.record(tables.DAILY_FETCHES, self._index)
         loading.store(run, self._taken.where(from_day), self._sales.where(from_day))
 
 
@@ -133,20 +137,15 @@ def _accepted(taken: DataFrame) -> DataFrame:
 
 def _day_by_day(
     answered: DataFrame, candidates: DataFrame, days: list[date], own_only: bool
-) -> tuple[DataFrame, DataFrame]:
-    """The crawls, and the offers they take, when each day knows what the days before it added."""
-    crawled, taken = [], []
-    for day in days:
-        of_day = answered.where(F.col("run_date") == day)
-        offers = candidates.where(F.col("origin.run_date") == day)
-        if taken:
-            added = _accepted(reduce(DataFrame.union, taken))
-            of_day = crawls.less_stored(of_day, stored_counts(added))
-            skipped = of_day.where("missing <= 0")
-            offers = staged(crawls.before_first_known(offers, added, own_only, skipped))
-        crawled.append(of_day)
-        taken.append(offers)
-    return reduce(DataFrame.unionByName, crawled), reduce(DataFrame.union, taken)
+) -> DataFrame:
+    """The offers that are taken when each day knows what the days before it added."""
+    taken = candidates.where(F.col("origin.run_date") == days[0])
+    for day in days[1:]:
+        added, offers = _accepted(taken), candidates.where(F.col("origin.run_date") == day)
+        crawled = crawls.less_added_before(answered.where(F.col("run_date") == day), added)
+        skipped = crawled.where("missing <= 0")
+        taken = taken.union(staged(crawls.before_first_known(offers, added, own_only, skipped)))
+    return taken
 
 
 def _catch_up(run: Run, pages: DataFrame, late: DataFrame, search_list: DataFrame) -> None:

@@ -6,7 +6,7 @@ minimum, so a search with a third of all pages is aggregated in parallel like an
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slabledger.functions.aggregates import totals
@@ -86,6 +86,20 @@ def less_stored(crawls: DataFrame, counts: DataFrame) -> DataFrame:
     return with_stored_count(crawls, counts).withColumn("missing", missing).drop("stored_count")
 
 
+def less_added_before(crawls: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Lower each daily crawl's `missing` by what earlier days `accepted` under its search key."""
+    added = accepted.groupBy("search_query", "origin.run_date").count()
+    # A day's crawls, which have no count, sort before what that day added.
+    so_far = Window.partitionBy("search_query").orderBy("run_date", "count")
+    added_before = F.coalesce(F.sum("count").over(so_far), F.lit(0))
+    return (
+        crawls.unionByName(added, allowMissingColumns=True)
+        .withColumn("missing", F.col("missing") - added_before)
+        .where(F.col("count").isNull())
+        .drop("count")
+    )
+
+
 def offers_read(index: DataFrame, crawls: DataFrame) -> DataFrame:
     """Offer every hit before the stop of the crawls that have sales missing."""
     return offers_on_pages(pages_read(index, crawls.where("missing > 0")))
