@@ -10,7 +10,7 @@ all have been used. A seeded permutation then selects the blocks that fill each
 
 Sizes count words parted by ASCII white space; a null text has none. Null is a source like any
 other, and the last. Every row counts as a document, repeated ones too. Other columns are ignored,
-and an empty table gives an empty result. The driver holds one line per source, as the weights do.
+and an empty table gives an empty result. Only one line per source is ever collected.
 """
 
 import math

@@ -59,7 +59,7 @@ class PieceDecoder:
 
 
 class PieceCodec:
-    """A model, compiled once on the driver and broadcast; the vocabulary bounds its size.
+    """A model, compiled once and broadcast; the vocabulary bounds its size.
 
     The file defaults to `DEFAULT_MODEL` in the folder that TOKENIZER_DIR names.
     """

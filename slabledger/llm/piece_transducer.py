@@ -221,8 +221,9 @@ class PieceTransducer:
         # The best way to each position: its cost, its last piece and where that piece starts.
         cost = np.full(len(data) + 1, np.inf, np.float32)
         piece, origin = np.zeros((2, len(data) + 1), np.int32)
-        for level, chosen in enumerate(np.split(order, blocks.run_starts(depth[order]))[1:]):
-            starts, ends, pieces = arcs[:, chosen]
+        levels = np.append(blocks.run_starts(depth[order]), len(order))
+        for level, (low, high) in enumerate(pairwise(levels)):
+            starts, ends, pieces = arcs[:, order[low:high]]
             total = self._weights[pieces] + (cost[starts] if level else 0)
             better = total < cost[ends]
             if level and self._order:

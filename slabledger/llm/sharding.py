@@ -8,8 +8,8 @@
 
 Partitions and permutations come from seeded hashes of `doc_id`, never from where a row happens to
 lie. A lost task therefore redoes the same work, and the result is the same on any cluster. A shard
-is numbered in ranges of its second permutation, so none has to fit into one task. The driver holds
-only the matrix, and no Python runs in tasks.
+is numbered in ranges of its second permutation, so none has to fit into one task. Only the
+partitions' counts are collected, and no Python runs in tasks.
 """
 
 import json
