@@ -44,6 +44,13 @@ def written_at(json_text: Column, path: str | Column) -> Column:
     return numbers_restored(found)
 
 
+def written_members(json_object: Column, values: list[Column]) -> Column:
+    """A map of all members as `written_at` gives them, or null if none of `values` needs it."""
+    members = F.from_json(numbers_hidden(json_object), "map<string,string>")
+    restored = F.transform_values(members, lambda _, text: numbers_restored(text))
+    return F.when(F.exists(F.array(*values), _is_respelt), restored)
+
+
 def is_string(value: Column) -> Column:
     """Whether the value is a JSON string; null for an absent value."""
     return F.schema_of_variant(value) == "STRING"
@@ -73,8 +80,7 @@ def json_kind(value: Column) -> Column:
 
 def as_text(value: Column, written: Column) -> Column:
     """A string's content, null for null, and the compact JSON text of any other kind."""
-    respelt = ~F.schema_of_variant(value).isin(_FAITHFUL_KINDS)
-    return F.when(respelt, written).otherwise(value.cast("string"))
+    return F.when(_is_respelt(value), written).otherwise(value.cast("string"))
 
 
 def as_text_or_empty(value: Column, written: Column) -> Column:
@@ -84,8 +90,7 @@ def as_text_or_empty(value: Column, written: Column) -> Column:
 
 def as_json(value: Column, written: Column) -> Column:
     """The value's compact JSON text, which is equal only if both kind and text are."""
-    respelt = ~F.schema_of_variant(value).isin(_FAITHFUL_KINDS)
-    return F.when(respelt, written).otherwise(F.to_json(value))
+    return F.when(_is_respelt(value), written).otherwise(F.to_json(value))
 
 
 def as_identifier(value: Column, written: Column) -> Column:
@@ -120,3 +125,7 @@ def as_integer(value: Column) -> Column:
 def as_integer_or_zero(value: Column) -> Column:
     """Like `as_integer`, but an absent field gives 0 while an explicit null stays null."""
     return F.when(value.isNull(), 0).otherwise(as_integer(value))
+
+
+def _is_respelt(value: Column) -> Column:
+    return ~F.schema_of_variant(value).isin(_FAITHFUL_KINDS)

@@ -120,7 +120,8 @@ class _Backlog:
         # The ledger is only asked about finished days, so one write serves all of them.
         if day == self._first_day:
             run.record(tables.DAILY_FETCHES, self._index)
-        loading.store(run, self._taken.where(from_day), self._sales.where(from_day))
+        run.record(tables.HIT_QUARANTINE, inserts.rejected_offers(self._taken.where(from_day)))
+        live_sales.append_staged(run, loading.as_new(self._sales.where(from_day)))
 
 
 def _flagged(candidates: DataFrame, known: DataFrame, own_only: bool) -> DataFrame:

@@ -17,7 +17,7 @@ from slabledger.functions.searches import search_key
 from slabledger.operators.keys import lookup_present, narrowed_to
 from slabledger.operators.ordering import with_row_number
 from slabledger.operators.parsing import object_type, with_json_object
-from slabledger.plans.hits import HIT_COLUMNS, delivered_hit, hit_type, member, origin, typed
+from slabledger.plans.hits import HIT_COLUMNS, delivered_hit, member, origin, typed, with_fields
 from slabledger.session import checkpointed
 
 # The fields that a hit gets on becoming a document, and the delivery columns they come from.
@@ -86,7 +86,7 @@ def offers_in_documents(documents: DataFrame) -> DataFrame:
     """Offer every document to the sales table."""
     raw = F.when(F.col("item_id").isNull(), F.col("doc")).alias("raw")
     return (
-        with_json_object(documents, "fields", F.col("doc"), hit_type(["item_id"]))
+        with_fields(documents, F.col("doc"), ["item_id"])
         .withColumn("item_id", typed("item_id", "doc"))
         .select("item_id", _document_origin(), raw)
     )
@@ -105,8 +105,7 @@ def sales_in_documents(documents: DataFrame, accepted: DataFrame) -> DataFrame:
         "verified": is_truthy(fields["Verified"]),
         "date_normal": as_day(fields["date_normal"]),
     }
-    kind = hit_type(HIT_COLUMNS, [*STAMPS, "Verified", "date_normal"])
-    parsed = with_json_object(chosen, "fields", F.col("doc"), kind)
+    parsed = with_fields(chosen, F.col("doc"), HIT_COLUMNS, [*STAMPS, "Verified", "date_normal"])
     return parsed.select(*[value.alias(name) for name, value in columns.items()])
 
 

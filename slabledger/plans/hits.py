@@ -19,6 +19,7 @@ from slabledger.functions.json_values import (
     is_truthy,
     json_kind,
     written_at,
+    written_members,
 )
 from slabledger.functions.searches import search_key
 from slabledger.operators.parsing import object_type, with_json_object
@@ -82,13 +83,23 @@ def hit_type(columns: Iterable[str], extra_fields: Iterable[str] = ()) -> str:
     return object_type([HIT_COLUMNS[column][0] for column in columns] + list(extra_fields))
 
 
+def with_fields(
+    rows: DataFrame, text: Column, columns: Collection[str], extra_fields: Iterable[str] = ()
+) -> DataFrame:
+    """Parse a hit into the struct `fields`, and keep its text fields as `written` if need be."""
+    parsed = with_json_object(rows, "fields", text, hit_type(columns, extra_fields))
+    texts = [F.col(f"fields.{field}") for column, field in TEXT_FIELDS.items() if column in columns]
+    return parsed.withColumn("written", written_members(text, texts)) if texts else parsed
+
+
 @cache
 def typed(column: str, text: str = "hit") -> Column:
-    """A sales column, computed from the hit in column `text` as parsed into the struct `fields`."""
+    """A sales column, computed from the hit in column `text` after `with_fields`."""
     field, convert = HIT_COLUMNS[column]
-    value, written = member(field, text)
-    spelling_matters = convert in (as_identifier, as_text_or_empty)
-    return (convert(value, written) if spelling_matters else convert(value)).alias(column)
+    if column == "item_id":
+        return convert(*member(field, text)).alias(column)
+    written = [F.col("written")[field]] if column in TEXT_FIELDS else []
+    return convert(F.col("fields")[field], *written).alias(column)
 
 
 def member(field: str, text: str = "hit") -> tuple[Column, Column]:
@@ -103,8 +114,7 @@ def delivered_hit() -> Column:
 
 def with_hit_columns(hits: DataFrame, columns: Collection[str]) -> DataFrame:
     """Parse handed-over hits into `fields`, and add the named sales columns."""
-    parsed = with_json_object(hits, "fields", delivered_hit(), hit_type(columns))
-    return parsed.select("*", *map(typed, columns))
+    return with_fields(hits, delivered_hit(), columns).select("*", *map(typed, columns))
 
 
 def with_search_columns(rows: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from slabledger.functions.json_values import (
 )
 from slabledger.operators.keys import last_per_key, lookup, narrowed_to
 from slabledger.operators.parsing import object_type, with_json_object
-from slabledger.plans.hits import HIT_COLUMNS, hit_type, origin, typed
+from slabledger.plans.hits import HIT_COLUMNS, hit_type, origin, typed, with_fields
 from slabledger.schemas import DAY
 
 PAGE_SIZE = 50
@@ -173,8 +173,8 @@ def sales_on_pages(pages: DataFrame, offers: DataFrame) -> DataFrame:
     # JSON compresses so well that its files can look small enough to broadcast.
     held = likely.join(wanted.hint("merge"), "place")
     held = held.withColumn("hit", numbers_restored(F.col("hit")))
-    parsed = with_json_object(held, "fields", F.col("hit"), hit_type(HIT_COLUMNS))
-    return parsed.select("*", *map(typed, HIT_COLUMNS)).drop("place", "response", "hit", "fields")
+    parsed = with_fields(held, F.col("hit"), HIT_COLUMNS)
+    return parsed.select(*offers.drop("item_id").columns, "search_url", *map(typed, HIT_COLUMNS))
 
 
 def newest_totals(pages: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -12,9 +12,6 @@ from slabledger.schemas import LONG, TEXT, columns
 from slabledger.session import no_rows, overridden
 from slabledger.sources import files
 
-# Holds the number of columns, which Spark's CSV reader has to be told if it is large.
-_WIDTH_FILE = "_columns"
-
 # RFC 4180, keeping line breaks and outer spaces in cells.
 CSV_DIALECT = {
     "header": True,
@@ -25,6 +22,9 @@ CSV_DIALECT = {
 }
 _EXPORT_DIALECT = CSV_DIALECT | {"lineSep": "\n", "quoteAll": True}
 
+# Lists the columns. Spark's reader would rename those that are empty or differ in case only.
+_NAMES_FILE = "_columns.json"
+
 
 def write_records(records: DataFrame, location: str) -> None:
     """Write one line per record and one column per field of any record; nothing if there is none.
@@ -32,13 +32,13 @@ def write_records(records: DataFrame, location: str) -> None:
     Every file starts with the header. A field that a record repeats gets its last non-null value.
     """
     fields = records.select(F.explode(F.json_object_keys("record"))).distinct()
-    names = sorted(name for (name,) in fields.collect())
-    if names:
+    if names := sorted(name for (name,) in fields.collect()):
+        spark = records.sparkSession
         # Fields such as `Tier` and `tier` are two columns.
-        with overridden(records.sparkSession, {"spark.sql.caseSensitive": "true"}):
+        with overridden(spark, {"spark.sql.caseSensitive": "true"}):
             cells = records.select(F.json_tuple("record", *names)).toDF(*names)
             cells.write.options(**_EXPORT_DIALECT).csv(location)
-        files.create_text(records.sparkSession, f"{location}/{_WIDTH_FILE}", str(len(names)))
+        files.create_text(spark, f"{location}/{_NAMES_FILE}", json.dumps(names))
 
 
 def read_records(spark: SparkSession, location: str) -> DataFrame:
@@ -62,17 +62,10 @@ def column_fill(spark: SparkSession, location: str | None) -> DataFrame:
 
 
 def _read(spark: SparkSession, location: str) -> tuple[Column, DataFrame]:
-    """The header as an array, and each line's `cells` as another.
-
-    The header is read as data, since Spark renames columns that are empty or differ in case only.
-    """
-    width = int(files.read_text(spark, f"{location}/{_WIDTH_FILE}"))
-    schema = columns(**{f"c{place}": TEXT for place in range(width)})
-
-    def lines(skip_headers: bool) -> DataFrame:
-        options = _EXPORT_DIALECT | {"header": skip_headers, "maxColumns": width + 1}
-        table = spark.read.options(**options).schema(schema).csv(location)
-        return table.selectExpr("transform(array(*), cell -> coalesce(cell, '')) AS cells")
-
-    header = lines(skip_headers=False).first().cells
-    return F.from_json(F.lit(json.dumps(header)), "array<string>"), lines(skip_headers=True)
+    """The names as an array, and each line's `cells` as another."""
+    names = files.read_text(spark, f"{location}/{_NAMES_FILE}")
+    schema = columns(**{f"c{place}": TEXT for place, _ in enumerate(json.loads(names))})
+    reader = spark.read.options(**_EXPORT_DIALECT, maxColumns=len(schema) + 1)
+    cells = "transform(array(*), cell -> coalesce(cell, '')) AS cells"
+    lines = reader.schema(schema).csv(location).selectExpr(cells)
+    return F.from_json(F.lit(names), "array<string>"), lines

@@ -63,6 +63,12 @@ def append(run: Run, new_sales: DataFrame) -> DataFrame:
     return written
 
 
+def append_staged(run: Run, new_sales: DataFrame) -> None:
+    """`append` for sales that are cheap to read again, so that all writes can go on at once."""
+    run.record(SALES, _by_day(new_sales))
+    _index_added(run, new_sales)
+
+
 def upsert(run: Run, sales: DataFrame) -> DataFrame:
     """Add new sales, and replace those that have an `updated_at`, which keep their search."""
     written = run.upsert(SALES, _by_day(sales))

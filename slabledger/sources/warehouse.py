@@ -35,6 +35,12 @@ APPEND, UPSERT, REPLACE, ADOPT = "append", "upsert", "replace", "adopt"
 # This many writes of one generation are merged into one of the next.
 MERGE_AFTER = 16
 
+_FILE_OPTIONS = {
+    "parquet.bloom.filter.adaptive.enabled": True,
+    # The manifest says whether a write is complete.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+}
+
 log = logging.getLogger(__name__)
 
 
@@ -74,7 +80,7 @@ class Table:
         options = {f"parquet.bloom.filter.enabled#{name}": True for name in self.lookup_by}
         if self.hashed or self.order_by:
             options["parquet.page.row.count.limit"] = 128 if self.hashed else 512
-        return options | {"parquet.bloom.filter.adaptive.enabled": True}
+        return options | _FILE_OPTIONS
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Rows cut into even ranges of the table's order, so that statistics prune whole files."""

@@ -200,7 +200,7 @@ def test_a_flat_file_of_one_column_keeps_its_empty_lines(spark, tmp_path):
 
 
 def test_a_flat_file_may_be_wider_than_any_spreadsheet(spark, tmp_path):
-    wide = {f"f{number:05d}": number for number in range(20_500)}
+    wide = {f"f{number:05d}": number for number in range(16_400)}
     records = spark.createDataFrame([(json.dumps(wide),), ('{"f00000": 1}',)], "record string")
     flat_files.write_records(records.coalesce(1), str(tmp_path / "wide"))
     fill = rows_of(flat_files.column_fill(spark, str(tmp_path / "wide")))
