@@ -10,7 +10,6 @@ compared, not their numbers. A repeated row counts once, a null text is empty, a
 `unknown`, and null is a `conv_id` like any other. An empty table gives an empty result.
 """
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -67,39 +66,32 @@ def maximal_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART
     return complete.join(continued, "hash", "left_anti").drop("hash")
 
 
-def render(
+def format_chats(
     turns: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """Per `conv_id` and `part`: its rendered `text`, and the `learned_spans` within it.
+    """The `maximal_conversations`, each `part` with its rendered `text` and `learned_spans`.
 
     A span covers the text and the closing of one turn of the learned role, in code points from
     `start` to before `end`. Only conversations with over `turns_per_part` numbers have a second
-    part; the parts' texts in order make up the whole.
+    part; the parts' texts in order make up the whole. The texts are shuffled once.
     """
-    head = F.concat(F.lit(template.opening), _defused("role", template), F.lit(template.after_role))
-    body = F.concat(_defused("text", template), F.lit(template.closing))
-    learned = F.col("role") == template.learned_role
-    turn = F.struct(
-        "turn", "digest", head.alias("head"), body.alias("body"), learned.alias("learned")
-    )
-    parts = _cleaned(turns, turns_per_part).groupBy("conv_id", "part")
-    return parts.agg(F.sort_array(F.collect_set(turn)).alias("turns")).select(
+    kept = written(maximal_conversations(turns, turns_per_part))
+    key = F.concat_ws("/", "part", "conv_id")
+    cleaned = _cleaned(turns, turns_per_part).withColumn("key", key)
+    wanted = lookup(cleaned.select("conv_id", "part", "key").distinct(), kept, ["conv_id"], "inner")
+    in_order = F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text")))
+    parts = cleaned.groupBy("key").agg(in_order.alias("turns")).join(wanted, "key")
+    rendered = parts.withColumn("turns", F.transform("turns", lambda t: _rendered(t, template)))
+    return rendered.select(
         "conv_id",
         "part",
         F.array_join(F.transform("turns", lambda t: F.concat(t.head, t.body)), "").alias("text"),
         _learned_spans(F.col("turns")).alias("learned_spans"),
+        "n_turns",
+        "copies",
     )
 
 
-def format_chats(
-    turns: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART
-) -> DataFrame:
-    """`render` for the `maximal_conversations` only, with the columns of both."""
-    kept = written(maximal_conversations(turns, turns_per_part))
-    chosen = lookup(turns.select("conv_id", "turn", "role", "text"), kept, ["conv_id"], "left_semi")
-    return lookup(render(chosen, template, turns_per_part), kept, ["conv_id"], "inner")
-
-
 def _cleaned(turns: DataFrame, turns_per_part: int) -> DataFrame:
     role, text = F.coalesce("role", F.lit("unknown")), text_or_empty()
     return turns.select(
@@ -112,11 +104,19 @@ def _cleaned(turns: DataFrame, turns_per_part: int) -> DataFrame:
     )
 
 
-def _defused(name: str, template: Template) -> Column:
-    if not template.markers:
-        return F.col(name)
-    inside = (f"(?<={re.escape(m[0])})(?={re.escape(m[1:])})" for m in template.markers)
-    return F.regexp_replace(name, "|".join(inside), " ")
+def _rendered(turn: Column, template: Template) -> Column:
+    role, text = (_defused(turn[name], template.markers) for name in ("role", "text"))
+    return F.struct(
+        F.concat(F.lit(template.opening), role, F.lit(template.after_role)).alias("head"),
+        F.concat(text, F.lit(template.closing)).alias("body"),
+        (turn["role"] == template.learned_role).alias("learned"),
+    )
+
+
+def _defused(text: Column, markers: tuple[str, ...]) -> Column:
+    for marker in markers:
+        text = F.replace(text, F.lit(marker), F.lit(f"{marker[0]} {marker[1:]}"))
+    return text
 
 
 def _learned_spans(turns: Column) -> Column:
