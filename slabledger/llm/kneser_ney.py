@@ -36,7 +36,7 @@ from slabledger.session import shuffle_tasks
 _BITS = 16
 _IDS = 1 << _BITS
 _WORD, _PAIR, _TRIPLE = ((1 << n * _BITS) - 1 for n in (1, 2, 3))
-START, END, UNKNOWN = _RESERVED = range(3)
+START, END, UNKNOWN_WORD, UNKNOWN_SIGN = _RESERVED = range(4)
 MAX_VOCABULARY = _IDS - len(_RESERVED)
 LONGEST_WORD = 64
 
@@ -44,14 +44,17 @@ TOKENS_PER_SHARD = 2_000_000
 # The discounts of an order with too few n-grams to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _WORD_BYTES = blocks.LETTER_BYTES + blocks.DIGIT_BYTES
 _TOKEN_CLASSES = blocks.byte_classes(
     _WORD_BYTES, blocks.all_bytes_but(_WORD_BYTES + blocks.SPACE_BYTES), b"\n"
 )
 # Kinds of parcel, in the order in which a scoring task needs them.
-_SUMMARY, _BIGRAMS, _TRIGRAMS, _PROBES = range(4)
+_SUMMARY, _BIGRAMS, _TRIGRAMS, _PROBES, _VARIETIES = range(5)
 # A summary's sums by word id. The last two are by count instead: how many n-grams have it.
 _SUMS = ("total", "once", "twice", "more", "contexts", "bigram_counts", "trigram_counts")
+# What a lane adds to a document's score.
+_PARTS = ["doc", "tokens", "trigrams", "log_p"]
 
 
 @dataclass(frozen=True)
@@ -87,8 +90,9 @@ def train(trusted: DataFrame, vocabulary_size: int = MAX_VOCABULARY) -> Language
     """Count every trigram in the `text` column of `trusted`. Nothing is sampled or pruned.
 
     The vocabulary is the most frequent tokens of up to `LONGEST_WORD` characters that occur twice
-    or more. All others are one unknown word, whose probability they share evenly. Null counts as
-    the empty text, repeated rows count each time, and an empty table gives the uniform model.
+    or more. Any other is the unknown word or, far rarer in prose, the unknown sign. Each of those
+    shares its probability among as many tokens as were left out. Null counts as the empty text,
+    repeated rows count each time, and an empty table gives the uniform model.
     """
     if not 0 < vocabulary_size <= MAX_VOCABULARY:
         raise ValueError(f"vocabulary_size must be between 1 and {MAX_VOCABULARY}")
@@ -111,7 +115,7 @@ def train(trusted: DataFrame, vocabulary_size: int = MAX_VOCABULARY) -> Language
 def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per `doc_id`: `n_tokens`, with one for the text's end, `n_trigrams` and `perplexity`.
 
-    `n_trigrams` counts distinct ones; those with an unknown word are all taken to differ. Null
+    `n_trigrams` counts distinct ones as written, whether or not the model knows their words. Null
     counts as the empty text. Rows that share an id, null included, are scored together: their
     counts add up, and repeats leave the perplexity as it is.
     """
@@ -125,9 +129,11 @@ def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def probe(batches: Batches) -> Batches:
         for block in blocks.text_blocks(batches):
-            rows, trigrams = _trigrams(block["text"], shared.value.vocabulary)
+            ids, tokens = block["doc"].to_numpy(), _tokens(block["text"])
+            yield parcels.addressed(_spread(ids, first_lane[-1]), _VARIETIES, ids, _variety(tokens))
+            rows, trigrams = _trigrams(tokens, shared.value.vocabulary)
             keys, repeats = blocks.tally(rows << 3 * _BITS | trigrams)
-            doc = block["doc"].to_numpy()[keys >> 3 * _BITS]
+            doc = ids[keys >> 3 * _BITS]
             shard = _spread(keys >> _BITS & _PAIR, len(lanes))
             lane = first_lane[shard] + _spread(doc, lanes[shard])
             yield parcels.addressed(lane, _PROBES, doc, keys & _TRIPLE, repeats)
@@ -159,19 +165,36 @@ def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _trigrams(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _tokens(texts: pa.Array) -> blocks.Tokens:
+    return blocks.split(pc.ascii_trim_whitespace(texts), _TOKEN_CLASSES)
+
+
+def _trigrams(tokens: blocks.Tokens, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The row and the key of every trigram in `START START text END END`.
 
     A text's last trigram predicts nothing. It only carries the final bigram to its shard.
     """
-    tokens = blocks.split(pc.ascii_trim_whitespace(texts), _TOKEN_CLASSES)
     known = pc.add(pc.index_in(tokens.distinct, vocabulary), len(_RESERVED))
+    data, offsets = blocks.utf8(tokens.distinct)
+    unknown = np.where(np.isin(data[offsets[:-1]], list(_WORD_BYTES)), UNKNOWN_WORD, UNKNOWN_SIGN)
+    return _windows(tokens, pc.coalesce(known, unknown).to_numpy(), _BITS)
+
+
+def _variety(tokens: blocks.Tokens) -> np.ndarray:
+    """How many distinct trigrams each text has before its rare words become one."""
+    rows, keys = _windows(tokens, np.arange(len(tokens.distinct)) + len(_RESERVED), bits=21)
+    hashes = (keys.view(np.uint64) * _GOLDEN >> np.uint64(_BITS)).view(np.int64)
+    distinct, _ = blocks.tally(rows << 3 * _BITS | hashes)
+    return np.bincount(distinct >> 3 * _BITS) - 1
+
+
+def _windows(tokens: blocks.Tokens, id_of: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.diff(tokens.bounds)
     starts = blocks.offsets_of(lengths + 4)
     ids = np.full(starts[-1], END, np.int64)
     ids[starts[:-1]] = ids[starts[:-1] + 1] = START
-    ids[blocks.ranges(starts[:-1] + 2, lengths)] = known.fill_null(UNKNOWN).to_numpy()[tokens.codes]
-    keys = ids[:-2] << 2 * _BITS | ids[1:-1] << _BITS | ids[2:]
+    ids[blocks.ranges(starts[:-1] + 2, lengths)] = id_of[tokens.codes]
+    keys = ids[:-2] << 2 * bits | ids[1:-1] << bits | ids[2:]
     rows = np.repeat(np.arange(len(lengths)), lengths + 2)
     return rows, keys[blocks.ranges(starts[:-1], lengths + 2)]
 
@@ -180,14 +203,9 @@ def _predicts(trigrams: np.ndarray) -> np.ndarray:
     return trigrams >> _BITS & _WORD != END
 
 
-def _has_unknown(trigrams: np.ndarray) -> np.ndarray:
-    u, v, w = (trigrams >> place * _BITS & _WORD == UNKNOWN for place in range(3))
-    return u | v | w
-
-
 def _spread(keys: np.ndarray, buckets: int | np.ndarray) -> np.ndarray:
     """Fibonacci hashing onto 0 to `buckets` - 1."""
-    hashed = keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)
+    hashed = keys.view(np.uint64) * _GOLDEN >> np.uint64(33)
     return hashed.view(np.int64) * buckets >> 31
 
 
@@ -197,7 +215,7 @@ def _count(trusted: DataFrame, vocabulary: pa.Array, shards: int) -> DataFrame:
 
     def count_blocks(batches: Batches) -> Batches:
         for block in blocks.text_blocks(batches):
-            _, trigrams = _trigrams(block["text"], shared.value)
+            _, trigrams = _trigrams(_tokens(block["text"]), shared.value)
             trigrams, counts = blocks.tally(trigrams[_predicts(trigrams)])
             yield parcels.addressed(_spread(trigrams & _PAIR, shards), _TRIGRAMS, trigrams, counts)
 
@@ -252,7 +270,7 @@ def _word_statistics(sums: dict, vocabulary: pa.Array, unknown_words: int) -> Wo
     contexts = sums["contexts"].astype(np.int64)
     taken = discounts(np.bincount(contexts, minlength=5))[np.minimum(contexts, 3)]
     kept = (contexts - taken) / max(1, contexts.sum())
-    predictable = len(vocabulary) + len((END, UNKNOWN))
+    predictable = len(vocabulary) + len((END, UNKNOWN_WORD, UNKNOWN_SIGN))
     bigram_discounts = discounts(sums["bigram_counts"])
     freed = bigram_discounts[1:] @ [sums["once"], sums["twice"], sums["more"]]
     total = np.maximum(sums["total"], 1)
@@ -305,8 +323,9 @@ class _Shard:
         """log P(v | u) + log (P(w | u v) / P(w | v)) for each `u v w`."""
         pairs = trigrams >> _BITS
         lower = np.log(self._words.bigram(pairs, self._bigram_counts[pairs]))
-        lower[pairs & _WORD == UNKNOWN] -= math.log(self._words.unknown_words)
-        lower[pairs & _WORD == START] = 0
+        v = pairs & _WORD
+        lower[(v == UNKNOWN_WORD) | (v == UNKNOWN_SIGN)] -= math.log(self._words.unknown_words)
+        lower[v == START] = 0
         return lower + self._log_gamma[pairs] + self._log_gain[trigrams]
 
 
@@ -314,18 +333,15 @@ def _score_lane(runs: Iterator[tuple[int, int, pa.RecordBatch]], words: WordStat
     """Hold a shard's counts, which come first, and stream the documents' trigrams past them."""
     counts, shard = [], None
     for _, kind, batch in runs:
-        if kind != _PROBES:
+        if kind == _PROBES:
+            shard = shard or _Shard(counts, words)
+            doc, trigrams, repeats = parcels.opened([batch], kind, 3)
+            starts = blocks.run_starts(doc)
+            tokens = np.add.reduceat(repeats * _predicts(trigrams), starts)
+            log_p = np.add.reduceat(repeats * shard.terms(trigrams), starts)
+            yield pa.record_batch([doc[starts], tokens, np.zeros_like(tokens), log_p], _PARTS)
+        elif kind == _VARIETIES:
+            doc, distinct = parcels.opened([batch], kind, 2)
+            yield pa.record_batch([doc, np.zeros_like(doc), distinct, np.zeros(len(doc))], _PARTS)
+        else:
             counts.append(batch)
-            continue
-        shard = shard or _Shard(counts, words)
-        doc, trigrams, repeats = parcels.opened([batch], _PROBES, 3)
-        starts, predicts = blocks.run_starts(doc), _predicts(trigrams)
-        distinct = np.where(_has_unknown(trigrams), repeats, 1)
-        yield pa.record_batch(
-            {
-                "doc": doc[starts],
-                "tokens": np.add.reduceat(repeats * predicts, starts),
-                "trigrams": np.add.reduceat(distinct * predicts, starts),
-                "log_p": np.add.reduceat(repeats * shard.terms(trigrams), starts),
-            }
-        )

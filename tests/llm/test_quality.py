@@ -13,7 +13,7 @@ from slabledger.session import overridden
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import rows_of
 
-START, END, UNKNOWN = "<s>", "</s>", "<unk>"
+START, END, *UNKNOWN = "<s>", "</s>", "<sign>", "<word>"
 
 
 def tokens_of(text):
@@ -41,12 +41,15 @@ class TextbookModel:
                 self.following[gram[:-1]][gram[-1]] = count
 
     def trigrams(self, text):
-        known = [token if token in self.vocabulary else UNKNOWN for token in tokens_of(text)]
+        known = [
+            token if token in self.vocabulary else UNKNOWN[token.isalnum() or not token.isascii()]
+            for token in tokens_of(text)
+        ]
         padded = [START, START, *known, END]
         return list(zip(padded, padded[1:], padded[2:], strict=False))
 
     def probability(self, context, word):
-        lower = self.probability(context[1:], word) if context else 1 / (len(self.vocabulary) + 2)
+        lower = self.probability(context[1:], word) if context else 1 / (len(self.vocabulary) + 3)
         counts, discount = self.following.get(context), self.discounts[len(context)]
         if not counts:
             return lower
@@ -56,7 +59,7 @@ class TextbookModel:
     def perplexity(self, text):
         grams = Counter(self.trigrams(text))
         log_p = sum(
-            repeats * math.log(self.probability((u, v), w) / self.unknown_words ** (w == UNKNOWN))
+            repeats * math.log(self.probability((u, v), w) / self.unknown_words ** (w in UNKNOWN))
             for (u, v, w), repeats in grams.items()
         )
         return math.exp(-log_p / grams.total())
@@ -74,7 +77,7 @@ def test_perplexities_equal_the_textbook_formula(spark, monkeypatch):
     trusted = [*(prose(draws, draws.randrange(300)) for _ in range(60)), None, "w1 w2 " * 500]
     texts = [*ODD_TEXTS, *trusted[-4:], *(prose(draws, n) for n in (1, 2, 3, 50, 400))]
     textbook = TextbookModel(trusted)
-    outcomes = [*textbook.vocabulary, END, UNKNOWN]
+    outcomes = [*textbook.vocabulary, END, *UNKNOWN]
     assert sum(textbook.probability(("w1", "w2"), word) for word in outcomes) == pytest.approx(1)
 
     model = kneser_ney.train(documents(spark, enumerate(trusted)))
@@ -82,7 +85,8 @@ def test_perplexities_equal_the_textbook_formula(spark, monkeypatch):
     with overridden(spark, {"spark.sql.shuffle.partitions": "60"}):
         scores = rows_of(kneser_ney.perplexities(documents(spark, enumerate(texts)), model))
     grams = [textbook.trigrams(text) for text in texts]
-    distinct = [len({at if UNKNOWN in g else g for at, g in enumerate(each)}) for each in grams]
+    padded = [[START, START, *tokens_of(text), END] for text in texts]
+    distinct = [len(set(zip(each, each[1:], each[2:], strict=False))) for each in padded]
     assert [row[1:3] for row in scores] == list(zip(map(len, grams), distinct, strict=True))
     assert [row[3] for row in scores] == pytest.approx(list(map(textbook.perplexity, texts)))
 
