@@ -25,10 +25,11 @@ def load_full_crawl(run: Run, pages: DataFrame, search_list: DataFrame) -> None:
     answered = staged(crawls.less_stored(answered, live_sales.search_counts(warehouse)))
     offers = checkpointed(crawls.offers_read(index, answered))
     accepted = loading.accept(warehouse, offers)
+    live_sales.append_accepted(run, loading.as_new(sales_on_pages(pages, accepted)), accepted)
+    run.record(tables.HIT_QUARANTINE, inserts.rejected_offers(offers))
     per_search = crawls.search_counters(search_list, answered, offers, accepted)
     batches = crawls.batch_counters(per_search, crawls.FULL_LOAD_BATCH)
     _record_counters(run, batches, live_sales.table_rows(warehouse).first()[0])
-    loading.store(run, offers, sales_on_pages(pages, accepted))
 
 
 def load_daily_runs(
@@ -121,7 +122,8 @@ class _Backlog:
         if day == self._first_day:
             run.record(tables.DAILY_FETCHES, self._index)
         run.record(tables.HIT_QUARANTINE, inserts.rejected_offers(self._taken.where(from_day)))
-        live_sales.append_staged(run, loading.as_new(self._sales.where(from_day)))
+        sales = self._sales.where(from_day)
+        live_sales.append_accepted(run, loading.as_new(sales), sales)
 
 
 def _flagged(candidates: DataFrame, known: DataFrame, own_only: bool) -> DataFrame:

@@ -63,10 +63,10 @@ def append(run: Run, new_sales: DataFrame) -> DataFrame:
     return written
 
 
-def append_staged(run: Run, new_sales: DataFrame) -> None:
-    """`append` for sales that are cheap to read again, so that all writes can go on at once."""
+def append_accepted(run: Run, new_sales: DataFrame, accepted: DataFrame) -> None:
+    """`append` where the `accepted` offers are at hand, so that all writes can go on at once."""
     run.record(SALES, _by_day(new_sales))
-    _index_added(run, new_sales)
+    _index_added(run, accepted)
 
 
 def upsert(run: Run, sales: DataFrame) -> DataFrame:
@@ -91,7 +91,8 @@ def _index_added(run: Run, added: DataFrame) -> None:
     if is_indexed(run.warehouse):
         _index(run, added, APPEND)
     else:
-        _index(run, run.warehouse.read(SALES).unionByName(added), REPLACE)
+        stored = run.warehouse.read(SALES).select("item_id", "search_query", "origin")
+        _index(run, stored.union(added.select(*stored.columns)), REPLACE)
 
 
 def _index(run: Run, sales: DataFrame, mode: str) -> None:

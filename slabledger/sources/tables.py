@@ -22,7 +22,9 @@ ITEM_INDEX = Table(
     key=("item_id",),
     hashed=True,
 )
-SEARCH_COUNTS = Table("search_counts", columns(search_query=TEXT, stored_count=LONG))
+SEARCH_COUNTS = Table(
+    "search_counts", columns(search_query=TEXT, stored_count=LONG), summed=("stored_count",)
+)
 SALES = Table(
     "sales",
     columns(schemas.SALE, updated_at=TIME, origin=schemas.ORIGIN),

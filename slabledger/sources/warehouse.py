@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from slabledger.functions.aggregates import totals
 from slabledger.operators.keys import KEY_HASH, key_filter, last_per_key
 from slabledger.schemas import INT, columns
 from slabledger.session import no_rows
@@ -56,8 +57,9 @@ class Table:
     `lookup_by` columns get Parquet Bloom filters. A `hashed` table is kept in order of the hash of
     its one key column, for `Warehouse.matching`. Ordered tables get short Parquet pages, so that
     page statistics skip most of every file. The `summaries` are tables that describe this one; a
-    run that changes it without them discards them. A table with a `run_id` column is a log; that
-    column is filled with the id of the writing run.
+    run that changes it without them discards them. A merge adds up the `summed` columns of rows
+    that are otherwise equal. A table with a `run_id` column is a log; that column is filled with
+    the id of the writing run.
     """
 
     name: str
@@ -68,6 +70,7 @@ class Table:
     lookup_by: tuple[str, ...] = ()
     hashed: bool = False
     summaries: tuple["Table", ...] = ()
+    summed: tuple[str, ...] = ()
 
     @property
     def is_log(self) -> bool:
@@ -268,9 +271,12 @@ class Run:
         """Rewrite the table's `latest` writes, or all of them, as one in the table's order."""
         current = list(self.base.tables.get(table.name, ()))
         self._merged[table.name] = writes = latest or current
-        rows = table.clustered(self.warehouse.read(table, self.warehouse.locate(table, writes)))
+        rows = self.warehouse.read(table, self.warehouse.locate(table, writes))
+        if table.summed:
+            rows = rows.groupBy(rows.drop(*table.summed).columns).agg(*totals(table.summed))
         hides_rows = writes != current and any(write.endswith(UPSERT) for write in writes)
-        return self.write(table, rows, REPLACE if not latest else UPSERT if hides_rows else APPEND)
+        mode = REPLACE if not latest else UPSERT if hides_rows else APPEND
+        return self.write(table, table.clustered(rows), mode)
 
     def adopt(self, table: Table, location: str) -> None:
         """Make existing Parquet files the whole table. They are neither copied nor ever changed."""

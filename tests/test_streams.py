@@ -102,6 +102,7 @@ def test_folders_and_manifests_stay_few_over_many_batches(spark, warehouse, tmp_
     counters = sales.stream_hits(spark, hits, warehouse.root, files_per_batch=1)
 
     assert rows_of(counters) == [(11, 6, 5, 0, 6)]
+    assert rows_of(warehouse.read(tables.SEARCH_COUNTS), "stored_count") == [(1,), (1,), (4,)]
     manifest = warehouse.manifest()
     assert list(manifest.tables[tables.SALES.name].values()) == [2, 1]
     assert len(manifest.runs) == 2 and max(map(len, manifest.tables.values())) == 3
