@@ -75,13 +75,17 @@ def reduce_shards(
 
 
 def by_shard_and_kind(batches: Batches) -> Iterable[tuple[int, int, pa.RecordBatch]]:
-    """Cut sorted parcels into runs of one shard and kind that are small enough to open."""
+    """Cut sorted parcels into runs of one shard and kind that are small enough to open.
+
+    A packed parcel counts as a whole block, since one of repetitive texts expands enormously.
+    """
     for batch in batches:
         shards, kinds = batch["shard"].to_numpy(), batch["kind"].to_numpy()
         starts = blocks.run_starts(shards.astype(np.int64) << 32 | kinds).tolist()
         for start, end in zip(starts, [*starts[1:], len(batch)], strict=False):
             run = batch[start:end]
-            for rows in blocks.block_ranges(pc.binary_length(run["parcel"])):
+            sizes = pc.if_else(run["packed"], blocks.BLOCK_BYTES, pc.binary_length(run["parcel"]))
+            for rows in blocks.block_ranges(sizes):
                 yield shards[start], kinds[start], run[rows]
 
 
