@@ -14,6 +14,7 @@ def spark():
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "10",
