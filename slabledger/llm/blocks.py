@@ -63,9 +63,11 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
 
 
 def block_ranges(sizes: pa.Array) -> Iterator[slice]:
-    """Cut rows of these sizes into runs of about `BLOCK_BYTES`. A row is never cut."""
+    """Cut rows of these sizes into even runs of up to about `BLOCK_BYTES`. A row is never cut."""
     ends = np.cumsum(sizes.fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES)
-    cuts = np.flatnonzero(np.diff(ends // BLOCK_BYTES)) + 1
+    total = ends.max(initial=0)
+    step = total // (total // BLOCK_BYTES + 1) + 1
+    cuts = np.flatnonzero(np.diff(ends // step)) + 1
     return (slice(a, b) for a, b in pairwise([0, *cuts.tolist(), len(sizes)]) if a < b)
 
 

@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slabledger.llm.blocks import BLOCK_BYTES
 from slabledger.operators.keys import lookup, narrowed_to
 from slabledger.session import overridden, staged
 
@@ -16,12 +17,16 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 _NO_ID = -(2**63)
 # About 50 MB as a broadcast.
 _BROADCAST_IDS = 1_000_000
-_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch for Python is held several times outside the heap, in the JVM and in the worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES * 7 // 4),
+}
 
 
 def written(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder, free the shuffle files behind them, and read them back."""
-    with overridden(rows.sparkSession, _SHUFFLE_CLEANUP):
+    with overridden(rows.sparkSession, _STEP_SETTINGS):
         return staged(rows)
 
 

@@ -45,6 +45,21 @@ def test_blocks_hold_every_row_once_and_stay_small():
     assert max(part.num_rows for part in parts) < 2**15
 
 
+def test_a_batch_just_over_one_block_is_halved():
+    sizes = pa.array([blocks.BLOCK_BYTES // 100] * 102)
+    assert list(blocks.block_ranges(sizes)) == [slice(0, 51), slice(51, 102)]
+
+
+def test_a_written_step_hands_python_small_batches(spark):
+    def measure(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    texts = spark.range(400, numPartitions=1).select(F.rpad("id", 100_000, "x").alias("text"))
+    sizes = rows_of(frames.written(blocks.map_batches(texts, measure, "size long")))
+    assert sum(size for (size,) in sizes) >= 400 * 100_000
+    assert max(sizes)[0] < 2 * blocks.BLOCK_BYTES
+
+
 def test_running_totals_carry_over_between_parts(spark):
     rows = [(key, number // 4, number) for key in ("a", None) for number in range(10)]
     table = spark.createDataFrame(rows, "key string, part int, n long")
