@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slabledger.llm.frames import text_or_empty, with_running, written
-from slabledger.operators.keys import lookup
+from slabledger.operators.keys import lookup, narrowed_to
 
 # A conversation is handled, and rendered, in parts of this many turn numbers.
 TURNS_PER_PART = 1024
@@ -44,7 +44,9 @@ def maximal_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART
 
     Of identical conversations the least id stays, a null one last, and `copies` counts them all.
     """
-    steps = written(_cleaned(turns, turns_per_part).drop("role", "text").distinct())
+    digest = _digest(F.col("role"), F.col("text"))
+    steps = _cleaned(turns, turns_per_part).select("conv_id", "part", "turn", digest)
+    steps = written(steps.distinct())
     order = (["conv_id"], "part", ["turn", "digest"])
     placed = written(with_running(steps, *order, {"place": F.lit(1)}))
     terms = {half: F.xxhash64(F.lit(half), "place", "digest") for half in _HALVES}
@@ -73,14 +75,15 @@ def format_chats(
 
     A span covers the text and the closing of one turn of the learned role, in code points from
     `start` to before `end`. Only conversations with over `turns_per_part` numbers have a second
-    part; the parts' texts in order make up the whole. The texts are shuffled once.
+    part; the parts' texts in order make up the whole. The texts are shuffled once, after a Bloom
+    filter has thinned out the snapshots, which hold most of the text of a cumulative log.
     """
     kept = written(maximal_conversations(turns, turns_per_part))
     key = F.concat_ws("/", "part", "conv_id")
-    cleaned = _cleaned(turns, turns_per_part).withColumn("key", key)
-    wanted = lookup(cleaned.select("conv_id", "part", "key").distinct(), kept, ["conv_id"], "inner")
-    in_order = F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text")))
-    parts = cleaned.groupBy("key").agg(in_order.alias("turns")).join(wanted, "key")
+    likely = narrowed_to(_cleaned(turns, turns_per_part), kept, "conv_id").withColumn("key", key)
+    wanted = lookup(likely.select("conv_id", "part", "key").distinct(), kept, ["conv_id"], "inner")
+    in_order = _in_order(F.collect_set(F.struct("turn", "role", "text")))
+    parts = likely.groupBy("key").agg(in_order.alias("turns")).join(wanted, "key")
     rendered = parts.withColumn("turns", F.transform("turns", lambda t: _rendered(t, template)))
     return rendered.select(
         "conv_id",
@@ -93,17 +96,31 @@ def format_chats(
 
 
 def _cleaned(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    role, text = F.coalesce("role", F.lit("unknown")), text_or_empty()
     return turns.select(
         "conv_id",
         "turn",
         F.expr(f"greatest(turn, 0) DIV {turns_per_part:d}").alias("part"),
-        role.alias("role"),
-        text.alias("text"),
-        F.sha2(F.concat_ws(":", F.length(role), role, text), 256).alias("digest"),
+        F.coalesce("role", F.lit("unknown")).alias("role"),
+        text_or_empty().alias("text"),
     )
 
 
+def _digest(role: Column, text: Column) -> Column:
+    """The first 128 bits of a turn's SHA-256."""
+    digits = F.sha2(F.concat_ws(":", F.length(role), role, text), 256)
+    return F.unhex(F.substring(digits, 1, 32)).alias("digest")
+
+
+def _in_order(turns: Column) -> Column:
+    """Digests do not compress, so they are computed again instead of shuffled with the texts."""
+
+    def sortable(turn: Column) -> Column:
+        number, role, text = (turn[name].alias(name) for name in ("turn", "role", "text"))
+        return F.struct(number, _digest(turn["role"], turn["text"]), role, text)
+
+    return F.sort_array(F.transform(turns, sortable))
+
+
 def _rendered(turn: Column, template: Template) -> Column:
     role, text = (_defused(turn[name], template.markers) for name in ("role", "text"))
     return F.struct(

@@ -6,7 +6,7 @@ import pytest
 
 from slabledger.llm import chat_format
 from tests.llm.corpora import with_clashing_columns
-from tests.support import rows_of
+from tests.support import executed_nodes, rows_of
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -61,5 +61,20 @@ def test_nulls_ties_and_long_texts(spark):
     assert chats[None].text == f"unknown: \nuser: {long}\n"
 
 
+def test_the_texts_of_snapshots_are_not_shuffled(spark):
+    rows = [
+        (100 * chat + length, turn, "user", f"{chat} {turn} " * 500)
+        for chat in range(3)
+        for length in range(1, 21)
+        for turn in range(length)
+    ]
+    chats = chat_format.format_chats(turns_of(spark, rows))
+    assert rows_of(chats, "conv_id", "n_turns") == [(20, 20), (120, 20), (220, 20)]
+    exchanges = [node for node in executed_nodes(chats) if node.nodeName() == "Exchange"]
+    shuffled = sum(node.metrics().apply("dataSize").value() for node in exchanges)
+    kept = sum(len(text) for number, _, _, text in rows if number % 100 == 20)
+    assert kept < shuffled < 1.2 * kept
+
+
 def test_an_empty_table_has_no_chats(spark):
     assert chat_format.format_chats(turns_of(spark, [])).isEmpty()
