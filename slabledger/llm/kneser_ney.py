@@ -6,41 +6,43 @@ The lower orders have the same form, but count the distinct words that precede a
 order has its own discounts for counts of one, two and more. Tokens are words, runs of punctuation
 and inner line breaks, in their original case.
 
-Only the vocabulary and a few numbers per word are broadcast. Bigram and trigram counts grow with
-the training text and stay in shards, which a pair of words selects. A text's log probability is
+The vocabulary and all counts grow with the training text, and stay in tables. Bigram and trigram
+counts lie in shards, which a pair of words selects. A text's log probability is
 
-    sum of log P(w | v)  +  sum of log (P(w | u v) / P(w | v))
+    sum of log (gamma(v) P(w))  +  sum of log (P(w | v) / (gamma(v) P(w)))
+                                +  sum of log (P(w | u v) / P(w | v))
 
-and the bigram `v w` of one trigram is the context of the next. So each trigram of a document
-travels to a single shard, that of its context, which holds what both terms need.
+The first sum takes one number per word, which comes with the word's id. The bigram `v w` of one
+trigram is the context of the next. So each trigram of a document travels to a single shard, that
+of its context, which holds what the other two sums need and finds it by 64-bit hashes of word ids.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slabledger.llm import blocks, parcels
 from slabledger.llm.blocks import Batches
 from slabledger.llm.frames import doc_id_of, keyed_texts, written
+from slabledger.operators.keys import lookup
 from slabledger.session import shuffle_tasks
 
-# A word id has 16 bits, and an n-gram is its words' ids side by side in one integer.
-_BITS = 16
-_IDS = 1 << _BITS
-_WORD, _PAIR, _TRIPLE = ((1 << n * _BITS) - 1 for n in (1, 2, 3))
 START, END, UNKNOWN_WORD, UNKNOWN_SIGN = _RESERVED = range(4)
-MAX_VOCABULARY = _IDS - len(_RESERVED)
-LONGEST_WORD = 64
 
 TOKENS_PER_SHARD = 2_000_000
+# About 30 MB as a broadcast. A larger vocabulary is joined to buckets of texts instead.
+_BROADCAST_WORDS = 1_000_000
+_BROADCAST_TOKEN_BYTES = 16 << 20
+_BUCKET_BYTES = 32 << 20
 # The discounts of an order with too few n-grams to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -50,66 +52,69 @@ _TOKEN_CLASSES = blocks.byte_classes(
     _WORD_BYTES, blocks.all_bytes_but(_WORD_BYTES + blocks.SPACE_BYTES), b"\n"
 )
 # Kinds of parcel, in the order in which a scoring task needs them.
-_SUMMARY, _BIGRAMS, _TRIGRAMS, _PROBES, _VARIETIES = range(5)
-# A summary's sums by word id. The last two are by count instead: how many n-grams have it.
-_SUMS = ("total", "once", "twice", "more", "contexts", "bigram_counts", "trigram_counts")
+_SUMMARY, _SPECTRUM, _WORDS, _BIGRAMS, _TRIGRAMS, _PROBES, _TEXTS = range(7)
+# A summary's sums by word: over the bigrams that it begins, and last over those that it ends.
+_SUMS = ("total", "once", "twice", "more", "contexts")
 # What a lane adds to a document's score.
 _PARTS = ["doc", "tokens", "trigrams", "log_p"]
 
 
-@dataclass(frozen=True)
-class WordStatistics:
-    """The part of a model whose size the vocabulary bounds. Arrays are indexed by word id."""
-
-    vocabulary: pa.Array
-    unknown_words: int
-    unigram: np.ndarray
-    context_total: np.ndarray
-    context_gamma: np.ndarray
-    bigram_discounts: np.ndarray
-    trigram_discounts: np.ndarray
+class Discounts(NamedTuple):
+    """The `discounts` of the two higher orders."""
 
-    def bigram(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """P(w | v) for pairs `v w` with these continuation counts."""
-        context = pairs >> _BITS
-        kept = counts - self.bigram_discounts[np.minimum(counts, 3)]
-        lower = self.context_gamma[context] * self.unigram[pairs & _WORD]
-        return kept / self.context_total[context] + lower
+    bigram: np.ndarray
+    trigram: np.ndarray
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. `shard_tokens` says how much of the training text each shard answers for."""
+    """A trained model. `shard_tokens` says how much of the training text each shard answers for.
 
-    words: WordStatistics
+    `vocabulary` has each `token` with its id, `word`, and what it adds to a text's `log_p` wherever
+    it stands. `reserved_log_p` is the same for the ids that belong to no token.
+    """
+
+    vocabulary: DataFrame
+    reserved_log_p: np.ndarray
+    discounts: Discounts
     counts: DataFrame
     shard_tokens: np.ndarray
 
 
-def train(trusted: DataFrame, vocabulary_size: int = MAX_VOCABULARY) -> LanguageModel:
-    """Count every trigram in the `text` column of `trusted`. Nothing is sampled or pruned.
+def train(trusted: DataFrame) -> LanguageModel:
+    """Count every trigram in the documents `trusted`. Nothing is sampled or pruned.
 
-    The vocabulary is the most frequent tokens of up to `LONGEST_WORD` characters that occur twice
-    or more. Any other is the unknown word or, far rarer in prose, the unknown sign. Each of those
-    shares its probability among as many tokens as were left out. Null counts as the empty text,
-    repeated rows count each time, and an empty table gives the uniform model.
+    The vocabulary is all tokens that occur twice or more. Any other is the unknown word or, far
+    rarer in prose, the unknown sign. Each of those shares its probability among as many tokens as
+    occur once. Null counts as the empty text, repeated rows count each time, and an empty table
+    gives the uniform model.
     """
-    if not 0 < vocabulary_size <= MAX_VOCABULARY:
-        raise ValueError(f"vocabulary_size must be between 1 and {MAX_VOCABULARY}")
     tokens = written(blocks.token_counts(trusted, _TOKEN_CLASSES))
-    distinct, total = tokens.agg(F.count("*"), F.sum("count")).first()
-    eligible = tokens.where((F.col("count") > 1) & (F.length("token") <= LONGEST_WORD))
-    frequent = blocks.most_frequent(eligible, vocabulary_size)
-    vocabulary = pa.array(list(frequent), pa.large_string())
+    unknown_words, total = tokens.agg(F.count_if(F.col("count") == 1), F.sum("count")).first()
+    # Frequent words get small ids, which pack well. Writing the ids fixes them.
+    ranked = tokens.where(F.col("count") > 1).orderBy(F.desc("count"), "token")
+    word = F.monotonically_increasing_id() + len(_RESERVED)
+    vocabulary = written(ranked.select("token", word.alias("word")))
     shards = max(parcels.MIN_SHARDS, math.ceil((total or 0) / TOKENS_PER_SHARD))
 
     counts = written(_count(trusted, vocabulary, shards))
     shard_tokens = np.zeros(shards, np.int64)
     for shard, tokens_seen in counts.groupBy("shard").agg(F.sum("tokens")).collect():
         shard_tokens[shard] = tokens_seen
-    sums = _word_sums(counts.where(F.col("kind") == _SUMMARY))
-    words = _word_statistics(sums, vocabulary, max(1, distinct - len(vocabulary)))
-    return LanguageModel(words, counts.where(F.col("kind") != _SUMMARY), shard_tokens)
+    spectra = counts.where(F.col("kind") == _SPECTRUM).toArrow().to_batches()
+    count, *orders = parcels.opened(spectra, _SPECTRUM, 3)
+    taken = Discounts(*(discounts(np.bincount(count, n, 5)) for n in orders))
+
+    words = _word_statistics(written(_word_sums(counts)), taken.bigram, max(1, unknown_words))
+    reserved = dict(words.where(F.col("word") < len(_RESERVED)).select("word", "log_p").collect())
+    grams = counts.where(F.col("kind").isin(_BIGRAMS, _TRIGRAMS)).drop("tokens")
+    return LanguageModel(
+        vocabulary=written(vocabulary.join(words, "word").select("token", "word", "log_p")),
+        reserved_log_p=np.array([reserved[word] for word in _RESERVED]),
+        discounts=taken,
+        counts=grams.union(written(_words_of_shards(grams, words, shards))),
+        shard_tokens=shard_tokens,
+    )
 
 
 def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -125,18 +130,23 @@ def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
     share = model.shard_tokens / max(1, model.shard_tokens.sum())
     lanes = np.maximum(1, share * tasks).astype(np.int64)
     first_lane = blocks.offsets_of(lanes)
-    shared = spark.sparkContext.broadcast(model.words)
-
-    def probe(batches: Batches) -> Batches:
-        for block in blocks.text_blocks(batches):
-            ids, tokens = block["doc"].to_numpy(), _tokens(block["text"])
-            yield parcels.addressed(_spread(ids, first_lane[-1]), _VARIETIES, ids, _variety(tokens))
-            rows, trigrams = _trigrams(tokens, shared.value.vocabulary)
-            keys, repeats = blocks.tally(rows << 3 * _BITS | trigrams)
-            doc = ids[keys >> 3 * _BITS]
-            shard = _spread(keys >> _BITS & _PAIR, len(lanes))
-            lane = first_lane[shard] + _spread(doc, lanes[shard])
-            yield parcels.addressed(lane, _PROBES, doc, keys & _TRIPLE, repeats)
+    reserved, taken = model.reserved_log_p, model.discounts
+
+    def probe(block: pa.RecordBatch, vocabulary: pa.Table) -> Batches:
+        ids, tokens = block["doc"].to_numpy(), _tokens(block["text"])
+        entries = _entries(tokens, vocabulary)
+        rows, trigrams = _windows(tokens, np.append(_RESERVED, vocabulary["word"])[entries])
+        of_token = np.append(reserved, vocabulary["log_p"])[entries][tokens.codes]
+        row_of_token = np.repeat(np.arange(len(ids)), np.diff(tokens.bounds))
+        log_p = np.bincount(row_of_token, of_token, len(ids)) + reserved[START] + reserved[END]
+        whole = ids, _variety(tokens), log_p.view(np.int64)
+        yield parcels.addressed(_spread(ids, first_lane[-1]), _TEXTS, *whole)
+
+        firsts, group = _groups(_key(*trigrams, rows))
+        doc, trigrams = ids[rows[firsts]], [column[firsts] for column in trigrams]
+        shard = _spread(_key(*trigrams[:2]), len(lanes))
+        lane = first_lane[shard] + _spread(doc, lanes[shard])
+        yield parcels.addressed(lane, _PROBES, doc, *trigrams, np.bincount(group))
 
     def copy_to_lanes(batches: Batches) -> Batches:
         for batch in batches:
@@ -147,10 +157,10 @@ def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score(batches: Batches) -> Batches:
         for _, lane in groupby(parcels.by_shard_and_kind(batches), lambda run: run[0]):
-            yield from _score_lane(lane, shared.value)
+            yield from _score_lane(lane, taken)
 
-    counts = blocks.map_batches(model.counts.drop("tokens"), copy_to_lanes, parcels.SCHEMA)
-    probes = blocks.map_batches(keyed_texts(docs), probe, parcels.SCHEMA)
+    counts = blocks.map_batches(model.counts, copy_to_lanes, parcels.SCHEMA)
+    probes = _map_blocks(docs, model.vocabulary, probe)
     dealt = parcels.dealt(counts.union(probes), int(first_lane[-1]))
     joined = dealt.sortWithinPartitions("shard", "kind")
     parts = blocks.map_batches(joined, score, "doc long, tokens long, trigrams long, log_p double")
@@ -169,38 +179,107 @@ def _tokens(texts: pa.Array) -> blocks.Tokens:
     return blocks.split(pc.ascii_trim_whitespace(texts), _TOKEN_CLASSES)
 
 
-def _trigrams(tokens: blocks.Tokens, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the key of every trigram in `START START text END END`.
+def _map_blocks(
+    docs: DataFrame, vocabulary: DataFrame, function: Callable[[pa.RecordBatch, pa.Table], Batches]
+) -> DataFrame:
+    """Make parcels of each block of texts, given at least the vocabulary's rows for its tokens.
 
-    A text's last trigram predicts nothing. It only carries the final bigram to its shard.
+    The vocabulary is measured, and broadcast if it is small enough, so that no text is shuffled.
     """
-    known = pc.add(pc.index_in(tokens.distinct, vocabulary), len(_RESERVED))
+    texts = keyed_texts(docs)
+    words, size = vocabulary.agg(F.count("*"), F.sum(F.octet_length("token"))).first()
+    if words <= _BROADCAST_WORDS and (size or 0) <= _BROADCAST_TOKEN_BYTES:
+        shared = docs.sparkSession.sparkContext.broadcast(vocabulary.toArrow().combine_chunks())
+
+        def with_all_words(batches: Batches) -> Batches:
+            for block in blocks.text_blocks(batches):
+                yield from function(block, shared.value)
+
+        return blocks.map_batches(texts, with_all_words, parcels.SCHEMA)
+
+    def with_own_words(batches: Batches) -> Batches:
+        own = []
+        for batch in batches:
+            count = len(batch) - batch["word"].null_count
+            if count:
+                own.append(batch[:count])
+            for block in blocks.text_blocks([batch[count:]]):
+                yield from function(block, pa.Table.from_batches(own, batch.schema))
+
+    return blocks.map_batches(_buckets(texts, vocabulary), with_own_words, parcels.SCHEMA)
+
+
+def _buckets(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """One task per bucket of texts, in which the vocabulary's rows for their tokens come first."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(shuffle_tasks(texts.sparkSession), math.ceil(size / _BUCKET_BYTES))
+    texts = texts.withColumn("bucket", F.pmod(F.hash("doc", "text"), F.lit(buckets)))
+
+    def list_tokens(batches: Batches) -> Batches:
+        for block in blocks.text_blocks(batches):
+            tokens = _tokens(block["text"]).distinct.cast(pa.string())
+            bucket = pa.repeat(block["bucket"][0], len(tokens))
+            yield pa.record_batch({"bucket": bucket, "token": tokens})
+
+    dealt = texts.repartitionById(buckets, "bucket")
+    wanted = blocks.map_batches(dealt, list_tokens, "bucket int, token string").distinct()
+    known = written(lookup(wanted, vocabulary, ["token"], "inner"))
+    both = known.unionByName(texts, allowMissingColumns=True)
+    return both.repartitionById(buckets, "bucket").sortWithinPartitions(F.col("word").isNull())
+
+
+def _entries(tokens: blocks.Tokens, vocabulary: pa.Table) -> np.ndarray:
+    """Each distinct token's place in a list of the reserved words and then the vocabulary."""
     data, offsets = blocks.utf8(tokens.distinct)
-    unknown = np.where(np.isin(data[offsets[:-1]], list(_WORD_BYTES)), UNKNOWN_WORD, UNKNOWN_SIGN)
-    return _windows(tokens, pc.coalesce(known, unknown).to_numpy(), _BITS)
+    entries = np.where(np.isin(data[offsets[:-1]], list(_WORD_BYTES)), UNKNOWN_WORD, UNKNOWN_SIGN)
+    known = vocabulary["token"].cast(pa.large_string())
+    codes = pc.index_in(known, tokens.distinct).fill_null(-1).to_numpy()
+    found = np.flatnonzero(codes >= 0)
+    entries[codes[found]] = found + len(_RESERVED)
+    return entries
 
 
 def _variety(tokens: blocks.Tokens) -> np.ndarray:
     """How many distinct trigrams each text has before its rare words become one."""
-    rows, keys = _windows(tokens, np.arange(len(tokens.distinct)) + len(_RESERVED), bits=21)
-    hashes = (keys.view(np.uint64) * _GOLDEN >> np.uint64(_BITS)).view(np.int64)
-    distinct, _ = blocks.tally(rows << 3 * _BITS | hashes)
-    return np.bincount(distinct >> 3 * _BITS) - 1
+    rows, trigrams = _windows(tokens, np.arange(len(tokens.distinct)) + len(_RESERVED))
+    distinct, _ = blocks.tally(rows << 48 | _key(*trigrams) & (1 << 48) - 1)
+    return np.bincount(distinct >> 48) - 1
+
 
+def _windows(tokens: blocks.Tokens, id_of: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The row and the three ids of every trigram in `START START text END END`.
 
-def _windows(tokens: blocks.Tokens, id_of: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    A text's last trigram predicts nothing. It only carries the final bigram to its shard.
+    """
     lengths = np.diff(tokens.bounds)
     starts = blocks.offsets_of(lengths + 4)
     ids = np.full(starts[-1], END, np.int64)
     ids[starts[:-1]] = ids[starts[:-1] + 1] = START
     ids[blocks.ranges(starts[:-1] + 2, lengths)] = id_of[tokens.codes]
-    keys = ids[:-2] << 2 * bits | ids[1:-1] << bits | ids[2:]
     rows = np.repeat(np.arange(len(lengths)), lengths + 2)
-    return rows, keys[blocks.ranges(starts[:-1], lengths + 2)]
+    places = blocks.ranges(starts[:-1], lengths + 2)
+    return rows, [ids[offset:][places] for offset in range(3)]
+
+
+def _key(*columns: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each row of the columns."""
+    key = np.zeros(len(columns[0]), np.uint64)
+    for column in columns:
+        key += column.view(np.uint64)
+        for shift in (32, 29):
+            key *= _GOLDEN
+            key ^= key >> np.uint64(shift)
+    return key.view(np.int64)
+
+
+def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct key first stands, and for every key which of those it is."""
+    group, _ = pd.factorize(keys)
+    return blocks.run_starts(np.maximum.accumulate(group)), group
 
 
-def _predicts(trigrams: np.ndarray) -> np.ndarray:
-    return trigrams >> _BITS & _WORD != END
+def _sums(group: np.ndarray, values: np.ndarray, groups: int = 0) -> np.ndarray:
+    return np.bincount(group, values, groups).astype(np.int64)
 
 
 def _spread(keys: np.ndarray, buckets: int | np.ndarray) -> np.ndarray:
@@ -209,80 +288,115 @@ def _spread(keys: np.ndarray, buckets: int | np.ndarray) -> np.ndarray:
     return hashed.view(np.int64) * buckets >> 31
 
 
-def _count(trusted: DataFrame, vocabulary: pa.Array, shards: int) -> DataFrame:
+def _count(trusted: DataFrame, vocabulary: DataFrame, shards: int) -> DataFrame:
     """Sum trigram counts by their last two words, where the continuation counts fall out too."""
-    shared = trusted.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def count_blocks(batches: Batches) -> Batches:
-        for block in blocks.text_blocks(batches):
-            _, trigrams = _trigrams(_tokens(block["text"]), shared.value)
-            trigrams, counts = blocks.tally(trigrams[_predicts(trigrams)])
-            yield parcels.addressed(_spread(trigrams & _PAIR, shards), _TRIGRAMS, trigrams, counts)
+    def count_block(block: pa.RecordBatch, known: pa.Table) -> Batches:
+        tokens = _tokens(block["text"])
+        _, trigrams = _windows(tokens, np.append(_RESERVED, known["word"])[_entries(tokens, known)])
+        firsts, group = _groups(_key(*trigrams))
+        predicts = trigrams[1][firsts] != END
+        u, v, w = (column[firsts[predicts]] for column in trigrams)
+        counts = np.bincount(group)[predicts]
+        yield parcels.addressed(_spread(_key(v, w), shards), _TRIGRAMS, u, v, w, counts)
 
     def merge(table: pa.Table) -> pa.Table:
-        trigrams, counts = blocks.sum_by(*parcels.opened(table.to_batches(), _TRIGRAMS, 2))
-        suffixes = trigrams & _PAIR
+        *trigrams, counts = parcels.opened(table.to_batches(), _TRIGRAMS, 4)
+        firsts, group = _groups(_key(*trigrams))
+        # In order, the ids pack better.
+        order = np.lexsort([column[firsts] for column in trigrams[1::-1]])
+        u, v, w = (column[firsts[order]] for column in trigrams)
+        counts = _sums(group, counts)[order]
+        firsts, suffix = _groups(_key(v, w))
         # No word can precede the start of a text, so its bigrams keep their plain counts.
-        bigrams, adjusted = blocks.sum_by(suffixes, np.where(suffixes >> _BITS == START, counts, 1))
-        of_suffix = adjusted[pd.Index(bigrams).get_indexer(suffixes)]
-        by_context = _spread(trigrams >> _BITS, shards)
-        own = table["shard"][0].as_py()
+        adjusted = _sums(suffix, np.where(v == START, counts, 1))
+        bigrams = v[firsts], w[firsts], adjusted
+        spectra = (np.bincount(np.minimum(each, 5), minlength=6) for each in (adjusted, counts))
+        own = {_SUMMARY: _summary(*bigrams), _SPECTRUM: (np.arange(6), *spectra), _BIGRAMS: bigrams}
         rows = [
-            parcels.addressed(np.full(_IDS, own), _SUMMARY, *_summary(bigrams, adjusted, counts)),
-            parcels.addressed(np.full(len(bigrams), own), _BIGRAMS, bigrams, adjusted),
-            parcels.addressed(by_context, _TRIGRAMS, trigrams, counts, of_suffix),
+            parcels.addressed(np.full(len(columns[0]), table["shard"][0].as_py()), kind, *columns)
+            for kind, columns in own.items()
         ]
-        tokens = np.concatenate([[0, 0], blocks.sum_by(by_context, counts)[1]])
+        by_context = _spread(_key(u, v), shards)
+        rows.append(parcels.addressed(by_context, _TRIGRAMS, u, v, w, counts, adjusted[suffix]))
+        tokens = np.concatenate([[0] * len(own), blocks.sum_by(by_context, counts)[1]])
         return pa.Table.from_batches(rows).append_column("tokens", pa.array(tokens))
 
-    partial = blocks.map_batches(trusted.select("text"), count_blocks, parcels.SCHEMA)
+    partial = _map_blocks(trusted, vocabulary, count_block)
     return parcels.reduce_shards(partial, shards, merge, f"{parcels.SCHEMA}, tokens long")
 
 
-def _summary(bigrams: np.ndarray, adjusted: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-    context = bigrams >> _BITS
-    tallied = [
-        *(context[np.minimum(adjusted, 3) == n] for n in (1, 2, 3)),
-        bigrams & _WORD,
-        np.minimum(adjusted, 5),
-        np.minimum(counts, 5),
-    ]
-    return [np.bincount(context, adjusted, _IDS), *(np.bincount(x, None, _IDS) for x in tallied)]
+def _summary(v: np.ndarray, w: np.ndarray, adjusted: np.ndarray) -> list[np.ndarray]:
+    """The words of the bigrams `v w`, and their `_SUMS`."""
+    words, places = np.unique(np.concatenate([v, w]), return_inverse=True)
+    first, second = np.split(places, 2)
+    summed = adjusted, adjusted == 1, adjusted == 2, adjusted > 2
+    contexts = np.bincount(second, minlength=len(words))
+    return [words, *(_sums(first, values, len(words)) for values in summed), contexts]
+
+
+def _word_sums(counts: DataFrame) -> DataFrame:
+    """The `_SUMS` of every `word` over all shards. The reserved words are always there."""
+    names = ["word", *_SUMS]
+
+    def unpack(batches: Batches) -> Batches:
+        for _, kind, batch in parcels.by_shard_and_kind(batches):
+            yield pa.record_batch(list(parcels.opened([batch], kind, len(names))), names)
+
+    summaries = counts.where(F.col("kind") == _SUMMARY)
+    partial = blocks.map_batches(summaries, unpack, ", ".join(f"{name} long" for name in names))
+    reserved = counts.sparkSession.range(len(_RESERVED), numPartitions=1).toDF("word")
+    by_word = partial.unionByName(reserved, allowMissingColumns=True).fillna(0).groupBy("word")
+    return by_word.agg(*(F.sum(name).alias(name) for name in _SUMS))
+
+
+def _word_statistics(sums: DataFrame, bigram_taken: np.ndarray, unknown_words: int) -> DataFrame:
+    """Per `word`: its `unigram` probability, its `total` and `gamma` as a context, and `log_p`."""
+
+    def is_word(*ids: int) -> Column:
+        return F.col("word").isin(*ids)
+
+    contexts = F.col("contexts")
+    n, all_contexts = np.zeros(6), 0
+    by_count = sums.groupBy(F.least(contexts, F.lit(5))).agg(F.count("*"), F.sum(contexts))
+    for count, words, their_contexts in by_count.collect():
+        n[count] = words
+        all_contexts += their_contexts
+    taken = discounts(n)
+    left_over = n @ taken[[0, 1, 2, 3, 3, 3]] / all_contexts if all_contexts else 1
+    kept = contexts - F.lit(taken.tolist())[F.least(contexts, F.lit(3)).cast("int")]
+    # Every word but START can be predicted.
+    unigram = kept / max(1, all_contexts) + float(left_over / (n.sum() - 1))
+    freed = sum(F.col(_SUMS[count]) * float(bigram_taken[count]) for count in (1, 2, 3))
+    gamma = F.coalesce(F.try_divide(freed, "total"), F.lit(1.0))
+    own = (
+        F.when(is_word(START), 1.0)
+        .when(is_word(UNKNOWN_WORD, UNKNOWN_SIGN), unigram / unknown_words)
+        .otherwise(unigram)
+    )
+    derived = {"unigram": unigram, "gamma": gamma, "log_p": F.log(own * gamma)}
+    return sums.withColumns(derived).select("word", "total", *derived)
+
 
+def _words_of_shards(grams: DataFrame, words: DataFrame, shards: int) -> DataFrame:
+    """Parcels that give each shard the statistics of the words in its own n-grams."""
 
-def _word_sums(summaries: DataFrame) -> dict[str, np.ndarray]:
-    def add_up(batches: Batches) -> Batches:
-        sums = np.zeros((len(_SUMS), _IDS), np.int64)
+    def list_words(table: pa.Table) -> pa.Table:
+        bigrams = parcels.opened(table.to_batches(), _BIGRAMS, 3)[:2]
+        suffixes = parcels.opened(table.to_batches(), _TRIGRAMS, 5)[1:3]
+        used = pd.unique(np.append(bigrams, suffixes))
+        return pa.table({"shard": pa.repeat(table["shard"][0], len(used)), "word": used})
+
+    def pack(batches: Batches) -> Batches:
         for batch in batches:
-            for row in range(len(batch)):
-                sums += parcels.opened([batch.slice(row, 1)], _SUMMARY, len(_SUMS))
-        words = np.flatnonzero(sums.any(axis=0))
-        yield pa.record_batch([words, *sums[:, words]], names=["word", *_SUMS])
-
-    schema = ", ".join(f"{name} long" for name in ("word", *_SUMS))
-    partial = blocks.map_batches(summaries, add_up, schema)
-    table = partial.groupBy("word").agg(*(F.sum(name).alias(name) for name in _SUMS)).toArrow()
-    words = table["word"].to_numpy()
-    return {name: np.bincount(words, table[name].to_numpy(), _IDS) for name in _SUMS}
-
-
-def _word_statistics(sums: dict, vocabulary: pa.Array, unknown_words: int) -> WordStatistics:
-    contexts = sums["contexts"].astype(np.int64)
-    taken = discounts(np.bincount(contexts, minlength=5))[np.minimum(contexts, 3)]
-    kept = (contexts - taken) / max(1, contexts.sum())
-    predictable = len(vocabulary) + len((END, UNKNOWN_WORD, UNKNOWN_SIGN))
-    bigram_discounts = discounts(sums["bigram_counts"])
-    freed = bigram_discounts[1:] @ [sums["once"], sums["twice"], sums["more"]]
-    total = np.maximum(sums["total"], 1)
-    return WordStatistics(
-        vocabulary=vocabulary,
-        unknown_words=unknown_words,
-        unigram=kept + (1 - kept.sum()) / predictable,
-        context_total=total,
-        context_gamma=np.where(sums["total"] > 0, freed / total, 1.0),
-        bigram_discounts=bigram_discounts,
-        trigram_discounts=discounts(sums["trigram_counts"]),
-    )
+            shard, *columns = (column.to_numpy() for column in batch.columns)
+            yield parcels.addressed(shard, _WORDS, *(each.view(np.int64) for each in columns))
+
+    wanted = parcels.reduce_shards(grams, shards, list_words, "shard int, word long")
+    # In order, a batch makes a few large parcels, which pack well.
+    found = lookup(wanted, words, ["word"], "inner").sortWithinPartitions("shard", "word")
+    columns = found.select("shard", "word", "total", "unigram", "gamma")
+    return blocks.map_batches(columns, pack, parcels.SCHEMA)
 
 
 def discounts(n: np.ndarray) -> np.ndarray:
@@ -308,40 +422,47 @@ class _Lookup:
 class _Shard:
     """One shard's counts, turned into terms that add up to log probabilities."""
 
-    def __init__(self, batches: list[pa.RecordBatch], words: WordStatistics):
-        keys, counts, of_suffix = parcels.opened(batches, _TRIGRAMS, 3)
-        context, contexts = pd.factorize(keys >> _BITS)
-        taken = words.trigram_discounts[np.minimum(counts, 3)]
+    def __init__(self, batches: list[pa.RecordBatch], discounts: Discounts):
+        words, totals, *shares = parcels.opened(batches, _WORDS, 4)
+        unigram, gamma = (column.view(np.float64) for column in shares)
+        place = pd.Index(words).get_indexer
+
+        def bigram(v: np.ndarray, w: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+            """The two summands of P(w | v) for pairs with these continuation counts."""
+            context, kept = place(v), counts - discounts.bigram[np.minimum(counts, 3)]
+            return [kept / totals[context], gamma[context] * unigram[place(w)]]
+
+        v, w, counts = parcels.opened(batches, _BIGRAMS, 3)
+        self._log_pair_gain = _Lookup(_key(v, w), np.log1p(np.divide(*bigram(v, w, counts))))
+
+        u, v, w, counts, of_suffix = parcels.opened(batches, _TRIGRAMS, 5)
+        context, contexts = pd.factorize(_key(u, v))
+        taken = discounts.trigram[np.minimum(counts, 3)]
         freed, total = np.bincount(context, taken), np.bincount(context, counts)
-        gain = (counts - taken) / (freed[context] * words.bigram(keys & _PAIR, of_suffix))
-        self._words = words
-        self._bigram_counts = _Lookup(*parcels.opened(batches, _BIGRAMS, 2))
+        gain = (counts - taken) / (freed[context] * sum(bigram(v, w, of_suffix)))
         self._log_gamma = _Lookup(contexts, np.log(freed / total))
-        self._log_gain = _Lookup(keys, np.log1p(gain))
+        self._log_gain = _Lookup(_key(u, v, w), np.log1p(gain))
 
-    def terms(self, trigrams: np.ndarray) -> np.ndarray:
-        """log P(v | u) + log (P(w | u v) / P(w | v)) for each `u v w`."""
-        pairs = trigrams >> _BITS
-        lower = np.log(self._words.bigram(pairs, self._bigram_counts[pairs]))
-        v = pairs & _WORD
-        lower[(v == UNKNOWN_WORD) | (v == UNKNOWN_SIGN)] -= math.log(self._words.unknown_words)
-        lower[v == START] = 0
-        return lower + self._log_gamma[pairs] + self._log_gain[trigrams]
+    def terms(self, u: np.ndarray, v: np.ndarray, w: np.ndarray) -> np.ndarray:
+        """log (P(v | u) / (gamma(u) P(v))) + log (P(w | u v) / P(w | v)) for each `u v w`."""
+        pairs = _key(u, v)
+        return self._log_pair_gain[pairs] + self._log_gamma[pairs] + self._log_gain[_key(u, v, w)]
 
 
-def _score_lane(runs: Iterator[tuple[int, int, pa.RecordBatch]], words: WordStatistics) -> Batches:
+def _score_lane(runs: Iterator[tuple[int, int, pa.RecordBatch]], taken: Discounts) -> Batches:
     """Hold a shard's counts, which come first, and stream the documents' trigrams past them."""
     counts, shard = [], None
     for _, kind, batch in runs:
         if kind == _PROBES:
-            shard = shard or _Shard(counts, words)
-            doc, trigrams, repeats = parcels.opened([batch], kind, 3)
+            shard = shard or _Shard(counts, taken)
+            doc, u, v, w, repeats = parcels.opened([batch], kind, 5)
             starts = blocks.run_starts(doc)
-            tokens = np.add.reduceat(repeats * _predicts(trigrams), starts)
-            log_p = np.add.reduceat(repeats * shard.terms(trigrams), starts)
+            tokens = np.add.reduceat(repeats * (v != END), starts)
+            log_p = np.add.reduceat(repeats * shard.terms(u, v, w), starts)
             yield pa.record_batch([doc[starts], tokens, np.zeros_like(tokens), log_p], _PARTS)
-        elif kind == _VARIETIES:
-            doc, distinct = parcels.opened([batch], kind, 2)
-            yield pa.record_batch([doc, np.zeros_like(doc), distinct, np.zeros(len(doc))], _PARTS)
+        elif kind == _TEXTS:
+            doc, distinct, log_p = parcels.opened([batch], kind, 3)
+            parts = [doc, np.zeros_like(doc), distinct, log_p.view(np.float64)]
+            yield pa.record_batch(parts, _PARTS)
         else:
             counts.append(batch)

@@ -13,6 +13,8 @@ from slabledger.operators.keys import lookup
 # Quantiles are read off a histogram of all documents, with this many bins per unit of log
 # perplexity. A double's range bounds the number of bins, however large the language.
 _BINS = 1000
+# A fold is scored in this many parts, so that only one part's trigrams lie on disk at a time.
+_PARTS_PER_FOLD = 2
 
 
 @dataclass(frozen=True)
@@ -43,11 +45,15 @@ def held_out_perplexities(docs: DataFrame, trusted_ids: DataFrame, folds: int =
     if folds < 2:
         raise ValueError("holding documents out takes at least two folds")
     texts = docs.select("doc_id", "text")
-    fold_of_text = F.pmod(F.xxhash64(text_or_empty()), F.lit(folds))
+    parts = folds * _PARTS_PER_FOLD
+    part_of_text = F.pmod(F.xxhash64(text_or_empty()), F.lit(parts))
     scores = []
     for fold in range(folds):
-        model = kneser_ney.train(documents_in(texts.where(fold_of_text != fold), trusted_ids))
-        scores.append(written(kneser_ney.perplexities(texts.where(fold_of_text == fold), model)))
+        others = texts.where(part_of_text % folds != fold)
+        model = kneser_ney.train(documents_in(others, trusted_ids))
+        for part in range(fold, parts, folds):
+            held_out = texts.where(part_of_text == part)
+            scores.append(written(kneser_ney.perplexities(held_out, model)))
     log_mean = F.sum(F.log("perplexity") * F.col("n_tokens")) / F.sum("n_tokens")
     totals = [F.sum(name).alias(name) for name in ("n_tokens", "n_trigrams")]
     by_id = reduce(DataFrame.union, scores).groupBy("doc_id")

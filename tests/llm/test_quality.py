@@ -91,6 +91,24 @@ def test_perplexities_equal_the_textbook_formula(spark, monkeypatch):
     assert [row[3] for row in scores] == pytest.approx(list(map(textbook.perplexity, texts)))
 
 
+@pytest.mark.parametrize("joined", [False, True], ids=["broadcast", "joined"])
+def test_every_repeated_word_of_a_large_vocabulary_is_known(spark, monkeypatch, joined):
+    monkeypatch.setattr("slabledger.llm.parcels._OWN_TASKS", 1)
+    if joined:
+        monkeypatch.setattr(kneser_ney, "_BROADCAST_WORDS", 0)
+    draws = random.Random(2)
+    rare = [*(f"r{number}" for number in range(70_000)), "long" * 30]
+    words = draws.sample(rare * 2 + rare[:9000] + rare[:900], 2 * len(rare) + 9900)
+    trusted = [" ".join(words[at : at + 500]) for at in range(0, len(words), 500)]
+    trusted += [prose(draws, 300) for _ in range(60)]
+    texts = [None, *map(" ".join, (words[:12], rare[9990:10_000], rare[-3:])), prose(draws, 20)]
+
+    model = kneser_ney.train(documents(spark, enumerate(trusted)))
+    scores = rows_of(kneser_ney.perplexities(documents(spark, enumerate(texts)), model))
+    expected = list(map(TextbookModel(trusted).perplexity, texts))
+    assert [row[3] for row in scores] == pytest.approx(expected)
+
+
 def test_discounts_fall_back_where_counts_are_too_few():
     assert kneser_ney.discounts(np.array([0, 9, 0, 1, 1])).tolist() == [0, 0.5, 1.0, 1.5]
 
