@@ -10,7 +10,7 @@ from slabledger.llm import kneser_ney
 from slabledger.llm.frames import documents_in, text_or_empty, written
 from slabledger.operators.keys import lookup
 
-# Quantiles are read off a histogram of all documents, with this many bins per unit of log
+# Quantiles are read off a histogram of the texts, with this many bins per unit of log
 # perplexity. A double's range bounds the number of bins, however large the language.
 _BINS = 1000
 # A fold is scored in this many parts, so that only one part's trigrams lie on disk at a time.
@@ -21,9 +21,10 @@ _PARTS_PER_FOLD = 2
 class Thresholds:
     """When a document is rejected.
 
-    Its limit is `tolerance` times the `quantile` of its language's perplexities. Cutting at the
-    quantile itself would reject a fixed share even of a spotless corpus. The log perplexity of n
-    tokens is a noisy mean, so the limit's logarithm is raised by `noise` / sqrt(n).
+    Its limit is `tolerance` times the `quantile` of the perplexities of its language's distinct
+    trusted texts. Cutting at the quantile itself would reject a fixed share even of a spotless
+    corpus. The log perplexity of n tokens is a noisy mean, so the limit's logarithm is raised by
+    `noise` / sqrt(n).
 
     A loop of common words has an ordinary perplexity. It shows in the same counts, as a share of
     distinct trigrams below `least_variety`.
@@ -40,7 +41,7 @@ def held_out_perplexities(docs: DataFrame, trusted_ids: DataFrame, folds: int =
 
     A model recites its training text, so each fold is scored by a model of all trusted documents
     in the other folds. The text decides the fold, which keeps exact copies together. The columns
-    are those of `kneser_ney.perplexities`.
+    are those of `kneser_ney.perplexities`, and whether the document is `trusted`.
     """
     if folds < 2:
         raise ValueError("holding documents out takes at least two folds")
@@ -57,7 +58,9 @@ def held_out_perplexities(docs: DataFrame, trusted_ids: DataFrame, folds: int =
     log_mean = F.sum(F.log("perplexity") * F.col("n_tokens")) / F.sum("n_tokens")
     totals = [F.sum(name).alias(name) for name in ("n_tokens", "n_trigrams")]
     by_id = reduce(DataFrame.union, scores).groupBy("doc_id")
-    return by_id.agg(*totals, F.exp(log_mean).alias("perplexity"))
+    scored = by_id.agg(*totals, F.exp(log_mean).alias("perplexity"))
+    marks = trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(True))
+    return lookup(scored, marks, ["doc_id"]).fillna({"trusted": False})
 
 
 def classify(docs: DataFrame, scores: DataFrame, limits: Thresholds = Thresholds()) -> DataFrame:
@@ -67,8 +70,14 @@ def classify(docs: DataFrame, scores: DataFrame, limits: Thresholds = Thresholds
     if the row is kept. Null is a language like any other, and empty texts do not count towards its
     quantile. Repeated rows get the same verdict. Without any trusted text the model is uniform, and
     nothing is rejected for its perplexity. An empty table gives an empty result.
+
+    If `scores` has no column `trusted`, no document is. If `docs` has no `text`, each id counts as
+    a text of its own.
     """
-    scored = written(lookup(docs.select("doc_id", "lang"), scores, ["doc_id"], "inner"))
+    if "trusted" not in scores.columns:
+        scores = scores.withColumn("trusted", F.lit(False))
+    digest = F.xxhash64("text" if "text" in docs.columns else "doc_id").alias("digest")
+    scored = written(lookup(docs.select("doc_id", "lang", digest), scores, ["doc_id"], "inner"))
     has_tokens = F.col("n_tokens") > 1
     quantiles = language_quantiles(scored.where(has_tokens), limits.quantile)
     limit = F.col("quantile") * limits.tolerance * F.exp(limits.noise / F.sqrt("n_tokens"))
@@ -77,15 +86,24 @@ def classify(docs: DataFrame, scores: DataFrame, limits: Thresholds = Thresholds
         .when(F.col("perplexity") > limit, "perplexity")
         .when(F.col("n_trigrams") < limits.least_variety * F.col("n_tokens"), "repetition")
     )
-    return lookup(scored, quantiles, ["lang"]).select(
+    verdicts = lookup(scored, quantiles, ["lang"]).select(
         *scored.columns, limit.alias("limit"), reason.isNull().alias("kept"), reason.alias("reason")
     )
+    return verdicts.drop("digest", "trusted")
 
 
 def language_quantiles(scored: DataFrame, share: float) -> DataFrame:
-    """Per `lang`, the `quantile` of `perplexity` over all its rows, rounded up by at most 0.1%."""
-    binned = F.ceil(F.log("perplexity") * _BINS)
-    return scored.groupBy("lang").agg(F.exp(F.percentile(binned, share) / _BINS).alias("quantile"))
+    """Per `lang`, the `quantile` of `perplexity` over `trusted` texts, rounded up by at most 0.1%.
+
+    A language without any has that of all its texts. Rows with one `digest` are one text, so no
+    number of copies moves the quantile.
+    """
+    texts = scored.groupBy("lang", "digest").agg(
+        F.ceil(F.log(F.min("perplexity")) * _BINS).alias("bin"), F.max("trusted").alias("trusted")
+    )
+    of_trusted = F.percentile(F.when(F.col("trusted"), F.col("bin")), share)
+    binned = F.coalesce(of_trusted, F.percentile("bin", share))
+    return texts.groupBy("lang").agg(F.exp(binned / _BINS).alias("quantile"))
 
 
 def drop_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -130,6 +130,23 @@ def test_each_language_has_its_own_limit(spark):
     assert verdicts == list(enumerate(reasons))
 
 
+@pytest.mark.parametrize("perplexity", [5.0, 5000.0], ids=["clean", "junk"])
+def test_a_group_with_a_third_of_the_rows_does_not_move_the_limit(spark, perplexity):
+    # Only German has no trusted text. The French group are near copies, the others exact ones.
+    rows = []
+    for lang in ("en", "de", "fr"):
+        rows += [(lang, f"clean {n}", lang != "de", 100.0 + n) for n in range(14)]
+        rows += [(lang, f"hard {n}", lang != "de", 500.0 + n) for n in range(5)]
+        rows += [(lang, "junk", False, 4000.0)]
+        trusted = lang == "en" and perplexity < 100
+        rows += [(lang, f"group {n * (lang == 'fr')}", trusted, perplexity) for n in range(10)]
+    schema = "doc_id long, lang string, text string, trusted boolean, perplexity double"
+    table = spark.createDataFrame([(doc, *row) for doc, row in enumerate(rows)], schema)
+    sizes = {"n_tokens": F.lit(10_000), "n_trigrams": F.lit(9000)}
+    verdicts = quality.classify(table, table.drop("lang", "text").withColumns(sizes))
+    assert rows_of(verdicts, "doc_id", "kept") == [(n, row[3] < 1000) for n, row in enumerate(rows)]
+
+
 def test_junk_goes_and_clean_documents_stay_among_those_never_trained_on(spark, sample_folder):
     docs, labels = (queries.read_table(spark, sample_folder, t) for t in ("documents", "labels"))
     held_out = F.col("doc_id") % 3 == 0
