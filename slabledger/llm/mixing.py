@@ -2,7 +2,8 @@
 
 The mix is a house of seats, one per block, which sources win by highest quotients. A larger house
 never costs a source a seat, so apportioning one shard's worth more at a time gives every shard
-integer quotas, an equal size and very nearly the target mix.
+integer quotas, an equal size and very nearly the target mix. A source too small to be measured in
+whole blocks gets its target to the word, and its last block may be partial.
 
 A source's documents lie end to end on a ring, in an order that the seed decides. Its blocks are cut
 from that ring one after another, going round at most `max_repeats` times, so no word repeats before
@@ -34,6 +35,8 @@ Weights = Callable[[Sequence[str | None]], Sequence[float]]
 
 # Blocks are made smaller if the average source would get fewer than this.
 _BLOCKS_PER_SOURCE = 1000
+# A target is rounded to whole blocks only if one block is at most this share of it.
+_ROUNDING = Fraction(1, 200)
 
 _LOT = ["lot", "doc"]
 _QUOTAS = pa.schema(
@@ -43,6 +46,7 @@ _QUOTAS = pa.schema(
         "target": pa.float64(),
         "block_words": pa.int64(),
         "blocks": pa.int64(),
+        "quota": pa.int64(),
         "shard_ends": pa.list_(pa.int64()),
         "stride": pa.int64(),
         "shift": pa.int64(),
@@ -80,9 +84,9 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Per row: `doc_id`, `source`, `size`, its `spans` in the mix, and their words, `taken`.
 
     A span is the words from `first_word` to before `end_word` on one `lap` of the ring. It stands
-    in `block` of its source, which was selected for `shard`. Every block is full. A row also has
-    its source's `source_size`, its `target` in words, and its `blocks` of `block_words`, of which
-    shards 0 to i get `shard_ends[i]`.
+    in `block` of its source, which was selected for `shard`. Every block is full, but for the last
+    of a small source. A row also has its source's `source_size`, its `target` in words, and its
+    `blocks` of `block_words`, of which shards 0 to i get `shard_ends[i]`.
     """
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
     sized = written(docs.select("doc_id", "source", size.alias("size"), *_lot(recipe)))
@@ -97,7 +101,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
         lookup(on_ring, quotas, ["source"], "inner")
         .withColumn("spans", F.flatten(F.transform(F.lit([*range(recipe.max_repeats)]), _spans)))
         .withColumn("taken", _words_in(F.col("spans")))
-        .drop("arc", "end", "stride", "shift")
+        .drop("arc", "end", "quota", "stride", "shift")
     )
 
 
@@ -117,8 +121,8 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
 def _spans(lap: Column) -> Column:
     """The parts of the selected blocks that a document fills on one lap."""
     words, blocks = F.col("block_words"), F.col("blocks")
-    high = lap * F.col("source_size") + F.col("end")
-    low = high - F.col("size")
+    end = lap * F.col("source_size") + F.col("end")
+    low, high = end - F.col("size"), F.least(end, F.col("quota"))
     first, last = (F.call_function("div", place, words) for place in (low, high - 1))
 
     def span(block: Column) -> Column:
@@ -131,7 +135,7 @@ def _spans(lap: Column) -> Column:
             (F.least(high, (block + 1) * words) - low).alias("end_word"),
         )
 
-    touched = F.when((low < high) & (first < blocks), F.sequence(first, F.least(last, blocks - 1)))
+    touched = F.when(low < high, F.sequence(first, last))
     return F.transform(touched.otherwise(F.array()), span)
 
 
@@ -157,9 +161,9 @@ def _quotas(sizes: Mapping[str | None, int], recipe: Recipe) -> pa.Table:
 
     fine_enough = total // (_BLOCKS_PER_SOURCE * max(1, len(sources)))
     block_words = max(1, min(recipe.block_words, fine_enough))
-    block_caps = [cap // block_words for cap in caps]
-    seats = round(sum(capped_shares(total / block_words, weights, block_caps)))
-    blocks = sainte_lague(seats, weights, block_caps)
+    quotas = _word_quotas(targets, weights, caps, block_words)
+    blocks = [-(-quota // block_words) for quota in quotas]
+    seats = sum(blocks)
     # By the blocks won rather than the weights, or a small source would be used up in early shards.
     houses = [
         sainte_lague(seats * (shard + 1) // recipe.shards, blocks, blocks)
@@ -172,14 +176,28 @@ def _quotas(sizes: Mapping[str | None, int], recipe: Recipe) -> pa.Table:
             "target": float(target),
             "block_words": block_words,
             "blocks": shard_ends[-1],
+            "quota": quota,
             "shard_ends": shard_ends,
             **_permutation(shard_ends[-1], f"{recipe.seed}/{source}"),
         }
-        for source, target, *shard_ends in zip(sources, targets, *houses, strict=True)
+        for source, target, quota, *shard_ends in zip(
+            sources, targets, quotas, *houses, strict=True
+        )
     ]
     return pa.Table.from_pylist(lines, _QUOTAS)
 
 
+def _word_quotas(
+    targets: Sequence[Fraction], weights: Sequence[Fraction], caps: Sequence[int], block_words: int
+) -> list[int]:
+    """Each source's words: its target if that is small, or else the blocks it wins of the rest."""
+    small = {i: target for i, target in enumerate(targets) if target * _ROUNDING < block_words}
+    block_caps = [0 if i in small else cap // block_words for i, cap in enumerate(caps)]
+    rest = Fraction(sum(targets) - sum(small.values()), block_words)
+    won = sainte_lague(round(sum(capped_shares(rest, weights, block_caps))), weights, block_caps)
+    return [math.ceil(small.get(i, blocks * block_words)) for i, blocks in enumerate(won)]
+
+
 def _permutation(blocks: int, seed: str) -> dict[str, int]:
     """A random map from i to (i * stride + shift) % blocks that is one to one and fits 64 bits."""
     draws, blocks = random.Random(seed), max(1, blocks)

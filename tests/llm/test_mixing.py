@@ -99,6 +99,18 @@ def test_documents_are_repeated_whole(spark, plan):
     assert Counter(rows_of(mixed, "doc_id", "text")) == Counter(expected)
 
 
+def test_sources_smaller_than_a_block_get_their_targets(spark):
+    rows = [(n, "word " * 10_000, "en", "big") for n in range(40)]
+    rows += [(40, "a b", "en", "tiny"), (41, "c " * 45, "en", "few"), (42, "d " * 30, "en", "rare")]
+    weights = mixing.named_weights({"big": 20_000, "tiny": 20_000, "few": 20_000, "rare": 1})
+    docs, recipe = documents(spark, rows), mixing.Recipe(weights)
+    plan = mixing.plan_mix(docs, recipe).where("source != 'big'")
+    taken = rows_of(plan, "doc_id", "block_words", "taken")
+    assert taken == [(40, 100, 6), (41, 100, 135), (42, 100, 20)]
+    mixed = mixing.mix_documents(docs, recipe).where("source != 'big'")
+    assert Counter(rows_of(mixed, "doc_id")) == {(40,): 3, (41,): 3, (42,): 1}
+
+
 def test_odd_and_repeated_rows_each_count(spark):
     rows = [*enumerate(ODD_TEXTS), (20, "a b"), (20, "a b"), (None, "c"), (21, "d", None, "other")]
     recipe = mixing.Recipe(mixing.named_weights({"web": 1}), share=5.0, max_repeats=2)
