@@ -6,6 +6,7 @@ is contained in a long one, and the sketch of many documents is simply the union
 
 Shingles are `width` words in a row, parted by ASCII white space; a text of fewer words is one
 shingle. A null text, or one without words, has the empty sketch, as a very short one may by chance.
+Single texts are therefore compared by `fingerprint`, which is empty only without words.
 Whole texts are read, in time linear in their length, and no Python runs in tasks.
 """
 
@@ -24,6 +25,24 @@ FRACTION = 0.25
 
 def sketch(text: Column, width: int = WIDTH, fraction: float = FRACTION) -> Column:
     """The text's distinct 63-bit shingle hashes below the threshold, in ascending order."""
+    return F.sort_array(F.array_distinct(rescaled(_shingle_hashes(text, width), fraction)))
+
+
+def fingerprint(text: Column, width: int = WIDTH, fraction: float = FRACTION) -> Column:
+    """The text's `sketch` or, where that is empty, all its shingle hashes.
+
+    Two texts with empty sketches are then compared exactly. `rescaled` gives the sketch again.
+    """
+
+    def kept(hashes: Column) -> Column:
+        sampled = F.exists(hashes, lambda value: _is_sampled(value, fraction))
+        return F.when(sampled, rescaled(hashes, fraction)).otherwise(hashes)
+
+    hashes = F.array(_shingle_hashes(text, width))
+    return F.sort_array(F.array_distinct(F.transform(hashes, kept)[0]))
+
+
+def _shingle_hashes(text: Column, width: int) -> Column:
     if width < 1:
         raise ValueError("width must be positive")
 
@@ -38,14 +57,18 @@ def sketch(text: Column, width: int = WIDTH, fraction: float = FRACTION) -> Colu
 
     # As a lambda's argument the words are split once, not once for each shingle that reads them.
     words = F.array(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0))
-    return F.sort_array(F.array_distinct(rescaled(F.transform(words, hashes)[0], fraction)))
+    return F.transform(words, hashes)[0]
 
 
 def rescaled(hashes: Column, fraction: float) -> Column:
     """The sketch that a smaller `fraction` would have given, without going back to the text."""
+    return F.filter(hashes, lambda value: _is_sampled(value, fraction))
+
+
+def _is_sampled(value: Column, fraction: float) -> Column:
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be above 0 and at most 1")
-    return F.filter(hashes, lambda value: value <= int(fraction * 2**63) - 1)
+    return value <= int(fraction * 2**63) - 1
 
 
 def merged(first: Column, second: Column) -> Column:

@@ -41,6 +41,14 @@ def test_empty_sketches_are_like_each_other_only(spark):
         assert compare(spark, measure, None, " ".join(OTHER)) == 0.0
 
 
+def test_a_fingerprint_is_the_sketch_or_else_all_hashes(spark):
+    texts = [*ODD_TEXTS, *(" ".join(OTHER[at : at + 1 + at % 8]) for at in range(40))]
+    whole = apply_to_texts(spark, lambda text: sketch(text, fraction=1.0), texts)
+    scaled = apply_to_texts(spark, sketch, texts)
+    found = apply_to_texts(spark, fingerprints.fingerprint, texts)
+    assert found == {text: scaled[text] or whole[text] for text in texts} != scaled
+
+
 def test_sketches_merge_and_rescale_without_the_text(spark):
     whole = " ".join(OTHER)
     merged = compare(spark, fingerprints.merged, " ".join(OTHER[:604]), " ".join(OTHER[600:]))
