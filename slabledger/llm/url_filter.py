@@ -2,13 +2,14 @@
 
 Host names run words together, as in `bestonlinecasino`. A unigram model of the corpus's own words
 splits them along the most probable (Viterbi) path, and multinomial naive Bayes scores the words
-of host and path together. All counts cover the whole input. The two models that are broadcast keep
-the most frequent `VOCABULARY` words each.
+of host and path together. All counts cover the whole input. Each of the two models broadcasts its
+most frequent `VOCABULARY` words, and keeps any others in a table that is joined to the URLs.
 
 The host is what follows the first `://` up to `/`, `?` or `#`, with A-Z lower-cased, and the path
 runs from there up to `?` or `#`. Both are empty if the URL is null or has no `://`.
 """
 
+import copy
 import math
 import re
 import string
@@ -22,6 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slabledger.llm import blocks
+from slabledger.llm.frames import whole_row, written
+from slabledger.operators.keys import lookup
 
 VOCABULARY = 200_000
 
@@ -40,6 +43,8 @@ _MARKUP = r"<[^<>]*>"
 _LONGEST_WORD = 24
 # An unknown word costs as much as the rarest known one, and this much per letter.
 _LETTER_COST = math.log(10)
+# A smaller corpus counts as this many words, or unknown words would come too cheap.
+_LEAST_TOTAL = 200_000
 
 
 class Rule(NamedTuple):
@@ -51,20 +56,41 @@ class Rule(NamedTuple):
 
 
 class WordSplitter:
-    """A unigram model that splits names into words. `known` words count as fairly common."""
+    """A unigram model that splits names into words. `known` words count as fairly common.
 
-    def __init__(self, counts: Mapping[str, int], known: Iterable[str] = ()):
-        total = max(sum(counts.values()), VOCABULARY)
+    `rest` has the `token` and `count` of all words beyond `counts`, which occur `rest_total` times.
+    """
+
+    def __init__(
+        self,
+        counts: Mapping[str, int],
+        known: Iterable[str] = (),
+        rest: DataFrame | None = None,
+        rest_total: int = 0,
+    ):
+        total = max(sum(counts.values()) + rest_total, _LEAST_TOTAL)
         counts = {**counts, **{w: max(counts.get(w, 0), total // 10_000) for w in known}}
         self._costs = {word: math.log(total / count) for word, count in counts.items()}
         self._unknown_cost = math.log(total)
+        self._total = total
+        self.rest = rest
+
+    def split(self, name: str, rare: Iterable[tuple[str, int]] | None = None) -> list[str]:
+        """The most probable words that make up `name`.
+
+        `rare` are the rows of `rest` that occur in the name. Unless given, they are fetched.
+        """
+        if rare is None and self.rest is not None:
+            rare = self.rest.where(F.col("token").isin(_substrings(name))).collect()
+        rare_costs = {word: math.log(self._total / count) for word, count in rare or ()}
+
+        def cost(word: str) -> float:
+            return rare_costs[word] if word in rare_costs else self._cost(word)
 
-    def split(self, name: str) -> list[str]:
-        """The most probable words that make up `name`."""
         best = [(0.0, 0)]
         for end in range(1, len(name) + 1):
             starts = range(max(0, end - _LONGEST_WORD), end)
-            best.append(min((best[i][0] + self._cost(name[i:end]), i) for i in starts))
+            best.append(min((best[i][0] + cost(name[i:end]), i) for i in starts))
         words, end = [], len(name)
         while end:
             words.append(name[best[end][1] : end])
@@ -77,11 +103,15 @@ class WordSplitter:
 
 @dataclass(frozen=True)
 class UrlClassifier:
-    """Log odds of `block`: the `prior`, plus the `weights` of the URL's words."""
+    """Log odds of `block`: the `prior`, plus the `weights` of the URL's words.
+
+    `rest` has the `word` and `weight` of all words beyond `weights`.
+    """
 
     splitter: WordSplitter
     prior: float
     weights: Mapping[str, float]
+    rest: DataFrame | None = None
 
 
 def host_and_path(url: Column) -> dict[str, Column]:
@@ -97,28 +127,87 @@ def train_splitter(pages: DataFrame, known: Iterable[str] = SEED_WORDS) -> WordS
     """Count the words outside the tags of the `html` column, which may also be plain text."""
     prose = pages.select(F.regexp_replace("html", _MARKUP, " ").alias("text"))
     counts = blocks.token_counts(prose, blocks.byte_classes(blocks.LETTER_BYTES))
-    words = (
+    words = written(
         counts.where(F.length("token") <= _LONGEST_WORD)
         .groupBy(F.lower("token").alias("token"))
         .agg(F.sum("count").alias("count"))
     )
-    return WordSplitter(blocks.most_frequent(words, VOCABULARY), known)
+    known = list(known)
+    head = blocks.most_frequent(words, VOCABULARY)
+    head.update(words.where(F.col("token").isin(known)).collect())
+    rest_total = (words.agg(F.sum("count")).first()[0] or 0) - sum(head.values())
+    rest = _without(words, "token", head) if rest_total else None
+    return WordSplitter(head, known, rest, rest_total)
 
 
-def url_words(spark: SparkSession, splitter: WordSplitter, url: Column) -> Column:
-    """The lower-case words of a URL's host and path. Digits and punctuation only part them."""
+def with_words(urls: DataFrame, splitter: WordSplitter) -> DataFrame:
+    """Add the lower-case `words` of each `url`'s host and path. Other characters only part them."""
+    spark = urls.sparkSession
     blocks.share_package(spark)
-    shared = spark.sparkContext.broadcast(splitter)
+    head = copy.copy(splitter)
+    head.rest = None
+    shared = spark.sparkContext.broadcast(head)
 
     @F.arrow_udf("array<string>")
-    def words_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def words_of(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         split = lru_cache(2**16)(shared.value.split)
-        for names in batches:
-            runs = (_LETTERS.findall(name.lower()) for name in names.to_pylist())
-            words = [[word for run in name for word in split(run)] for name in runs]
-            yield pa.array(words, pa.list_(pa.string()))
 
-    return words_of(F.concat(*host_and_path(url).values()))
+        def words(address: str, found: list[dict] | None) -> list[str]:
+            rare: dict[str, list] = {}
+            for each in found or ():
+                rare.setdefault(each["name"], []).append((each["token"], each["count"]))
+            return [w for name in _names(address) for w in split(name, tuple(rare.get(name, ())))]
+
+        for addresses, found in batches:
+            rows = list(map(words, addresses.to_pylist(), found.to_pylist()))
+            yield pa.array(rows, pa.list_(pa.string()))
+
+    rows = urls.select(_address(), whole_row(urls).alias("row"))
+    if splitter.rest is None:
+        nothing = F.lit(None).cast("array<struct<name: string, token: string, count: bigint>>")
+        rows = rows.withColumn("rare", nothing)
+    else:
+        rows = lookup(rows, _rare_words(rows.select("address"), splitter.rest), ["address"])
+    row = F.col("row").withField("words", words_of("address", "rare"))
+    return rows.select(row.alias("row")).select("row.*")
+
+
+def _rare_words(addresses: DataFrame, rest: DataFrame) -> DataFrame:
+    """Per `address`, the `rare` words: each `token` of `rest` in a `name` of it, with its count."""
+
+    @F.arrow_udf("array<string>")
+    def names_of(texts: pa.Array) -> pa.Array:
+        return pa.array(list(map(_names, texts.to_pylist())), pa.list_(pa.string()))
+
+    @F.arrow_udf("array<string>")
+    def substrings_of(texts: pa.Array) -> pa.Array:
+        return pa.array(list(map(_substrings, texts.to_pylist())), pa.list_(pa.string()))
+
+    name = F.explode(F.array_distinct(names_of("address")))
+    names = written(addresses.distinct().withColumn("name", name))
+    parts = names.select("name").distinct().withColumn("token", F.explode(substrings_of("name")))
+    found = F.sort_array(F.collect_list(F.struct("name", "token", "count"))).alias("rare")
+    by_name = lookup(parts, rest, ["token"], "inner").groupBy("name").agg(found)
+    by_address = lookup(names, by_name, ["name"], "inner").groupBy("address")
+    return written(by_address.agg(F.flatten(F.collect_list("rare")).alias("rare")))
+
+
+def _address() -> Column:
+    return F.concat(*host_and_path(F.col("url")).values()).alias("address")
+
+
+def _names(address: str) -> list[str]:
+    return _LETTERS.findall(address.lower())
+
+
+def _substrings(name: str) -> list[str]:
+    lengths = range(1, min(len(name), _LONGEST_WORD) + 1)
+    return sorted({name[at : at + n] for n in lengths for at in range(len(name) - n + 1)})
+
+
+def _without(table: DataFrame, key: str, head: Iterable[str]) -> DataFrame:
+    taken = table.sparkSession.createDataFrame(pa.table({key: pa.array([*head], pa.string())}))
+    return written(table.join(F.broadcast(taken), key, "left_anti"))
 
 
 def train_classifier(
@@ -134,29 +223,28 @@ def train_classifier(
     model then learns the words that accompany the seeds. Without blocked examples it allows all.
     """
     label = F.lit(None).cast("boolean") if blocked is None else blocked
-    words = url_words(urls.sparkSession, splitter, F.col("url"))
     seeded = F.arrays_overlap("words", F.lit(list(seeds)).cast("array<string>"))
     # The empty word stands for the URL itself, so that one pass counts the classes as well.
-    occurrences = urls.select(label.alias("label"), words.alias("words")).select(
+    occurrences = with_words(urls.select(label.alias("label"), "url"), splitter).select(
         F.coalesce("label", seeded).alias("bad"),
         F.explode(F.array_append("words", "")).alias("word"),
     )
-    counts = (
-        occurrences.groupBy("word")
-        .agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good"))
-        .orderBy(F.col("word") != "", F.desc(F.col("bad") + F.col("good")), "word")
-        .limit(VOCABULARY + 1)
+    counts = written(
+        occurrences.groupBy("word").agg(
+            F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")
+        )
     )
-    table = {word: (bad, good) for word, bad, good in counts.collect()}
-    bad_urls, good_urls = table.pop("", (0, 0))
+    _, bad_urls, good_urls = counts.where(F.col("word") == "").first() or ("", 0, 0)
     if not bad_urls:
         return UrlClassifier(splitter, -math.inf, {})
-    all_bad, all_good = (sum(pair[i] + smoothing for pair in table.values()) for i in (0, 1))
-    weights = {
-        word: math.log((bad + smoothing) / all_bad) - math.log((good + smoothing) / all_good)
-        for word, (bad, good) in table.items()
-    }
-    return UrlClassifier(splitter, math.log(bad_urls / (good_urls + smoothing)), weights)
+    table = counts.where(F.col("word") != "")
+    bad, good = F.col("bad") + smoothing, F.col("good") + smoothing
+    size, all_bad, all_good = table.agg(F.count("*"), F.sum(bad), F.sum(good)).first()
+    weight = (F.log(bad / F.lit(all_bad)) - F.log(good / F.lit(all_good))).alias("weight")
+    frequent = table.orderBy(F.desc(F.col("bad") + F.col("good")), "word").limit(VOCABULARY)
+    weights = dict(frequent.select("word", weight).collect())
+    rest = _without(table.select("word", weight), "word", weights) if size > len(weights) else None
+    return UrlClassifier(splitter, math.log(bad_urls / (good_urls + smoothing)), weights, rest)
 
 
 def judge_urls(
@@ -166,7 +254,7 @@ def judge_urls(
 
     The longest rule that fits decides, and of equally long ones that with the longer host. Without
     one, `rule` is null and a positive score means `block`. A URL without known words gets the
-    prior. Rows are judged one by one, without a shuffle, and columns of these names are replaced.
+    prior. Rows are shuffled only if a model has a `rest`. Columns of these names are replaced.
     """
     if any(rule.verdict not in ("allow", "block") for rule in rules):
         raise ValueError("a rule's verdict is allow or block")
@@ -177,9 +265,9 @@ def judge_urls(
     spark = pages.sparkSession
     shared = spark.sparkContext.broadcast((classifier.prior, classifier.weights, by_host))
 
-    def judged(host: str, path: str, words: list[str]) -> tuple[float, str | None, str]:
+    def judged(host: str, path: str, words: list[str], rare: float) -> tuple:
         prior, weights, rules_of = shared.value
-        score = prior + sum(weights.get(word, 0.0) for word in words)
+        score = prior + rare + sum(weights.get(word, 0.0) for word in words)
         domains = [host, *(host[i + 1 :] for i in _dots(host, longest_host))]
         fitting = [r for d in domains for r in rules_of.get(d, ()) if path.startswith(r.path)]
         if not fitting:
@@ -188,16 +276,25 @@ def judge_urls(
         return score, rule.host + rule.path, rule.verdict
 
     @F.arrow_udf("score double, rule string, verdict string")
-    def judge(hosts: pa.Array, paths: pa.Array, words: pa.Array) -> pa.Array:
-        rows = list(map(judged, hosts.to_pylist(), paths.to_pylist(), words.to_pylist()))
+    def judge(hosts: pa.Array, paths: pa.Array, words: pa.Array, rare: pa.Array) -> pa.Array:
+        rows = list(map(judged, *(column.to_pylist() for column in (hosts, paths, words, rare))))
         fields = {"score": pa.float64(), "rule": pa.string(), "verdict": pa.string()}
         return pa.array(rows, pa.struct(fields))
 
-    parts = host_and_path(F.col("url"))
-    parts["words"] = url_words(spark, classifier.splitter, F.col("url"))
-    outcome = judge("host", "path", "words")
-    outcomes = {name: outcome[name] for name in ("score", "rule", "verdict")}
-    return pages.withColumns(parts).withColumns(outcomes)
+    split = with_words(pages.withColumns(host_and_path(F.col("url"))), classifier.splitter)
+    rows = split.select(F.array_join("words", " ").alias("phrase"), whole_row(split).alias("row"))
+    if classifier.rest is None:
+        rows = rows.withColumn("rare", F.lit(0.0))
+    else:
+        phrases = rows.select("phrase").distinct()
+        words = phrases.withColumn("word", F.explode(F.split("phrase", " ")))
+        by_phrase = lookup(words, classifier.rest, ["word"], "inner").groupBy("phrase")
+        rare = written(by_phrase.agg(F.sum("weight").alias("rare")))
+        rows = lookup(rows, rare, ["phrase"]).fillna({"rare": 0.0})
+    row, outcome = F.col("row"), judge("row.host", "row.path", "row.words", "rare")
+    for name in ("score", "rule", "verdict"):
+        row = row.withField(name, F.col("outcome")[name])
+    return rows.withColumn("outcome", outcome).select(row.alias("row")).select("row.*")
 
 
 def _dots(host: str, longest_suffix: int) -> Iterator[int]:

@@ -64,6 +64,23 @@ def test_seeds_spread_to_the_words_beside_them(spark):
     assert [row.verdict for row in judged.collect()] == ["block", "allow"]
 
 
+def test_words_beyond_the_broadcast_split_and_weigh_the_same(spark, monkeypatch):
+    html = "the of " * 90 + "morning star garden roads lucky spins " * 20
+    urls = ["http://luckycasino.example/spins"] * 3 + ["http://gardenroads.example/"] * 9
+    pages = spark.createDataFrame([(url, html) for url in urls], "url string, html string")
+    new = ["http://luckyspins.test/spins", "http://morningstar.example/", None]
+    new = with_clashing_columns(spark.createDataFrame(list(enumerate(new)), "n int, url string"))
+
+    def judged():
+        classifier = url_filter.train_classifier(pages, url_filter.train_splitter(pages))
+        return rows_of(url_filter.judge_urls(new, classifier), "n", "words", "verdict", "score")
+
+    whole = judged()
+    assert whole[0][1:3] == (["lucky", "spins", "test", "spins"], "block")
+    monkeypatch.setattr(url_filter, "VOCABULARY", 2)
+    assert judged() == [(*row[:3], pytest.approx(row[3])) for row in whole]
+
+
 def test_the_longest_fitting_rule_wins(spark):
     long_host = "a." * 20_000 + "net"
     cases = [
