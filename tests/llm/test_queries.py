@@ -82,7 +82,7 @@ def test_the_secret_report_lists_what_the_patterns_find(spark, sample_folder, te
     assert len(rows) == len(texts) and any(row.n_assign for row in rows)
     for row in rows:
         spans = [
-            (kind, *match.span(1))
+            (kind, *match.span())
             for kind, pattern, length in kinds
             for match in re.finditer(pattern, texts[row.doc_id], re.ASCII)
             if len(match[1]) >= length
