@@ -1,14 +1,19 @@
 """DataFrame steps that several corpus operators share."""
 
 import operator
-from collections.abc import Callable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slabledger.llm.blocks import BLOCK_BYTES
 from slabledger.operators.keys import lookup, narrowed_to
-from slabledger.session import overridden, staged
+from slabledger.session import overridden, shared_folder, staged
+from slabledger.sources import files
+
+Writer = Callable[[DataFrame], DataFrame]
 
 WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -30,6 +35,20 @@ def written(rows: DataFrame) -> DataFrame:
         return staged(rows)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Writer]:
+    """A function like `written`, whose tables last only until the block ends."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+
+        def write(rows: DataFrame) -> DataFrame:
+            location = f"{folder}/{uuid.uuid4().hex}"
+            with overridden(spark, _STEP_SETTINGS):
+                rows.write.parquet(location)
+            return spark.read.schema(rows.schema).parquet(location)
+
+        yield write
+
+
 def text_or_empty() -> Column:
     """The `text` column, with null as the empty text."""
     return F.coalesce(F.col("text"), F.lit(""))

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from slabledger.llm import blocks, parcels
 from slabledger.llm.blocks import Batches
-from slabledger.llm.frames import doc_id_of, keyed_texts, written
+from slabledger.llm.frames import Writer, doc_id_of, keyed_texts, written
 from slabledger.operators.keys import lookup
 from slabledger.session import shuffle_tasks
 
@@ -81,23 +81,23 @@ class LanguageModel:
     shard_tokens: np.ndarray
 
 
-def train(trusted: DataFrame) -> LanguageModel:
+def train(trusted: DataFrame, write: Writer = written) -> LanguageModel:
     """Count every trigram in the documents `trusted`. Nothing is sampled or pruned.
 
     The vocabulary is all tokens that occur twice or more. Any other is the unknown word or, far
     rarer in prose, the unknown sign. Each of those shares its probability among as many tokens as
     occur once. Null counts as the empty text, repeated rows count each time, and an empty table
-    gives the uniform model.
+    gives the uniform model. `write` stores the model's tables.
     """
-    tokens = written(blocks.token_counts(trusted, _TOKEN_CLASSES))
+    tokens = write(blocks.token_counts(trusted, _TOKEN_CLASSES))
     unknown_words, total = tokens.agg(F.count_if(F.col("count") == 1), F.sum("count")).first()
     # Frequent words get small ids, which pack well. Writing the ids fixes them.
     ranked = tokens.where(F.col("count") > 1).orderBy(F.desc("count"), "token")
     word = F.monotonically_increasing_id() + len(_RESERVED)
-    vocabulary = written(ranked.select("token", word.alias("word")))
+    vocabulary = write(ranked.select("token", word.alias("word")))
     shards = max(parcels.MIN_SHARDS, math.ceil((total or 0) / TOKENS_PER_SHARD))
 
-    counts = written(_count(trusted, vocabulary, shards))
+    counts = write(_count(trusted, vocabulary, shards))
     shard_tokens = np.zeros(shards, np.int64)
     for shard, tokens_seen in counts.groupBy("shard").agg(F.sum("tokens")).collect():
         shard_tokens[shard] = tokens_seen
@@ -105,14 +105,16 @@ def train(trusted: DataFrame) -> LanguageModel:
     count, *orders = parcels.opened(spectra, _SPECTRUM, 3)
     taken = Discounts(*(discounts(np.bincount(count, n, 5)) for n in orders))
 
-    words = _word_statistics(written(_word_sums(counts)), taken.bigram, max(1, unknown_words))
+    words = _word_statistics(write(_word_sums(counts)), taken.bigram, max(1, unknown_words))
     reserved = dict(words.where(F.col("word") < len(_RESERVED)).select("word", "log_p").collect())
     grams = counts.where(F.col("kind").isin(_BIGRAMS, _TRIGRAMS)).drop("tokens")
+    # Written first, or a broadcast join would give each task a second Python worker, which stays.
+    wanted = write(_words_of_shards(grams, shards))
     return LanguageModel(
-        vocabulary=written(vocabulary.join(words, "word").select("token", "word", "log_p")),
+        vocabulary=write(vocabulary.join(words, "word").select("token", "word", "log_p")),
         reserved_log_p=np.array([reserved[word] for word in _RESERVED]),
         discounts=taken,
-        counts=grams.union(written(_words_of_shards(grams, words, shards))),
+        counts=grams.union(write(_word_parcels(wanted, words))),
         shard_tokens=shard_tokens,
     )
 
@@ -378,8 +380,8 @@ def _word_statistics(sums: DataFrame, bigram_taken: np.ndarray, unknown_words: i
     return sums.withColumns(derived).select("word", "total", *derived)
 
 
-def _words_of_shards(grams: DataFrame, words: DataFrame, shards: int) -> DataFrame:
-    """Parcels that give each shard the statistics of the words in its own n-grams."""
+def _words_of_shards(grams: DataFrame, shards: int) -> DataFrame:
+    """Each `shard` with every `word` of its own n-grams."""
 
     def list_words(table: pa.Table) -> pa.Table:
         bigrams = parcels.opened(table.to_batches(), _BIGRAMS, 3)[:2]
@@ -387,12 +389,17 @@ def _words_of_shards(grams: DataFrame, words: DataFrame, shards: int) -> DataFra
         used = pd.unique(np.append(bigrams, suffixes))
         return pa.table({"shard": pa.repeat(table["shard"][0], len(used)), "word": used})
 
+    return parcels.reduce_shards(grams, shards, list_words, "shard int, word long")
+
+
+def _word_parcels(wanted: DataFrame, words: DataFrame) -> DataFrame:
+    """Parcels that give each shard the statistics of its `wanted` words."""
+
     def pack(batches: Batches) -> Batches:
         for batch in batches:
             shard, *columns = (column.to_numpy() for column in batch.columns)
             yield parcels.addressed(shard, _WORDS, *(each.view(np.int64) for each in columns))
 
-    wanted = parcels.reduce_shards(grams, shards, list_words, "shard int, word long")
     # In order, a batch makes a few large parcels, which pack well.
     found = lookup(wanted, words, ["word"], "inner").sortWithinPartitions("shard", "word")
     columns = found.select("shard", "word", "total", "unigram", "gamma")

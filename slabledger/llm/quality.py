@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slabledger.llm import kneser_ney
-from slabledger.llm.frames import documents_in, text_or_empty, written
+from slabledger.llm.frames import documents_in, temporary_tables, text_or_empty, written
 from slabledger.operators.keys import lookup
 
 # Quantiles are read off a histogram of the texts, with this many bins per unit of log
@@ -51,10 +51,12 @@ def held_out_perplexities(docs: DataFrame, trusted_ids: DataFrame, folds: int =
     scores = []
     for fold in range(folds):
         others = texts.where(part_of_text % folds != fold)
-        model = kneser_ney.train(documents_in(others, trusted_ids))
-        for part in range(fold, parts, folds):
-            held_out = texts.where(part_of_text == part)
-            scores.append(written(kneser_ney.perplexities(held_out, model)))
+        # Only one fold's model lies on disk at a time.
+        with temporary_tables(docs.sparkSession) as write:
+            model = kneser_ney.train(documents_in(others, trusted_ids), write)
+            for part in range(fold, parts, folds):
+                held_out = texts.where(part_of_text == part)
+                scores.append(written(kneser_ney.perplexities(held_out, model)))
     log_mean = F.sum(F.log("perplexity") * F.col("n_tokens")) / F.sum("n_tokens")
     totals = [F.sum(name).alias(name) for name in ("n_tokens", "n_trigrams")]
     by_id = reduce(DataFrame.union, scores).groupBy("doc_id")

@@ -2,6 +2,8 @@
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -94,6 +96,18 @@ def remove_on_exit(spark: SparkSession, location: str) -> None:
     system.deleteOnExit(path)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder below `parent`, and remove that folder when the block ends."""
+    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+    system, path = _resolve(spark, folder)
+    system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        system.delete(path, True)
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small file."""
     system, path = _resolve(spark, location)

@@ -1,15 +1,18 @@
 import math
+import os
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 from string import whitespace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from slabledger.llm import kneser_ney, quality, queries
-from slabledger.session import overridden
+from slabledger.llm import blocks, kneser_ney, parcels, quality, queries
+from slabledger.session import overridden, shared_folder
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import rows_of
 
@@ -109,6 +112,37 @@ def test_every_repeated_word_of_a_large_vocabulary_is_known(spark, monkeypatch,
     assert [row[3] for row in scores] == pytest.approx(expected)
 
 
+def test_no_task_of_training_takes_two_python_workers(spark, monkeypatch, tmp_path):
+    def noting_workers(step):
+        def noted(*arguments):
+            *leading, function, schema = arguments
+
+            def run(data):
+                (tmp_path / f"{TaskContext.get().taskAttemptId()}.{os.getpid()}").touch()
+                return function(data)
+
+            return step(*leading, run, schema)
+
+        return noted
+
+    monkeypatch.setattr(parcels, "_OWN_TASKS", 1)
+    monkeypatch.setattr(parcels, "reduce_shards", noting_workers(parcels.reduce_shards))
+    monkeypatch.setattr(blocks, "map_batches", noting_workers(blocks.map_batches))
+    kneser_ney.train(documents(spark, [(1, prose(random.Random(3), 200))]))
+    assert set(Counter(note.stem for note in tmp_path.iterdir()).values()) == {1}
+
+
+def test_only_the_scores_of_the_folds_stay_on_disk(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "_OWN_TASKS", 1)
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.rglob("*.parquet"))
+    docs = documents(spark, [(doc, prose(random.Random(doc), 30)) for doc in range(12)])
+    scores = quality.held_out_perplexities(docs, docs)
+    left = {file.name for file in set(shared.rglob("*.parquet")) - before}
+    assert left == {Path(file).name for file in scores.inputFiles()}
+    assert scores.where("perplexity > 1").count() == 12
+
+
 def test_discounts_fall_back_where_counts_are_too_few():
     assert kneser_ney.discounts(np.array([0, 9, 0, 1, 1])).tolist() == [0, 0.5, 1.0, 1.5]
 
