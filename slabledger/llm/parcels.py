@@ -70,8 +70,14 @@ def reduce_shards(
     rows: DataFrame, shards: int, function: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Apply `function` to all rows of each shard. The caller bounds a shard's size."""
+
+    def reduce_and_release(shard: pa.Table) -> pa.Table:
+        reduced = function(shard)
+        blocks.release_memory()
+        return reduced
+
     blocks.share_package(rows.sparkSession)
-    return dealt(rows, shards).groupBy("task", "shard").applyInArrow(function, schema)
+    return dealt(rows, shards).groupBy("task", "shard").applyInArrow(reduce_and_release, schema)
 
 
 def by_shard_and_kind(batches: Batches) -> Iterable[tuple[int, int, pa.RecordBatch]]:

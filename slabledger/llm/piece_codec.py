@@ -79,6 +79,7 @@ class PieceCodec:
             for texts in batches:
                 for rows in blocks.block_ranges(pc.binary_length(texts)):
                     yield encoder.value.encode(texts[rows])
+                    blocks.release_memory()
 
         return encode_pieces(text)
 

@@ -1,4 +1,7 @@
+import atexit
+import os
 import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +63,28 @@ def test_a_written_step_hands_python_small_batches(spark):
     assert max(sizes)[0] < 2 * blocks.BLOCK_BYTES
 
 
+@pytest.mark.parametrize("by_shard", [False, True], ids=["batches", "shards"])
+def test_a_worker_gives_back_the_memory_of_a_finished_task(spark, by_shard):
+    def megabytes(pid):
+        return int(re.search(r"RssAnon:\s+(\d+)", Path(f"/proc/{pid}/status").read_text())[1]) >> 10
+
+    def work(_):
+        before = megabytes(os.getpid())
+        arrays = [np.ones(8000) for _ in range(4000)]
+        # One array that lives on, above the others, keeps the heap from shrinking by itself.
+        atexit.register(len, arrays[-1])
+        return pa.table({"pid": [os.getpid()], "before": [before]})
+
+    rows = spark.range(1, numPartitions=1).select(F.col("id").cast("int").alias("shard"))
+    schema = "pid long, before long"
+    if by_shard:
+        done = parcels.reduce_shards(rows, 1, work, schema)
+    else:
+        done = blocks.map_batches(rows, lambda batches: work(list(batches)).to_batches(), schema)
+    ((pid, before),) = done.collect()
+    assert megabytes(pid) < before + 100
+
+
 def test_running_totals_carry_over_between_parts(spark):
     rows = [(key, number // 4, number) for key in ("a", None) for number in range(10)]
     table = spark.createDataFrame(rows, "key string, part int, n long")
