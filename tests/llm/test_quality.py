@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from slabledger.llm import blocks, kneser_ney, parcels, quality, queries
-from slabledger.session import overridden, shared_folder
+from slabledger.session import overridden
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import rows_of
 
@@ -132,13 +132,14 @@ def test_no_task_of_training_takes_two_python_workers(spark, monkeypatch, tmp_pa
     assert set(Counter(note.stem for note in tmp_path.iterdir()).values()) == {1}
 
 
-def test_only_the_scores_of_the_folds_stay_on_disk(spark, monkeypatch):
+def test_only_the_scores_of_the_folds_stay_on_disk(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(parcels, "_OWN_TASKS", 1)
-    shared = Path(shared_folder(spark).removeprefix("file:"))
-    before = set(shared.rglob("*.parquet"))
+    # A folder of its own, since other applications may write to the shared one.
+    for module in ("session", "llm.frames"):
+        monkeypatch.setattr(f"slabledger.{module}.shared_folder", lambda _: str(tmp_path))
     docs = documents(spark, [(doc, prose(random.Random(doc), 30)) for doc in range(12)])
     scores = quality.held_out_perplexities(docs, docs)
-    left = {file.name for file in set(shared.rglob("*.parquet")) - before}
+    left = {file.name for file in tmp_path.rglob("*.parquet")}
     assert left == {Path(file).name for file in scores.inputFiles()}
     assert scores.where("perplexity > 1").count() == 12
 
