@@ -18,7 +18,7 @@ of its context, which holds what the other two sums need and finds it by 64-bit
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from typing import NamedTuple
@@ -27,12 +27,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slabledger.llm import blocks, parcels
 from slabledger.llm.blocks import Batches
-from slabledger.llm.frames import Writer, doc_id_of, keyed_texts, written
+from slabledger.llm.frames import Writer, doc_id_of, keyed_texts, temporary_tables, written
 from slabledger.operators.keys import lookup
 from slabledger.session import shuffle_tasks
 
@@ -52,7 +53,7 @@ _TOKEN_CLASSES = blocks.byte_classes(
     _WORD_BYTES, blocks.all_bytes_but(_WORD_BYTES + blocks.SPACE_BYTES), b"\n"
 )
 # Kinds of parcel, in the order in which a scoring task needs them.
-_SUMMARY, _SPECTRUM, _WORDS, _BIGRAMS, _TRIGRAMS, _PROBES, _TEXTS = range(7)
+_SUMMARY, _SPECTRUM, _WANTED, _WORDS, _BIGRAMS, _TRIGRAMS, _PROBES, _TEXTS = range(8)
 # A summary's sums by word: over the bigrams that it begins, and last over those that it ends.
 _SUMS = ("total", "once", "twice", "more", "contexts")
 # What a lane adds to a document's score.
@@ -71,7 +72,8 @@ class LanguageModel:
     """A trained model. `shard_tokens` says how much of the training text each shard answers for.
 
     `vocabulary` has each `token` with its id, `word`, and what it adds to a text's `log_p` wherever
-    it stands. `reserved_log_p` is the same for the ids that belong to no token.
+    it stands. `reserved_log_p` is the same for the ids that belong to no token. `broadcast` is the
+    vocabulary's copy for the executors, if it is small enough to have one.
     """
 
     vocabulary: DataFrame
@@ -79,6 +81,12 @@ class LanguageModel:
     discounts: Discounts
     counts: DataFrame
     shard_tokens: np.ndarray
+    broadcast: Broadcast | None = None
+
+    def release(self) -> None:
+        """Free the broadcast. Scores that are not written by then can no longer be computed."""
+        if self.broadcast:
+            self.broadcast.destroy()
 
 
 def train(trusted: DataFrame, write: Writer = written) -> LanguageModel:
@@ -87,17 +95,22 @@ def train(trusted: DataFrame, write: Writer = written) -> LanguageModel:
     The vocabulary is all tokens that occur twice or more. Any other is the unknown word or, far
     rarer in prose, the unknown sign. Each of those shares its probability among as many tokens as
     occur once. Null counts as the empty text, repeated rows count each time, and an empty table
-    gives the uniform model. `write` stores the model's tables.
+    gives the uniform model. `write` stores the model's tables; the steps towards them are not kept.
     """
-    tokens = write(blocks.token_counts(trusted, _TOKEN_CLASSES))
+    with temporary_tables(trusted.sparkSession) as write_step:
+        return _train(trusted, write, write_step)
+
+
+def _train(trusted: DataFrame, write: Writer, write_step: Writer) -> LanguageModel:
+    tokens = write_step(blocks.token_counts(trusted, _TOKEN_CLASSES))
     unknown_words, total = tokens.agg(F.count_if(F.col("count") == 1), F.sum("count")).first()
     # Frequent words get small ids, which pack well. Writing the ids fixes them.
     ranked = tokens.where(F.col("count") > 1).orderBy(F.desc("count"), "token")
     word = F.monotonically_increasing_id() + len(_RESERVED)
-    vocabulary = write(ranked.select("token", word.alias("word")))
+    ids = write_step(ranked.select("token", word.alias("word")))
     shards = max(parcels.MIN_SHARDS, math.ceil((total or 0) / TOKENS_PER_SHARD))
 
-    counts = write(_count(trusted, vocabulary, shards))
+    counts = _count(trusted, ids, shards, write_step)
     shard_tokens = np.zeros(shards, np.int64)
     for shard, tokens_seen in counts.groupBy("shard").agg(F.sum("tokens")).collect():
         shard_tokens[shard] = tokens_seen
@@ -105,26 +118,29 @@ def train(trusted: DataFrame, write: Writer = written) -> LanguageModel:
     count, *orders = parcels.opened(spectra, _SPECTRUM, 3)
     taken = Discounts(*(discounts(np.bincount(count, n, 5)) for n in orders))
 
-    words = _word_statistics(write(_word_sums(counts)), taken.bigram, max(1, unknown_words))
+    words = _word_statistics(write_step(_word_sums(counts)), taken.bigram, max(1, unknown_words))
     reserved = dict(words.where(F.col("word") < len(_RESERVED)).select("word", "log_p").collect())
-    grams = counts.where(F.col("kind").isin(_BIGRAMS, _TRIGRAMS)).drop("tokens")
+    grams = write(_gathered(counts, shards))
     # Written first, or a broadcast join would give each task a second Python worker, which stays.
-    wanted = write(_words_of_shards(grams, shards))
+    wanted = write_step(_words_of_shards(grams))
+    vocabulary = write(ids.join(words, "word").select("token", "word", "log_p"))
     return LanguageModel(
-        vocabulary=write(vocabulary.join(words, "word").select("token", "word", "log_p")),
+        vocabulary=vocabulary,
         reserved_log_p=np.array([reserved[word] for word in _RESERVED]),
         discounts=taken,
-        counts=grams.union(write(_word_parcels(wanted, words))),
+        counts=grams.where(F.col("kind") != _WANTED).union(write(_word_parcels(wanted, words))),
         shard_tokens=shard_tokens,
+        broadcast=_broadcast_if_small(vocabulary),
     )
 
 
-def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def perplexities(docs: DataFrame, model: LanguageModel, write: Writer = written) -> DataFrame:
     """Per `doc_id`: `n_tokens`, with one for the text's end, `n_trigrams` and `perplexity`.
 
     `n_trigrams` counts distinct ones as written, whether or not the model knows their words. Null
     counts as the empty text. Rows that share an id, null included, are scored together: their
-    counts add up, and repeats leave the perplexity as it is.
+    counts add up, and repeats leave the perplexity as it is. `write` stores the texts' words where
+    the vocabulary is too large to broadcast.
     """
     spark = docs.sparkSession
     tasks = max(shuffle_tasks(spark), len(model.shard_tokens))
@@ -162,7 +178,7 @@ def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield from _score_lane(lane, taken)
 
     counts = blocks.map_batches(model.counts, copy_to_lanes, parcels.SCHEMA)
-    probes = _map_blocks(docs, model.vocabulary, probe)
+    probes = _map_blocks(docs, model.vocabulary, model.broadcast, probe, write)
     dealt = parcels.dealt(counts.union(probes), int(first_lane[-1]))
     joined = dealt.sortWithinPartitions("shard", "kind")
     parts = blocks.map_batches(joined, score, "doc long, tokens long, trigrams long, log_p double")
@@ -181,21 +197,37 @@ def _tokens(texts: pa.Array) -> blocks.Tokens:
     return blocks.split(pc.ascii_trim_whitespace(texts), _TOKEN_CLASSES)
 
 
+def _broadcast_if_small(vocabulary: DataFrame) -> Broadcast | None:
+    """The vocabulary as an Arrow stream, compressed since every executor keeps it in a file."""
+    words, size = vocabulary.agg(F.count("*"), F.sum(F.octet_length("token"))).first()
+    if words > _BROADCAST_WORDS or (size or 0) > _BROADCAST_TOKEN_BYTES:
+        return None
+    table, sink = vocabulary.toArrow().sort_by("word").combine_chunks(), pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd")
+    with pa.ipc.new_stream(sink, table.schema, options=options) as stream:
+        stream.write_table(table)
+    return vocabulary.sparkSession.sparkContext.broadcast(sink.getvalue().to_pybytes())
+
+
 def _map_blocks(
-    docs: DataFrame, vocabulary: DataFrame, function: Callable[[pa.RecordBatch, pa.Table], Batches]
+    docs: DataFrame,
+    vocabulary: DataFrame,
+    broadcast: Broadcast | None,
+    function: Callable[[pa.RecordBatch, pa.Table], Batches],
+    write: Writer,
 ) -> DataFrame:
     """Make parcels of each block of texts, given at least the vocabulary's rows for its tokens.
 
-    The vocabulary is measured, and broadcast if it is small enough, so that no text is shuffled.
+    Where the vocabulary has a `broadcast`, no text is shuffled.
     """
     texts = keyed_texts(docs)
-    words, size = vocabulary.agg(F.count("*"), F.sum(F.octet_length("token"))).first()
-    if words <= _BROADCAST_WORDS and (size or 0) <= _BROADCAST_TOKEN_BYTES:
-        shared = docs.sparkSession.sparkContext.broadcast(vocabulary.toArrow().combine_chunks())
+    if broadcast:
 
         def with_all_words(batches: Batches) -> Batches:
+            options = pa.ipc.IpcReadOptions(use_threads=False)
+            known = pa.ipc.open_stream(broadcast.value, options=options).read_all()
             for block in blocks.text_blocks(batches):
-                yield from function(block, shared.value)
+                yield from function(block, known)
 
         return blocks.map_batches(texts, with_all_words, parcels.SCHEMA)
 
@@ -208,10 +240,10 @@ def _map_blocks(
             for block in blocks.text_blocks([batch[count:]]):
                 yield from function(block, pa.Table.from_batches(own, batch.schema))
 
-    return blocks.map_batches(_buckets(texts, vocabulary), with_own_words, parcels.SCHEMA)
+    return blocks.map_batches(_buckets(texts, vocabulary, write), with_own_words, parcels.SCHEMA)
 
 
-def _buckets(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def _buckets(texts: DataFrame, vocabulary: DataFrame, write: Writer) -> DataFrame:
     """One task per bucket of texts, in which the vocabulary's rows for their tokens come first."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(shuffle_tasks(texts.sparkSession), math.ceil(size / _BUCKET_BYTES))
@@ -225,7 +257,7 @@ def _buckets(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
     dealt = texts.repartitionById(buckets, "bucket")
     wanted = blocks.map_batches(dealt, list_tokens, "bucket int, token string").distinct()
-    known = written(lookup(wanted, vocabulary, ["token"], "inner"))
+    known = write(lookup(wanted, vocabulary, ["token"], "inner"))
     both = known.unionByName(texts, allowMissingColumns=True)
     return both.repartitionById(buckets, "bucket").sortWithinPartitions(F.col("word").isNull())
 
@@ -290,7 +322,24 @@ def _spread(keys: np.ndarray, buckets: int | np.ndarray) -> np.ndarray:
     return hashed.view(np.int64) * buckets >> 31
 
 
-def _count(trusted: DataFrame, vocabulary: DataFrame, shards: int) -> DataFrame:
+def _as_gaps(first: np.ndarray, second: np.ndarray, *others: np.ndarray) -> list[np.ndarray]:
+    """Rows in order of their first two ids, which become steps from the row before and pack well.
+
+    The second id starts from zero again wherever the first one changes.
+    """
+    order = np.lexsort([second, first])
+    steps, gaps = (np.diff(column[order], prepend=0) for column in (first, second))
+    return [steps, np.where(steps, second[order], gaps), *(column[order] for column in others)]
+
+
+def _from_gaps(steps: np.ndarray, gaps: np.ndarray, *others: np.ndarray) -> list[np.ndarray]:
+    """The ordered rows that `_as_gaps` stands for."""
+    ends = np.cumsum(gaps)
+    run_start = np.maximum.accumulate(np.where(steps, np.arange(len(steps)), 0))
+    return [np.cumsum(steps), ends - (ends - gaps)[run_start], *others]
+
+
+def _count(trusted: DataFrame, vocabulary: DataFrame, shards: int, write: Writer) -> DataFrame:
     """Sum trigram counts by their last two words, where the continuation counts fall out too."""
 
     def count_block(block: pa.RecordBatch, known: pa.Table) -> Batches:
@@ -305,27 +354,52 @@ def _count(trusted: DataFrame, vocabulary: DataFrame, shards: int) -> DataFrame:
     def merge(table: pa.Table) -> pa.Table:
         *trigrams, counts = parcels.opened(table.to_batches(), _TRIGRAMS, 4)
         firsts, group = _groups(_key(*trigrams))
-        # In order, the ids pack better.
-        order = np.lexsort([column[firsts] for column in trigrams[1::-1]])
-        u, v, w = (column[firsts[order]] for column in trigrams)
-        counts = _sums(group, counts)[order]
+        u, v, w = (column[firsts] for column in trigrams)
+        counts = _sums(group, counts)
         firsts, suffix = _groups(_key(v, w))
         # No word can precede the start of a text, so its bigrams keep their plain counts.
         adjusted = _sums(suffix, np.where(v == START, counts, 1))
         bigrams = v[firsts], w[firsts], adjusted
         spectra = (np.bincount(np.minimum(each, 5), minlength=6) for each in (adjusted, counts))
         own = {_SUMMARY: _summary(*bigrams), _SPECTRUM: (np.arange(6), *spectra), _BIGRAMS: bigrams}
-        rows = [
-            parcels.addressed(np.full(len(columns[0]), table["shard"][0].as_py()), kind, *columns)
-            for kind, columns in own.items()
-        ]
+        rows = _own_parcels(table, own)
         by_context = _spread(_key(u, v), shards)
         rows.append(parcels.addressed(by_context, _TRIGRAMS, u, v, w, counts, adjusted[suffix]))
         tokens = np.concatenate([[0] * len(own), blocks.sum_by(by_context, counts)[1]])
         return pa.Table.from_batches(rows).append_column("tokens", pa.array(tokens))
 
-    partial = _map_blocks(trusted, vocabulary, count_block)
-    return parcels.reduce_shards(partial, shards, merge, f"{parcels.SCHEMA}, tokens long")
+    broadcast = _broadcast_if_small(vocabulary)
+    partial = _map_blocks(trusted, vocabulary, broadcast, count_block, write)
+    merged = write(parcels.reduce_shards(partial, shards, merge, f"{parcels.SCHEMA}, tokens long"))
+    if broadcast:
+        broadcast.destroy()
+    return merged
+
+
+def _gathered(counts: DataFrame, shards: int) -> DataFrame:
+    """Three parcels per shard: all its bigrams and trigrams `_as_gaps`, and the words they need."""
+
+    def gather(table: pa.Table) -> pa.Table:
+        bigrams = parcels.opened(table.to_batches(), _BIGRAMS, 3)
+        trigrams = parcels.opened(table.to_batches(), _TRIGRAMS, 5)
+        used = np.sort(pd.unique(np.append(bigrams[:2], trigrams[1:3])))
+        own = {
+            _WANTED: [np.diff(used, prepend=0)],
+            _BIGRAMS: _as_gaps(*bigrams),
+            _TRIGRAMS: _as_gaps(*trigrams),
+        }
+        return pa.Table.from_batches(_own_parcels(table, own))
+
+    grams = counts.where(F.col("kind").isin(_BIGRAMS, _TRIGRAMS)).drop("tokens")
+    return parcels.reduce_shards(grams, shards, gather, parcels.SCHEMA)
+
+
+def _own_parcels(table: pa.Table, kinds: dict[int, Sequence[np.ndarray]]) -> list[pa.RecordBatch]:
+    """One parcel with the columns of each kind, for the shard that `table` belongs to."""
+    return [
+        parcels.addressed(np.full(len(columns[0]), table["shard"][0].as_py()), kind, *columns)
+        for kind, columns in kinds.items()
+    ]
 
 
 def _summary(v: np.ndarray, w: np.ndarray, adjusted: np.ndarray) -> list[np.ndarray]:
@@ -380,16 +454,16 @@ def _word_statistics(sums: DataFrame, bigram_taken: np.ndarray, unknown_words: i
     return sums.withColumns(derived).select("word", "total", *derived)
 
 
-def _words_of_shards(grams: DataFrame, shards: int) -> DataFrame:
+def _words_of_shards(grams: DataFrame) -> DataFrame:
     """Each `shard` with every `word` of its own n-grams."""
 
-    def list_words(table: pa.Table) -> pa.Table:
-        bigrams = parcels.opened(table.to_batches(), _BIGRAMS, 3)[:2]
-        suffixes = parcels.opened(table.to_batches(), _TRIGRAMS, 5)[1:3]
-        used = pd.unique(np.append(bigrams, suffixes))
-        return pa.table({"shard": pa.repeat(table["shard"][0], len(used)), "word": used})
+    def list_words(batches: Batches) -> Batches:
+        for shard, kind, batch in parcels.by_shard_and_kind(batches):
+            used = np.cumsum(parcels.opened([batch], kind, 1))
+            yield pa.record_batch({"shard": np.full(len(used), shard), "word": used})
 
-    return parcels.reduce_shards(grams, shards, list_words, "shard int, word long")
+    wanted = grams.where(F.col("kind") == _WANTED)
+    return blocks.map_batches(wanted, list_words, "shard int, word long")
 
 
 def _word_parcels(wanted: DataFrame, words: DataFrame) -> DataFrame:
@@ -439,10 +513,10 @@ class _Shard:
             context, kept = place(v), counts - discounts.bigram[np.minimum(counts, 3)]
             return [kept / totals[context], gamma[context] * unigram[place(w)]]
 
-        v, w, counts = parcels.opened(batches, _BIGRAMS, 3)
+        v, w, counts = _from_gaps(*parcels.opened(batches, _BIGRAMS, 3))
         self._log_pair_gain = _Lookup(_key(v, w), np.log1p(np.divide(*bigram(v, w, counts))))
 
-        u, v, w, counts, of_suffix = parcels.opened(batches, _TRIGRAMS, 5)
+        u, v, w, counts, of_suffix = _from_gaps(*parcels.opened(batches, _TRIGRAMS, 5))
         context, contexts = pd.factorize(_key(u, v))
         taken = discounts.trigram[np.minimum(counts, 3)]
         freed, total = np.bincount(context, taken), np.bincount(context, counts)

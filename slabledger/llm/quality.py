@@ -56,7 +56,9 @@ def held_out_perplexities(docs: DataFrame, trusted_ids: DataFrame, folds: int =
             model = kneser_ney.train(documents_in(others, trusted_ids), write)
             for part in range(fold, parts, folds):
                 held_out = texts.where(part_of_text == part)
-                scores.append(written(kneser_ney.perplexities(held_out, model)))
+                with temporary_tables(docs.sparkSession) as write_step:
+                    scores.append(written(kneser_ney.perplexities(held_out, model, write_step)))
+            model.release()
     log_mean = F.sum(F.log("perplexity") * F.col("n_tokens")) / F.sum("n_tokens")
     totals = [F.sum(name).alias(name) for name in ("n_tokens", "n_trigrams")]
     by_id = reduce(DataFrame.union, scores).groupBy("doc_id")

@@ -144,6 +144,42 @@ def test_only_the_scores_of_the_folds_stay_on_disk(spark, monkeypatch, tmp_path)
     assert scores.where("perplexity > 1").count() == 12
 
 
+def test_training_leaves_only_the_model_on_disk(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(parcels, "_OWN_TASKS", 1)
+    for module in ("session", "llm.frames"):
+        monkeypatch.setattr(f"slabledger.{module}.shared_folder", lambda _: str(tmp_path))
+    model = kneser_ney.train(documents(spark, [(1, prose(random.Random(4), 500))]))
+    tables = [*model.counts.inputFiles(), *model.vocabulary.inputFiles()]
+    left = {file.name for file in tmp_path.rglob("*.parquet")}
+    assert left == {Path(file).name for file in tables}
+    trigrams = model.counts.where(F.col("kind") == kneser_ney._TRIGRAMS)
+    assert rows_of(trigrams, "shard") == [(shard,) for shard in range(parcels.MIN_SHARDS)]
+
+
+@pytest.mark.parametrize("joined", [False, True], ids=["broadcast", "joined"])
+def test_no_copy_of_a_vocabulary_outlives_its_fold(spark, monkeypatch, tmp_path, joined):
+    monkeypatch.setattr(parcels, "_OWN_TASKS", 1)
+    if joined:
+        monkeypatch.setattr(kneser_ney, "_BROADCAST_WORDS", 0)
+    for module in ("session", "llm.frames"):
+        monkeypatch.setattr(f"slabledger.{module}.shared_folder", lambda _: str(tmp_path))
+    # Spark keeps a file there for every live broadcast.
+    (broadcasts := tmp_path / "broadcasts").mkdir()
+    monkeypatch.setattr(spark.sparkContext, "_temp_dir", str(broadcasts))
+    docs = documents(spark, [(doc, prose(random.Random(doc), 30)) for doc in range(12)]).coalesce(1)
+    with overridden(spark, {"spark.sql.shuffle.partitions": "1"}):
+        scores = quality.held_out_perplexities(docs, docs)
+    left = {file.name for file in [*tmp_path.rglob("*.parquet"), *broadcasts.iterdir()]}
+    assert left == {Path(file).name for file in scores.inputFiles()}
+
+
+@pytest.mark.parametrize("rows", [0, 1, 500])
+def test_gaps_give_back_ids_of_any_size(rows):
+    columns = np.random.default_rng(5).choice([0, 1, 7, 1 << 33, 1 << 62, 2**63 - 1], (3, rows))
+    restored = np.stack(kneser_ney._from_gaps(*kneser_ney._as_gaps(*columns)))
+    assert sorted(restored.T.tolist()) == sorted(columns.T.tolist())
+
+
 def test_discounts_fall_back_where_counts_are_too_few():
     assert kneser_ney.discounts(np.array([0, 9, 0, 1, 1])).tolist() == [0, 0.5, 1.0, 1.5]
 
