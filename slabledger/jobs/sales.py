sales_live_lookups: let each load read only its own day

Symptom: Loading hits day by day read the whole backlog again for every day, so the work grew with days times hits.
Evidence: Each of 8 loads scanned all 26,352 landed hits once and the staged offers of other days five times, since the day filter pruned almost nothing; it also ran two counts that the day's size answers.
Fix: Stage the hits with their offers once, partitioned by day without a sort or shuffle, and give each load its folder and its size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 921 -> 853 s, shuffle 1.68 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 1.92 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 172 -> 172 MB; at 6 GB of input CPU 2786 -> 2358 s, shuffle 9.91 -> 9.81 GB, spill 0.00 -> 0.00 GB, read 27.00 -> 12.38 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 186 -> 186 MB; with hot keys, at 1 GB of input CPU 897 -> 788 s, shuffle 1.66 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 1.92 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 172 -> 172 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slabledger.jobs import crawl_loads, loading
-from slabledger.operators.keys import narrowed_to
+from slabledger.operators.keys import filter_size, narrowed_to
 from slabledger.plans import deliveries, inserts, withdrawals
 from slabledger.plans.hits import with_search_columns
 from slabledger.plans.pages import all_offers, daily_crawl, full_crawl, sales_on_pages
@@ -70,26 +70,33 @@ def insert_hits_by_day(spark: SparkSession, hits: str, output: str) -> DataFrame
 
     For every load and search it returns the items offered, those known before and those added,
     and the search's count before and after. All of it comes from the item index and the counts.
+    The hits are read once and staged by day, so that no load reads another's.
     """
     warehouse, job_id = Warehouse(spark, output), new_run_id("hits-by-day")
     landed = with_search_columns(feeds.FETCHED_HITS.read(spark, hits))
     landed = landed.withColumn("load_day", F.to_date("fetched_at"))
-    offers = staged(deliveries.offers_in_hits(landed, "load_day", "search_query"))
+    kept = ["load_day", "search_query", "hit_id", "query_text", "tier", "search_url", "hit"]
+    by_day = staged(deliveries.offers_in_hits(landed, *kept), partition_by="load_day")
+    sizes = dict(by_day.groupBy("load_day").count().collect())
     run_ids = []
-    for (day,) in offers.select("load_day").distinct().orderBy("load_day").collect():
-        of_day = (rows.where(F.col("load_day").eqNullSafe(day)) for rows in (landed, offers))
-        run_ids.append(warehouse.run_once(f"{job_id}-{day}", _load_day, day, *of_day))
+    for day in sorted(sizes, key=lambda day: (day is not None, day)):
+        of_day = by_day.where(F.col("load_day").eqNullSafe(day))
+        run_ids.append(warehouse.run_once(f"{job_id}-{day}", _load_day, day, of_day, sizes[day]))
         warehouse.merge_small_writes(loading.GROWING_TABLES)
     return warehouse.written_by(tables.LOAD_LOOKUPS, *run_ids).drop("run_id")
 
 
-def _load_day(run: Run, day: date | None, hits: DataFrame, offers: DataFrame) -> None:
-    known = checkpointed(live_sales.stored_items(run.warehouse, offers))
+def _load_day(run: Run, day: date | None, rows: DataFrame, size: int) -> None:
+    """Load one day's `size` rows, each of which holds a hit and its offer."""
+    offers = rows.select("item_id", "origin", "raw", "search_query")
+    hits = rows.drop(*offers.columns)
+    known = checkpointed(live_sales.stored_items(run.warehouse, offers, size))
     accepted = checkpointed(inserts.accepted_offers(offers, known))
     counts = live_sales.search_counts(run.warehouse)
     lookups = deliveries.load_lookups(offers, known, accepted, counts)
     run.record(tables.LOAD_LOOKUPS, lookups.withColumn("load_day", F.lit(day)))
-    loading.store(run, offers, deliveries.sales_in_hits(hits, accepted))
+    new_sales = deliveries.sales_in_hits(hits, accepted, filter_size(accepted, at_most=size))
+    loading.store(run, offers, new_sales)
 
 
 def rebuild_sales(

@@ -86,9 +86,17 @@ def narrowed_to(
     return table.join(F.broadcast(bloom), may_occur, "left_semi")
 
 
-def key_filter(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+def filter_size(batch: DataFrame, at_most: int | None = None) -> int:
+    """A `size` for `narrowed_to`. A batch of `at_most` rows is counted only if it might not fit."""
+    fits = at_most is not None and at_most <= FILTER_WORDS * _KEYS_PER_WORD
+    return at_most if fits else batch.count()
+
+
+def key_filter(
+    batch: DataFrame, key: str, size: int | None = None
+) -> Callable[[DataFrame], DataFrame]:
     """`narrowed_to` for scans in order of `KEY_HASH`, where a few keys need only a few pages."""
-    size = batch.count()
+    size = batch.count() if size is None else size
     if size > _FEW_KEYS:
         return lambda scan: narrowed_to(scan, batch, key, size=size)
     hashes = [str(value) for (value,) in set(batch.select(F.hash(key)).collect())]

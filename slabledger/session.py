@@ -31,6 +31,11 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A task fills this many partitions side by side before it has to sort its rows. Their files share
+# the 128 MB that Parquet would buffer for a single one.
+_OPEN_FILES = 16
+_ROW_GROUP_BYTES = 2**27 // _OPEN_FILES
+
 
 def build_session(name: str = "slabledger", settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the tuning above, to which `settings` are added or which they override."""
@@ -99,14 +104,20 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write `rows` to the shared folder as Parquet, until the application ends, and read them back.
 
     A checkpoint inherits the size estimate of the joins behind it, which in a loop grows without
     bound. A written table has its true size, so later joins are planned for the data that is left.
+    A filter on the column `partition_by` opens only the files that hold its values.
     """
     spark = rows.sparkSession
     location = scratch_location(spark, "stage")
-    rows.write.parquet(location)
+    if partition_by is None:
+        rows.write.parquet(location)
+    else:
+        writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        with overridden(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES)}):
+            writer.parquet(location, partitionBy=partition_by)
     files.remove_on_exit(spark, location)
     return spark.read.schema(rows.schema).parquet(location)

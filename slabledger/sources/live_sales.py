@@ -32,11 +32,14 @@ def take_over(warehouse: Warehouse) -> None:
             _index(run, warehouse.read(SALES), REPLACE)
 
 
-def stored_items(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
-    """The index entries of the stored items among the batch's `item_id`s, and perhaps of others."""
+def stored_items(warehouse: Warehouse, batch: DataFrame, size: int | None = None) -> DataFrame:
+    """The index entries of the stored items among the batch's `item_id`s, and perhaps of others.
+
+    The batch is counted first, unless its `size` is given.
+    """
     if is_indexed(warehouse):
-        return warehouse.matching(ITEM_INDEX, batch)
-    return narrowed_to(index_entries(warehouse.read(SALES)), batch, "item_id")
+        return warehouse.matching(ITEM_INDEX, batch, size)
+    return narrowed_to(index_entries(warehouse.read(SALES)), batch, "item_id", size=size)
 
 
 def search_counts(warehouse: Warehouse) -> DataFrame:

@@ -174,9 +174,13 @@ class Warehouse:
         """The table as of now, or some of its `locations`; later commits do not change the rows."""
         return self._merged(table, locations, partial(self._scan, table.schema))
 
-    def matching(self, table: Table, batch: DataFrame) -> DataFrame:
-        """The rows of a `hashed` table whose keys occur in `batch`, and perhaps some others."""
-        narrow, schema = key_filter(batch, *table.key), columns(table.schema, **{KEY_HASH: INT})
+    def matching(self, table: Table, batch: DataFrame, size: int | None = None) -> DataFrame:
+        """The rows of a `hashed` table whose keys occur in `batch`, and perhaps some others.
+
+        The batch is counted first, unless its `size` is given.
+        """
+        narrow = key_filter(batch, *table.key, size=size)
+        schema = columns(table.schema, **{KEY_HASH: INT})
         return self._merged(table, None, lambda at: narrow(self._scan(schema, at)).drop(KEY_HASH))
 
     def written_by(self, table: Table, *run_ids: str) -> DataFrame:

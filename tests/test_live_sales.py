@@ -7,8 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from slabledger.jobs import documents, maintenance, sales
+from slabledger.plans import deliveries
 from slabledger.sources import live_sales
-from slabledger.sources.tables import ITEM_INDEX, SALES, SEARCH_COUNTS, WITHDRAWN_SALES
+from slabledger.sources.tables import (
+    HIT_QUARANTINE,
+    ITEM_INDEX,
+    SALES,
+    SEARCH_COUNTS,
+    WITHDRAWN_SALES,
+)
 from slabledger.sources.warehouse import Run, Warehouse
 from tests.landing import delivery, land, page, search
 from tests.support import executed_nodes, rows_of, stopping
@@ -88,6 +95,43 @@ def test_an_adopted_table_is_taken_over_and_then_no_longer_read(spark, warehouse
     assert_in_step(warehouse)
 
 
+def test_each_load_reads_only_its_day_however_odd_the_hits(spark, warehouse, tmp_path):
+    next_day = {"fetched_at": "2025-03-04T00:00:00"}
+    hits = land(
+        tmp_path / "hits",
+        delivery(1, {"itemId": "b"}, **next_day),
+        *[delivery(2, {"itemId": "b", "title": "kept"}, query_text=None, tier=None)] * 2,
+        delivery(3, {"itemId": "a"}),
+        delivery(4, {}) | {"hit": None},
+        delivery(5, {"itemId": "a"}, fetched_at=None),
+        # A damaged line, made up for the test.
+        "damaged",
+    )
+    with (
+        mock.patch.object(deliveries, "load_lookups", wraps=deliveries.load_lookups) as reporting,
+        mock.patch.object(deliveries, "sales_in_hits", wraps=deliveries.sales_in_hits) as typing,
+    ):
+        report = rows_of(sales.insert_hits_by_day(spark, hits, warehouse.root))
+
+    assert report == [
+        (None, "", 0, 0, 0, 0, 0),
+        (None, "rookie_card", 1, 0, 1, 0, 1),
+        (date(2025, 3, 3), "", 1, 0, 1, 0, 1),
+        (date(2025, 3, 3), "rookie_card", 1, 1, 0, 1, 1),
+        (date(2025, 3, 4), "rookie_card", 1, 1, 0, 1, 1),
+    ]
+    stored = rows_of(warehouse.read(SALES), "item_id", "origin.record_id", "tier", "title")
+    assert stored == [("a", 5, "1", ""), ("b", 2, "", "kept")]
+    assert rows_of(warehouse.read(HIT_QUARANTINE), "raw") == [(None,), ("damaged",)]
+    for step in (reporting, typing):
+        assert [rows_read(call.args[0]) for call in step.call_args_list] == [2, 4, 1]
+
+
+def test_no_hits_make_no_load(spark, warehouse, tmp_path):
+    assert sales.insert_hits_by_day(spark, land(tmp_path / "hits"), warehouse.root).isEmpty()
+    assert warehouse.finished_runs() == []
+
+
 def test_a_few_ids_or_one_day_read_a_small_part(spark, warehouse):
     table = spark.range(100_000).select(
         F.col("id").cast("string").alias("item_id"),

@@ -83,6 +83,11 @@ def test_narrowing_loses_no_match_however_full_the_filter(spark, words, most_row
     assert passed >= set(map(str, range(0, 70_000, 70))) and len(passed) <= most_rows
 
 
+def test_a_batch_is_counted_only_if_it_might_overfill_the_filter(spark):
+    sizes = [keys.filter_size(spark.range(3), at_most) for at_most in (10, 10**12, None)]
+    assert sizes == [10, 3, 3]
+
+
 @pytest.mark.parametrize("group", [["team"], []])
 def test_row_numbers_equal_a_window(many_slices, skewed, group):
     order = [F.col("value").desc_nulls_last(), "place", "team"]
