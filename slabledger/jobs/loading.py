@@ -7,12 +7,13 @@ committed together. A run that is cut short leaves no trace and is simply done a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slabledger.operators.keys import filter_size
 from slabledger.plans import inserts
 from slabledger.plans.deliveries import offers_in_hits, sales_in_hits
 from slabledger.plans.pages import all_offers, faulty_pages, index_pages, sales_on_pages
 from slabledger.plans.searches import active_searches
 from slabledger.schemas import TIME
-from slabledger.session import checkpointed
+from slabledger.session import checkpointed, counted
 from slabledger.sources import live_sales, tables
 from slabledger.sources.warehouse import Run, Table, Warehouse
 
@@ -38,9 +39,11 @@ def load_hits(run: Run, hits: DataFrame) -> None:
 def load_pages(run: Run, pages: DataFrame, search_list: DataFrame) -> None:
     """Insert-ignore the hits of every readable page of an active search."""
     index = index_and_quarantine(run, pages)
-    offers = checkpointed(all_offers(index, active_searches(search_list)))
-    written = store(run, offers, sales_on_pages(pages, accept(run.warehouse, offers)))
-    record_counters(run, inserts.insert_counters(offers, written))
+    offers, size = counted(all_offers(index, active_searches(search_list)))
+    accepted = accept(run.warehouse, offers, size)
+    new_sales = sales_on_pages(pages, accepted, filter_size(accepted, at_most=size))
+    store(run, offers, new_sales, accepted)
+    record_counters(run, inserts.insert_counters(offers, accepted))
 
 
 def index_and_quarantine(run: Run, pages: DataFrame) -> DataFrame:
@@ -50,15 +53,18 @@ def index_and_quarantine(run: Run, pages: DataFrame) -> DataFrame:
     return index
 
 
-def accept(warehouse: Warehouse, offers: DataFrame) -> DataFrame:
-    """The first offer of every item that is not stored."""
-    return checkpointed(inserts.accepted_offers(offers, live_sales.stored_items(warehouse, offers)))
+def accept(warehouse: Warehouse, offers: DataFrame, size: int | None = None) -> DataFrame:
+    """The first offer of every item that is not stored. The offers' `size` spares counting them."""
+    known = live_sales.stored_items(warehouse, offers, size)
+    return checkpointed(inserts.accepted_offers(offers, known))
 
 
-def store(run: Run, offers: DataFrame, new_sales: DataFrame) -> DataFrame:
+def store(
+    run: Run, offers: DataFrame, new_sales: DataFrame, accepted: DataFrame | None = None
+) -> DataFrame:
     """Quarantine the offers without item id, append the new sales, and return them as written."""
     run.record(tables.HIT_QUARANTINE, inserts.rejected_offers(offers))
-    return live_sales.append(run, as_new(new_sales))
+    return live_sales.append(run, as_new(new_sales), accepted)
 
 
 def as_new(sales: DataFrame) -> DataFrame:

@@ -152,13 +152,14 @@ def all_offers(index: DataFrame, searches: DataFrame) -> DataFrame:
     return offers_on_pages(lookup(responses, searches, ["query_seq"], "inner"))
 
 
-def sales_on_pages(pages: DataFrame, offers: DataFrame) -> DataFrame:
+def sales_on_pages(pages: DataFrame, offers: DataFrame, size: int | None = None) -> DataFrame:
     """The stored `offers` with all typed sales columns.
 
     Before anything is shuffled, the scan is thinned to the pages that hold an offer, and each of
-    those is cut down to the offered hits.
+    those is cut down to the offered hits. The offers are counted first, unless a `size` for
+    `narrowed_to` is given.
     """
-    size = offers.count()
+    size = offers.count() if size is None else size
     place = F.concat_ws("/", "response", "hit_pos").alias("place")
     whence = ["origin.source || origin.record_id AS response", "origin.hit_pos"]
     wanted = offers.selectExpr("*", *whence).select("*", place).drop("item_id", "hit_pos")

@@ -104,6 +104,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows `checkpointed`, and their number, which is taken as they are written."""
+    observed = rows.observe("size", F.count("*"))
+    stored = checkpointed(observed)
+    # An `Observation` would wait for a listener event, which a busy application may drop.
+    return stored, observed._jdf.queryExecution().observedMetrics().apply("size").getLong(0)
+
+
 def staged(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write `rows` to the shared folder as Parquet, until the application ends, and read them back.
 

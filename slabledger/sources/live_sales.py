@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from slabledger.functions.aggregates import total
 from slabledger.operators.keys import narrowed_to
 from slabledger.plans.searches import stored_counts
+from slabledger.session import shuffle_tasks
 from slabledger.sources.tables import ITEM_INDEX, SALES, SEARCH_COUNTS
 from slabledger.sources.warehouse import APPEND, REPLACE, Run, Warehouse, new_run_id
 
@@ -59,10 +60,13 @@ def index_entries(sales: DataFrame) -> DataFrame:
     return sales.select("item_id", "search_query", "origin.run_date")
 
 
-def append(run: Run, new_sales: DataFrame) -> DataFrame:
-    """Add the sales of items that are not stored, and return them as written."""
+def append(run: Run, new_sales: DataFrame, accepted: DataFrame | None = None) -> DataFrame:
+    """Add the sales of items that are not stored, and return them as written.
+
+    `accepted` offers, one for each sale and with its search, spare reading the sales to count them.
+    """
     written = run.append(SALES, _by_day(new_sales))
-    _index_added(run, written)
+    _index_added(run, written, accepted)
     return written
 
 
@@ -90,16 +94,21 @@ def _by_day(sales: DataFrame) -> DataFrame:
     return sales.sortWithinPartitions(*SALES.order_by)
 
 
-def _index_added(run: Run, added: DataFrame) -> None:
+def _index_added(run: Run, added: DataFrame, accepted: DataFrame | None = None) -> None:
     if is_indexed(run.warehouse):
-        _index(run, added, APPEND)
+        _index(run, added, APPEND, accepted)
     else:
         stored = run.warehouse.read(SALES).select("item_id", "search_query", "origin")
         _index(run, stored.union(added.select(*stored.columns)), REPLACE)
 
 
-def _index(run: Run, sales: DataFrame, mode: str) -> None:
-    counts = sales.groupBy("search_query").agg(F.count("*").alias("stored_count"))
+def _index(run: Run, sales: DataFrame, mode: str, accepted: DataFrame | None = None) -> None:
+    to_count = sales if accepted is None else accepted
+    counts = to_count.groupBy("search_query").agg(F.count("*").alias("stored_count"))
     entries = index_entries(sales)
-    run.record(ITEM_INDEX, ITEM_INDEX.clustered(entries) if mode == REPLACE else entries, mode)
+    if mode == REPLACE:
+        # As in an append, there is one file of the index for each task that scans the sales.
+        ranges = min(entries.rdd.getNumPartitions(), shuffle_tasks(run.warehouse.spark))
+        entries = ITEM_INDEX.clustered(entries, ranges)
+    run.record(ITEM_INDEX, entries, mode)
     run.record(SEARCH_COUNTS, counts, mode)

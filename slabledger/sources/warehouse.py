@@ -85,9 +85,16 @@ class Table:
             options["parquet.page.row.count.limit"] = 128 if self.hashed else 512
         return options | _FILE_OPTIONS
 
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """Rows cut into even ranges of the table's order, so that statistics prune whole files."""
+    def clustered(self, rows: DataFrame, ranges: int | None = None) -> DataFrame:
+        """Rows cut into even ranges of the table's order, so that statistics prune whole files.
+
+        Spark finds the bounds in an extra pass over the rows. Hashes are spread evenly, so a
+        `hashed` table does without that pass if the number of `ranges` is given.
+        """
         order = [*self.partition_by, *(self.order_by or self.key)]
+        if self.hashed and ranges:
+            share = (F.hash(*self.key).cast("long") + 2**31) / 2**32
+            return rows.repartitionById(ranges, (share * ranges).cast("int"))
         if self.hashed:
             return rows.repartitionByRange(F.hash(*self.key))
         if not order:

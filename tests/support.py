@@ -93,6 +93,13 @@ def executed_nodes(frame: DataFrame) -> Iterator[JavaObject]:
         nodes += map(node.children().apply, range(node.children().size()))
 
 
+@contextmanager
+def never_counting(spark: SparkSession) -> Iterator[None]:
+    """Fail if the block passes over a table just to count its rows."""
+    with mock.patch.object(type(spark.range(0)), "count", side_effect=AssertionError("counted")):
+        yield
+
+
 class Stopped(Exception):
     """Stands for the loss of the whole application."""
 

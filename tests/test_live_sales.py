@@ -18,7 +18,7 @@ from slabledger.sources.tables import (
 )
 from slabledger.sources.warehouse import Run, Warehouse
 from tests.landing import delivery, land, page, search
-from tests.support import executed_nodes, rows_of, stopping
+from tests.support import executed_nodes, executed_plan, rows_of, stopping
 
 LATER = "2999-01-01T00:00:00"
 
@@ -132,6 +132,23 @@ def test_no_hits_make_no_load(spark, warehouse, tmp_path):
     assert warehouse.finished_runs() == []
 
 
+def test_a_new_index_lies_in_even_hash_ranges_without_sampling(spark, warehouse, tmp_path):
+    earlier = spark.range(0, 4000, numPartitions=4).selectExpr("string(nullif(id, 0)) AS item_id")
+    earlier.write.parquet(str(tmp_path / "earlier"))
+    maintenance.adopt_table(spark, SALES.name, str(tmp_path / "earlier"), warehouse.root)
+    with mock.patch.object(Run, "write", autospec=True, side_effect=Run.write) as write:
+        live_sales.take_over(warehouse)
+
+    (entries,) = (call.args[2] for call in write.call_args_list if call.args[1] is ITEM_INDEX)
+    assert "rangepartitioning" not in executed_plan(entries)
+    assert_in_step(warehouse)
+    per_file = warehouse.read(ITEM_INDEX).groupBy(F.input_file_name())
+    files = sorted(found for _, found in per_file.agg(F.collect_list(F.hash("item_id"))).collect())
+    hashes = [value for file in files for value in file]
+    assert hashes == sorted(hashes)
+    assert len(files) > 1 and max(map(len, files)) < 1.2 * min(map(len, files))
+
+
 def test_a_few_ids_or_one_day_read_a_small_part(spark, warehouse):
     table = spark.range(100_000).select(
         F.col("id").cast("string").alias("item_id"),

@@ -10,7 +10,7 @@ from slabledger.plans.inserts import COUNTERS
 from slabledger.sources import tables
 from slabledger.streaming import monitoring, population, sales
 from tests.landing import delivery, land, lookup, page, search
-from tests.support import rows_of, stopping
+from tests.support import never_counting, rows_of, stopping
 
 both_sides_of_a_commit = pytest.mark.parametrize("committed", [False, True])
 
@@ -34,6 +34,23 @@ def test_pages_add_each_item_once(spark, warehouse, searches, tmp_path):
     assert rows_of(warehouse.read(tables.HIT_QUARANTINE), "reason") == [("no_item_id",)]
 
 
+def test_odd_pages_are_loaded_without_a_pass_to_count_them(spark, warehouse, searches, tmp_path):
+    # The damaged line and the two responses under one id are made up for the test.
+    pages = land(tmp_path / "pages", page(1, None, ["x"]), page(2, 1, [], body=None), "damaged")
+    twice = [page(3, 1, ["a", "a", None])] * 2
+    land(tmp_path / "pages", *twice, page(4, 2, ["b"]), page(4, 2, ["c", "d"]))
+    land(tmp_path / "pages", "")
+    with never_counting(spark):
+        counters = sales.stream_pages(spark, searches, pages, warehouse.root, files_per_batch=1)
+
+    assert rows_of(counters) == [(4, 2, 1, 1, 2)]
+    for table in (tables.SALES, tables.ITEM_INDEX):
+        stored = rows_of(warehouse.read(table), "item_id", "search_query")
+        assert stored == [("a", "rookie_card"), ("b", "other")]
+    assert rows_of(warehouse.read(tables.SEARCH_COUNTS)) == [("other", 1), ("rookie_card", 1)]
+    assert rows_of(warehouse.read(tables.INSERT_COUNTERS), "fetched") == [(0,), (0,), (4,)]
+
+
 @both_sides_of_a_commit
 def test_a_replayed_batch_of_hits_keeps_its_counters(spark, warehouse, tmp_path, committed):
     hits = land(tmp_path / "hits", delivery(1, {"itemId": "a"}))
