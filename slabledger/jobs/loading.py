@@ -31,8 +31,9 @@ class UnbalancedLoadError(RuntimeError):
 
 def load_hits(run: Run, hits: DataFrame) -> None:
     """Insert-ignore handed-over hits."""
-    offers = checkpointed(offers_in_hits(hits))
-    written = store(run, offers, sales_in_hits(hits, accept(run.warehouse, offers)))
+    offers, size = counted(offers_in_hits(hits))
+    accepted = accept(run.warehouse, offers, size)
+    written = store(run, offers, sales_in_hits(hits, accepted, filter_size(accepted, at_most=size)))
     record_counters(run, inserts.insert_counters(offers, written))
 
 

@@ -64,6 +64,22 @@ def test_a_replayed_batch_of_hits_keeps_its_counters(spark, warehouse, tmp_path,
     assert rows_of(counters) == [(4, 2, 1, 1, 2)]
 
 
+def test_odd_hits_are_loaded_without_a_pass_to_count_them(spark, warehouse, tmp_path):
+    # The damaged line and the two hits under one id are made up for the test.
+    twice = [delivery(1, {"itemId": "a"}, query_text=None), delivery(2, {}) | {"hit": None}] * 2
+    hits = land(tmp_path / "hits", *twice, "damaged")
+    land(tmp_path / "hits", "")
+    land(tmp_path / "hits", delivery(3, {"itemId": "b"}), delivery(3, {"itemId": "c"}))
+    with never_counting(spark):
+        counters = sales.stream_hits(spark, hits, warehouse.root, files_per_batch=1)
+
+    per_batch = rows_of(warehouse.read(tables.INSERT_COUNTERS), *COUNTERS)
+    assert per_batch == [(0, 0, 0, 0), (2, 1, 1, 0), (5, 1, 1, 3)]
+    assert rows_of(counters) == [(7, 2, 2, 3, 2)]
+    stored = rows_of(warehouse.read(tables.SALES), "item_id", "search_query")
+    assert stored == [("a", ""), ("b", "rookie_card")]
+
+
 def test_finished_daily_runs_are_not_read_again(spark, warehouse, searches, tmp_path):
     pages = land(tmp_path / "pages", page(1, 1, ["a"], run_date="2025-03-04"))
     sales.stream_daily_runs(spark, searches, pages, warehouse.root)
